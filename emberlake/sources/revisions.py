@@ -1,0 +1,59 @@
+"""Changes to a day table that depend on what it holds.
+
+A load can be repeated from its source. A merge cannot: once a stopped overwrite has cleared a day, the rows
+that were to be merged are gone. So a revision first copies the days that it will change, and the next job
+to open the table puts them back if the revision never finished.
+"""
+
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import DataFrame
+
+from emberlake.functions.times import parse_day
+from emberlake.scratch import Scratch
+from emberlake.sources.day_table import Day, DayTable, Written
+
+_FOLDER = "_revisions"
+_BEGUN = f"{_FOLDER}/begun.json"
+_FINISHED = f"{_FOLDER}/finished.json"
+
+
+def revise(
+    table: DayTable,
+    days: Iterable[Day],
+    change: Callable[[DataFrame], DataFrame],
+    covering: Iterable[Day] = (),
+    note: dict | None = None,
+) -> Written:
+    """Replace ``days`` by ``change`` of their stored rows.
+
+    ``covering`` names further days that are replaced outright, and so need no copy. The entries of ``note``
+    take effect together with the change, and :func:`recover` returns them.
+    """
+    notes, days = recover(table), set(days)
+    undo, stored = Scratch(table.spark, "undo", within=table.folder / _FOLDER), table.read(days)
+    has_copy = bool(days & table.days())
+    if has_copy:
+        stored.write.parquet(undo.uri)
+        stored = table.spark.read.schema(table.schema).parquet(undo.uri)
+    revision = undo.uri.rpartition("/")[2]
+    table.folder.write_json(_BEGUN, revision=revision, days=list(days), has_copy=has_copy, notes=notes)
+    written = table.replace_days(change(stored), days | set(covering))
+    table.folder.write_json(_FINISHED, revision=revision, notes={**notes, **(note or {})})
+    undo.discard()
+    return written
+
+
+def recover(table: DayTable) -> dict:
+    """Undo a revision that was stopped, if there is one, and return the notes of those that finished."""
+    begun, finished = table.folder.read_json(_BEGUN), table.folder.read_json(_FINISHED)
+    if not begun or begun["revision"] == finished.get("revision"):
+        return finished.get("notes", {})
+    days = [day and parse_day(day) for day in begun["days"]]
+    if begun["has_copy"]:
+        copy = table.spark.read.schema(table.schema).parquet(table.folder / f"{_FOLDER}/{begun['revision']}")
+        table.replace_days(copy, days)
+    else:
+        table.clear_days(days)
+    table.folder.write_json(_FINISHED, revision=begun["revision"], notes=begun["notes"])
+    return begun["notes"]
