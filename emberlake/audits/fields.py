@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberlake.functions.casts import lenient_int
 from emberlake.functions.text import code_of, label_of
-from emberlake.operators.records import with_computed
+from emberlake.operators.records import cast_integers, with_computed
 from emberlake.schema import INTEGER_FIELDS, TEXT_FIELDS
 
 CODED_FIELDS = ("primary_situation", "action_taken_primary", "property_use", "ignition_cause", "heat_source")
@@ -32,8 +31,7 @@ def _commonest(value: str) -> Column:
 def integer_conversions(raw: DataFrame) -> DataFrame:
     """For each integer field, how many values are missing, lost, kept as spelled, or altered by the conversion."""
     return (
-        _cells(raw, INTEGER_FIELDS)
-        .withColumn("value", lenient_int("text"))
+        cast_integers(_cells(raw, INTEGER_FIELDS).withColumn("value", F.col("text")), ["value"])
         .groupBy("field_name")
         .agg(
             _rows_where("text IS NULL").alias("n_missing"),

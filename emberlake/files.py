@@ -1,10 +1,14 @@
-"""Folder listings and small JSON files on any file system that Spark can reach."""
+"""Folder listings and small files on any file system that Spark can reach."""
 
 import json
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# On a mounted file system Hadoop would put a checksum file beside each data file. Parquet has checksums of
+# its own, so that only doubles the number of files. Other file systems ignore these writer options.
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 class Folder:
     """A folder named by a Hadoop URI: ``s3a://``, ``hdfs://``, ``file:`` or a plain path."""
@@ -12,12 +16,20 @@ class Folder:
     def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
         self.uri = str(uri).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(self.uri).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> str:
         return f"{self.uri}/{name}"
 
+    @property
+    def name(self) -> str:
+        return self.uri.rpartition("/")[2]
+
+    def qualified(self) -> str:
+        """The folder's URI with its scheme and whole path, which is the same however it was spelled."""
+        return self._fs.makeQualified(self._path(self.uri)).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._path(self / name))
 
@@ -27,6 +39,17 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path(self.uri))]
 
+    def create(self) -> None:
+        self._fs.mkdirs(self._path(self.uri))
+
+    def write_text(self, name: str, text: str = "") -> None:
+        with closing(self._fs.create(self._path(self / name), True)) as stream:
+            stream.write(text.encode())
+
+    def write_json(self, name: str, content: dict) -> None:
+        """Write a small file of settings or progress. Dates become text."""
+        self.write_text(name, json.dumps(content, default=str))
+
     def read_json(self, name: str) -> dict:
         """What :meth:`write_json` wrote. A file that is missing, or was cut short by a stop, reads as empty."""
         if not self.exists(name):
@@ -38,12 +61,8 @@ class Folder:
         except json.JSONDecodeError:
             return {}
 
-    def write_json(self, name: str, **content) -> None:
-        """Write a small file of settings or progress. Dates become text."""
-        with closing(self._fs.create(self._path(self / name), True)) as stream:
-            stream.write(json.dumps(content, default=str).encode())
-
-    def rename(self, name: str, new_name: str) -> None:
-        """Give an entry a name that is not taken yet."""
-        if self.exists(new_name) or not self._fs.rename(self._path(self / name), self._path(self / new_name)):
-            raise OSError(f"cannot rename {self / name} to {new_name}")
+    def move(self, name: str, target: str) -> None:
+        """Move an entry to a URI on the same file system that is not taken yet."""
+        destination = self._path(target)
+        if self._fs.exists(destination) or not self._fs.rename(self._path(self / name), destination):
+            raise OSError(f"cannot move {self / name} to {target}")

@@ -3,9 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PADDING = r"[\x00-\x20\x7f]*"
-_DECIMAL = rf"^{_PADDING}[+-]?([0-9]+|[0-9]*\.[0-9]*){_PADDING}\z"
-_FRACTION = r"([0-9]*)\.[0-9]*"
 _NUMBER = r"^\s*[+-]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
@@ -14,20 +11,9 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def lenient_int(name: str) -> Column:
-    """The 32-bit integer in a text column: padding and a sign are allowed and a fraction is cut off.
-
-    So ``' 3 '``, ``'2.9'`` and ``'.5'`` give 3, 2 and 0, while ``'NA'``, ``'1e3'`` and numbers beyond 32 bits
-    give null. Plain digits skip the regular expressions, and junk never reaches the cast, where every
-    failure would cost an exception.
-    """
-    text = quoted(name)
-    return F.expr(
-        f"""try_cast(CASE
-              WHEN {text} <> '' AND trim(LEADING '0123456789' FROM {text}) = '' THEN {text}
-              WHEN {text} RLIKE r'{_DECIMAL}' THEN regexp_replace({text}, r'{_FRACTION}', '0$1')
-            END AS INT)"""
-    )
+def sql_text(text: str) -> str:
+    """A text as an SQL literal, for the statements that take no parameters."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def total_of(*names: str) -> Column:

@@ -4,21 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.operators.diff import day_digests
-from emberlake.operators.records import with_keys
 from emberlake.plans.checks import require_same_days
 from emberlake.schema import DAY
-from emberlake.sources.day_folders import PATH_KEYS, read_day_folders
+from emberlake.sources.day_folders import PATH_KEYS, DayFolders
 from emberlake.sources.day_table import DayTable, Written
-from emberlake.sources.revisions import recover
 
 
-def compact(old_root: str, table: DayTable) -> Written:
+def compact(old: DayFolders, table: DayTable) -> Written:
     """Copy a store in the deep layout into ``table``, and check that both hold the same rows.
 
     The old store is only read.
     """
-    recover(table)
-    records = with_keys(read_day_folders(table.spark, old_root))
+    records = old.read()
     written = table.replace_days(records)
     require_same_days(day_digests(records), day_digests(table.read(written.days)))
     return written

@@ -9,7 +9,6 @@ from emberlake.operators.records import filter_days, typed
 from emberlake.scratch import Scratch
 from emberlake.sources.day_table import DayTable, Written
 from emberlake.sources.feed import Feed
-from emberlake.sources.revisions import recover
 
 log = logging.getLogger(__name__)
 
@@ -22,7 +21,6 @@ def load(feed: Feed, table: DayTable, day: date | str | None = None) -> Written:
 def load_day(feed: Feed, table: DayTable, day: date | str) -> Written:
     """Replace one stored day by what the feed has for it, even if that is nothing."""
     day = parse_day(day)
-    recover(table)
     with Scratch(table.spark, "fetch") as staging:
         written = table.replace_day(typed(feed.fetch(table.spark, staging, [day])), day)
     log.info("load of %s: %s", day, written)
@@ -31,7 +29,6 @@ def load_day(feed: Feed, table: DayTable, day: date | str) -> Written:
 
 def load_history(feed: Feed, table: DayTable) -> Written:
     """Replace every day that the feed has records for. Stored days that it lacks keep their rows."""
-    recover(table)
     with Scratch(table.spark, "fetch") as staging:
         written = table.replace_days(typed(feed.fetch(table.spark, staging)))
     log.info("history load: %s", written)
@@ -41,22 +38,21 @@ def load_history(feed: Feed, table: DayTable) -> Written:
 def backfill(feed: Feed, table: DayTable, first: date | str, last: date | str, days_per_step: int = 31) -> Written:
     """Do for each day of a range what :func:`load_day` does, many days at a time.
 
-    After each step its days, empty ones too, are marked as finished in the table's ``_backfills`` folder. A
-    rerun of a stopped backfill skips them; a rerun of a completed one starts afresh.
+    After each step its days, empty ones too, are marked as finished in the table's journal. A rerun
+    of a stopped backfill skips them; a rerun of a completed one starts afresh.
     """
     days = days_from_to(first, last)
-    progress = f"_backfills/{days[0]}_{days[-1]}.json"
-    finished = {parse_day(day) for day in table.folder.read_json(progress).get("finished", [])}
+    progress = f"backfills/{days[0]}_{days[-1]}.json"
+    finished = {parse_day(day) for day in table.stager.journal.read_json(progress).get("finished", [])}
     if finished.issuperset(days):
         finished = set()
 
-    recover(table)
     written = Written()
     for step in batched([day for day in days if day not in finished], days_per_step):
         with Scratch(table.spark, "fetch") as staging:
             records = typed(feed.fetch(table.spark, staging, step))
             written += table.replace_days(filter_days(records, step), covering=step)
         finished.update(step)
-        table.folder.write_json(progress, finished=sorted(finished))
+        table.stager.journal.write_json(progress, {"finished": sorted(finished)})
         log.info("backfill: %d of %d days finished", len(finished), len(days))
     return written

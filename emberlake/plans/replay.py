@@ -10,7 +10,6 @@ from emberlake.schema import DAY, STORED_SCHEMA, struct_of
 from emberlake.scratch import Scratch
 from emberlake.sources.day_table import DayTable, Written
 from emberlake.sources.recorded import is_walked, page_index, page_records, run_progress
-from emberlake.sources.revisions import recover
 
 REPLAYED_SCHEMA = struct_of(STORED_SCHEMA, run_id=LongType())
 
@@ -22,7 +21,6 @@ def replay_runs(runs: DataFrame, responses: DataFrame, table: DayTable) -> Writt
     records for. A run with a malformed argument or a missing page changes nothing. Since only a day's last
     writer matters, all runs are settled together and each day is written once.
     """
-    recover(table)
     with Scratch(table.spark, "replay") as work:
         index = work.keep(page_index(responses))
         accepted = runs.withColumn("run_day", exact_day("day_arg")).where("day_arg IS NULL OR run_day IS NOT NULL")

@@ -6,15 +6,18 @@ one build to the next whatever other members come and go.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType
 
+from emberlake.files import Folder
 from emberlake.functions.casts import blank_to_null
 from emberlake.functions.comparing import row_hash
 from emberlake.functions.times import period_start
 from emberlake.operators.stacking import append
 from emberlake.plans.checks import require_none
-from emberlake.schema import BATTALION, DAY, DISTRICT, INTEGER_FIELDS, RAW_SCHEMA
+from emberlake.schema import BATTALION, DAY, DISTRICT, INTEGER_FIELDS, RAW_SCHEMA, struct_of
 from emberlake.scratch import Scratch
 from emberlake.sources.parquet import write_partitioned
+from emberlake.sources.staging import Stager
 
 FACTS = "fact_incident"
 # Each dimension's key, followed by its attributes.
@@ -24,10 +27,16 @@ DIMENSIONS = {
     "dim_battalion": ("battalion_key", BATTALION),
 }
 KEYS = [key for key, *_ in DIMENSIONS.values()]
+FACT_SCHEMA = struct_of(
+    id=StringType(),
+    **dict.fromkeys(KEYS, LongType()),
+    **dict.fromkeys(INTEGER_FIELDS, IntegerType()),
+    month_key=LongType(),
+)
 
 
 def build_star(records: DataFrame, root: str) -> None:
-    """Write the model of some typed records under ``root``, replacing an earlier build, and check it.
+    """Write the model of some typed records under ``root``. It replaces an earlier build once it is checked.
 
     ``date_key`` reads as ``yyyyMMdd`` and is 0 for no day. Facts are partitioned by ``month_key``, ``yyyyMM``.
     """
@@ -39,20 +48,19 @@ def build_star(records: DataFrame, root: str) -> None:
             "battalion_key": row_hash([RAW_SCHEMA[BATTALION]]),
         }
     )
-    with Scratch(spark, "star") as work:
+    facts = keyed.select("id", *KEYS, *INTEGER_FIELDS, F.expr("date_key DIV 100 AS month_key"))
+    with Stager(Folder(spark, root)).replacing() as staging, Scratch(spark, "star") as work:
         members = work.keep(keyed.select(*KEYS, DAY, DISTRICT, "supervisor_district", BATTALION).distinct())
         members = members.withColumns({f"{g}_start": period_start(DAY, g) for g in ("week", "month", "quarter")})
         for name, columns in DIMENSIONS.items():
-            members.select(*columns).distinct().write.parquet(f"{root}/{name}", mode="overwrite")
-
-    facts = keyed.select("id", *KEYS, *INTEGER_FIELDS, F.expr("date_key DIV 100 AS month_key"))
-    write_partitioned(facts, f"{root}/{FACTS}", ["month_key"], mode="overwrite", partitionOverwriteMode="static")
-    check_star(spark, root)
+            members.select(*columns).distinct().write.parquet(staging / name)
+        write_partitioned(facts, staging / FACTS, ["month_key"])
+        check_star(spark, staging.uri)
 
 
 def check_star(spark: SparkSession, root: str) -> None:
     """Raise unless every fact finds exactly one member of each dimension."""
-    used = spark.read.parquet(f"{root}/{FACTS}").unpivot([], KEYS, "name", "key").withColumn("members", F.lit(0))
+    used = _facts(spark, root).unpivot([], KEYS, "name", "key").withColumn("members", F.lit(0))
     members = [
         spark.read.parquet(f"{root}/{name}").select(F.lit(key), key, F.lit(1)) for name, (key, *_) in DIMENSIONS.items()
     ]
@@ -60,9 +68,13 @@ def check_star(spark: SparkSession, root: str) -> None:
     require_none(matches.where("members <> 1"), "some keys do not name exactly one member")
 
 
+def _facts(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(FACT_SCHEMA).parquet(f"{root}/{FACTS}")
+
+
 def read_star(spark: SparkSession, root: str) -> DataFrame:
     """Each fact with the attributes of its three members."""
-    facts = spark.read.parquet(f"{root}/{FACTS}")
+    facts = _facts(spark, root)
     for name, (key, *_) in DIMENSIONS.items():
         facts = facts.join(spark.read.parquet(f"{root}/{name}"), key)
     return facts

@@ -14,7 +14,6 @@ from emberlake.scratch import Scratch, materialize
 from emberlake.sources.day_table import DayTable
 from emberlake.sources.endpoint import FeedError
 from emberlake.sources.feed import Feed
-from emberlake.sources.revisions import recover
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +23,7 @@ def sync(source: DataFrame, table: DayTable) -> DataFrame:
 
     Only days that differ are written, and those are read back and checked.
     """
-    recover(table)
+    table.recover()
     with Scratch(table.spark, "sync") as work:
         wanted = work.keep(day_digests(source))
         differences = materialize(compare_digests(wanted, day_digests(table.read())))

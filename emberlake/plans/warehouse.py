@@ -1,11 +1,14 @@
 """The stored table under a name that analysts' SQL can use."""
 
+import json
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emberlake.functions.casts import quoted, sql_text
 from emberlake.functions.times import parse_day_range
 from emberlake.schema import MEASURE_FIELDS
+from emberlake.session import preferring
 from emberlake.sources.day_table import DayTable
 
 WEEKLY_BATTALION_REQUEST = f"""
@@ -21,14 +24,25 @@ WEEKLY_BATTALION_REQUEST = f"""
 
 
 def publish(table: DayTable, name: str) -> None:
-    """Make ``table`` a view of the session.
+    """Enter ``table`` in the session's catalog as an external table, or bring its entry up to date.
 
-    A view fixes its list of files, so it is renewed after each write through ``table``. After a load by
-    another application, publish again.
+    The catalog knows the partitions, so a request lists only the days that it asks for. They are renewed after
+    each write through ``table``; an application that loads through another object should publish too.
     """
+    spark, identifier = table.spark, ".".join(map(quoted, name.split(".")))
+    if not spark.catalog.tableExists(identifier):
+        table.folder.create()
+        keys, location = ", ".join(table.partition_keys()), sql_text(table.folder.qualified())
+        spark.sql(
+            f"CREATE TABLE {identifier} ({table.schema.toDDL()}) USING parquet PARTITIONED BY ({keys}) LOCATION {location}"
+        )
+    entry = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {identifier} AS JSON").first()[0])
+    if entry.get("location") != table.folder.qualified():
+        raise ValueError(f"the name {name} is taken by another table")
 
     def renew() -> None:
-        table.read().createOrReplaceTempView(name)
+        with preferring(spark, {"spark.sql.hive.gatherFastStats": "false"}):
+            spark.sql(f"REPAIR TABLE {identifier} SYNC PARTITIONS")
 
     table.after_write[name] = renew
     renew()

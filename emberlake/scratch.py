@@ -1,7 +1,7 @@
 """Working space in the cluster's shared checkpoint folder.
 
 Intermediate results are written there as Parquet, so they outlive any executor. This module is the only
-one that deletes anything, and it deletes only folders that it has named itself.
+one that deletes anything, and it deletes only folders that it has made and named itself.
 """
 
 import tempfile
@@ -9,7 +9,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberlake.files import Folder
+from emberlake.files import NO_CHECKSUM_FILES, Folder
 from emberlake.session import WIDE_ROW_SETTINGS, preferring
 
 
@@ -34,7 +34,7 @@ class Scratch(Folder):
     def __init__(self, spark: SparkSession, label: str, within: str | None = None):
         super().__init__(spark, f"{within or shared_root(spark)}/{label}-{uuid.uuid4().hex}")
         if within is None:
-            self._fs.mkdirs(self._path(self.uri))
+            self.create()
             self._fs.deleteOnExit(self._path(self.uri))
 
     def discard(self) -> None:
@@ -50,7 +50,7 @@ class Scratch(Folder):
         """
         target = self / uuid.uuid4().hex
         with preferring(rows.sparkSession, WIDE_ROW_SETTINGS):
-            rows.write.parquet(target)
+            rows.write.options(**NO_CHECKSUM_FILES).parquet(target)
         return self.spark.read.schema(rows.schema).parquet(target)
 
     def __enter__(self) -> "Scratch":

@@ -2,13 +2,13 @@
 
 import sys
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-# Typing a whole record generates a method beyond the 8,000 bytes that the JVM will compile. Under this
-# limit Spark splits such a stage into small methods, which halves its time.
+# A stage that handles whole records can generate a method beyond the 8,000 bytes that the JVM will compile.
+# Under this limit Spark splits such a stage into small methods, which makes it several times faster.
 WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 # The streams accept records however late they come, so their state grows and must live off the heap.
@@ -29,16 +29,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` for the length of a block, except those that the session's owner has chosen."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for the length of a block, and then put back what was there."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Like :func:`overriding`, but leaves alone the settings that the session's owner has chosen."""
+    return overriding(spark, {key: value for key, value in settings.items() if spark.conf.get(key, None) is None})
 
 
 def ship_with_tasks(module_name: str) -> None:

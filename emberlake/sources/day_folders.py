@@ -1,58 +1,50 @@
-"""The deep layout: ``<root>/<day>/incident_date=…/neighborhood_district=…/battalion=…/``.
+"""The deep layout: ``<root>/<day>/incident_date=…/neighborhood_district=…/battalion=…/``."""
 
-The day folder has a bare name, and the three fields exist only in the paths. Spark's partition discovery
-refuses such a tree, and would skip files that lie at another depth, so the paths are read here instead.
-"""
-
-from collections.abc import Iterable
-from datetime import date
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlake.files import Folder
 from emberlake.functions.text import partition_value, path_segment, percent_decode
-from emberlake.functions.times import parse_day
-from emberlake.operators.records import with_computed
-from emberlake.schema import AREA_KEYS, DAY, RECORD_FIELDS, TYPED_SCHEMA
-from emberlake.sources.day_table import Written, empty_frame
-from emberlake.sources.parquet import DATA_FILES, write_partitioned
+from emberlake.operators.records import with_computed, with_day
+from emberlake.schema import AREA_KEYS
+from emberlake.sources.day_table import DAY_PREFIX, Day, DayTable, Written
+from emberlake.sources.parquet import DATA_FILES
+from emberlake.sources.staging import Stager
 
 PATH_KEYS = ("incident_date", *AREA_KEYS)
 
 
-def read_day_folders(spark: SparkSession, root: str, days: Iterable[date | str] | None = None) -> DataFrame:
-    """Every Parquet file of the store, or of some of its days, as one table of typed records.
+class DayFolders(DayTable):
+    """A day table for the dashboards and tools that expect bare day folders, each with a success marker.
 
-    Columns match by name, and path values come back as the original text. A store without data files gives
-    an empty table.
-    """
-    store = Folder(spark, root)
-    if days is None:
-        folders = [store.uri] if store.exists() else []
-    else:
-        folders = [store / name for name in {str(parse_day(day)) for day in days} & set(store.names())]
-    if not folders:
-        return empty_frame(spark, TYPED_SCHEMA)
-
-    files = spark.read.schema(TYPED_SCHEMA).options(recursiveFileLookup=True, **DATA_FILES).parquet(*folders)
-    # The file path is a URI, so the escapes in a folder's name are themselves escaped.
-    segments = {f"{key}_folder": percent_decode(path_segment(F.col("_metadata.file_path"), key)) for key in PATH_KEYS}
-    values = {
-        key: F.when(F.isnull(segment), F.col(key)).otherwise(partition_value(F.col(segment)))
-        for key, segment in zip(PATH_KEYS, segments)
-    }
-    return with_computed(files, **segments).withColumns(values).drop(*segments)
-
-
-def write_day_folders(records: DataFrame, root: str) -> Written:
-    """Lay out the typed records that have a day as a new store, for tools that expect this layout.
-
-    ``root`` must not exist. All days are written in one pass, and their folders then given bare names.
+    Such tools read every Parquet file under the root, so the journal lies beside it, in ``<root>_writes``.
     """
-    dated = records.where(F.col(DAY).isNotNull()).select(DAY, *RECORD_FIELDS)
-    count, leaves = write_partitioned(dated, root, [DAY, *PATH_KEYS], "errorifexists")
-    store, days = Folder(records.sparkSession, root), {day for day, *_ in leaves}
-    for day in days:
-        store.rename(f"{DAY}={day}", day)
-    return Written(count, frozenset(map(parse_day, days)))
+
+    folder_prefix = ""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, sub_keys=PATH_KEYS)
+        self.stager = Stager(self.folder, f"{self.folder.uri}_writes", strip_prefix=DAY_PREFIX)
+
+    def read(self, days: Iterable[Day | str] | None = None) -> DataFrame:
+        """The typed records of some days, or of every Parquet file under the root wherever it lies."""
+        if days is not None or not self.folder.exists():
+            return super().read(days)
+        self.stager.require_finished()
+        return self._scan([self.folder.uri])
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        """Partition discovery would skip or refuse files at another depth, so the paths are read here instead."""
+        files = self.spark.read.schema(self.schema).options(recursiveFileLookup=True, **DATA_FILES).parquet(*folders)
+        # The file path is a URI, so the escapes in a folder's name are themselves escaped.
+        path = F.col("_metadata.file_path")
+        segments = {f"{key}_folder": percent_decode(path_segment(path, key)) for key in PATH_KEYS}
+        values = {
+            key: F.when(F.isnull(segment), F.col(key)).otherwise(partition_value(F.col(segment)))
+            for key, segment in zip(PATH_KEYS, segments)
+        }
+        return with_day(with_computed(files, **segments).withColumns(values).drop(*segments))
+
+    def _days_to_mark(self, written: Written) -> Iterable[Day]:
+        return written.days | written.emptied

@@ -1,21 +1,23 @@
 """A Parquet table in which a day is the unit of replacement."""
 
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from emberlake.files import Folder
 from emberlake.functions.text import NULL_PARTITION
-from emberlake.functions.times import parse_day, parse_day_range
-from emberlake.schema import DAY, STORED_SCHEMA, struct_of
-from emberlake.sources.parquet import DATA_FILES, write_partitioned
+from emberlake.functions.times import is_day, parse_day, parse_day_range
+from emberlake.schema import DAY, STORED_SCHEMA
+from emberlake.sources.parquet import DATA_FILES, empty_frame, write_partitioned
+from emberlake.sources.staging import Stager
 
 Day = date | None
+DAY_PREFIX = f"{DAY}="
+MARKER = "_SUCCESS"
 
 
 @dataclass(frozen=True)
@@ -36,105 +38,87 @@ class Written:
 
 
 class DayTable:
-    """Rows under ``<root>/incident_day=<day>/``, with one more folder level for each of ``sub_keys``.
+    """Rows under ``<root>/incident_day=<day>/``, which any engine can read as partitioned Parquet.
 
-    Rows without a day form the day ``None``. Every write replaces whole days through Spark's overwrite
-    modes, so repeating it changes nothing and repairs a write that was stopped. Plain Parquet has no
-    transactions: use one writer at a time.
+    Each of ``sub_keys`` adds a folder level; without them a table keeps the levels that it has. Rows without a
+    day form the day ``None``. Every write replaces whole days through a :class:`Stager`, so it may read the days
+    that it replaces, and can be stopped at any point. Use one writer at a time.
     """
 
+    folder_prefix = DAY_PREFIX
+
     def __init__(
         self, spark: SparkSession, root: str, schema: StructType = STORED_SCHEMA, sub_keys: Sequence[str] = ()
     ):
         self.spark = spark
         self.folder = Folder(spark, root)
         self.schema = schema
-        self.sub_keys = tuple(sub_keys)
+        self.stager = Stager(self.folder)
         self.after_write: dict[str, Callable[[], None]] = {}
+        self._sub_keys = list(sub_keys)
 
     def days(self) -> set[Day]:
         """The days that have a folder, even an empty one."""
-        values = [name.removeprefix(f"{DAY}=") for name in self.folder.names() if name.startswith(f"{DAY}=")]
-        return {None if value == NULL_PARTITION else parse_day(value) for value in values}
+        prefix = self.folder_prefix
+        values = {name.removeprefix(prefix) for name in self.folder.names() if name.startswith(prefix)}
+        return set(map(parse_day, filter(is_day, values))) | ({None} if NULL_PARTITION in values else set())
 
-    def read(self, days: Iterable[Day] | None = None) -> DataFrame:
+    def read(self, days: Iterable[Day | str] | None = None) -> DataFrame:
         """All rows, or those of some days. Other days' folders are not even listed."""
-        present = self.days() if days is None else self.days() & set(days)
+        self.stager.require_finished()
+        present = self.days() if days is None else self.days() & _parsed(days)
         if not present:
             return empty_frame(self.spark, self.schema)
-        return self._load(self.spark.read.format("parquet").schema(self.schema), present).select(self.schema.names)
+        return self._scan(sorted(self.folder / (self.folder_prefix + _folder_value(day)) for day in present))
 
     def read_range(self, first: date | str, last: date | str) -> DataFrame:
         """The rows of the days from ``first`` to ``last``, both included."""
         first, last = parse_day_range(first, last)
         return self.read(day for day in self.days() if day and first <= day <= last)
 
-    def replace_day(self, rows: DataFrame, day: Day) -> Written:
-        """Make ``rows``, whatever their own dates, the whole content of one day. No rows empty it.
+    def recover(self) -> dict:
+        """Finish a write that was stopped, and return the table's notes. A job that reads to write starts here."""
+        return self.stager.recover()
 
-        The day is cleared first, so ``rows`` must not be read from it, nor from a source that may yet fail.
-        """
-        rows = rows.select([name for name in self.schema.names if name != DAY])
-        target = self._day_folder(day)
-        count, _ = write_partitioned(rows, target, self.sub_keys, "overwrite", partitionOverwriteMode="static")
-        return self._done(Written(count, days=frozenset([day])) if count else Written(emptied=frozenset([day])))
+    def partition_keys(self) -> list[str]:
+        """The columns that a write turns into folder levels."""
+        sub_keys = self.recover().get("sub_keys", self._sub_keys)
+        if self._sub_keys and self._sub_keys != sub_keys:
+            raise ValueError(f"the days of {self.folder.uri} are divided by {sub_keys}, not by {self._sub_keys}")
+        return [DAY, *sub_keys]
 
-    def replace_days(self, rows: DataFrame, covering: Iterable[Day] = ()) -> Written:
+    def replace_days(self, rows: DataFrame, covering: Iterable[Day | str] = (), note: Mapping | None = None) -> Written:
         """In one pass, replace each day that ``rows`` has, and empty the other days of ``covering``.
 
-        Nothing stored changes before all rows have been written.
+        An empty day keeps a folder with a success marker. The entries of ``note`` join the table's notes.
         """
-        stored, rows = self.days(), rows.select(self.schema.names)
-        mode = "overwrite" if self.folder.exists() else "errorifexists"
-        keys = [DAY, *self.sub_keys]
-        count, leaves = write_partitioned(rows, self.folder.uri, keys, mode, partitionOverwriteMode="dynamic")
-        days = frozenset(day and parse_day(day) for day, *_ in leaves)
-        emptied = frozenset(covering) - days
-        self._empty([*self._stale_leaves(days & stored, leaves), *map(self._day_folder, emptied & stored)])
-        return self._done(Written(count, days, emptied))
-
-    def clear_days(self, days: Iterable[Day]) -> Written:
-        """Empty some days."""
-        days = frozenset(days)
-        self._empty([self._day_folder(day) for day in days & self.days()])
-        return self._done(Written(emptied=days))
-
-    def _done(self, written: Written) -> Written:
+        keys = self.partition_keys()
+        with self.stager.replacing({"sub_keys": keys[1:], **(note or {})}) as staging:
+            count = write_partitioned(rows.select(self.schema.names), staging.uri, keys)
+            days = frozenset(DayTable(self.spark, staging.uri).days())
+            written = Written(count, days, frozenset(_parsed(covering)) - days)
+            for day in self._days_to_mark(written):
+                staging.write_text(f"{DAY_PREFIX}{_folder_value(day)}/{MARKER}")
         for listener in self.after_write.values():
             listener()
         return written
 
-    def _day_folder(self, day: Day) -> str:
-        return self.folder / f"{DAY}={NULL_PARTITION if day is None else parse_day(day)}"
-
-    def _load(self, reader: DataFrameReader, days: Iterable[Day]) -> DataFrame:
-        return reader.options(basePath=self.folder.uri, **DATA_FILES).load(sorted(map(self._day_folder, days)))
+    def replace_day(self, rows: DataFrame, day: Day | str) -> Written:
+        """Make ``rows``, whatever their own dates, the whole content of one day. No rows empty it."""
+        (day,) = _parsed([day])
+        return self.replace_days(rows.withColumn(DAY, F.lit(day).cast("date")), covering=[day])
 
-    def _stale_leaves(self, days: frozenset[Day], written: set[tuple]) -> list[str]:
-        """The innermost folders of ``days`` that were not just written.
-
-        A dynamic overwrite replaces only the folders that it has rows for, so a district that has vanished
-        from a day would keep its old rows. This looks at the listing alone, one row per folder.
-        """
-        if not (self.sub_keys and days):
-            return []
-        keys = [DAY, *self.sub_keys]
-        listing = struct_of(**dict.fromkeys(["path", *keys], StringType()))
-        files = self._load(self.spark.read.format("binaryFile").schema(listing), days)
-        folders = files.select(F.regexp_replace("path", "/[^/]*$", ""), *keys).distinct()
-        return [folder for folder, *leaf in folders.collect() if tuple(leaf) not in written]
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).options(basePath=self.folder.uri, **DATA_FILES)
+        return reader.parquet(*folders).select(self.schema.names)
 
-    def _empty(self, partitions: list[str]) -> None:
-        """Overwrite partitions with no rows, which leaves a success marker in each and no data file."""
-        nothing = self.spark.sql("SELECT 0 AS key, 0 AS value LIMIT 0")
+    def _days_to_mark(self, written: Written) -> Iterable[Day]:
+        return written.emptied
 
-        def overwrite(partition: str) -> None:
-            nothing.write.option("partitionOverwriteMode", "static").parquet(partition, "overwrite", "key")
 
-        with ThreadPoolExecutor(max_workers=8) as pool:
-            list(pool.map(overwrite, partitions))
+def _parsed(days: Iterable[Day | str]) -> set[Day]:
+    return {None if day is None else parse_day(day) for day in days}
 
 
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows of the given schema, in a form that the optimizer knows to be empty."""
-    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+def _folder_value(day: Day) -> str:
+    return NULL_PARTITION if day is None else day.isoformat()

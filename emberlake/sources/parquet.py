@@ -1,19 +1,16 @@
 """Reading and writing folders of Parquet files."""
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from emberlake.files import NO_CHECKSUM_FILES
 from emberlake.session import WIDE_ROW_SETTINGS, preferring
 
 DATA_FILES = {"pathGlobFilter": "*.parquet"}
 
-# On a mounted file system Hadoop would put a checksum file beside each data file. Parquet has checksums of
-# its own, so that only doubles the number of files. Other file systems ignore these options.
-_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
-
 # A partitioned write costs per file, so even a small one should be spread over all cores.
 _WRITE_SETTINGS = {**WIDE_ROW_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
@@ -23,19 +20,19 @@ def read_merged(spark: SparkSession, *roots: str) -> DataFrame:
     return spark.read.options(mergeSchema=True, recursiveFileLookup=True, **DATA_FILES).parquet(*roots)
 
 
-def write_partitioned(
-    rows: DataFrame, target: str, keys: Sequence[str], mode: str, **options: str
-) -> tuple[int, set[tuple]]:
-    """Write rows into one folder level per key. Returns their number and each folder's key values, as text.
+def write_partitioned(rows: DataFrame, target: str, keys: Sequence[str]) -> int:
+    """Write rows to a new folder with one level per key, and return their number.
 
     Rebalancing gives a small partition one file, and splits a hot one over as many tasks as its size needs.
     The rows are counted on their way out, after that shuffle, where a retried task cannot count twice.
     """
     observation = Observation()
-    folder = F.array(*(F.nullif(F.col(key).cast("string"), F.lit("")) for key in keys)).cast("array<string>")
-    metrics = F.count("*").alias("rows"), F.to_json(F.collect_set(folder)).alias("folders")
-    with preferring(rows.sparkSession, _WRITE_SETTINGS if keys else WIDE_ROW_SETTINGS):
-        writer = rows.hint("rebalance", *keys).observe(observation, *metrics).write
-        writer.options(**_NO_CHECKSUM_FILES, **options).parquet(target, mode=mode, partitionBy=list(keys))
-    observed = observation.get
-    return observed["rows"], set(map(tuple, json.loads(observed["folders"])))
+    with preferring(rows.sparkSession, _WRITE_SETTINGS):
+        counted = rows.hint("rebalance", *keys).observe(observation, F.count("*").alias("rows"))
+        counted.write.options(**NO_CHECKSUM_FILES).partitionBy(*keys).parquet(target)
+    return observation.get["rows"]
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows of the given schema, in a form that the optimizer knows to be empty."""
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)

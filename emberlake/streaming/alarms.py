@@ -17,7 +17,6 @@ from emberlake.schema import BATTALION, DAY, struct_of
 from emberlake.scratch import Scratch
 from emberlake.sources.day_table import DayTable
 from emberlake.sources.landed import readable_records
-from emberlake.sources.revisions import revise
 from emberlake.streaming.runner import BatchReceipt, StreamRun
 
 HOURLY_SCHEMA = struct_of(
@@ -48,13 +47,10 @@ def follow_hourly_counts(lines: DataFrame, table: DayTable, run: StreamRun) -> S
     def store(batch: DataFrame, _batch_id: int) -> None:
         with Scratch(table.spark, "counts") as work:
             updated = work.keep(batch)
-
+            table.recover()
+            hours = table.read(days_in(updated)).unionByName(updated).groupBy(DAY, "hour_start", BATTALION)
             # A count only ever grows, so the greater is the newer, and a repeated batch changes nothing.
-            def merged(stored: DataFrame) -> DataFrame:
-                hours = stored.unionByName(updated).groupBy(DAY, "hour_start", BATTALION)
-                return hours.agg(F.max("n_records").alias("n_records"))
-
-            revise(table, days_in(updated), merged)
+            table.replace_days(hours.agg(F.max("n_records").alias("n_records")))
 
     return run.for_each_batch(counts, store, mode="update")
 
@@ -80,7 +76,7 @@ def follow_episodes(lines: DataFrame, table: DayTable, run: StreamRun, gap_secon
             parts = _numbered(neighbours.unionByName(pieces.withColumn("is_new", F.lit(True))), gap_seconds)
             is_touched = F.bool_or("is_new").over(Window.partitionBy("address", "episode"))
             days = days_in(parts.withColumn("is_touched", is_touched).where("is_touched"))
-            revise(table, days, lambda stored: _united(stored.unionByName(pieces), gap_seconds), note=receipt.note())
+            table.replace_days(_united(table.read(days).unionByName(pieces), gap_seconds), days, receipt.note())
 
     return run.for_each_batch(new_calls, extend)
 

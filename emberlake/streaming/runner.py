@@ -8,7 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from emberlake.session import STATE_SETTINGS, WIDE_ROW_SETTINGS, preferring
 from emberlake.sources.day_table import DayTable
-from emberlake.sources.revisions import recover
 
 
 @dataclass(frozen=True)
@@ -37,13 +36,13 @@ class BatchReceipt:
     """What a table knows about the running stream, for a change that must not be made twice.
 
     Spark runs a batch again if it was stopped before recording its end. Passing :meth:`note` to the batch's
-    revision lets the repeat see that it ``is_applied``. ``state`` is what the batch before left in its note.
+    write lets the repeat see that it ``is_applied``. ``state`` is what the batch before left in its note.
     """
 
     def __init__(self, table: DayTable, batch_id: int):
         self._stream = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         self._batch_id = batch_id
-        last = recover(table).get(self._stream, {"batch_id": -1, "state": {}})
+        last = table.recover().get(self._stream, {"batch_id": -1, "state": {}})
         self.is_applied = last["batch_id"] >= batch_id
         self.state = last["state"]
 

@@ -14,7 +14,6 @@ from emberlake.operators.snapshots import newest_numbers, snapshot_records
 from emberlake.schema import AREA_KEYS, DAY, STORED_SCHEMA, struct_of
 from emberlake.scratch import Scratch
 from emberlake.sources.day_table import DayTable
-from emberlake.sources.revisions import revise
 from emberlake.streaming.runner import BatchReceipt, StreamRun
 
 FIGURES = ("n_rows", "suppression_personnel", "civilian_injuries")
@@ -66,5 +65,5 @@ def _apply(batch: DataFrame, batch_id: int, table: DayTable, to_rows: Callable[[
             records = filter_days(snapshot_records(batch, newest), [*continued, *replaced])
             rows = to_rows(records).select(table.schema.names)
             note = receipt.note({str(day): number for day, number in (held | replaced).items()})
-            revise(table, continued, lambda stored: stored.unionByName(rows), covering=replaced, note=note)
+            table.replace_days(table.read(continued).unionByName(rows), covering=replaced, note=note)
     return set(landed)
