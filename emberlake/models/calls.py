@@ -117,7 +117,10 @@ def _fit(learner: LinearRegression | LogisticRegression, hasher: FeatureHasher,
         summary = work.keep(summary)
         penalty = _PRIOR_RECORDS / summary.agg(F.sum("weight")).first()[0]
         learner.setWeightCol("weight").setRegParam(penalty).setStandardization(False).setTol(1e-5)
-        return learner.fit(hasher.transform(summary))
+        model = learner.fit(hasher.transform(summary))
+        # A fresh model refers to its session, which cannot be sent to tasks once it has observed any metrics.
+        model.save(work / "model")
+        return type(model).load(work / "model")
 
 
 def _median_seconds(calls: DataFrame) -> int | None:

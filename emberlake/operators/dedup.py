@@ -39,12 +39,12 @@ def fullest_per_id(raw: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> Dat
 
 
 def newest_per_id(lines: DataFrame) -> DataFrame:
-    """Each id's row with the greatest ``(landed_at, line_id)``. An ``n_lines`` column is added up."""
+    """Each id's row with the greatest ``(landed_at, line_id, file_name)``. An ``n_lines`` column is added up."""
     counts = [F.sum("n_lines").alias("n_lines")] if "n_lines" in lines.columns else []
     carried = F.struct(*(name for name in lines.columns if name not in ("id", "n_lines")))
     return (
         lines.groupBy("id")
-        .agg(F.max_by(carried, F.struct("landed_at", "line_id")).alias("newest"), *counts)
+        .agg(F.max_by(carried, F.struct("landed_at", "line_id", "file_name")).alias("newest"), *counts)
         .select("*", "newest.*")
         .select(lines.columns)
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlake.scratch import materialize
@@ -18,15 +18,20 @@ def number_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Each task sorts and numbers one range of keys, and the sizes of the ranges before it are added.
     """
     order = [F.asc_nulls_last(key) for key in keys]
-    ranged = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
-    )
-    sizes = ranged.groupBy("range").agg(F.count("*").alias("size"), F.min("serial").alias("first_serial"))
-    start = F.sum("size").over(Window.orderBy("range")) - F.col("size")
-    shifts = materialize(sizes.select("range", (start - F.col("first_serial")).alias("shift")))
-    return ranged.join(shifts, "range").select((F.col("serial") + F.col("shift")).alias(POSITION), *rows.columns)
+    return number_pieces(rows.repartitionByRange(*order).sortWithinPartitions(*order), F.spark_partition_id())
+
+
+def number_pieces(rows: DataFrame, piece: Column, within: Sequence[str] = ()) -> DataFrame:
+    """Add ``row_position`` to rows that come in ordered pieces, each of which one task sees whole and in order.
+
+    Positions start at 0 in each group of ``within``. Only the sizes of the pieces meet in one place.
+    """
+    pieces = materialize(rows.withColumns({"piece": piece, "serial": F.monotonically_increasing_id()}))
+    keys = [*within, "piece"]
+    sizes = pieces.groupBy(keys).agg(F.count("*").alias("size"), F.min("serial").alias("first_serial"))
+    start = F.sum("size").over(Window.partitionBy(*within).orderBy("piece")) - F.col("size")
+    shifts = materialize(sizes.select(*keys, (start - F.col("first_serial")).alias("shift")))
+    return pieces.join(shifts, keys).select((F.col("serial") + F.col("shift")).alias(POSITION), *rows.columns)
 
 
 def page(

@@ -1,13 +1,14 @@
 """Small stored summaries per day, which answer dashboards without a scan of the records."""
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType, LongType, StringType
 
 from emberlake.functions.text import normal_address
-from emberlake.functions.times import period_start
+from emberlake.functions.times import days_from_to, period_start
 from emberlake.operators.records import days_in
 from emberlake.operators.snapshots import newest_numbers, snapshot_records
 from emberlake.operators.totals import MEASURES, totals
@@ -30,6 +31,11 @@ def write_summary(records: DataFrame, summary: DayTable, covering: Iterable[Day]
     return summary.replace_days(totals(records, [DAY, *AREA_KEYS]), covering)
 
 
+def summarize_range(table: DayTable, summary: DayTable, first: date | str, last: date | str) -> Written:
+    """Redo a range of days from the stored records, as is due after those days are reloaded."""
+    return write_summary(table.read_range(first, last), summary, days_from_to(first, last))
+
+
 def refresh_summary(snapshots: DataFrame, summary: DayTable) -> Written:
     """Redo each snapshot day from its newest snapshot. No other day is read or written."""
     with Scratch(summary.spark, "refresh") as work:

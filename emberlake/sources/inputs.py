@@ -45,8 +45,12 @@ def read_typed(spark: SparkSession, data_dir: str, name: str = "source_incidents
     return typed(read_input(spark, data_dir, name))
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 64 * 2**30) -> DataFrame:
-    """A table of the data folder as a stream of its files, about ``batch_bytes`` of them at a time."""
+def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the data folder as a stream of its files."""
     # A file stream accepts a single file only if it is named by a pattern.
-    pattern = f"{data_dir}/{name}.{{parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    return stream_files(spark, f"{data_dir}/{name}.{{parquet}}", name)
+
+
+def stream_files(spark: SparkSession, path: str, name: str, batch_bytes: int = 64 * 2**30) -> DataFrame:
+    """The Parquet files that land under ``path`` with the columns of a named table, about ``batch_bytes`` at a time."""
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
