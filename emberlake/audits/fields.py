@@ -12,27 +12,11 @@ from emberlake.schema import INTEGER_FIELDS, TEXT_FIELDS
 CODED_FIELDS = ("primary_situation", "action_taken_primary", "property_use", "ignition_cause", "heat_source")
 
 
-def _cells(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """A row of ``field_name``, ``text`` and ``n`` = 1 per value, and one with ``n`` = 0 so no field is missing."""
-    names = F.explode(F.split(F.lit(",".join(fields)), ","))
-    placeholders = raw.sparkSession.range(1).select(names, F.lit(None), F.lit(0))
-    return raw.unpivot([], list(fields), "field_name", "text").withColumn("n", F.lit(1)).union(placeholders)
-
-
-def _rows_where(condition: str) -> Column:
-    return F.expr(f"sum(if({condition}, n, 0))")
-
-
-def _commonest(value: str) -> Column:
-    """The non-null value with the greatest ``n``; of several, the smallest."""
-    return F.min(F.when(F.isnotnull(value), F.struct(-F.col("n"), value)))[value]
-
-
 def integer_conversions(raw: DataFrame) -> DataFrame:
     """For each integer field, how many values are missing, lost, kept as spelled, or altered by the conversion."""
-    return (
+    classes = (
         cast_integers(_cells(raw, INTEGER_FIELDS).withColumn("value", F.col("text")), ["value"])
-        .groupBy("field_name")
+        .groupBy("field")
         .agg(
             _rows_where("text IS NULL").alias("n_missing"),
             _rows_where("text IS NOT NULL AND value IS NULL").alias("n_lost"),
@@ -43,14 +27,13 @@ def integer_conversions(raw: DataFrame) -> DataFrame:
             F.sum("value").alias("sum_value"),
         )
     )
+    return _named(classes, INTEGER_FIELDS)
 
 
 def text_profile(raw: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
     """For each text field: its nulls, empty texts, exact distinct values, greatest length and commonest value."""
     return (
-        _cells(raw, fields)
-        .groupBy("field_name", "text")
-        .agg(F.sum("n").alias("n"))
+        _text_counts(raw, fields)
         .groupBy("field_name")
         .agg(
             _rows_where("text IS NULL").alias("n_null"),
@@ -65,12 +48,34 @@ def text_profile(raw: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> DataFra
 
 def code_labels(raw: DataFrame, fields: Sequence[str] = CODED_FIELDS) -> DataFrame:
     """For each code of each field: its rows, how many labels it is spelled with, and the commonest of them."""
-    spellings = _cells(raw, fields).groupBy("field_name", "text").agg(F.sum("n").alias("n"))
     return (
-        with_computed(spellings, code=code_of("text"), label=label_of("text"))
+        with_computed(_text_counts(raw, fields), code=code_of("text"), label=label_of("text"))
         .where("code IS NOT NULL")
         .groupBy("field_name", "code", "label")
         .agg(F.sum("n").alias("n"))
         .groupBy("field_name", "code")
         .agg(F.sum("n").alias("n_rows"), F.count("label").alias("n_labels"), _commonest("label").alias("label"))
     )
+
+
+def _cells(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The ``field`` number and ``text`` of each value with ``n`` = 1, and a row with 0 so that no field is missing."""
+    values = raw.select(F.posexplode(F.array(*fields)).alias("field", "text"), F.lit(1).alias("n"))
+    return values.union(raw.sparkSession.range(len(fields), numPartitions=1).selectExpr("int(id)", "NULL", "0"))
+
+
+def _named(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return rows.select(F.get(F.lit(list(fields)), "field").alias("field_name"), "*").drop("field")
+
+
+def _text_counts(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return _named(_cells(raw, fields).groupBy("field", "text").agg(F.sum("n").alias("n")), fields)
+
+
+def _rows_where(condition: str) -> Column:
+    return F.expr(f"sum(if({condition}, n, 0))")
+
+
+def _commonest(value: str) -> Column:
+    """The non-null value with the greatest ``n``; of several, the smallest."""
+    return F.min(F.when(F.isnotnull(value), F.struct(-F.col("n"), value)))[value]

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberlake.functions.json_text import is_json_object, json_member_kinds
+from emberlake.functions.json_text import kind_of, marked_members, unmarked
 from emberlake.functions.times import day_of
+from emberlake.operators.records import with_computed
 from emberlake.schema import RECORD_FIELDS
 from emberlake.sources.landed import readable_records
 
@@ -12,21 +13,23 @@ from emberlake.sources.landed import readable_records
 def schema_drift(lines: DataFrame) -> DataFrame:
     """For each declared field and each key that was sent: how often it came, with which JSON types, and when."""
     sent = (
-        lines.where(is_json_object(F.col("payload")))
-        .select("landed_at", F.inline(json_member_kinds(F.col("payload"))))
-        .withColumn("is_declared", F.lit(False))
+        with_computed(lines, members=marked_members(F.col("payload")))
+        .select("landed_at", F.inline("members"))
+        .groupBy("key", kind_of("value").alias("kind"))
+        .agg(F.count("*").alias("n"), F.min("landed_at").alias("first_seen"), F.max("landed_at").alias("last_seen"))
+        .withColumns({"key": unmarked("key"), "is_declared": F.lit(False)})
     )
     names = F.explode(F.split(F.lit(",".join(RECORD_FIELDS)), ","))
-    declared = lines.sparkSession.range(1).select(names.alias("key"), F.lit(True).alias("is_declared"))
+    declared = lines.sparkSession.range(1, numPartitions=1).select(names.alias("key"), F.lit(True).alias("is_declared"))
     return (
         sent.unionByName(declared, allowMissingColumns=True)
         .groupBy(F.col("key").alias("field_name"))
         .agg(
             F.bool_or("is_declared").alias("is_declared"),
-            F.count("kind").alias("n_present"),
-            *(F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in ("string", "number", "null", "other")),
-            F.min("landed_at").alias("first_seen"),
-            F.max("landed_at").alias("last_seen"),
+            F.expr("coalesce(sum(n), 0) AS n_present"),
+            *(F.expr(f"sum(if(kind = '{kind}', n, 0)) AS n_{kind}") for kind in ("string", "number", "null", "other")),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
     )
 

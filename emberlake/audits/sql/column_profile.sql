@@ -10,5 +10,5 @@ SELECT field_name,
        max(length(text))::INT AS max_length,
        first(text ORDER BY n DESC, text) FILTER (text IS NOT NULL) AS top_value,
        coalesce(max(n) FILTER (text IS NOT NULL), 0) AS top_count
-FROM counts
+FROM unnest({text_names}) AS fields (field_name) LEFT JOIN counts USING (field_name)
 GROUP BY field_name

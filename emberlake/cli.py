@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from emberlake.functions.times import GRAINS, parse_day
+from emberlake.operators.records import typed
 from emberlake.plans import compaction, landing, loads, replay, star, summaries, sync, warehouse
 from emberlake.reports import dimensions
 from emberlake.schema import AREA_KEYS, RAW_SCHEMA, STORED_SCHEMA
@@ -173,7 +174,11 @@ def _backfill(spark: SparkSession, args: Namespace):
 
 def _sync(spark: SparkSession, args: Namespace):
     """Make the table equal the feed, with corrections to old days and deletions."""
-    sync.sync_live(_feed(spark, args), _table(spark, args))
+    feed, table = _feed(spark, args), _table(spark, args)
+    if isinstance(feed, TableFeed):
+        sync.sync(typed(feed.records), table)
+    else:
+        sync.sync_live(feed, table)
 
 
 def _replay(spark: SparkSession, args: Namespace):

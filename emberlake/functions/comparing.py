@@ -21,7 +21,10 @@ def row_hash(fields: Iterable[StructField], seed: int = 0) -> Column:
 
 
 def fingerprint(fields: Iterable[StructField]) -> list[Column]:
-    """Two independent row hashes, named as in ``FINGERPRINT``: 128 bits that stand in for a wide row."""
+    """Two independent row hashes, named as in ``FINGERPRINT``.
+
+    One hash is enough to notice a change. It takes both to tell billions of rows from one another.
+    """
     fields = list(fields)
     return [row_hash(fields, seed).alias(name) for seed, name in enumerate(FINGERPRINT, start=1)]
 

@@ -7,12 +7,11 @@ last element: it is one whole JSON value exactly when the envelope parses to two
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from emberlake.schema import struct_of
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _ANY_OBJECT = struct_of(any=StringType())
 
 
@@ -34,8 +33,11 @@ def _whole_value(text: Column, kind: DataType) -> Column:
 
 
 def _with_marked_strings(text: Column) -> Column:
-    """Valid JSON with an ``s`` at the start of each string, so that strings stand out when read as text."""
-    return F.regexp_replace(text, _STRING_LITERAL, '"s$1"')
+    """JSON in which each string starts with a space, so that ``"7"`` and ``7`` differ when read as text.
+
+    The space that this also puts after each closing quote means nothing in JSON.
+    """
+    return F.replace(text, F.lit('"'), F.lit('" '))
 
 
 def is_json_object(text: Column) -> Column:
@@ -70,28 +72,32 @@ def json_array_objects(valid_array: Column, schema: StructType) -> Column:
     return F.coalesce(F.from_json(valid_array, ArrayType(schema)), one_by_one)
 
 
-def json_member_kinds(valid_object: Column) -> Column:
-    """A ``(key, kind)`` struct for each top-level key of a valid JSON object; of a repeated key, the last.
+def marked_members(text: Column) -> Column:
+    """The top-level ``(key, value)`` pairs of a text that is one valid JSON object; else null.
 
-    The kinds are ``string``, ``number``, ``null`` and ``other``.
+    Of a repeated key only the last is kept. Read them with :func:`unmarked` and :func:`kind_of`.
     """
 
-    def kind_of(value: Column) -> Column:
-        first = F.substring(value, 1, 1)
-        return (
-            F.when(first == "s", "string")
-            .when(value.isNull(), "null")
-            .when(first.isin("{", "[", "t", "f"), "other")
-            .otherwise("number")
-        )
-
     def last_per_key(members: Column) -> Column:
         backwards = F.reverse(members)
         survivors = F.filter(backwards, lambda member, index: F.array_position(backwards.key, member.key) == index + 1)
         return F.when(F.size(F.array_distinct(members.key)) == F.size(members), members).otherwise(survivors)
 
-    members = F.map_entries(F.from_json(_with_marked_strings(valid_object), "map<string,string>"))
-    return F.transform(
-        _let(members, last_per_key),
-        lambda member: F.struct(F.substr(member.key, F.lit(2)).alias("key"), kind_of(member.value).alias("kind")),
+    members = _whole_value(_with_marked_strings(text), MapType(StringType(), StringType()))
+    return _let(F.map_entries(members), last_per_key)
+
+
+def unmarked(key: Column | str) -> Column:
+    """A key of :func:`marked_members` as it was sent."""
+    return F.replace(F.substr(key, F.lit(2)), F.lit('" '), F.lit('"'))
+
+
+def kind_of(value: Column | str) -> Column:
+    """Whether a value of :func:`marked_members` is a ``string``, a ``number``, ``null`` or something ``other``."""
+    first = F.substring(value, 1, 1)
+    return (
+        F.when(first == " ", "string")
+        .when(first.isNull(), "null")
+        .when(first.isin("{", "[", "t", "f"), "other")
+        .otherwise("number")
     )

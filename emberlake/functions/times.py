@@ -23,15 +23,6 @@ def parse_day(day: str | date) -> date:
     return date.fromisoformat(str(day))
 
 
-def is_day(text: str) -> bool:
-    """Whether :func:`parse_day` accepts a text."""
-    try:
-        parse_day(text)
-    except ValueError:
-        return False
-    return True
-
-
 def parse_day_range(first: str | date, last: str | date) -> tuple[date, date]:
     """The two ends of a range of days, which must not be reversed."""
     first, last = parse_day(first), parse_day(last)

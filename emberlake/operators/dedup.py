@@ -23,8 +23,9 @@ def fullest_per_id(raw: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> Dat
     Ties go to the smallest ``TIE_BREAKERS`` and then to the smallest other fields, so input order does not
     matter. Rows without an id are never merged.
     """
-    n_filled = " + ".join(f"if({name} <> '', 1, 0)" for name in TEXT_FIELDS)
-    scored = raw.withColumn("n_filled", F.expr(n_filled))
+    # Adding up one test per field would generate a method too long for the JVM to compile.
+    initials = ", ".join(f"substring({name}, 1, 1)" for name in TEXT_FIELDS)
+    scored = raw.withColumn("n_filled", F.expr(f"length(concat_ws('', {initials}))"))
     others = [name for name in fields if name not in ("id", *TIE_BREAKERS)]
     ranked = F.struct((-F.col("n_filled")).alias("emptiness"), *nulls_last(*TIE_BREAKERS), *others, "n_filled")
     merged = (

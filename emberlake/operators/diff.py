@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberlake.functions.comparing import FINGERPRINT, fingerprint
+from emberlake.functions.comparing import row_hash
 from emberlake.schema import DAY, RAW_SCHEMA, RECORD_FIELDS, TEXT_FIELDS
 from emberlake.scratch import materialize
 
@@ -13,14 +13,11 @@ from emberlake.scratch import materialize
 def day_digests(records: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
     """Each day's ``n_rows`` and a ``digest`` of its rows that ignores their order but not their repeats.
 
-    The digest adds up 128-bit row fingerprints, so each task sends one row per day and no record moves.
+    The digest adds up row hashes, so each task sends one row per day and no record moves. However many rows a
+    day has, the chance that a change leaves its digest as it was is 1 in 2**64.
     """
-    sums = [F.sum(F.col(name).cast("decimal(20,0)")).alias(name) for name in FINGERPRINT]
-    return (
-        records.select(DAY, *fingerprint(records.schema[name] for name in fields))
-        .groupBy(DAY)
-        .agg(F.count("*").alias("n_rows"), F.struct(*sums).alias("digest"))
-    )
+    hashes = row_hash(records.schema[name] for name in fields).cast("decimal(20,0)")
+    return records.groupBy(DAY).agg(F.count("*").alias("n_rows"), F.sum(hashes).alias("digest"))
 
 
 def compare_digests(source: DataFrame, stored: DataFrame) -> DataFrame:
@@ -45,7 +42,7 @@ def diff_days(source: DataFrame, stored: DataFrame) -> DataFrame:
 def record_changes(prior: DataFrame, source: DataFrame) -> DataFrame:
     """The ids whose set of distinct raw rows differs between two pulls, as inserts, updates and deletes.
 
-    Rows are compared by fingerprint. Only those of updated ids are read again, to name ``changed_fields``.
+    An id's rows are compared by hash. Only those of updated ids are read again, to name ``changed_fields``.
     Rows without an id cannot be matched and are left out.
     """
     both = (
@@ -54,7 +51,7 @@ def record_changes(prior: DataFrame, source: DataFrame) -> DataFrame:
         .where(F.col("id") != "")
     )
     changes = materialize(
-        both.groupBy("id", *fingerprint(RAW_SCHEMA))
+        both.groupBy("id", row_hash(RAW_SCHEMA).alias("content"))
         .agg(F.count_if(~F.col("is_source")).alias("in_prior"), F.count_if("is_source").alias("in_source"))
         .groupBy("id")
         .agg(

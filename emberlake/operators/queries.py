@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberlake.functions.times import period_start
 from emberlake.operators import dedup, diff, paging, records, sampling, snapshots, stacking
-from emberlake.schema import AREA_KEYS, DAY
-from emberlake.sources.inputs import read_input
+from emberlake.schema import AREA_KEYS, DAY, TEXT_FIELDS
+from emberlake.sources.inputs import read_input, read_typed
+
+
+def typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's records as a load would store them: with integers converted, and with their day."""
+    return read_typed(spark, data_dir).select(DAY, *TEXT_FIELDS, *records.point_columns())
 
 
 def distinct_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +35,7 @@ def append_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, whether the stored copy still equals the feed."""
-    prior, source = (read_input(spark, data_dir, name) for name in ("prior_incidents", "source_incidents"))
-    return diff.diff_days(records.typed(source), records.typed(prior))
+    return diff.diff_days(read_typed(spark, data_dir), read_typed(spark, data_dir, "prior_incidents"))
 
 
 def record_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:

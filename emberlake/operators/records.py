@@ -101,21 +101,24 @@ def is_located() -> Column:
     )
 
 
+def point_columns(numeric: bool = False) -> list[Column]:
+    """A record's point as ``point_type``, ``longitude`` and ``latitude``, with the last two as text or numbers."""
+    longitude, latitude = (finite_double(coordinate(i)) if numeric else coordinate(i) for i in (0, 1))
+    return [F.col("point.type").alias("point_type"), longitude.alias("longitude"), latitude.alias("latitude")]
+
+
 def flat_records(records: DataFrame, *leading: str, numeric_point: bool = False) -> DataFrame:
     """Records without nested columns, for review and for tools that cannot show a struct.
 
     After the ``leading`` columns come the record's keys, its point in three columns, and ``record_text``:
     every other field in schema order, joined by ``|``, with ``~`` for null.
     """
-    longitude, latitude = (finite_double(coordinate(i)) if numeric_point else coordinate(i) for i in (0, 1))
-    values = ", ".join(f"coalesce(cast({name} AS STRING), '~')" for name in TEXT_FIELDS)
+    values = ", ".join(f"string({name})" for name in TEXT_FIELDS)
     return records.select(
         *leading,
         "id",
         "incident_number",
         *AREA_KEYS,
-        F.col("point.type").alias("point_type"),
-        longitude.alias("longitude"),
-        latitude.alias("latitude"),
-        F.expr(f"concat_ws('|', {values})").alias("record_text"),
+        *point_columns(numeric_point),
+        F.expr(f"array_join(array({values}), '|', '~')").alias("record_text"),
     )

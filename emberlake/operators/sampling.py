@@ -19,22 +19,24 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: i
     """
 
     def gap(copy: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64("content", copy), 11) + 0.5) / 2.0**53
-        return -F.log(uniform) / (F.col("copies") - copy + 1)
+        uniform = (F.shiftrightunsigned(F.xxhash64("_content", copy), 11) + 0.5) / 2.0**53
+        return -F.log(uniform) / (F.col("_copies") - copy + 1)
 
-    kinds = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    drawable = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size)).cast("int"))).alias("copy")
-    wait = F.aggregate(F.sequence(F.lit(1), "copy"), F.lit(0.0), lambda waited, copy: waited + gap(copy))
+    kinds = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    drawable = F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size)).cast("int"))).alias("_copy")
+    wait = F.aggregate(F.sequence(F.lit(1), "_copy"), F.lit(0.0), lambda waited, copy: waited + gap(copy))
     drawn = (
-        kinds.select("*", row_hash(rows.schema, seed).alias("content"), drawable)
-        .withColumn("wait", wait)
-        .withColumn("draw_number", F.row_number().over(Window.partitionBy(*strata).orderBy("wait", "content")))
+        kinds.select("*", row_hash(rows.schema, seed).alias("_content"), drawable)
+        .withColumn("_wait", wait)
+        .withColumn("draw_number", F.row_number().over(Window.partitionBy(*strata).orderBy("_wait", "_content")))
         .where(F.col("draw_number") <= size)
     )
     sizes = rows.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
+    # As fields of a struct, null keys match too.
+    key = F.struct(*strata).alias("_stratum")
     return (
-        drawn.withColumn("stratum", F.struct(*strata))
-        .join(sizes.select(F.struct(*strata).alias("stratum"), "stratum_rows"), "stratum")
+        drawn.select("*", key)
+        .join(sizes.select(key, "stratum_rows"), "_stratum")
         .select(
             *strata,
             "draw_number",

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberlake.functions.comparing import FINGERPRINT, fingerprint
+from emberlake.functions.comparing import row_hash
 from emberlake.operators.records import typed
 from emberlake.schema import DAY, RAW_SCHEMA
 from emberlake.scratch import materialize
@@ -49,10 +49,10 @@ def version_history(snapshots: DataFrame) -> DataFrame:
     states = (
         snapshots.select(*SNAPSHOT_KEYS, "record.*")
         .where("id <> ''")
-        .select(*SNAPSHOT_KEYS, "id", "primary_situation", *fingerprint(RAW_SCHEMA))
+        .select(*SNAPSHOT_KEYS, "id", "primary_situation", row_hash(RAW_SCHEMA).alias("content"))
         .distinct()
         .groupBy(*SNAPSHOT_KEYS, "id")
-        .agg(F.struct(*map(F.bit_xor, FINGERPRINT)).alias("state"), F.min("primary_situation").alias("situation"))
+        .agg(F.bit_xor("content").alias("state"), F.min("primary_situation").alias("situation"))
     )
     timeline = Window.partitionBy("snapshot_day", "id").orderBy("snapshot_seq")
     unbroken = F.lag("to_seq").over(timeline) == F.col("snapshot_seq")

@@ -33,6 +33,7 @@ SNIPPETS = {
     "text_fields": ", ".join(TEXT_FIELDS),
     "text_names": str(list(TEXT_FIELDS)),
     "integer_fields": ", ".join(INTEGER_FIELDS),
+    "integer_names": str(list(INTEGER_FIELDS)),
     "measures": "count(*) AS n_rows, count(DISTINCT incident_number) AS n_incidents, "
     + ", ".join(f"sum({name})::BIGINT AS {name}" for name in MEASURE_FIELDS),
     "flat": f"{_KEYS}, point.coordinates[1] AS longitude, point.coordinates[2] AS latitude, {_RECORD_TEXT}",

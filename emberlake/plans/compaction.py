@@ -25,7 +25,8 @@ def layout_report(table: DayTable) -> DataFrame:
     """Per day: its rows, the folders that the deep layout needs for them, a control total, and its files now."""
     return (
         table.read()
-        .groupBy(DAY, F.struct(*PATH_KEYS).alias("old_folder"), F.col("_metadata.file_path").alias("file"))
+        .withColumn("file", F.input_file_name())
+        .groupBy(DAY, F.struct(*PATH_KEYS).alias("old_folder"), "file")
         .agg(F.count("*").alias("n_rows"), F.sum("suppression_personnel").alias("personnel"))
         .groupBy(DAY)
         .agg(

@@ -17,6 +17,17 @@ from emberlake.sources.inputs import read_input, read_typed
 from emberlake.sources.scratch_tables import scratch_table, stored_copy
 
 
+def loaded_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a history load into an empty table reports having written, beside the rows found there afterwards."""
+    table = scratch_table(spark)
+    written = loads.load_history(TableFeed(read_input(spark, data_dir, "source_incidents")), table)
+    return table.read().agg(
+        F.lit(len(written.days)).alias("days_loaded"),
+        F.lit(written.rows).cast("long").alias("rows_loaded"),
+        F.count("*").alias("rows_stored"),
+    )
+
+
 def recorded_run_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that the recorded runs leave behind, with the run that wrote each record."""
     table = scratch_table(spark, replay.REPLAYED_SCHEMA)

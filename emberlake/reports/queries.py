@@ -34,6 +34,11 @@ def incident_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.summarize(read_typed(spark, data_dir), with_totals="cube")
 
 
+def incident_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals to drill down through: everything, each week, its districts, and their battalions."""
+    return dimensions.summarize(read_typed(spark, data_dir), grain="week", with_totals="rollup")
+
+
 def dashboard_visuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures behind each chart of an overview dashboard of the stored copy."""
     return dimensions.dashboard_charts(read_typed(spark, data_dir, "prior_incidents"))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from emberlake.functions.text import partition_value, path_segment, percent_decode
 from emberlake.operators.records import with_computed, with_day
 from emberlake.schema import AREA_KEYS
-from emberlake.sources.day_table import DAY_PREFIX, Day, DayTable, Written
-from emberlake.sources.parquet import DATA_FILES
+from emberlake.sources.day_table import Day, DayTable, Written, day_of_folder
+from emberlake.sources.parquet import read_folders
 from emberlake.sources.staging import Stager
 
 PATH_KEYS = ("incident_date", *AREA_KEYS)
@@ -21,11 +21,14 @@ class DayFolders(DayTable):
     Such tools read every Parquet file under the root, so the journal lies beside it, in ``<root>_writes``.
     """
 
-    folder_prefix = ""
-
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, sub_keys=PATH_KEYS)
-        self.stager = Stager(self.folder, f"{self.folder.uri}_writes", strip_prefix=DAY_PREFIX)
+        self.stager = Stager(self.folder, f"{self.folder.uri}_writes", lambda name: str(day_of_folder(name)))
+
+    @staticmethod
+    def folder_name(day: Day) -> str:
+        """Records without a day lie in ``None``. Readers would skip a bare name that starts with an underscore."""
+        return str(day)
 
     def read(self, days: Iterable[Day | str] | None = None) -> DataFrame:
         """The typed records of some days, or of every Parquet file under the root wherever it lies."""
@@ -36,7 +39,7 @@ class DayFolders(DayTable):
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         """Partition discovery would skip or refuse files at another depth, so the paths are read here instead."""
-        files = self.spark.read.schema(self.schema).options(recursiveFileLookup=True, **DATA_FILES).parquet(*folders)
+        files = read_folders(self.spark, folders, self.schema, recursiveFileLookup=True)
         # The file path is a URI, so the escapes in a folder's name are themselves escaped.
         path = F.col("_metadata.file_path")
         segments = {f"{key}_folder": percent_decode(path_segment(path, key)) for key in PATH_KEYS}

@@ -10,13 +10,12 @@ from pyspark.sql.types import StructType
 
 from emberlake.files import Folder
 from emberlake.functions.text import NULL_PARTITION
-from emberlake.functions.times import is_day, parse_day, parse_day_range
+from emberlake.functions.times import parse_day, parse_day_range
 from emberlake.schema import DAY, STORED_SCHEMA
-from emberlake.sources.parquet import DATA_FILES, empty_frame, write_partitioned
+from emberlake.sources.parquet import empty_frame, read_folders, write_partitioned
 from emberlake.sources.staging import Stager
 
 Day = date | None
-DAY_PREFIX = f"{DAY}="
 MARKER = "_SUCCESS"
 
 
@@ -45,8 +44,6 @@ class DayTable:
     that it replaces, and can be stopped at any point. Use one writer at a time.
     """
 
-    folder_prefix = DAY_PREFIX
-
     def __init__(
         self, spark: SparkSession, root: str, schema: StructType = STORED_SCHEMA, sub_keys: Sequence[str] = ()
     ):
@@ -57,11 +54,23 @@ class DayTable:
         self.after_write: dict[str, Callable[[], None]] = {}
         self._sub_keys = list(sub_keys)
 
+    @staticmethod
+    def folder_name(day: Day) -> str:
+        """The name of a day's folder."""
+        return f"{DAY}={day or NULL_PARTITION}"
+
     def days(self) -> set[Day]:
-        """The days that have a folder, even an empty one."""
-        prefix = self.folder_prefix
-        values = {name.removeprefix(prefix) for name in self.folder.names() if name.startswith(prefix)}
-        return set(map(parse_day, filter(is_day, values))) | ({None} if NULL_PARTITION in values else set())
+        """The days that have a folder, even an empty one. Day folders of another layout raise ``ValueError``."""
+        days = set()
+        for name in self.folder.names():
+            try:
+                day = day_of_folder(name)
+            except ValueError:
+                continue
+            if name != self.folder_name(day):
+                raise ValueError(f"{self.folder / name} belongs to a table in another layout")
+            days.add(day)
+        return days
 
     def read(self, days: Iterable[Day | str] | None = None) -> DataFrame:
         """All rows, or those of some days. Other days' folders are not even listed."""
@@ -69,7 +78,7 @@ class DayTable:
         present = self.days() if days is None else self.days() & _parsed(days)
         if not present:
             return empty_frame(self.spark, self.schema)
-        return self._scan(sorted(self.folder / (self.folder_prefix + _folder_value(day)) for day in present))
+        return self._scan(sorted(self.folder / self.folder_name(day) for day in present))
 
     def read_range(self, first: date | str, last: date | str) -> DataFrame:
         """The rows of the days from ``first`` to ``last``, both included."""
@@ -82,7 +91,11 @@ class DayTable:
 
     def partition_keys(self) -> list[str]:
         """The columns that a write turns into folder levels."""
-        sub_keys = self.recover().get("sub_keys", self._sub_keys)
+        sub_keys = self.recover().get("sub_keys")
+        if sub_keys is None:
+            # Before the first write, listing the days makes sure that the folder holds no other layout.
+            self.days()
+            sub_keys = self._sub_keys
         if self._sub_keys and self._sub_keys != sub_keys:
             raise ValueError(f"the days of {self.folder.uri} are divided by {sub_keys}, not by {self._sub_keys}")
         return [DAY, *sub_keys]
@@ -95,10 +108,11 @@ class DayTable:
         keys = self.partition_keys()
         with self.stager.replacing({"sub_keys": keys[1:], **(note or {})}) as staging:
             count = write_partitioned(rows.select(self.schema.names), staging.uri, keys)
-            days = frozenset(DayTable(self.spark, staging.uri).days())
+            staged = DayTable(self.spark, staging.uri)
+            days = frozenset(staged.days())
             written = Written(count, days, frozenset(_parsed(covering)) - days)
             for day in self._days_to_mark(written):
-                staging.write_text(f"{DAY_PREFIX}{_folder_value(day)}/{MARKER}")
+                staging.write_text(f"{staged.folder_name(day)}/{MARKER}")
         for listener in self.after_write.values():
             listener()
         return written
@@ -109,16 +123,17 @@ class DayTable:
         return self.replace_days(rows.withColumn(DAY, F.lit(day).cast("date")), covering=[day])
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).options(basePath=self.folder.uri, **DATA_FILES)
-        return reader.parquet(*folders).select(self.schema.names)
+        return read_folders(self.spark, folders, self.schema, basePath=self.folder.uri).select(self.schema.names)
 
     def _days_to_mark(self, written: Written) -> Iterable[Day]:
         return written.emptied
 
 
-def _parsed(days: Iterable[Day | str]) -> set[Day]:
-    return {None if day is None else parse_day(day) for day in days}
+def day_of_folder(name: str) -> Day:
+    """The day that a folder holds, in any layout. Other names raise ``ValueError``."""
+    value = name.removeprefix(f"{DAY}=")
+    return None if value in (NULL_PARTITION, "None") else parse_day(value)
 
 
-def _folder_value(day: Day) -> str:
-    return NULL_PARTITION if day is None else day.isoformat()
+def _parsed(days: Iterable[Day | str]) -> set[Day]:
+    return {None if day is None else parse_day(day) for day in days}

@@ -4,12 +4,12 @@ import gzip
 import json
 import random
 import re
-import time
 import zlib
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from http.client import HTTPException
+from time import sleep
 from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import quote, urlencode
@@ -103,7 +103,7 @@ def fetch_page(endpoint: Endpoint, request: PageRequest, retries: Retries) -> li
     problem, asked_for = "no attempt was made", 0.0
     for attempt in range(retries.attempts):
         if attempt:
-            time.sleep(retries.wait_seconds(attempt - 1, asked_for))
+            sleep(retries.wait_seconds(attempt - 1, asked_for))
         try:
             status, body, asked_for = endpoint(request)
             if status == 200:

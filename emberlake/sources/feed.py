@@ -15,12 +15,14 @@ from emberlake.schema import DAY, RAW_SCHEMA, RECORD_FIELDS
 from emberlake.scratch import Scratch
 from emberlake.session import ship_with_tasks
 from emberlake.sources.endpoint import Endpoint, PageRequest, Retries, fetch_page
+from emberlake.sources.parquet import empty_frame
 
 ship_with_tasks(__name__)
 
 PAGE_SIZE = 50_000
 RECORDS_PER_TASK = 1_000_000
 _RECORDS_PER_BATCH = 5_000
+_WAVE_GROWTH = 4
 _ELEMENTS = pa.schema([("scan", pa.int32()), ("page", pa.int64()), ("element", pa.string())])
 
 
@@ -41,6 +43,8 @@ class TableFeed:
     def fetch(self, spark: SparkSession, staging: Scratch, days: Sequence[date] | None = None) -> DataFrame:
         if days is None:
             return self.records
+        if not days:
+            return self.records.limit(0)
         # The range on the raw text adds nothing to the filter on the day, but it reaches the file scan.
         near = F.col("incident_date").between(str(min(days)), f"{max(days)}\U0010ffff")
         return filter_days(with_day(self.records.where(near)), days).drop(DAY)
@@ -67,18 +71,20 @@ class PagedFeed:
 
     def fetch(self, spark: SparkSession, staging: Scratch, days: Sequence[date] | None = None) -> DataFrame:
         scans = [None] if days is None else sorted(set(days))
+        if not scans:
+            return empty_frame(spark, RAW_SCHEMA)
         tasks = self.parallelism or spark.sparkContext.defaultParallelism
         waves = Scratch(spark, "waves", within=staging.uri)
         ends: dict[int, int] = {}
-        next_page, pages_per_task = 0, 1
+        full_wave = tasks * max(1, RECORDS_PER_TASK // self.page_size)
+        pages = range(0)
         while open_scans := {scan: day for scan, day in enumerate(scans) if scan not in ends}:
-            pages = range(next_page, next_page + max(2, tasks * pages_per_task // len(open_scans)))
+            length = min(_WAVE_GROWTH * len(pages), full_wave // len(open_scans))
+            pages = range(pages.stop, pages.stop + max(_WAVE_GROWTH, length))
             wave, folder = self._wave(spark, open_scans, pages, tasks), waves / f"wave={pages.start}"
             wave.write.parquet(folder)
             reader = spark.read.schema(wave.schema)
             ends.update(reader.parquet(folder).where("is_end").groupBy("scan").agg(F.min("page")).collect())
-            next_page = pages.stop
-            pages_per_task = min(4 * pages_per_task, max(1, RECORDS_PER_TASK // self.page_size))
 
         end_pages = ", ".join(str(ends[scan]) for scan in range(len(scans)))
         return reader.parquet(waves.uri).where(f"page < array({end_pages})[scan]").select(*RECORD_FIELDS)

@@ -9,15 +9,20 @@ from pyspark.sql.types import StructType
 from emberlake.files import NO_CHECKSUM_FILES
 from emberlake.session import WIDE_ROW_SETTINGS, preferring
 
-DATA_FILES = {"pathGlobFilter": "*.parquet"}
-
 # A partitioned write costs per file, so even a small one should be spread over all cores.
 _WRITE_SETTINGS = {**WIDE_ROW_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 def read_merged(spark: SparkSession, *roots: str) -> DataFrame:
     """Every Parquet file below the roots as one table, matching columns by name and filling gaps with null."""
-    return spark.read.options(mergeSchema=True, recursiveFileLookup=True, **DATA_FILES).parquet(*roots)
+    return read_folders(spark, roots, mergeSchema=True, recursiveFileLookup=True)
+
+
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType | None = None, **options) -> DataFrame:
+    """The ``.parquet`` files of some folders. They are listed by one task per core, not one per folder."""
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    with preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+        return spark.read.load(list(folders), "parquet", schema, pathGlobFilter="*.parquet", **options)
 
 
 def write_partitioned(rows: DataFrame, target: str, keys: Sequence[str]) -> int:
@@ -35,4 +40,4 @@ def write_partitioned(rows: DataFrame, target: str, keys: Sequence[str]) -> int:
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows of the given schema, in a form that the optimizer knows to be empty."""
-    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+    return spark.range(1, numPartitions=1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)

@@ -9,7 +9,7 @@ untouched, and after that the next job finishes the swap. No stored row is ever
 replaces stay under ``replaced/``, where they can be read like a table to audit or take back a load.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -29,13 +29,13 @@ class UnfinishedWriteError(RuntimeError):
 class Stager:
     """Carries out the writes to ``root``, one at a time. ``journal`` must be on the same file system.
 
-    A staged folder whose name starts with ``strip_prefix`` loses that prefix as it is swapped in.
+    ``name_in_root`` gives the name that a staged folder takes as it is swapped in.
     """
 
-    def __init__(self, root: Folder, journal: str | None = None, strip_prefix: str = ""):
+    def __init__(self, root: Folder, journal: str | None = None, name_in_root: Callable[[str], str] = str):
         self.root = root
         self.journal = Folder(root.spark, journal or root / "_writes")
-        self.strip_prefix = strip_prefix
+        self.name_in_root = name_in_root
 
     @contextmanager
     def replacing(self, note: Mapping | None = None) -> Iterator[Folder]:
@@ -76,7 +76,7 @@ class Stager:
         """Move whatever is still staged into place, so that doing it again after a stop does just the rest."""
         staging = Folder(self.root.spark, self.journal / f"staged/{plan['write']}")
         replaced = Folder(self.root.spark, self.journal / f"replaced/{plan['write']}")
-        names = {name: name.removeprefix(self.strip_prefix) for name in staging.names() if name[0] not in "_."}
+        names = {name: self.name_in_root(name) for name in staging.names() if name[0] not in "_."}
         taken = set(self.root.names()).intersection(names.values())
         (replaced if taken else self.root).create()
 
