@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberlake.operators.skew import splittable
 from emberlake.scratch import materialize
 from emberlake.sources.recorded import is_walked, page_index, page_records, run_progress
 
@@ -10,17 +11,20 @@ from emberlake.sources.recorded import is_walked, page_index, page_records, run_
 def completeness(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """Each run's responses, failures, pages and records, and the offset to resume at if it did not finish."""
     index = materialize(page_index(responses))
+    progress = materialize(run_progress(runs, index))
     walked = F.when(is_walked(), F.col("n_elements"))
-    return (
-        materialize(run_progress(runs, index))
-        .join(index, "run_id", "left")
-        .groupBy("run_id", "is_complete", "stop_offset")
+    counts = (
+        splittable(index.join(progress, "run_id"), "run_id")
+        .groupBy("run_id")
         .agg(
             F.sum("n_responses").alias("n_responses"),
             F.sum("n_failed").alias("n_failed"),
             F.count(walked).alias("n_pages"),
             F.sum(walked).alias("n_records"),
         )
+    )
+    return (
+        progress.join(counts, "run_id", "left")
         .fillna(0)
         .withColumn("resume_offset", F.when(~F.col("is_complete"), F.col("stop_offset")))
         .select("run_id", "n_responses", "n_failed", "n_pages", "n_records", "is_complete", "resume_offset")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.geo import Plane
 from emberlake.operators.records import located
+from emberlake.operators.skew import splittable
 from emberlake.scratch import Scratch, materialize
 from emberlake.session import ship_with_tasks
 
@@ -25,7 +26,8 @@ ship_with_tasks(__name__)
 _CELL_RADIANS = 2 * math.pi / 160
 _INNERMOST_KM = 1e-9
 _MAX_PASSES = 8
-_ASSESSMENT = "station_area string, n_points long, x double, y double, mean_km double, bound_km double, dx double, dy double"
+_ASSESSMENT = """station_area string, n_points long, x double, y double,
+                 mean_km double, bound_km double, dx double, dy double"""
 
 
 def median_sites(records: DataFrame, plane: Plane = Plane(), tolerance: float = 0.0005) -> DataFrame:
@@ -38,7 +40,8 @@ def median_sites(records: DataFrame, plane: Plane = Plane(), tolerance: float =
         )
         sites = work.keep(
             points.groupBy("station_area").agg(
-                F.percentile_approx("longitude", 0.5, 100).alias("x"), F.percentile_approx("latitude", 0.5, 100).alias("y")
+                F.percentile_approx("longitude", 0.5, 100).alias("x"),
+                F.percentile_approx("latitude", 0.5, 100).alias("y"),
             )
         )
         for _ in range(_MAX_PASSES):
@@ -62,7 +65,7 @@ def _polar_cells(points: DataFrame, sites: DataFrame, plane: Plane) -> DataFrame
     ring = F.floor(F.log(distance + _INNERMOST_KM) / _CELL_RADIANS)
     sector = F.floor(F.atan2(north, east) / _CELL_RADIANS)
     return (
-        points.join(sites, "station_area")
+        splittable(points.join(sites, "station_area"), "station_area")
         .groupBy("station_area", "x", "y", ring.alias("ring"), sector.alias("sector"))
         .agg(
             F.sum(weight).alias("weight"),

@@ -2,14 +2,15 @@
 
 In each pass every node joins whichever of its neighbours, or itself, has the lowest hash, and the graph is
 rebuilt on those leaders. A pass removes a constant share of the nodes on average, so chains of any length
-take a logarithmic number of ever cheaper passes. Each pass is written to shared storage.
+take a logarithmic number of ever cheaper passes. The first pass goes by the nodes' own numbers instead, which
+folds up at once any group whose members all link to its smallest. Each pass is written to shared storage.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.scratch import Scratch, materialize
@@ -48,8 +49,8 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(node: str):
-        return F.xxhash64(F.lit(seed), node)
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node) if seed else F.col(node)
 
     lower_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
     return (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.functions.comparing import row_hash
+from emberlake.operators.skew import splittable
 from emberlake.schema import DAY, RAW_SCHEMA, RECORD_FIELDS, TEXT_FIELDS
 from emberlake.scratch import materialize
 
@@ -68,7 +69,7 @@ def record_changes(prior: DataFrame, source: DataFrame) -> DataFrame:
         )
     )
     is_update = F.col("change_type") == "update"
-    fields = _changed_fields(both.join(changes.where(is_update), "id", "left_semi"))
+    fields = _changed_fields(splittable(both.join(changes.where(is_update), "id", "left_semi"), "id"))
     return changes.join(fields, "id", "left").withColumn(
         "changed_fields", F.when(is_update, F.coalesce("changed_fields", F.lit("")))
     )

@@ -1,0 +1,14 @@
+"""Keeping a join free to split its hot keys."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def splittable(joined: DataFrame, key: str) -> DataFrame:
+    """The rows of a join on ``key``, ready to be grouped by that key.
+
+    Spark would reuse the join's partitions for the grouping, and so could not split a hot key's partition. Passing
+    the key through a generator hides where it came from. The grouping then gets a shuffle of its own, which
+    carries only partial aggregates, and adaptive execution is free to split the join.
+    """
+    return joined.withColumn(key, F.explode(F.array(key)))

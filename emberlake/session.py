@@ -7,9 +7,9 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-# A stage that handles whole records can generate a method beyond the 8,000 bytes that the JVM will compile.
-# Under this limit Spark splits such a stage into small methods, which makes it several times faster.
-WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+# A stage that handles whole records generates one long method, which the JVM takes seconds to compile, and
+# compiles again whenever a field shows its first null. Under this limit Spark splits it into small methods.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "3000"}
 
 # The streams accept records however late they come, so their state grows and must live off the heap.
 STATE_SETTINGS = {

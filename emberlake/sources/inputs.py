@@ -33,11 +33,20 @@ SCHEMAS = {
     # A listing of the object store.
     "lake_objects": struct_of(object_name=StringType(), size_bytes=LongType(), modified_at=TimestampNTZType()),
 }
+# The tables that hold JSON text, and their unique keys.
+_JSON_TABLES = {"feed_pages": "response_id", "landed_records": "line_id"}
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the data folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """A table of the data folder, with its declared schema.
+
+    JSON is small on disk and slow to parse, so a table of it with fewer splits than there are cores is spread out.
+    """
+    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if name in _JSON_TABLES and rows.rdd.getNumPartitions() < cores:
+        return rows.repartition(cores, _JSON_TABLES[name])
+    return rows
 
 
 def read_typed(spark: SparkSession, data_dir: str, name: str = "source_incidents") -> DataFrame:
