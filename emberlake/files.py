@@ -1,14 +1,19 @@
 """Folder listings and small files on any file system that Spark can reach."""
 
 import json
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 # On a mounted file system Hadoop would put a checksum file beside each data file. Parquet has checksums of
 # its own, so that only doubles the number of files. Other file systems ignore these writer options.
 NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
+_PARALLEL_CALLS = 8
+
 
 class Folder:
     """A folder named by a Hadoop URI: ``s3a://``, ``hdfs://``, ``file:`` or a plain path."""
@@ -18,6 +23,8 @@ class Folder:
         self.uri = str(uri).rstrip("/")
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(self.uri).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        has_checksums = is_instance_of(spark.sparkContext._gateway, self._fs, "org.apache.hadoop.fs.ChecksumFileSystem")
+        self._plain_fs = self._fs.getRawFileSystem() if has_checksums else self._fs
 
     def __truediv__(self, name: str) -> str:
         return f"{self.uri}/{name}"
@@ -26,6 +33,9 @@ class Folder:
     def name(self) -> str:
         return self.uri.rpartition("/")[2]
 
+    def subfolder(self, name: str) -> "Folder":
+        return Folder(self.spark, self / name)
+
     def qualified(self) -> str:
         """The folder's URI with its scheme and whole path, which is the same however it was spelled."""
         return self._fs.makeQualified(self._path(self.uri)).toString()
@@ -43,7 +53,7 @@ class Folder:
         self._fs.mkdirs(self._path(self.uri))
 
     def write_text(self, name: str, text: str = "") -> None:
-        with closing(self._fs.create(self._path(self / name), True)) as stream:
+        with closing(self._plain_fs.create(self._path(self / name), True)) as stream:
             stream.write(text.encode())
 
     def write_json(self, name: str, content: dict) -> None:
@@ -54,7 +64,7 @@ class Folder:
         """What :meth:`write_json` wrote. A file that is missing, or was cut short by a stop, reads as empty."""
         if not self.exists(name):
             return {}
-        with closing(self._fs.open(self._path(self / name))) as stream:
+        with closing(self._plain_fs.open(self._path(self / name))) as stream:
             content = bytes(stream.readAllBytes())
         try:
             return json.loads(content)
@@ -66,3 +76,18 @@ class Folder:
         destination = self._path(target)
         if self._fs.exists(destination) or not self._fs.rename(self._path(self / name), destination):
             raise OSError(f"cannot move {self / name} to {target}")
+
+    def merge_into(self, target: "Folder") -> None:
+        """Move the files at any depth to the same places under ``target``. A file that it already has stays here."""
+        taken = set(target.names())
+        for name in self.names():
+            if name not in taken:
+                self.move(name, target / name)
+            elif self._fs.getFileStatus(self._path(self / name)).isDirectory():
+                self.subfolder(name).merge_into(target.subfolder(name))
+
+
+def in_parallel(action: Callable[[str], None], names: Iterable[str]) -> None:
+    """Make a file system call for each name, several at a time, since each is mostly waiting."""
+    with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
+        list(pool.map(action, names))

@@ -28,6 +28,8 @@ log = logging.getLogger(__name__)
 LONGEST_RESPONSE_SECONDS = 3600
 # The ridge penalty, as a number of imaginary records per category that show no effect.
 _PRIOR_RECORDS = 2.0
+# The error on later records stops falling after about 15 passes.
+_SOLVER_PASSES = 20
 
 
 @dataclass(frozen=True)
@@ -116,7 +118,7 @@ def _fit(learner: LinearRegression | LogisticRegression, hasher: FeatureHasher,
     with Scratch(summary.sparkSession, "training") as work:
         summary = work.keep(summary)
         penalty = _PRIOR_RECORDS / summary.agg(F.sum("weight")).first()[0]
-        learner.setWeightCol("weight").setRegParam(penalty).setStandardization(False).setTol(1e-5)
+        learner.setWeightCol("weight").setRegParam(penalty).setStandardization(False).setMaxIter(_SOLVER_PASSES)
         model = learner.fit(hasher.transform(summary))
         # A fresh model refers to its session, which cannot be sent to tasks once it has observed any metrics.
         model.save(work / "model")

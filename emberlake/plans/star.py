@@ -49,7 +49,7 @@ def build_star(records: DataFrame, root: str) -> None:
         }
     )
     facts = keyed.select("id", *KEYS, *INTEGER_FIELDS, F.expr("date_key DIV 100 AS month_key"))
-    with Stager(Folder(spark, root)).replacing() as staging, Scratch(spark, "star") as work:
+    with Stager(Folder(spark, root)).writing() as staging, Scratch(spark, "star") as work:
         members = work.keep(keyed.select(*KEYS, DAY, DISTRICT, "supervisor_district", BATTALION).distinct())
         members = members.withColumns({f"{g}_start": period_start(DAY, g) for g in ("week", "month", "quarter")})
         for name, columns in DIMENSIONS.items():

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from emberlake.functions.text import partition_value, path_segment, percent_decode
 from emberlake.operators.records import with_computed, with_day
 from emberlake.schema import AREA_KEYS
-from emberlake.sources.day_table import Day, DayTable, Written, day_of_folder
+from emberlake.sources.day_table import Day, DayTable, day_of_folder
 from emberlake.sources.parquet import read_folders
 from emberlake.sources.staging import Stager
 
@@ -16,7 +16,7 @@ PATH_KEYS = ("incident_date", *AREA_KEYS)
 
 
 class DayFolders(DayTable):
-    """A day table for the dashboards and tools that expect bare day folders, each with a success marker.
+    """A day table for the dashboards and tools that expect bare day folders.
 
     Such tools read every Parquet file under the root, so the journal lies beside it, in ``<root>_writes``.
     """
@@ -48,6 +48,3 @@ class DayFolders(DayTable):
             for key, segment in zip(PATH_KEYS, segments)
         }
         return with_day(with_computed(files, **segments).withColumns(values).drop(*segments))
-
-    def _days_to_mark(self, written: Written) -> Iterable[Day]:
-        return written.days | written.emptied

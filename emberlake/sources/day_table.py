@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from emberlake.files import Folder
+from emberlake.files import Folder, in_parallel
 from emberlake.functions.text import NULL_PARTITION
 from emberlake.functions.times import parse_day, parse_day_range
 from emberlake.schema import DAY, STORED_SCHEMA
@@ -40,8 +40,9 @@ class DayTable:
     """Rows under ``<root>/incident_day=<day>/``, which any engine can read as partitioned Parquet.
 
     Each of ``sub_keys`` adds a folder level; without them a table keeps the levels that it has. Rows without a
-    day form the day ``None``. Every write replaces whole days through a :class:`Stager`, so it may read the days
-    that it replaces, and can be stopped at any point. Use one writer at a time.
+    day form the day ``None``, and each finished day, even an empty one, has a success marker. Every write goes
+    through a :class:`Stager`, so it may read the days that it replaces, and can be stopped at any point. Use one
+    writer at a time.
     """
 
     def __init__(
@@ -74,16 +75,13 @@ class DayTable:
 
     def read(self, days: Iterable[Day | str] | None = None) -> DataFrame:
         """All rows, or those of some days. Other days' folders are not even listed."""
-        self.stager.require_finished()
-        present = self.days() if days is None else self.days() & _parsed(days)
-        if not present:
-            return empty_frame(self.spark, self.schema)
-        return self._scan(sorted(self.folder / self.folder_name(day) for day in present))
+        wanted = None if days is None else _parsed(days)
+        return self._read(lambda day: wanted is None or day in wanted)
 
     def read_range(self, first: date | str, last: date | str) -> DataFrame:
         """The rows of the days from ``first`` to ``last``, both included."""
         first, last = parse_day_range(first, last)
-        return self.read(day for day in self.days() if day and first <= day <= last)
+        return self._read(lambda day: day is not None and first <= day <= last)
 
     def recover(self) -> dict:
         """Finish a write that was stopped, and return the table's notes. A job that reads to write starts here."""
@@ -103,31 +101,40 @@ class DayTable:
     def replace_days(self, rows: DataFrame, covering: Iterable[Day | str] = (), note: Mapping | None = None) -> Written:
         """In one pass, replace each day that ``rows`` has, and empty the other days of ``covering``.
 
-        An empty day keeps a folder with a success marker. The entries of ``note`` join the table's notes.
+        The entries of ``note`` join the table's notes.
         """
-        keys = self.partition_keys()
-        with self.stager.replacing({"sub_keys": keys[1:], **(note or {})}) as staging:
-            count = write_partitioned(rows.select(self.schema.names), staging.uri, keys)
-            staged = DayTable(self.spark, staging.uri)
-            days = frozenset(staged.days())
-            written = Written(count, days, frozenset(_parsed(covering)) - days)
-            for day in self._days_to_mark(written):
-                staging.write_text(f"{staged.folder_name(day)}/{MARKER}")
-        for listener in self.after_write.values():
-            listener()
-        return written
+        return self._write(rows, _parsed(covering), None, note)
 
     def replace_day(self, rows: DataFrame, day: Day | str) -> Written:
         """Make ``rows``, whatever their own dates, the whole content of one day. No rows empty it."""
         (day,) = _parsed([day])
         return self.replace_days(rows.withColumn(DAY, F.lit(day).cast("date")), covering=[day])
 
+    def add_rows(self, rows: DataFrame, emptying: Iterable[Day | str] = (), note: Mapping | None = None) -> Written:
+        """Add ``rows`` to their days as new files, having emptied the days of ``emptying``. Nothing is rewritten."""
+        emptying = _parsed(emptying)
+        return self._write(rows, emptying, map(self.folder_name, emptying), note)
+
+    def _write(
+        self, rows: DataFrame, covering: frozenset[Day], replacing: Iterable[str] | None, note: Mapping | None
+    ) -> Written:
+        keys = self.partition_keys()
+        with self.stager.writing(replacing, {"sub_keys": keys[1:], **(note or {})}) as staging:
+            count = write_partitioned(rows.select(self.schema.names), staging.uri, keys)
+            days = frozenset(day_of_folder(name) for name in staging.names() if name.startswith(DAY))
+            in_parallel(staging.write_text, [f"{DayTable.folder_name(day)}/{MARKER}" for day in days | covering])
+        for listener in self.after_write.values():
+            listener()
+        return Written(count, days, covering - days)
+
+    def _read(self, is_wanted: Callable[[Day], bool]) -> DataFrame:
+        self.stager.require_finished()
+        folders = sorted(self.folder / self.folder_name(day) for day in self.days() if is_wanted(day))
+        return self._scan(folders) if folders else empty_frame(self.spark, self.schema)
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         return read_folders(self.spark, folders, self.schema, basePath=self.folder.uri).select(self.schema.names)
 
-    def _days_to_mark(self, written: Written) -> Iterable[Day]:
-        return written.emptied
-
 
 def day_of_folder(name: str) -> Day:
     """The day that a folder holds, in any layout. Other names raise ``ValueError``."""
@@ -135,5 +142,5 @@ def day_of_folder(name: str) -> Day:
     return None if value in (NULL_PARTITION, "None") else parse_day(value)
 
 
-def _parsed(days: Iterable[Day | str]) -> set[Day]:
-    return {None if day is None else parse_day(day) for day in days}
+def _parsed(days: Iterable[Day | str]) -> frozenset[Day]:
+    return frozenset(None if day is None else parse_day(day) for day in days)

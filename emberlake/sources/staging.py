@@ -1,35 +1,36 @@
-"""Replacing some of a table's folders: write the new ones aside, then swap them in.
+"""Changing some of a table's folders: write the new files aside, then move them in.
 
-Spark's overwrite modes cannot do this job. A static one clears its target before the new rows exist. A dynamic
+Spark's save modes cannot do this job. A static overwrite clears its target before the new rows exist. A dynamic
 one replaces only the innermost folders that it has rows for, so a district that has vanished from a day keeps
 its old rows. And if either is stopped, the rows that a merge was reading are gone.
 
 Here a write counts from the moment that its plan is noted in ``begun.json``. A stop before that leaves the table
-untouched, and after that the next job finishes the swap. No stored row is ever deleted: the folders that a write
-replaces stay under ``replaced/``, where they can be read like a table to audit or take back a load.
+untouched, and after that the next job finishes the moves. That also holds on an object store, where a folder
+moves file by file. No stored row is ever deleted: the folders that a write replaces stay under ``replaced/``,
+where they can be read like a table to audit or take back a load.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
-from emberlake.files import Folder
+from emberlake.files import Folder, in_parallel
 from emberlake.scratch import Scratch
 
+# Each of these files holds the plan of the last write that got so far.
 _BEGUN = "begun.json"
+_CLEARED = "cleared.json"
 _FINISHED = "finished.json"
-_PARALLEL_MOVES = 8
 
 
 class UnfinishedWriteError(RuntimeError):
-    """A write is being swapped in, or was stopped while it was."""
+    """A write is being moved in, or was stopped while it was."""
 
 
 class Stager:
     """Carries out the writes to ``root``, one at a time. ``journal`` must be on the same file system.
 
-    ``name_in_root`` gives the name that a staged folder takes as it is swapped in.
+    ``name_in_root`` gives the name that a staged folder takes as it is moved in.
     """
 
     def __init__(self, root: Folder, journal: str | None = None, name_in_root: Callable[[str], str] = str):
@@ -38,28 +39,30 @@ class Stager:
         self.name_in_root = name_in_root
 
     @contextmanager
-    def replacing(self, note: Mapping | None = None) -> Iterator[Folder]:
-        """A place to write to. If the block succeeds, each folder in it replaces its namesake in the table.
+    def writing(self, replacing: Iterable[str] | None = None, note: Mapping | None = None) -> Iterator[Folder]:
+        """A place to write folders to. If the block succeeds, their files join the table.
 
+        The table's folders named in ``replacing`` make way first; by default, the namesakes of those written.
         The entries of ``note`` take effect together with the rows, and :meth:`recover` returns them.
         """
         notes = {**self.recover(), **(note or {})}
-        staging = Scratch(self.root.spark, f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}", within=self.journal / "staged")
+        staging = Scratch(self.root.spark, _timestamp(), within=self.journal / "staged")
         try:
             yield staging
         except Exception:
             staging.discard()
             raise
-        plan = {"write": staging.name, "notes": notes}
+        names = self._staged_names(staging).values() if replacing is None else replacing
+        plan = {"write": staging.name, "replacing": sorted(set(names) & set(self.root.names())), "notes": notes}
         self.journal.write_json(_BEGUN, plan)
-        self._swap_in(plan)
+        self._finish(plan)
         staging.discard()
 
     def recover(self) -> dict:
         """Finish a write that was stopped, if there is one, and return the notes of all writes so far."""
         plan, is_finished = self._last_plan()
         if not is_finished:
-            self._swap_in(plan)
+            self._finish(plan)
         return plan.get("notes", {})
 
     def require_finished(self) -> None:
@@ -72,19 +75,34 @@ class Stager:
         begun, finished = self.journal.read_json(_BEGUN), self.journal.read_json(_FINISHED)
         return (begun, False) if begun and begun != finished else (finished, True)
 
-    def _swap_in(self, plan: dict) -> None:
-        """Move whatever is still staged into place, so that doing it again after a stop does just the rest."""
-        staging = Folder(self.root.spark, self.journal / f"staged/{plan['write']}")
-        replaced = Folder(self.root.spark, self.journal / f"replaced/{plan['write']}")
-        names = {name: self.name_in_root(name) for name in staging.names() if name[0] not in "_."}
-        taken = set(self.root.names()).intersection(names.values())
-        (replaced if taken else self.root).create()
-
-        def swap(staged_name: str, name: str) -> None:
-            if name in taken:
-                self.root.move(name, replaced / name)
-            staging.move(staged_name, self.root / name)
-
-        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            list(pool.map(swap, names, names.values()))
+    def _finish(self, plan: dict) -> None:
+        """No new file moves in until all old ones are noted to be out, so a second try never confuses the two."""
+        if plan["replacing"] and self.journal.read_json(_CLEARED) != plan:
+            self._move_out(set(plan["replacing"]) & set(self.root.names()))
+            self.journal.write_json(_CLEARED, plan)
+        self._move_in(self.journal.subfolder(f"staged/{plan['write']}"))
         self.journal.write_json(_FINISHED, plan)
+
+    def _move_out(self, names: Iterable[str]) -> None:
+        replaced = self.journal.subfolder(f"replaced/{_timestamp()}")
+        replaced.create()
+        in_parallel(lambda name: self.root.move(name, replaced / name), names)
+
+    def _move_in(self, staging: Folder) -> None:
+        names, taken = self._staged_names(staging), set(self.root.names())
+
+        def move(staged_name: str) -> None:
+            if names[staged_name] in taken:
+                staging.subfolder(staged_name).merge_into(self.root.subfolder(names[staged_name]))
+            else:
+                staging.move(staged_name, self.root / names[staged_name])
+
+        self.root.create()
+        in_parallel(move, names)
+
+    def _staged_names(self, staging: Folder) -> dict[str, str]:
+        return {name: self.name_in_root(name) for name in staging.names() if not name.startswith(("_", "."))}
+
+
+def _timestamp() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"

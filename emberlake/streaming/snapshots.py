@@ -63,7 +63,6 @@ def _apply(batch: DataFrame, batch_id: int, table: DayTable, to_rows: Callable[[
         replaced = {day: number for day, number in landed.items() if day not in held or held[day] < number}
         if (continued or replaced) and not receipt.is_applied:
             records = filter_days(snapshot_records(batch, newest), [*continued, *replaced])
-            rows = to_rows(records).select(table.schema.names)
             note = receipt.note({str(day): number for day, number in (held | replaced).items()})
-            table.replace_days(table.read(continued).unionByName(rows), covering=replaced, note=note)
+            table.add_rows(to_rows(records), emptying=replaced, note=note)
     return set(landed)
