@@ -1,5 +1,6 @@
 """Coded descriptions, addresses and partition paths."""
 
+import re
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -36,14 +37,17 @@ def normal_address(text: Column | str = "address") -> Column:
 
 def percent_decode(text: Column) -> Column:
     """Decode a well-formed URI path. Unlike in a query string, ``+`` stands for itself."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
 
 
 def path_segment(path: Column, key: str) -> Column:
     """The still escaped value of the last ``key=value`` folder in a file's path; null if there is none."""
     marker = f"/{key}="
-    folders = F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)))
-    return F.when(folders.contains(marker), F.substring_index(F.substring_index(folders, marker, -1), "/", 1))
+    rest = F.substring_index(path, marker, -1)
+    # Only a file that is itself named like such a folder needs the slower pattern.
+    in_earlier_folder = F.get(F.regexp_extract_all(path, F.lit(f"(?s)^.*{re.escape(marker)}([^/]*)/")), 0)
+    in_last_folder = F.when(rest.contains("/"), F.substring_index(rest, "/", 1))
+    return F.when(path.contains(marker), in_last_folder.otherwise(in_earlier_folder))
 
 
 def partition_value(escaped: Column) -> Column:
@@ -55,6 +59,6 @@ def partition_value(escaped: Column) -> Column:
 
     piecewise = F.array_join(F.transform(F.split(escaped, "(?=%)"), decode_piece), "")
     # Spark itself escapes only ASCII characters, and the built-in decoder handles those much faster.
-    is_irregular = escaped.rlike(r"%(?![0-7]\p{XDigit})")
+    is_irregular = escaped.contains("%") & escaped.rlike(r"%(?![0-7]\p{XDigit})")
     decoded = F.when(is_irregular, piecewise).otherwise(percent_decode(escaped))
     return F.when(~escaped.isin("", NULL_PARTITION), decoded)

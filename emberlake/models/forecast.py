@@ -21,7 +21,8 @@ def forecast_demand(records: DataFrame, cutoff: date, horizon_days: int = 28, hi
     is_past = F.col(DAY) < cutoff
     known = counts.withColumn("is_known", F.bool_or(is_past).over(Window.partitionBy(BATTALION))).where("is_known")
     first, last = cutoff - timedelta(weeks=history_weeks), cutoff + timedelta(days=horizon_days - 1)
-    series = fill_calendar(known.drop("is_known"), BATTALION, F.lit(first), F.lit(last)).withColumn("weekday", F.weekday(DAY))
+    series = fill_calendar(known.drop("is_known"), BATTALION, F.lit(first), F.lit(last))
+    series = series.withColumn("weekday", F.weekday(DAY))
 
     city_days = series.where(is_past & (F.col(DAY) >= first_day(counts))).groupBy(DAY, "weekday")
     city_days = city_days.agg(F.sum("n_rows").alias("city_rows"))

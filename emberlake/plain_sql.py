@@ -64,7 +64,8 @@ SNIPPETS = {
                               FROM {pages})
                         WHERE json_type(element) = 'OBJECT')""",
     "newest_snapshot_records": """(SELECT snapshot_day, snapshot_seq, record.*
-                                   FROM (FROM @ QUALIFY snapshot_seq = max(snapshot_seq) OVER (PARTITION BY snapshot_day))
+                                   FROM (FROM @
+                                         QUALIFY snapshot_seq = max(snapshot_seq) OVER (PARTITION BY snapshot_day))
                                    WHERE record IS NOT NULL)""",
 }
 

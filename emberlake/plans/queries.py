@@ -61,7 +61,7 @@ def mirror_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored copy after a sync with the feed, with what the sync found on each record's day."""
     table = stored_copy(spark, data_dir, "prior_incidents")
     differences = sync.sync(read_typed(spark, data_dir), table)
-    statuses = differences.select(F.col(DAY).alias("compared_day"), "day_status")
+    statuses = materialize(differences.select(F.col(DAY).alias("compared_day"), "day_status"))
     return flat_records(table.read().join(statuses, F.expr(f"{DAY} <=> compared_day"), "left"), DAY, "day_status")
 
 

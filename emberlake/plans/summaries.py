@@ -63,9 +63,9 @@ def write_sketches(records: DataFrame, sketches: DayTable, covering: Iterable[Da
 
 def distinct_estimates(sketches: DataFrame, grains: Sequence[str] = ("week", "month", "year")) -> DataFrame:
     """Estimated distinct incidents and addresses per period and battalion, from the daily sketches alone."""
-    periods = [F.struct(F.lit(grain).alias("grain"), period_start(DAY, grain).alias("period_start")) for grain in grains]
+    periods = F.create_map(*(part for grain in grains for part in (F.lit(grain), period_start(DAY, grain))))
     return (
-        sketches.select("*", F.inline(F.array(*periods)))
+        sketches.select("*", F.explode(periods).alias("grain", "period_start"))
         .groupBy("grain", "period_start", BATTALION)
         .agg(
             F.sum("n_rows").alias("n_rows"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from emberlake.operators.diff import compare_digests, day_digests
 from emberlake.operators.records import filter_days, typed
-from emberlake.operators.stacking import append
+from emberlake.operators.stacking import append, stack_pulls
 from emberlake.plans.checks import require_same_days
 from emberlake.schema import DAY
 from emberlake.scratch import Scratch, materialize
@@ -24,13 +24,13 @@ def sync(source: DataFrame, table: DayTable) -> DataFrame:
     Only days that differ are written, and those are read back and checked.
     """
     table.recover()
-    with Scratch(table.spark, "sync") as work:
-        wanted = work.keep(day_digests(source))
-        differences = materialize(compare_digests(wanted, day_digests(table.read())))
-        outdated = dict(differences.where("day_status <> 'same'").select(DAY, "day_status").collect())
-        if outdated:
-            table.replace_days(filter_days(source, outdated), covering=outdated)
-            require_same_days(filter_days(wanted, outdated), day_digests(table.read(outdated)))
+    digests = materialize(stack_pulls({"source": day_digests(source), "stored": day_digests(table.read())}))
+    wanted, found = (digests.where(digests.pull_name == side) for side in ("source", "stored"))
+    differences = compare_digests(wanted, found)
+    outdated = dict(differences.where("day_status <> 'same'").select(DAY, "day_status").collect())
+    if outdated:
+        table.replace_days(filter_days(source, outdated), covering=outdated)
+        require_same_days(filter_days(wanted, outdated), day_digests(table.read(outdated)))
     log.info("sync: %s", dict(Counter(outdated.values())) or "nothing to do")
     return differences
 

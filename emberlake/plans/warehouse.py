@@ -33,9 +33,8 @@ def publish(table: DayTable, name: str) -> None:
     if not spark.catalog.tableExists(identifier):
         table.folder.create()
         keys, location = ", ".join(table.partition_keys()), sql_text(table.folder.qualified())
-        spark.sql(
-            f"CREATE TABLE {identifier} ({table.schema.toDDL()}) USING parquet PARTITIONED BY ({keys}) LOCATION {location}"
-        )
+        columns = table.schema.toDDL()
+        spark.sql(f"CREATE TABLE {identifier} ({columns}) USING parquet PARTITIONED BY ({keys}) LOCATION {location}")
     entry = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {identifier} AS JSON").first()[0])
     if entry.get("location") != table.folder.qualified():
         raise ValueError(f"the name {name} is taken by another table")

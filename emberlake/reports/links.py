@@ -26,5 +26,9 @@ def linked_groups(records: DataFrame) -> DataFrame:
         incidents.select("node")
         .distinct()
         .join(components.join(materialize(groups), "component"), "node", "left")
-        .selectExpr("int(node) incident_number", "int(coalesce(smallest, node)) group_id", "coalesce(size, 1) group_size")
+        .selectExpr(
+            "int(node) AS incident_number",
+            "int(coalesce(smallest, node)) AS group_id",
+            "coalesce(size, 1) AS group_size",
+        )
     )

@@ -45,7 +45,8 @@ def hotspots(records: DataFrame) -> DataFrame:
 
     neighbours = F.explode(F.array(*(F.col("node") + step for step in _LATER_NEIGHBOURS)))
     edges = busy.select(F.col("node").alias("a"), neighbours.alias("b")).join(busy.selectExpr("node AS b"), "b")
-    members = busy.join(connected_components(edges), "node", "left").withColumn("region", F.coalesce("component", "node"))
+    members = busy.join(connected_components(edges), "node", "left")
+    members = members.withColumn("region", F.coalesce("component", "node"))
     regions = members.groupBy("region").agg(
         F.min_by("cell_x", "node").alias("region_x"),
         F.min_by("cell_y", "node").alias("region_y"),

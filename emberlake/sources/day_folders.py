@@ -40,11 +40,11 @@ class DayFolders(DayTable):
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         """Partition discovery would skip or refuse files at another depth, so the paths are read here instead."""
         files = read_folders(self.spark, folders, self.schema, recursiveFileLookup=True)
+        segments = {f"{key}_folder": path_segment(F.col("_metadata.file_path"), key) for key in PATH_KEYS}
         # The file path is a URI, so the escapes in a folder's name are themselves escaped.
-        path = F.col("_metadata.file_path")
-        segments = {f"{key}_folder": percent_decode(path_segment(path, key)) for key in PATH_KEYS}
+        names = {segment: percent_decode(F.col(segment)) for segment in segments}
         values = {
-            key: F.when(F.isnull(segment), F.col(key)).otherwise(partition_value(F.col(segment)))
-            for key, segment in zip(PATH_KEYS, segments)
+            key: F.when(F.isnull(name), F.col(key)).otherwise(partition_value(F.col(name)))
+            for key, name in zip(PATH_KEYS, names)
         }
-        return with_day(with_computed(files, **segments).withColumns(values).drop(*segments))
+        return with_day(with_computed(files.withColumns(segments).withColumns(names), **values)).select(files.columns)

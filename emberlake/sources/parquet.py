@@ -11,6 +11,10 @@ from emberlake.session import WIDE_ROW_SETTINGS, preferring
 
 # A partitioned write costs per file, so even a small one should be spread over all cores.
 _WRITE_SETTINGS = {**WIDE_ROW_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+_TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_LEAST_TASK_BYTES, _MOST_TASK_BYTES = 8 * 2**20, 512 * 2**20
+# Records take about this many times more room in a shuffle than in Parquet.
+_SHUFFLE_GROWTH = 4
 
 
 def read_merged(spark: SparkSession, *roots: str) -> DataFrame:
@@ -32,7 +36,7 @@ def write_partitioned(rows: DataFrame, target: str, keys: Sequence[str]) -> int:
     The rows are counted on their way out, after that shuffle, where a retried task cannot count twice.
     """
     observation = Observation()
-    with preferring(rows.sparkSession, _WRITE_SETTINGS):
+    with preferring(rows.sparkSession, {**_WRITE_SETTINGS, _TASK_BYTES: str(_bytes_per_task(rows))}):
         counted = rows.hint("rebalance", *keys).observe(observation, F.count("*").alias("rows"))
         counted.write.options(**NO_CHECKSUM_FILES).partitionBy(*keys).parquet(target)
     return observation.get["rows"]
@@ -41,3 +45,10 @@ def write_partitioned(rows: DataFrame, target: str, keys: Sequence[str]) -> int:
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows of the given schema, in a form that the optimizer knows to be empty."""
     return spark.range(1, numPartitions=1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
+def _bytes_per_task(rows: DataFrame) -> int:
+    """How much of a shuffle one task should write: enough for a file of about 128 MB, unless cores would then idle."""
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    per_core = estimate * _SHUFFLE_GROWTH // rows.sparkSession.sparkContext.defaultParallelism
+    return min(max(per_core, _LEAST_TASK_BYTES), _MOST_TASK_BYTES)

@@ -4,6 +4,7 @@ import json
 import random
 from datetime import date, datetime, timedelta
 
+from emberlake.functions.text import NULL_PARTITION
 from emberlake.schema import INTEGER_FIELDS
 from tests.building import line, point, snapshot
 
@@ -143,7 +144,7 @@ def _runs(source: list[dict], chance: random.Random) -> tuple[list[dict], list[d
 
 
 def _objects(chance: random.Random) -> list[dict]:
-    values = ["Harbor", "A%2FB%3DC", "A/B=C", "a=b", "50%25+x", "%2541", "%F1", "9%", "%zz", "", "__HIVE_DEFAULT_PARTITION__"]
+    values = ["Harbor", "A%2FB%3DC", "A/B=C", "a=b", "50%25+x", "%2541", "%F1", "9%", "%zz", "", NULL_PARTITION]
     names = {f"incidents/{day}/_SUCCESS" for day in [*DAYS[1:6], "2023-11-15", "2023-11-16"]}
     for number in range(120):
         keys = chance.choices(["incident_date", "neighborhood_district", "battalion", "sub_battalion"], k=3)
@@ -153,8 +154,8 @@ def _objects(chance: random.Random) -> list[dict]:
             *chance.choice([[], [], ["_temporary"]]),
             *(f"{key}={chance.choice(values)}" for key in keys),
         ]
-        file_name = chance.choice(["part-{}.parquet", "battalion={}.parquet", "{}.PARQUET", "{}.parquet.crc", "_SUCCESS"])
-        names.add("/".join([*folders, file_name.format(number)]))
+        name = chance.choice(["part-{}.parquet", "battalion={}.parquet", "{}.PARQUET", "{}.parquet.crc", "_SUCCESS"])
+        names.add("/".join([*folders, name.format(number)]))
     return [
         {"object_name": name, "size_bytes": chance.choice([0, 2**20 - 1, 2**20]), "modified_at": datetime(2024, 1, day)}
         for name, day in zip(sorted(names), chance.choices(range(1, 29), k=len(names)))

@@ -54,7 +54,8 @@ def test_from_an_export_to_reports(spark, run, export, tmp_path):
     run("backfill", MON, TUE, feed=export, table=table, layout="area")
     run("sync", feed=export, table=table)
     run("report", TUE, WED, "--by", "period", table=table, grain="week", out=tmp_path / "report")
-    assert spark.read.parquet(str(tmp_path / "report")).select("week_start", "n_rows", "ems_units").first() == (MON, 2, 3)
+    (week,) = spark.read.parquet(str(tmp_path / "report")).collect()
+    assert (week.week_start, week.n_rows, week.ems_units) == (MON, 2, 3)
     assert "|5 " in run("sql", "SELECT sum(ems_units) FROM incidents", table=table)
     assert "B01" in run("extract", table=table)
     assert run("summarize", MON, TUE, table=table, target=tmp_path / "summary").startswith("2 rows")

@@ -10,7 +10,15 @@ from urllib.response import addinfourl
 import pytest
 
 from emberlake.sources import endpoint
-from emberlake.sources.endpoint import FeedError, HttpEndpoint, PageRequest, Response, Retries, array_elements, fetch_page
+from emberlake.sources.endpoint import (
+    FeedError,
+    HttpEndpoint,
+    PageRequest,
+    Response,
+    Retries,
+    array_elements,
+    fetch_page,
+)
 from tests.feeds import NO_WAIT
 
 URL = "https://feed.example/incidents.json"

@@ -3,12 +3,14 @@
 import math
 from collections import Counter
 from datetime import timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from emberlake.functions.geo import Plane
+from emberlake.functions.times import days_from_to
 from emberlake.models.calls import score_false_alarms, score_response_times
 from emberlake.models.districts import impute_districts
 from emberlake.models.forecast import forecast_demand
@@ -23,7 +25,7 @@ from tests.comparing import connect
 
 KM = np.array([Plane().km_per_longitude, Plane().km_per_latitude])
 EARLIER = CUTOFF - timedelta(days=1)
-LOCATED = "SELECT station_area, neighborhood_district, incident_day, longitude, latitude FROM {located:source_incidents}"
+LOCATED = "SELECT * FROM {located:source_incidents}"
 RESPONSES = """
     SELECT incident_day, date_diff('second', {time:alarm_dttm}, {time:arrival_dttm}) AS seconds
     FROM {typed:source_incidents}
@@ -97,7 +99,8 @@ def test_there_are_fewer_zones_only_for_fewer_places_however_close(spark, places
 
 
 def test_response_times_beat_the_training_median_on_later_records(spark, larger_sample_dir):
-    scored, calls = score_response_times(read_typed(spark, larger_sample_dir), CUTOFF), table_of(RESPONSES, larger_sample_dir)
+    scored = score_response_times(read_typed(spark, larger_sample_dir), CUTOFF)
+    calls = table_of(RESPONSES, larger_sample_dir)
     rows, is_later = scored.rows.toPandas(), calls.incident_day >= str(CUTOFF)
     assert sorted(rows.actual_seconds) == sorted(calls.seconds[is_later])
     model_error = (rows.actual_seconds - rows.predicted_seconds).abs().mean()
@@ -120,8 +123,8 @@ def test_false_alarms_are_ranked_and_calibrated_on_later_records(spark, larger_s
 def test_calls_are_scored_with_unseen_inputs_and_next_to_no_training(spark, training_rows):
     call = {"alarm_dttm": "2024-01-01T10:00:00", "arrival_dttm": "2024-01-01T10:05:00", "primary_situation": "700"}
     unseen = {**call, "station_area": "new", "property_use": "new", "point": point("NaN", 1)}
-    table = scratch_table(spark)
-    table.replace_days(typed_frame(spark, *[record("a", EARLIER, **call)] * training_rows, record("b", CUTOFF, **unseen)))
+    table, training = scratch_table(spark), [record("a", EARLIER, **call)] * training_rows
+    table.replace_days(typed_frame(spark, *training, record("b", CUTOFF, **unseen)))
     (response,) = score_response_times(table.read(), CUTOFF).rows.collect()
     assert 0 < response.predicted_seconds < math.inf
     scored = score_false_alarms(table.read(), CUTOFF)
@@ -134,7 +137,7 @@ def test_the_forecast_beats_repeating_last_week_and_never_looks_ahead(spark, lar
     counts = Counter(map(tuple, records.select("battalion", "incident_day").dropna(subset="incident_day").collect()))
     rows = forecast_demand(records, CUTOFF).collect()
     battalions = {battalion for battalion, day in counts if day < CUTOFF}
-    assert Counter(row[:2] for row in rows) == {(b, CUTOFF + timedelta(days=n)): 1 for b in battalions for n in range(28)}
+    assert Counter(row[:2] for row in rows) == Counter(product(battalions, days_from_to(CUTOFF, "2024-01-28")))
     for battalion, day, actual, naive, forecast in rows:
         same_weekday = CUTOFF + timedelta(days=(day - CUTOFF).days % 7 - 7)
         assert (actual, naive) == (counts[battalion, day], counts[battalion, same_weekday])
@@ -146,7 +149,8 @@ def test_the_forecast_beats_repeating_last_week_and_never_looks_ahead(spark, lar
 
 
 def test_districts_are_predicted_from_coordinates_alone(spark, larger_sample_dir):
-    rows, calls = impute_districts(read_typed(spark, larger_sample_dir), CUTOFF).toPandas(), table_of(LOCATED, larger_sample_dir)
+    rows = impute_districts(read_typed(spark, larger_sample_dir), CUTOFF).toPandas()
+    calls = table_of(LOCATED, larger_sample_dir)
     is_training = calls.neighborhood_district.notna() & (calls.incident_day < str(CUTOFF))
     assert len(rows) == (~is_training).sum()
     assert set(rows.predicted_district) <= set(calls.neighborhood_district[is_training])

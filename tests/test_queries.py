@@ -23,9 +23,11 @@ def comparisons(spark, request):
         assert_matches_sql(QUERIES[name](spark.newSession(), data_dir), plain_sql(PACKAGES[name], name), data_dir)
 
     cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
-    folders = {case["folder"]: request.getfixturevalue(f"{case['folder']}_dir") for case in cases}
     pool = ThreadPoolExecutor(6)
-    yield {(case["name"], case["folder"]): pool.submit(compare, case["name"], folders[case["folder"]]) for case in cases}
+    yield {
+        (name, folder): pool.submit(compare, name, request.getfixturevalue(f"{folder}_dir"))
+        for name, folder in ((case["name"], case["folder"]) for case in cases)
+    }
     pool.shutdown(cancel_futures=True)
 
 

@@ -62,7 +62,8 @@ def assert_matches(result, query: str, data_dir: str) -> None:
 def test_snapshots_replace_days_unless_they_are_older(spark, tmp_path):
     table = DayTable(spark, tmp_path / "table", snapshots.SNAPSHOT_TABLE_SCHEMA)
     landing = Landing(spark, tmp_path, "day_snapshots", snapshots.follow_snapshots, table)
-    landing.land(snapshot(MON, 2, record("a"), record("b")) + snapshot(MON, 1, record("c")) + snapshot(TUE, 1, record("d")))
+    mondays = snapshot(MON, 2, record("a"), record("b")) + snapshot(MON, 1, record("c"))
+    landing.land(mondays + snapshot(TUE, 1, record("d")))
     assert ids_by_day(table) == {MON: "ab", TUE: "d"}
     landing.land(snapshot(MON, 5, record("a")) + snapshot(TUE, 5))
     assert ids_by_day(table) == {MON: "a"}
