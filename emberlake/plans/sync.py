@@ -53,7 +53,7 @@ def _settled_records(feed: Feed, table: DayTable, staging: Scratch, max_fetches:
     for _ in range(max_fetches - 1):
         scope = None if doubtful is None or None in doubtful else sorted(doubtful)
         records = typed(feed.fetch(table.spark, staging, scope))
-        records = records if doubtful is None else filter_days(records, doubtful)
+        records = staging.keep(records if doubtful is None else filter_days(records, doubtful))
         digests = staging.keep(day_digests(records))
         statuses = dict(compare_digests(digests, earlier).select(DAY, "day_status").collect())
         doubtful = {day for day, status in statuses.items() if status != "same"}

@@ -38,7 +38,7 @@ class PageRequest(NamedTuple):
 
 class Response(NamedTuple):
     status: int
-    body: str
+    body: bytes
     retry_after: float = 0.0
 
 
@@ -75,10 +75,10 @@ class HttpEndpoint:
                 content = reply.read()
                 if reply.headers.get("Content-Encoding") == "gzip":
                     content = gzip.decompress(content)
-                return Response(reply.status, content.decode())
+                return Response(reply.status, content)
         except HTTPError as refusal:
             wait = refusal.headers.get("Retry-After", "")
-            return Response(refusal.code, "", float(wait) if wait.isdecimal() else 0.0)
+            return Response(refusal.code, b"", float(wait) if wait.isdecimal() else 0.0)
 
 
 @dataclass(frozen=True)
@@ -94,7 +94,7 @@ class Retries:
         return min(max(backoff, asked_for), self.longest_wait_seconds)
 
 
-def fetch_page(endpoint: Endpoint, request: PageRequest, retries: Retries) -> list[str]:
+def fetch_page(endpoint: Endpoint, request: PageRequest, retries: Retries) -> list[bytes]:
     """The JSON text of each element of a page.
 
     Throttling, server errors, timeouts and cut bodies are retried. If that does not help, this raises: a
@@ -117,20 +117,22 @@ def fetch_page(endpoint: Endpoint, request: PageRequest, retries: Retries) -> li
     raise FeedError(f"{request} failed: {problem}")
 
 
-def array_elements(body: str) -> list[str]:
-    """Cut a JSON array into the texts of its elements, raising ``ValueError`` for anything else."""
+def array_elements(body: bytes) -> list[bytes]:
+    """Cut a UTF-8 JSON array into the texts of its elements, raising ``ValueError`` for anything else."""
 
     def refuse(constant: str):
         raise ValueError(f"{constant} is not JSON")
 
     decoder, elements = json.JSONDecoder(parse_constant=refuse), []
-    separator = _OPENING.match(body)
-    if separator and _CLOSING.match(body, separator.end()):
+    # JSON's punctuation is ASCII, so it can be found with one character per byte, in a quarter of the memory.
+    text = body.decode("latin-1")
+    separator = _OPENING.match(text)
+    if separator and _CLOSING.match(text, separator.end()):
         return elements
     while separator:
-        _, end = decoder.raw_decode(body, separator.end())
+        _, end = decoder.raw_decode(text, separator.end())
         elements.append(body[separator.end() : end])
-        if _CLOSING.match(body, end):
+        if _CLOSING.match(text, end):
             return elements
-        separator = _COMMA.match(body, end)
+        separator = _COMMA.match(text, end)
     raise ValueError("the body is not a whole JSON array")

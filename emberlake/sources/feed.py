@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberlake.files import NO_CHECKSUM_FILES
 from emberlake.operators.records import filter_days, with_computed, with_day
-from emberlake.schema import DAY, RAW_SCHEMA, RECORD_FIELDS
+from emberlake.schema import DAY, RAW_SCHEMA
 from emberlake.scratch import Scratch
 from emberlake.session import ship_with_tasks
 from emberlake.sources.endpoint import Endpoint, PageRequest, Retries, fetch_page
@@ -24,6 +25,8 @@ RECORDS_PER_TASK = 1_000_000
 _RECORDS_PER_BATCH = 5_000
 _WAVE_GROWTH = 4
 _ELEMENTS = pa.schema([("scan", pa.int32()), ("page", pa.int64()), ("element", pa.string())])
+# Small row groups let many tasks parse what one has fetched.
+_STAGING_OPTIONS = {**NO_CHECKSUM_FILES, "parquet.block.size": 2 * 2**20}
 
 
 class Feed(Protocol):
@@ -57,7 +60,7 @@ class PagedFeed:
     The feed does not tell its length, so executors fetch pages in waves that grow until every scan has met
     an empty page. Each wave is written to shared storage: a lost executor repeats only its own few pages,
     and nothing stored is touched before the whole fetch has succeeded. ``parallelism`` bounds the requests
-    in flight, and defaults to the cluster's cores.
+    in flight, and defaults to the cluster's cores. Records are parsed afterwards, on all of them.
     """
 
     endpoint: Endpoint
@@ -82,29 +85,28 @@ class PagedFeed:
             length = min(_WAVE_GROWTH * len(pages), full_wave // len(open_scans))
             pages = range(pages.stop, pages.stop + max(_WAVE_GROWTH, length))
             wave, folder = self._wave(spark, open_scans, pages, tasks), waves / f"wave={pages.start}"
-            wave.write.parquet(folder)
+            wave.write.options(**_STAGING_OPTIONS).parquet(folder)
             reader = spark.read.schema(wave.schema)
             ends.update(reader.parquet(folder).where("is_end").groupBy("scan").agg(F.min("page")).collect())
 
         end_pages = ", ".join(str(ends[scan]) for scan in range(len(scans)))
-        return reader.parquet(waves.uri).where(f"page < array({end_pages})[scan]").select(*RECORD_FIELDS)
+        objects = reader.parquet(waves.uri).where(f"page < array({end_pages})[scan] AND startswith(element, '{{')")
+        return with_computed(objects, record=F.from_json("element", RAW_SCHEMA)).select("record.*")
 
     def _wave(self, spark: SparkSession, scans: dict[int, date | None], pages: range, tasks: int) -> DataFrame:
-        """The records on some pages of some scans, and a row marked ``is_end`` for each empty page met."""
+        """The JSON text of each ``element`` on some pages of some scans, and an ``is_end`` row per empty page met."""
         requests = len(scans) * len(pages)
         get_page = partial(fetch_page, self.endpoint, retries=self.retries)
         request_pages = partial(_request_pages, get_page, self.page_size, list(scans.items()), pages)
-        elements = (
+        return (
             spark.range(requests, numPartitions=min(tasks, requests))
             .mapInArrow(request_pages, "scan int, page long, element string")
-            .where("element IS NULL OR startswith(element, '{')")
+            .withColumn("is_end", F.isnull("element"))
         )
-        parsed = with_computed(elements, record=F.from_json("element", RAW_SCHEMA))
-        return parsed.select("scan", "page", F.isnull("element").alias("is_end"), "record.*")
 
 
 def _request_pages(
-    get_page: Callable[[PageRequest], list[str]],
+    get_page: Callable[[PageRequest], list[bytes]],
     page_size: int,
     scans: list[tuple[int, date | None]],
     pages: range,

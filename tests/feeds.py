@@ -30,13 +30,13 @@ class ListEndpoint:
         if self.log:
             (self.log / f"{request.offset}.{uuid.uuid4().hex}").touch()
         if request.offset == self.fails_at:
-            return Response(503, "[]")
+            return Response(503, b"[]")
         if request.offset == self.kills_task_at and TaskContext.get().attemptNumber() == 0:
             raise RuntimeError("the task is lost")
         prefix = str(request.day or "")
         matching = [record for record in self.records if (record["incident_date"] or "").startswith(prefix)]
         length = 1 if request.offset == self.short_at else request.limit
-        return Response(200, json.dumps(matching[request.offset : request.offset + length]))
+        return Response(200, json.dumps(matching[request.offset : request.offset + length], ensure_ascii=False).encode())
 
 
 def paged_feed(*records: dict, page_size: int = 3, parallelism: int = 2, **trouble) -> PagedFeed:

@@ -22,6 +22,7 @@ from emberlake.sources.endpoint import (
 from tests.feeds import NO_WAIT
 
 URL = "https://feed.example/incidents.json"
+BODY = '["ñ"]'.encode()
 FIRST_PAGE = PageRequest(None, 0, 3)
 
 
@@ -56,11 +57,11 @@ def test_a_history_request_has_no_filter():
 def test_headers_are_sent_but_not_shown_and_replies_are_unpacked(monkeypatch):
     def reply(request, timeout):
         assert request.get_header("X-token") == "made-up"
-        return addinfourl(io.BytesIO(gzip.compress('["ñ"]'.encode())), {"Content-Encoding": "gzip"}, URL, 200)
+        return addinfourl(io.BytesIO(gzip.compress(BODY)), {"Content-Encoding": "gzip"}, URL, 200)
 
     monkeypatch.setattr(endpoint, "urlopen", reply)
     feed = HttpEndpoint(URL, headers={"X-Token": "made-up"})
-    assert feed(FIRST_PAGE) == Response(200, '["ñ"]')
+    assert feed(FIRST_PAGE) == Response(200, BODY)
     assert "made-up" not in repr(feed)
 
 
@@ -83,25 +84,27 @@ def test_waits_double_up_to_the_longest():
 
 
 @pytest.mark.parametrize(
-    "trouble", [Response(503, "[]"), Response(408, ""), Response(200, '[{"id"'), Response(200, "{}"), TimeoutError()]
+    "trouble",
+    [Response(503, b"[]"), Response(408, b""), Response(200, b'[{"id"'), Response(200, b"{}"), TimeoutError()],
 )
 def test_trouble_is_retried_and_never_passes_for_an_empty_page(trouble):
-    assert fetch_page(Script(trouble, trouble, Response(200, "[{}]")), FIRST_PAGE, NO_WAIT) == ["{}"]
+    assert fetch_page(Script(trouble, trouble, Response(200, b"[{}]")), FIRST_PAGE, NO_WAIT) == [b"{}"]
     with pytest.raises(FeedError):
         fetch_page(Script(trouble, trouble, trouble), FIRST_PAGE, NO_WAIT)
 
 
 def test_a_refusal_is_not_retried():
     with pytest.raises(FeedError, match="status 403"):
-        fetch_page(Script(Response(403, "[]"), Response(200, "[]")), FIRST_PAGE, NO_WAIT)
+        fetch_page(Script(Response(403, b"[]"), Response(200, b"[]")), FIRST_PAGE, NO_WAIT)
 
 
 def test_elements_keep_their_text():
-    assert array_elements(' [ {"a": 1.50, "b": "],"} ,\n7 ]\n') == ['{"a": 1.50, "b": "],"}', "7"]
-    assert array_elements("[ ]") == []
+    elements = array_elements(' [ {"a": 1.50, "b": "],🔥"} ,\n7 ]\n'.encode())
+    assert [element.decode() for element in elements] == ['{"a": 1.50, "b": "],🔥"}', "7"]
+    assert array_elements(b"[ ]") == []
 
 
 @pytest.mark.parametrize("body", ["", "<html>", "[", "[{},]", "[{} {}]", "[{}] x", "[NaN]"])
 def test_anything_but_a_whole_array_is_refused(body):
     with pytest.raises(ValueError):
-        array_elements(body)
+        array_elements(body.encode())
