@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.functions.text import code_of, label_of
-from emberlake.operators.records import cast_integers, with_computed
+from emberlake.operators.hints import with_computed
+from emberlake.operators.records import cast_integers
 from emberlake.schema import INTEGER_FIELDS, TEXT_FIELDS
 
 CODED_FIELDS = ("primary_situation", "action_taken_primary", "property_use", "ignition_cause", "heat_source")

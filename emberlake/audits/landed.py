@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.json_text import kind_of, marked_members, unmarked
 from emberlake.functions.times import day_of
-from emberlake.operators.records import with_computed
+from emberlake.operators.hints import with_computed
 from emberlake.schema import RECORD_FIELDS
 from emberlake.sources.landed import readable_records
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberlake.operators.skew import splittable
+from emberlake.operators.hints import splittable
 from emberlake.scratch import materialize
 from emberlake.sources.recorded import is_walked, page_index, page_records, run_progress
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from emberlake.functions.times import time_of
-from emberlake.operators.records import is_located, with_computed, with_keys, with_position
+from emberlake.operators.hints import with_computed
+from emberlake.operators.records import is_located, with_keys, with_position
 from emberlake.schema import BATTALION, DAY, DISTRICT
 from emberlake.scratch import materialize
 

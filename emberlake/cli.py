@@ -20,7 +20,7 @@ from emberlake.reports import dimensions
 from emberlake.schema import AREA_KEYS, RAW_SCHEMA, STORED_SCHEMA
 from emberlake.session import build_session
 from emberlake.sources.day_folders import DayFolders
-from emberlake.sources.day_table import DayTable
+from emberlake.sources.day_table import DayTable, Written
 from emberlake.sources.endpoint import HttpEndpoint
 from emberlake.sources.exports import FORMATS, write_export
 from emberlake.sources.feed import PAGE_SIZE, Feed, PagedFeed, TableFeed
@@ -52,6 +52,7 @@ _ARGUMENTS = {
     "--source": dict(required=True, help="the folder to read"),
     "--target": dict(required=True, help="the folder to write"),
     "--quarantine": dict(required=True, help="the folder for lines that cannot be used"),
+    "--prior": dict(required=True, help="a Parquet export of the raw records to check against"),
     "--data": dict(required=True, help="a folder of tables named <table>.parquet"),
     "--by": dict(nargs="*", default=dimensions.DIMENSIONS, help="any of period, district, battalion, or other fields"),
     "--grain": dict(choices=GRAINS, default="month", help="the length of a period (default: %(default)s)"),
@@ -111,6 +112,7 @@ def build_parser() -> ArgumentParser:
     add("follow-snapshots", _follow_snapshots, *_STREAM)
     add("follow-figures", _follow_figures, *_STREAM)
     add("follow-records", _follow_records, *_STREAM, "--quarantine")
+    add("follow-verdicts", _follow_verdicts, *_STREAM, "--prior")
     add("follow-hours", _follow_hours, *_STREAM)
     add("follow-episodes", _follow_episodes, *_STREAM)
     query = add("query", _query, "--data", *_OUTPUT)
@@ -158,21 +160,22 @@ def _quarantine(spark: SparkSession, args: Namespace) -> DayTable:
     return DayTable(spark, args.quarantine, landing.QUARANTINE_SCHEMA)
 
 
-def _follow(spark: SparkSession, args: Namespace, follow: Callable, source: str, *tables: DayTable) -> None:
-    follow(stream_files(spark, args.source, source), *tables, StreamRun(args.checkpoint, args.every)).awaitTermination()
+def _follow(spark: SparkSession, args: Namespace, follow: Callable, source: str, *arguments) -> None:
+    stream, run = stream_files(spark, args.source, source), StreamRun(args.checkpoint, args.every)
+    follow(stream, *arguments, run).awaitTermination()
 
 
-def _load(spark: SparkSession, args: Namespace):
+def _load(spark: SparkSession, args: Namespace) -> Written:
     """Replace one stored day from the feed, or every day that the feed holds."""
     return loads.load(_feed(spark, args), _table(spark, args), args.day)
 
 
-def _backfill(spark: SparkSession, args: Namespace):
+def _backfill(spark: SparkSession, args: Namespace) -> Written:
     """Replace every day of a range from the feed, picking up where a stopped run left off."""
     return loads.backfill(_feed(spark, args), _table(spark, args), args.first, args.last)
 
 
-def _sync(spark: SparkSession, args: Namespace):
+def _sync(spark: SparkSession, args: Namespace) -> None:
     """Make the table equal the feed, with corrections to old days and deletions."""
     feed, table = _feed(spark, args), _table(spark, args)
     if isinstance(feed, TableFeed):
@@ -181,85 +184,91 @@ def _sync(spark: SparkSession, args: Namespace):
         sync.sync_live(feed, table)
 
 
-def _replay(spark: SparkSession, args: Namespace):
+def _replay(spark: SparkSession, args: Namespace) -> Written:
     """Rebuild a table from the recorded runs and responses in a data folder."""
     runs, responses = (read_input(spark, args.data, name) for name in ("load_runs", "feed_pages"))
     return replay.replay_runs(runs, responses, _target(spark, args, replay.REPLAYED_SCHEMA))
 
 
-def _land(spark: SparkSession, args: Namespace):
+def _land(spark: SparkSession, args: Namespace) -> landing.LineCounts:
     """Add the records of JSON Lines files to a table, and set unreadable lines aside."""
     table = _target(spark, args, landing.LANDED_SCHEMA)
     return landing.load_lines(read_lines(spark, args.source), table, _quarantine(spark, args))
 
 
-def _upsert(spark: SparkSession, args: Namespace):
+def _upsert(spark: SparkSession, args: Namespace) -> Written:
     """Merge the records of JSON Lines files into a table by id."""
     table = _target(spark, args, landing.LANDED_SCHEMA)
     return landing.upsert_lines(read_lines(spark, args.source), table, _quarantine(spark, args))
 
 
-def _compact(spark: SparkSession, args: Namespace):
+def _compact(spark: SparkSession, args: Namespace) -> Written:
     """Copy a store of bare day folders into a table with one folder per day, and verify the copy."""
     return compaction.compact(_existing(DayFolders(spark, args.source)), _target(spark, args))
 
 
-def _summarize(spark: SparkSession, args: Namespace):
+def _summarize(spark: SparkSession, args: Namespace) -> Written:
     """Redo a range of days in the stored daily summary."""
     summary = _target(spark, args, summaries.SUMMARY_SCHEMA)
     return summaries.summarize_range(_existing(_table(spark, args)), summary, args.first, args.last)
 
 
-def _star(spark: SparkSession, args: Namespace):
+def _star(spark: SparkSession, args: Namespace) -> None:
     """Build the warehouse model: a fact table with date, district and battalion dimensions."""
     star.build_star(_existing(_table(spark, args)).read(), args.target)
 
 
-def _report(spark: SparkSession, args: Namespace):
+def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Total incidents, crews and casualties over a range of days."""
     days = _existing(_table(spark, args)).read_range(args.first, args.last)
     return dimensions.summarize(days, args.by, args.grain, args.totals)
 
 
-def _extract(spark: SparkSession, args: Namespace):
+def _extract(spark: SparkSession, args: Namespace) -> DataFrame:
     """Read all stored records as one table, for a dashboard tool."""
     return _existing(_table(spark, args)).read()
 
 
-def _sql(spark: SparkSession, args: Namespace):
+def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer an SQL request on the table."""
     warehouse.publish(_existing(DayTable(spark, args.table)), "incidents")
     return spark.sql(args.statement)
 
 
-def _follow_snapshots(spark: SparkSession, args: Namespace):
+def _follow_snapshots(spark: SparkSession, args: Namespace) -> None:
     """Let each landing day snapshot replace its day."""
     table = _target(spark, args, snapshots.SNAPSHOT_TABLE_SCHEMA)
     _follow(spark, args, snapshots.follow_snapshots, "day_snapshots", table)
 
 
-def _follow_figures(spark: SparkSession, args: Namespace):
+def _follow_figures(spark: SparkSession, args: Namespace) -> None:
     """Keep daily and weekly district and battalion totals current as snapshots land."""
     tables = [DayTable(spark, f"{args.target}/{name}", snapshots.FIGURES_SCHEMA) for name in ("daily", "weekly")]
     _follow(spark, args, snapshots.follow_weekly_figures, "day_snapshots", *tables)
 
 
-def _follow_records(spark: SparkSession, args: Namespace):
+def _follow_records(spark: SparkSession, args: Namespace) -> None:
     """Keep the newest version of each record in the landing lines."""
     tables = _target(spark, args, records.NEWEST_SCHEMA), _quarantine(spark, args)
     _follow(spark, args, records.follow_newest_records, "landed_records", *tables)
 
 
-def _follow_hours(spark: SparkSession, args: Namespace):
+def _follow_verdicts(spark: SparkSession, args: Namespace) -> None:
+    """Tell whether each landing record is new, unchanged, corrected or moved to another day."""
+    prior = spark.read.schema(RAW_SCHEMA).parquet(args.prior)
+    _follow(spark, args, records.follow_verdicts, "landed_records", prior, args.target)
+
+
+def _follow_hours(spark: SparkSession, args: Namespace) -> None:
     """Count the landing lines' alarms per hour and battalion."""
     _follow(spark, args, alarms.follow_hourly_counts, "landed_records", _target(spark, args, alarms.HOURLY_SCHEMA))
 
 
-def _follow_episodes(spark: SparkSession, args: Namespace):
+def _follow_episodes(spark: SparkSession, args: Namespace) -> None:
     """Group the landing lines' calls to one address into episodes."""
     _follow(spark, args, alarms.follow_episodes, "landed_records", _target(spark, args, alarms.EPISODE_SCHEMA))
 
 
-def _query(spark: SparkSession, args: Namespace):
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a named report, audit, model or trial job on the tables of a data folder."""
     return named_queries()[args.name](spark, args.data)

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.text import code_of
 from emberlake.functions.times import response_seconds, time_of
-from emberlake.operators.records import is_located, with_computed, with_position
+from emberlake.operators.hints import with_computed
+from emberlake.operators.records import is_located, with_position
 from emberlake.schema import DAY
 from emberlake.scratch import Scratch, materialize
 

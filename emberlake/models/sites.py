@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.functions.geo import Plane
+from emberlake.operators.hints import splittable
 from emberlake.operators.records import located
-from emberlake.operators.skew import splittable
 from emberlake.scratch import Scratch, materialize
 from emberlake.session import ship_with_tasks
 

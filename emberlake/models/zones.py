@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.functions.geo import Plane
-from emberlake.operators.records import located, with_computed
+from emberlake.operators.hints import with_computed
+from emberlake.operators.records import located
 from emberlake.scratch import materialize
 
 Centre = tuple[float, float]

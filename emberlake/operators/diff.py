@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.functions.comparing import row_hash
-from emberlake.operators.skew import splittable
+from emberlake.operators.hints import splittable
 from emberlake.schema import DAY, RAW_SCHEMA, RECORD_FIELDS, TEXT_FIELDS
 from emberlake.scratch import materialize
 

@@ -12,22 +12,13 @@ from emberlake.functions.casts import blank_to_null, finite_double, quoted
 from emberlake.functions.geo import coordinate
 from emberlake.functions.json_text import json_object
 from emberlake.functions.times import day_of, parse_day
+from emberlake.operators.hints import with_computed
 from emberlake.schema import AREA_KEYS, DAY, INTEGER_FIELDS, RAW_SCHEMA, RECORD_FIELDS, TEXT_FIELDS
 from emberlake.session import overriding
 
 _CAST_MODE_LOCK = threading.Lock()
 
 
-def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that each is evaluated once per row.
-
-    Spark pushes a filter below a plain projection by copying the expressions that it mentions, which
-    repeats their parsing. It does not push one below a generator.
-    """
-    kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline(F.array(F.struct(*(c.alias(name) for name, c in columns.items())))))
-
-
 def parse_records(lines: DataFrame, json_column: str, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
     """Add ``record``, a struct of the given raw fields, null where the text is not one valid JSON object."""
     schema = StructType([RAW_SCHEMA[name] for name in fields])

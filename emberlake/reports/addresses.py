@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.text import normal_address
 from emberlake.functions.times import WEEK_SECONDS, floor_to, from_seconds, seconds_of
-from emberlake.operators.records import with_computed
+from emberlake.operators.hints import with_computed
 
 
 def repeat_calls(records: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.operators.components import connected_components
-from emberlake.operators.records import with_computed
+from emberlake.operators.hints import with_computed
 from emberlake.scratch import Scratch, materialize
 
 

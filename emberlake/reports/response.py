@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlake.functions.times import period_start, response_seconds
-from emberlake.operators.records import with_computed
+from emberlake.operators.hints import with_computed
 from emberlake.schema import BATTALION, DAY, DISTRICT
 
 

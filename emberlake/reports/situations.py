@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from emberlake.functions.casts import total_of
 from emberlake.functions.text import code_of, is_fire
 from emberlake.functions.times import period_start
-from emberlake.operators.records import with_computed
+from emberlake.operators.hints import with_computed
 from emberlake.schema import DAY, DISTRICT, FLOOR_DAMAGE_FIELDS
 
 FACTOR_FIELDS = (

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.functions.text import partition_value, path_segment, percent_decode
-from emberlake.operators.records import with_computed, with_day
+from emberlake.operators.hints import with_computed
+from emberlake.operators.records import with_day
 from emberlake.schema import AREA_KEYS
 from emberlake.sources.day_table import Day, DayTable, day_of_folder
 from emberlake.sources.parquet import read_folders

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.files import NO_CHECKSUM_FILES
-from emberlake.operators.records import filter_days, with_computed, with_day
+from emberlake.operators.hints import with_computed
+from emberlake.operators.records import filter_days, with_day
 from emberlake.schema import DAY, RAW_SCHEMA
 from emberlake.scratch import Scratch
 from emberlake.session import ship_with_tasks

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emberlake.functions.json_text import json_array_objects, json_array_size
-from emberlake.operators.records import with_computed
+from emberlake.operators.hints import with_computed
 from emberlake.schema import RAW_SCHEMA, RECORD_FIELDS
 
 

@@ -1,7 +1,8 @@
 """Following the alarms in landed JSON lines.
 
 Lines come months late and are sent again, and each must count exactly once. So these streams set no
-watermark, and keep one small key per distinct alarm in the state store.
+watermark, and keep one small key per distinct alarm in the state store. Each batch is read in full before its
+receipt is looked at, because the state of a repeated batch would otherwise not be saved.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,7 +13,8 @@ from pyspark.sql.types import DateType, LongType, StringType, TimestampNTZType
 from emberlake.functions.casts import blank_to_null
 from emberlake.functions.text import normal_address
 from emberlake.functions.times import HOUR_SECONDS, floor_to, from_seconds, seconds_of, to_seconds
-from emberlake.operators.records import days_in, with_computed
+from emberlake.operators.hints import with_computed
+from emberlake.operators.records import days_in
 from emberlake.schema import BATTALION, DAY, struct_of
 from emberlake.scratch import Scratch
 from emberlake.sources.day_table import DayTable
@@ -34,25 +36,24 @@ EPISODE_SCHEMA = struct_of(
 def follow_hourly_counts(lines: DataFrame, table: DayTable, run: StreamRun) -> StreamingQuery:
     """Keep the number of records per clock hour and battalion. Lines equal in id, alarm and battalion are one."""
     fields = readable_records(lines, ["id", "alarm_dttm", BATTALION])
-    counts = (
+    new_records = (
         with_computed(fields, second=seconds_of("alarm_dttm"))
         .where("id <> '' AND second IS NOT NULL")
         .select("id", "second", blank_to_null(BATTALION).alias(BATTALION))
         .dropDuplicates()
-        .groupBy(from_seconds(floor_to(F.col("second"), HOUR_SECONDS)).alias("hour_start"), BATTALION)
-        .agg(F.count("*").alias("n_records"))
-        .withColumn(DAY, F.to_date("hour_start"))
     )
 
-    def store(batch: DataFrame, _batch_id: int) -> None:
+    def add_up(batch: DataFrame, batch_id: int) -> None:
+        hour_start = from_seconds(floor_to(F.col("second"), HOUR_SECONDS)).alias("hour_start")
+        counts = batch.groupBy(hour_start, BATTALION).agg(F.count("*").alias("n_records"))
         with Scratch(table.spark, "counts") as work:
-            updated = work.keep(batch)
-            table.recover()
-            hours = table.read(days_in(updated)).unionByName(updated).groupBy(DAY, "hour_start", BATTALION)
-            # A count only ever grows, so the greater is the newer, and a repeated batch changes nothing.
-            table.replace_days(hours.agg(F.max("n_records").alias("n_records")))
+            added = work.keep(counts.withColumn(DAY, F.to_date("hour_start")))
+            receipt = BatchReceipt(table, batch_id)
+            if not receipt.is_applied:
+                hours = table.read(days_in(added)).unionByName(added).groupBy(DAY, "hour_start", BATTALION)
+                table.replace_days(hours.agg(F.sum("n_records").alias("n_records")), note=receipt.note())
 
-    return run.for_each_batch(counts, store, mode="update")
+    return run.for_each_batch(new_records, add_up)
 
 
 def follow_episodes(lines: DataFrame, table: DayTable, run: StreamRun, gap_seconds: int = 1800) -> StreamingQuery:
@@ -67,7 +68,6 @@ def follow_episodes(lines: DataFrame, table: DayTable, run: StreamRun, gap_secon
 
     def extend(batch: DataFrame, batch_id: int) -> None:
         with Scratch(table.spark, "episodes") as work:
-            # Even a repeated batch has to be read in full, or its state would not be saved.
             pieces = work.keep(_pieces(batch, gap_seconds))
             receipt = BatchReceipt(table, batch_id)
             if receipt.is_applied:

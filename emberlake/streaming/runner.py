@@ -21,15 +21,17 @@ class StreamRun:
     every: str | None = None
 
     def start(self, stream: DataFrame, sink: Callable[[DataStreamWriter], DataStreamWriter]) -> StreamingQuery:
+        """Start ``stream``, with ``sink`` telling its writer where the rows go."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
-        with preferring(stream.sparkSession, {**STATE_SETTINGS, **WIDE_ROW_SETTINGS}):
+        # State keeps the partitions of its first run for good, and Spark's default of 200 suits few clusters.
+        partitions = {"spark.sql.shuffle.partitions": str(2 * stream.sparkSession.sparkContext.defaultParallelism)}
+        with preferring(stream.sparkSession, {**STATE_SETTINGS, **WIDE_ROW_SETTINGS, **partitions}):
             return sink(writer).start()
 
-    def for_each_batch(
-        self, stream: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> StreamingQuery:
-        return self.start(stream, lambda writer: writer.outputMode(mode).foreachBatch(apply))
+    def for_each_batch(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        """Start ``stream``, and pass each batch of new rows to ``apply`` with its number."""
+        return self.start(stream, lambda writer: writer.foreachBatch(apply))
 
 
 class BatchReceipt:
@@ -37,14 +39,19 @@ class BatchReceipt:
 
     Spark runs a batch again if it was stopped before recording its end. Passing :meth:`note` to the batch's
     write lets the repeat see that it ``is_applied``. ``state`` is what the batch before left in its note.
+
+    A table belongs to one checkpoint. A stream with another would count everything again, and is refused.
     """
 
     def __init__(self, table: DayTable, batch_id: int):
         self._stream = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         self._batch_id = batch_id
-        last = table.recover().get(self._stream, {"batch_id": -1, "state": {}})
+        last = table.recover().get("stream", {"id": self._stream, "batch_id": -1, "state": {}})
+        if last["id"] != self._stream:
+            raise ValueError(f"{table.folder.uri} was filled from another checkpoint; use that one or a new table")
         self.is_applied = last["batch_id"] >= batch_id
         self.state = last["state"]
 
     def note(self, state: dict | None = None) -> dict:
-        return {self._stream: {"batch_id": self._batch_id, "state": state or {}}}
+        """The note for this batch's write, with the ``state`` that the next batch will find."""
+        return {"stream": {"id": self._stream, "batch_id": self._batch_id, "state": state or {}}}

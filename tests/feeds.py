@@ -36,7 +36,8 @@ class ListEndpoint:
         prefix = str(request.day or "")
         matching = [record for record in self.records if (record["incident_date"] or "").startswith(prefix)]
         length = 1 if request.offset == self.short_at else request.limit
-        return Response(200, json.dumps(matching[request.offset : request.offset + length], ensure_ascii=False).encode())
+        page = matching[request.offset : request.offset + length]
+        return Response(200, json.dumps(page, ensure_ascii=False).encode())
 
 
 def paged_feed(*records: dict, page_size: int = 3, parallelism: int = 2, **trouble) -> PagedFeed:

@@ -8,7 +8,7 @@ import pytest
 from emberlake import cli
 from emberlake.sources.day_folders import DayFolders
 from emberlake.sources.day_table import DayTable
-from tests.building import MON, TUE, WED, arrow_table, ids_by_day, line, record, snapshot
+from tests.building import MON, TUE, WED, arrow_table, ids_by_day, line, record, snapshot, write_data_folder
 from tests.feeds import ListEndpoint
 
 RECORDS = (record("a", MON, battalion="B01", ems_units="2"), record("b", TUE, ems_units="3"), record("c", WED))
@@ -87,6 +87,21 @@ def test_streams_work_through_what_has_landed_and_stop(run, tmp_path, command, n
     assert list((tmp_path / "table").rglob(f"incident_day={MON}/*.parquet"))
 
 
+def test_landing_lines_are_checked_and_merged(spark, run, tmp_path):
+    data = write_data_folder(tmp_path, prior_incidents=RECORDS, landed_records=[line(1, record("a", TUE))])
+    lines = {"source": f"{data}/landed_*.parquet"}
+    prior = f"{data}/prior_incidents.parquet"
+    run("follow-verdicts", **lines, prior=prior, target=tmp_path / "verdicts", checkpoint=tmp_path / "first")
+    assert spark.read.parquet(str(tmp_path / "verdicts")).collect() == [(1, "a", TUE, "moved")]
+    run("follow-records", **lines, quarantine=tmp_path / "bad", target=tmp_path / "table", checkpoint=tmp_path / "next")
+    assert ids_by_day(DayTable(spark, tmp_path / "table")) == {TUE: "a"}
+
+
+def test_recorded_runs_are_replayed(spark, run, awkward_dir, tmp_path):
+    report = run("replay", data=awkward_dir, target=tmp_path)
+    assert int(report.split()[0]) == DayTable(spark, tmp_path).read().count() > 0
+
+
 def test_a_named_query_is_shown(run, awkward_dir):
     assert "2023-12-19" in run("query", "distinct_days", data=awkward_dir)
 

@@ -102,6 +102,16 @@ def test_hourly_counts_count_resent_records_once(spark, tmp_path, awkward_dir):
     assert_matches(table.read().drop(DAY), "stream_hourly_counts", awkward_dir)
 
 
+def test_a_new_checkpoint_cannot_count_into_an_old_table(spark, tmp_path):
+    table = DayTable(spark, tmp_path / "table", alarms.HOURLY_SCHEMA)
+    landing = Landing(spark, tmp_path, "landed_records", alarms.follow_hourly_counts, table)
+    landing.land([line(1, record("a", alarm_dttm="2024-01-01T10:00:00"))])
+    landing.run = StreamRun(str(tmp_path / "new checkpoint"))
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        landing.restart()
+    assert table.read().first().n_records == 1
+
+
 def test_episodes_do_not_depend_on_batching(spark, tmp_path, awkward_dir):
     table = DayTable(spark, tmp_path / "table", alarms.EPISODE_SCHEMA)
     Landing(spark, tmp_path, "landed_records", alarms.follow_episodes, table).land_awkward_rows(table)
