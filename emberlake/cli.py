@@ -6,8 +6,9 @@ status other than 0, and is repaired by running it again.
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,10 +35,18 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 _QUERY_PACKAGES = ("audits", "models", "operators", "plans", "reports", "sources", "streaming")
 
+
+def _day(text: str) -> date:
+    try:
+        return parse_day(text)
+    except ValueError:
+        raise ArgumentTypeError(f"{text!r} is not a valid yyyy-MM-dd date") from None
+
+
 _ARGUMENTS = {
-    "day": dict(type=parse_day, nargs="?", help="yyyy-MM-dd; leave out for the whole history"),
-    "first": dict(type=parse_day, help="the first day, yyyy-MM-dd"),
-    "last": dict(type=parse_day, help="the last day, which is included"),
+    "day": dict(type=_day, nargs="?", help="yyyy-MM-dd; leave out for the whole history"),
+    "first": dict(type=_day, help="the first day, yyyy-MM-dd"),
+    "last": dict(type=_day, help="the last day, which is included"),
     "statement": dict(help="Spark SQL, in which the table is called incidents"),
     "--feed": dict(required=True, help="the feed's http(s) URL, or the path of a .parquet or JSON Lines export"),
     "--page-size": dict(type=int, default=PAGE_SIZE, help="records per request (default: %(default)s)"),

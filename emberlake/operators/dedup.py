@@ -28,15 +28,16 @@ def fullest_per_id(raw: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> Dat
     scored = raw.withColumn("n_filled", F.expr(f"length(concat_ws('', {initials}))"))
     others = [name for name in fields if name not in ("id", *TIE_BREAKERS)]
     ranked = F.struct((-F.col("n_filled")).alias("emptiness"), *nulls_last(*TIE_BREAKERS), *others, "n_filled")
-    merged = (
-        scored.where("id <> ''")
-        .groupBy("id")
-        .agg(F.min(ranked).alias("kept"), F.count("*").alias("n_copies"))
+    # To spare a second scan, a task's identical rows without an id travel as one group and are parted again.
+    apart = F.when(F.expr("coalesce(id, '') = ''"), F.struct(F.spark_partition_id(), ranked))
+    return (
+        scored.withColumn("apart", apart)
+        .groupBy("id", "apart")
+        .agg(F.min(ranked).alias("kept"), F.count("*").alias("size"))
+        .withColumn("n_copies", F.expr("explode(if(id <> '', array(size), array_repeat(1L, int(size))))"))
         .select("id", "kept.*", "n_copies")
+        .select(*fields, "n_filled", "n_copies")
     )
-    anonymous = scored.where("id IS NULL OR id = ''").withColumn("n_copies", F.lit(1).cast("long"))
-    columns = [*fields, "n_filled", "n_copies"]
-    return merged.select(columns).union(anonymous.select(columns))
 
 
 def newest_per_id(lines: DataFrame) -> DataFrame:

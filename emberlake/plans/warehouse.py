@@ -9,6 +9,7 @@ from emberlake.functions.casts import quoted, sql_text
 from emberlake.functions.times import parse_day_range
 from emberlake.schema import MEASURE_FIELDS
 from emberlake.session import preferring
+from emberlake.sources.day_folders import DayFolders
 from emberlake.sources.day_table import DayTable
 
 WEEKLY_BATTALION_REQUEST = f"""
@@ -29,6 +30,8 @@ def publish(table: DayTable, name: str) -> None:
     The catalog knows the partitions, so a request lists only the days that it asks for. They are renewed after
     each write through ``table``; an application that loads through another object should publish too.
     """
+    if isinstance(table, DayFolders):
+        raise TypeError("a catalog cannot find partitions in bare day folders; compact the store first")
     spark, identifier = table.spark, ".".join(map(quoted, name.split(".")))
     if not spark.catalog.tableExists(identifier):
         table.folder.create()

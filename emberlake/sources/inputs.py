@@ -5,6 +5,7 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StringType, Times
 
 from emberlake.operators.records import typed
 from emberlake.schema import RAW_SCHEMA, struct_of
+from emberlake.sources.parquet import estimated_bytes_per_core
 
 SCHEMAS = {
     # The feed's current records, and those of the pull from which the stored table was last filled.
@@ -35,6 +36,7 @@ SCHEMAS = {
 }
 # The tables that hold JSON text, and their unique keys.
 _JSON_TABLES = {"feed_pages": "response_id", "landed_records": "line_id"}
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,9 +45,8 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     JSON is small on disk and slow to parse, so a table of it with fewer splits than there are cores is spread out.
     """
     rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if name in _JSON_TABLES and rows.rdd.getNumPartitions() < cores:
-        return rows.repartition(cores, _JSON_TABLES[name])
+    if name in _JSON_TABLES and estimated_bytes_per_core(rows) < _SMALLEST_SPLIT_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism, _JSON_TABLES[name])
     return rows
 
 

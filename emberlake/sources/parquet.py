@@ -47,8 +47,12 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
+def estimated_bytes_per_core(rows: DataFrame) -> int:
+    """Each core's share of the optimizer's size estimate, which for a plain scan is the size of its files."""
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate // rows.sparkSession.sparkContext.defaultParallelism
+
+
 def _bytes_per_task(rows: DataFrame) -> int:
     """How much of a shuffle one task should write: enough for a file of about 128 MB, unless cores would then idle."""
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    per_core = estimate * _SHUFFLE_GROWTH // rows.sparkSession.sparkContext.defaultParallelism
-    return min(max(per_core, _LEAST_TASK_BYTES), _MOST_TASK_BYTES)
+    return min(max(estimated_bytes_per_core(rows) * _SHUFFLE_GROWTH, _LEAST_TASK_BYTES), _MOST_TASK_BYTES)

@@ -4,25 +4,13 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from emberlake.plain_sql import expand
+from emberlake.plain_sql import plain_sql
 from emberlake.plans.queries import approx_distinct_rollup
 from emberlake.reports.queries import approx_response_quantiles
 from tests.comparing import connect
 
-EXACT_DISTINCT_COUNTS = """
-    SELECT grain, date_trunc(grain, incident_day)::DATE, battalion,
-           count(*), count(DISTINCT incident_number), count(DISTINCT {address:address})
-    FROM (SELECT *, unnest(['week', 'month', 'year']) AS grain FROM {typed:source_incidents})
-    WHERE incident_day IS NOT NULL
-    GROUP BY ALL
-"""
-SORTED_RESPONSES = """
-    SELECT neighborhood_district, list(seconds ORDER BY seconds)
-    FROM (SELECT *, date_diff('second', {time:alarm_dttm}, {time:arrival_dttm}) AS seconds
-          FROM {typed:source_incidents})
-    WHERE seconds >= 0
-    GROUP BY ALL
-"""
+EXACT_DISTINCT_COUNTS = plain_sql("emberlake.plans", "exact_distinct_counts")
+SORTED_RESPONSES = plain_sql("emberlake.reports", "sorted_responses")
 
 
 @pytest.fixture(params=["larger_sample", "awkward"])
@@ -32,7 +20,7 @@ def data_dir(request) -> str:
 
 def test_distinct_estimates_are_within_five_percent(spark, data_dir):
     with connect(data_dir) as connection:
-        exact = {row[:3]: row[3:] for row in connection.sql(expand(EXACT_DISTINCT_COUNTS)).fetchall()}
+        exact = {row[:3]: row[3:] for row in connection.sql(EXACT_DISTINCT_COUNTS).fetchall()}
     estimates = approx_distinct_rollup(spark, data_dir).collect()
     assert len(estimates) == len(exact)
     for row in estimates:
@@ -43,7 +31,7 @@ def test_distinct_estimates_are_within_five_percent(spark, data_dir):
 
 def test_quantile_estimates_are_responses_within_half_a_percent_in_rank(spark, data_dir):
     with connect(data_dir) as connection:
-        responses = dict(connection.sql(expand(SORTED_RESPONSES)).fetchall())
+        responses = dict(connection.sql(SORTED_RESPONSES).fetchall())
     estimates = approx_response_quantiles(spark, data_dir).collect()
     assert len(estimates) == len(responses)
     for district, n_rows, *quantiles in estimates:

@@ -66,6 +66,14 @@ def test_an_upsert_moves_records_and_leaves_other_days_unwritten(spark, landed,
     assert sorted(quarantine.read().select("line_id", "reason").collect()) == [(2, "no_id"), (3, "unreadable")]
 
 
+def test_an_upsert_of_new_records_rewrites_nothing(spark, landed, quarantine):
+    DayTable(spark, landed.folder.uri).replace_days(typed_frame(spark, record("a")))
+    before = data_files(landed.folder.uri)
+    assert landing.upsert_lines(frame(spark, "landed_records", [line(1, record("b"))]), landed, quarantine).rows == 1
+    assert ids_by_day(landed) == {MON: "ab"}
+    assert before < data_files(landed.folder.uri)
+
+
 def test_an_older_line_that_is_merged_later_does_not_win(spark, landed, quarantine):
     for late in (line(1, record("a", TUE), hour=5), line(2, record("a", MON), hour=1)):
         landing.upsert_lines(frame(spark, "landed_records", [late]), landed, quarantine)

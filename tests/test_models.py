@@ -17,7 +17,7 @@ from emberlake.models.forecast import forecast_demand
 from emberlake.models.queries import CUTOFF
 from emberlake.models.sites import median_sites
 from emberlake.models.zones import learn_zones
-from emberlake.plain_sql import expand
+from emberlake.plain_sql import plain_sql
 from emberlake.sources.inputs import read_typed
 from emberlake.sources.scratch_tables import scratch_table
 from tests.building import point, record, typed_frame
@@ -25,17 +25,13 @@ from tests.comparing import connect
 
 KM = np.array([Plane().km_per_longitude, Plane().km_per_latitude])
 EARLIER = CUTOFF - timedelta(days=1)
-LOCATED = "SELECT * FROM {located:source_incidents}"
-RESPONSES = """
-    SELECT incident_day, date_diff('second', {time:alarm_dttm}, {time:arrival_dttm}) AS seconds
-    FROM {typed:source_incidents}
-    WHERE incident_day IS NOT NULL AND seconds BETWEEN 1 AND 3600
-"""
+LOCATED = plain_sql("emberlake.models", "located_records")
+RESPONSES = plain_sql("emberlake.models", "usable_responses")
 
 
 def table_of(statement: str, data_dir: str) -> pd.DataFrame:
     with connect(data_dir) as connection:
-        return connection.sql(expand(statement)).df()
+        return connection.sql(statement).df()
 
 
 def in_km(rows: pd.DataFrame) -> np.ndarray:

@@ -104,6 +104,12 @@ def test_the_kept_copy_does_not_depend_on_input_order(spark):
         assert (kept.city, kept.point.coordinates, kept.n_filled, kept.n_copies) == ("Bay", ["1", "2"], 3, 3)
 
 
+def test_identical_rows_without_an_id_stay_apart(spark):
+    rows = [record(None, city="Port")] * 3 + [record("", city="Port"), record(None, city="Bay"), *[record("a")] * 2]
+    kept = fullest_per_id(raw_frame(spark, *rows).coalesce(1)).select("id", "city", "n_copies").collect()
+    assert_same_rows(kept, [(None, "Port", 1)] * 3 + [("", "Port", 1), (None, "Bay", 1), ("a", None, 2)])
+
+
 def test_days_differ_by_repeats_and_points_but_not_by_spelling(spark):
     source = [record(name, MON) for name in "aab"] + [record("c", TUE, ems_units="007", battalion="")]
     stored = [record(name, MON) for name in "abb"] + [record("c", TUE, ems_units="7")]
