@@ -59,6 +59,7 @@ _ARGUMENTS = {
         help="one folder per day (default); district and battalion levels below it; or bare day folders",
     ),
     "--source": dict(required=True, help="the folder to read"),
+    "--source-format": dict(choices=("parquet", "json"), default="parquet", help="(default: %(default)s)"),
     "--target": dict(required=True, help="the folder to write"),
     "--quarantine": dict(required=True, help="the folder for lines that cannot be used"),
     "--prior": dict(required=True, help="a Parquet export of the raw records to check against"),
@@ -74,7 +75,7 @@ _ARGUMENTS = {
 _FEED = ("--feed", "--page-size", "--requests", "--order")
 _TABLE = ("--table", "--layout")
 _OUTPUT = ("--out", "--format")
-_STREAM = ("--source", "--target", "--checkpoint", "--every")
+_STREAM = ("--source", "--source-format", "--target", "--checkpoint", "--every")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -170,8 +171,8 @@ def _quarantine(spark: SparkSession, args: Namespace) -> DayTable:
 
 
 def _follow(spark: SparkSession, args: Namespace, follow: Callable, source: str, *arguments) -> None:
-    stream, run = stream_files(spark, args.source, source), StreamRun(args.checkpoint, args.every)
-    follow(stream, *arguments, run).awaitTermination()
+    stream = stream_files(spark, args.source, source, args.source_format)
+    follow(stream, *arguments, StreamRun(args.checkpoint, args.every)).awaitTermination()
 
 
 def _load(spark: SparkSession, args: Namespace) -> Written:

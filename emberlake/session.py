@@ -8,7 +8,7 @@ from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 # A stage that handles whole records generates one long method, which the JVM takes seconds to compile, and
-# compiles again whenever a field shows its first null. Under this limit Spark splits it into small methods.
+# compiles again whenever a rare branch is first taken. Under this limit Spark splits it into small methods.
 WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "3000"}
 
 # The streams accept records however late they come, so their state grows and must live off the heap.

@@ -42,7 +42,7 @@ _SMALLEST_SPLIT_BYTES = 4 * 2**20
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the data folder, with its declared schema.
 
-    JSON is small on disk and slow to parse, so a table of it with fewer splits than there are cores is spread out.
+    JSON is small on disk and slow to parse, so a table of it that is too small to split is spread over the cores.
     """
     rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
     if name in _JSON_TABLES and estimated_bytes_per_core(rows) < _SMALLEST_SPLIT_BYTES:
@@ -61,6 +61,11 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_files(spark, f"{data_dir}/{name}.{{parquet}}", name)
 
 
-def stream_files(spark: SparkSession, path: str, name: str, batch_bytes: int = 64 * 2**30) -> DataFrame:
-    """The Parquet files that land under ``path`` with the columns of a named table, about ``batch_bytes`` at a time."""
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+def stream_files(
+    spark: SparkSession, path: str, name: str, file_format: str = "parquet", batch_bytes: int = 64 * 2**30
+) -> DataFrame:
+    """The files that land under ``path`` with the columns of a named table, about ``batch_bytes`` at a time.
+
+    They may be ``parquet`` or ``json``. A JSON line that does not fit stops the stream.
+    """
+    return spark.readStream.load(path, file_format, SCHEMAS[name], maxBytesPerTrigger=batch_bytes, mode="FAILFAST")

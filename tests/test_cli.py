@@ -74,7 +74,6 @@ def test_landed_files_are_added_or_merged(spark, run, export, tmp_path):
 @pytest.mark.parametrize(
     ("command", "name", "rows"),
     [
-        ("follow-snapshots", "day_snapshots", snapshot(MON, 1, CALL)),
         ("follow-figures", "day_snapshots", snapshot(MON, 1, CALL)),
         ("follow-hours", "landed_records", [line(1, CALL)]),
         ("follow-episodes", "landed_records", [line(1, CALL)]),
@@ -87,6 +86,15 @@ def test_streams_work_through_what_has_landed_and_stop(run, tmp_path, command, n
     assert list((tmp_path / "table").rglob(f"incident_day={MON}/*.parquet"))
 
 
+def test_snapshots_may_land_as_json_lines(spark, run, tmp_path):
+    (tmp_path / "landing").mkdir()
+    rows = snapshot(MON, 1, *RECORDS) + snapshot(TUE, 1)
+    (tmp_path / "landing" / "first.jsonl").write_text("\n".join(json.dumps(row, default=str) for row in rows))
+    folders = {"source": tmp_path / "landing", "target": tmp_path / "table", "checkpoint": tmp_path / "checkpoint"}
+    run("follow-snapshots", source_format="json", **folders)
+    assert ids_by_day(DayTable(spark, tmp_path / "table")) == {MON: "abc"}
+
+
 def test_landing_lines_are_checked_and_merged(spark, run, tmp_path):
     data = write_data_folder(tmp_path, prior_incidents=RECORDS, landed_records=[line(1, record("a", TUE))])
     lines = {"source": f"{data}/landed_*.parquet"}

@@ -1,6 +1,10 @@
 """Conversions of the feed's dirty text. The damaged values are made up for the tests."""
 
+import json
+import random
+import re
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +54,16 @@ def test_integers_are_lenient_in_any_mode(spark, ansi):
         assert spark.conf.get("spark.sql.ansi.enabled") == ansi
 
 
+def test_integers_follow_their_rule_on_all_short_texts(spark):
+    def by_rule(text: str) -> int | None:
+        parts = re.fullmatch(r"[ \n]*([+-]?)(?=[0-9.])([0-9]*)(\.[0-9]*)?[ \n]*", text)
+        return parts and int(f"{parts[1]}0{parts[2]}")
+
+    texts = ["".join(letters) for length in range(5) for letters in product("07.+-e \n", repeat=length)]
+    converted = cast_integers(columns_frame(spark, text=texts, value=texts), ["value"])
+    assert dict(converted.collect()) == {text: by_rule(text) for text in texts}
+
+
 def test_day_is_the_first_ten_characters_if_they_are_a_date(spark):
     days = {
         **dict.fromkeys(["2024-02-29", "2024-02-29T23:59:59.999-08:00", "2024-02-291"], date(2024, 2, 29)),
@@ -134,6 +148,23 @@ def test_a_json_object_must_be_whole_and_alone(spark):
     assert applied(spark, is_json_object, valid + invalid) == {text: text in valid for text in valid + invalid}
 
 
+def test_damaged_json_is_judged_as_the_standard_library_judges_it(spark):
+    def shape(text: str) -> tuple[bool, int | None]:
+        try:
+            value = json.loads(text)
+        except ValueError:
+            value = None
+        return isinstance(value, dict), len(value) if isinstance(value, list) else None
+
+    chance, whole = random.Random(0), r'{"id": "a\"b", "n": -1.5e3, "point": {"coordinates": [1, null, true]}}'
+    texts = []
+    for text in chance.choices([whole, f"[{whole}, {{}}, 7]"], k=3000):
+        start, inserted = chance.randrange(len(text) + 1), chance.choice([*'{}[]",:\\ 0', "", "", "null"])
+        texts.append(text[:start] + inserted + text[start + chance.choice([0, 1, 1, 9, 99]) :])
+    found = applied(spark, lambda text: F.struct(is_json_object(text), json_array_size(text)), texts)
+    assert found == {text: shape(text) for text in texts}
+
+
 def test_records_match_keys_exactly_and_take_any_value_as_text(spark):
     payloads = {
         '{"id": 7, "city": {"a": [true]}, "other": 1}': ("7", '{"a":[true]}', None),
