@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from emberlake.sources.parquet import read_folders
 from emberlake.sources.staging import Stager
 
 PATH_KEYS = ("incident_date", *AREA_KEYS)
+_REGULAR_PATH = "/[^/=]+" + "".join(f"/{key}=[^/]+" for key in PATH_KEYS) + "/[^/]+$"
 
 
 class DayFolders(DayTable):
@@ -39,7 +41,25 @@ class DayFolders(DayTable):
         return self._scan([self.folder.uri])
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        """Partition discovery would skip or refuse files at another depth, so the paths are read here instead."""
+        return with_day(self._discovered(folders) or self._decoded(folders)).select(self.schema.names)
+
+    def _discovered(self, folders: Sequence[str]) -> DataFrame | None:
+        """The records by partition discovery, which prunes folders and costs nothing per row.
+
+        It would skip or refuse a file at another depth, so a store that has one gives ``None``.
+        """
+        listing = read_folders(self.spark, folders, format="binaryFile", recursiveFileLookup=True)
+        if listing.where(~F.col("path").rlike(_REGULAR_PATH)).count():
+            return None
+        try:
+            return read_folders(self.spark, folders, self.schema, ignoreInvalidPartitionPaths=True)
+        except SparkRuntimeException as error:
+            if error.getCondition() != "CONFLICTING_PARTITION_COLUMN_NAMES":
+                raise
+            return None
+
+    def _decoded(self, folders: Sequence[str]) -> DataFrame:
+        """The records with each key taken from their file's path if it is there, and else from the file."""
         files = read_folders(self.spark, folders, self.schema, recursiveFileLookup=True)
         segments = {f"{key}_folder": path_segment(F.col("_metadata.file_path"), key) for key in PATH_KEYS}
         # The file path is a URI, so the escapes in a folder's name are themselves escaped.
@@ -48,4 +68,4 @@ class DayFolders(DayTable):
             key: F.when(F.isnull(name), F.col(key)).otherwise(partition_value(F.col(name)))
             for key, name in zip(PATH_KEYS, names)
         }
-        return with_day(with_computed(files.withColumns(segments).withColumns(names), **values)).select(files.columns)
+        return with_computed(files.withColumns(segments).withColumns(names), **values)

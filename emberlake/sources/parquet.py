@@ -26,7 +26,7 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType
     """The ``.parquet`` files of some folders. They are listed by one task per core, not one per folder."""
     listing_tasks = str(spark.sparkContext.defaultParallelism)
     with preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-        return spark.read.load(list(folders), "parquet", schema, pathGlobFilter="*.parquet", **options)
+        return spark.read.format("parquet").load(list(folders), schema=schema, pathGlobFilter="*.parquet", **options)
 
 
 def write_partitioned(rows: DataFrame, target: str, keys: Sequence[str]) -> int:
