@@ -10,7 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from emberlake.files import NO_CHECKSUM_FILES, Folder
-from emberlake.session import WIDE_ROW_SETTINGS, preferring
+from emberlake.session import WIDE_ROW_SETTINGS, is_local, preferring
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -19,7 +19,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="emberlake-"))
     return context.getCheckpointDir()

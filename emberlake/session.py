@@ -20,13 +20,30 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Beyond 2,000 partitions Spark would report average block sizes, in which a hot key cannot be seen.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for these jobs. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("emberlake")
     if master:
         builder = builder.master(master)
-    return builder.config(map={"spark.ui.enabled": "false", **WIDE_ROW_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_STARTUP_SETTINGS, **WIDE_ROW_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def full_width(spark: SparkSession) -> int:
+    """Enough tasks for every core. A cluster may still be waiting for most of its executors, so it gets 200 or more."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, 200)
 
 
 @contextmanager

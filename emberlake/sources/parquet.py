@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emberlake.files import NO_CHECKSUM_FILES
-from emberlake.session import WIDE_ROW_SETTINGS, preferring
+from emberlake.session import WIDE_ROW_SETTINGS, full_width, preferring
 
 # A partitioned write costs per file, so even a small one should be spread over all cores.
 _WRITE_SETTINGS = {**WIDE_ROW_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
@@ -24,8 +24,7 @@ def read_merged(spark: SparkSession, *roots: str) -> DataFrame:
 
 def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType | None = None, **options) -> DataFrame:
     """The ``.parquet`` files of some folders. They are listed by one task per core, not one per folder."""
-    listing_tasks = str(spark.sparkContext.defaultParallelism)
-    with preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+    with preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(full_width(spark))}):
         return spark.read.format("parquet").load(list(folders), schema=schema, pathGlobFilter="*.parquet", **options)
 
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from emberlake.session import STATE_SETTINGS, WIDE_ROW_SETTINGS, preferring
+from emberlake.session import STATE_SETTINGS, WIDE_ROW_SETTINGS, full_width, preferring
 from emberlake.sources.day_table import DayTable
 
 
@@ -24,8 +24,8 @@ class StreamRun:
         """Start ``stream``, with ``sink`` telling its writer where the rows go."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
-        # State keeps the partitions of its first run for good, and Spark's default of 200 suits few clusters.
-        partitions = {"spark.sql.shuffle.partitions": str(2 * stream.sparkSession.sparkContext.defaultParallelism)}
+        # State keeps the partitions of its first run for good, so their number should suit the cluster.
+        partitions = {"spark.sql.shuffle.partitions": str(full_width(stream.sparkSession))}
         with preferring(stream.sparkSession, {**STATE_SETTINGS, **WIDE_ROW_SETTINGS, **partitions}):
             return sink(writer).start()
 

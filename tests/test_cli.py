@@ -1,6 +1,7 @@
 """The commands, run in the tests' own session. The feed's address is made up."""
 
 import json
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -114,6 +115,11 @@ def test_a_named_query_is_shown(run, awkward_dir):
     assert "2023-12-19" in run("query", "distinct_days", data=awkward_dir)
 
 
+def test_the_documents_name_every_query():
+    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in cli.named_queries() if f"`{name}`" not in listed] == []
+
+
 def test_a_mistyped_table_is_not_reported_as_empty(run, tmp_path):
     with pytest.raises(FileNotFoundError):
         run("report", MON, TUE, table=tmp_path / "mistyped")

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from emberlake.scratch import Scratch, shared_root
-from emberlake.session import overriding, preferring
+from emberlake.session import full_width, overriding, preferring
 from emberlake.sources.exports import write_export
 from emberlake.sources.landed import read_export, read_lines
 from emberlake.sources.parquet import read_merged
@@ -81,6 +81,11 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
+@pytest.mark.parametrize(("master", "cores", "tasks"), [("local[4]", 4, 4), ("yarn", 2, 200), ("yarn", 4000, 4000)])
+def test_a_cluster_that_is_still_starting_is_not_taken_for_a_small_one(master, cores, tasks):
+    assert full_width(SimpleNamespace(sparkContext=SimpleNamespace(master=master, defaultParallelism=cores))) == tasks
+
+
 def test_preferred_settings_yield_to_the_owner_and_are_put_back(spark):
     chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
     with preferring(spark, {chosen: "99", unset: "99"}):
