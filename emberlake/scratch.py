@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from emberlake.files import NO_CHECKSUM_FILES, Folder
 from emberlake.session import WIDE_ROW_SETTINGS, is_local, preferring
 
+# Once a result is written, its shuffle files are of no more use. Spark would hold them until a garbage collection.
+_KEEP_SETTINGS = {**WIDE_ROW_SETTINGS, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder in ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -41,16 +44,16 @@ class Scratch(Folder):
         self._fs.delete(self._path(self.uri), True)
         self._fs.cancelDeleteOnExit(self._path(self.uri))
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once into this folder and return them read back.
+    def keep(self, rows: DataFrame, **options: str) -> DataFrame:
+        """Compute ``rows`` once into this folder, with these writer options, and return them read back.
 
         Besides cutting the lineage, this tells Spark the true size of the result. A later join broadcasts
         it only if it is under ``spark.sql.autoBroadcastJoinThreshold``. Otherwise both sides get a shuffle
         of their own, which is what lets adaptive execution split a hot key.
         """
         target = self / uuid.uuid4().hex
-        with preferring(rows.sparkSession, WIDE_ROW_SETTINGS):
-            rows.write.options(**NO_CHECKSUM_FILES).parquet(target)
+        with preferring(rows.sparkSession, _KEEP_SETTINGS):
+            rows.write.options(**NO_CHECKSUM_FILES, **options).parquet(target)
         return self.spark.read.schema(rows.schema).parquet(target)
 
     def __enter__(self) -> "Scratch":
