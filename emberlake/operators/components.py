@@ -6,46 +6,37 @@ take a logarithmic number of ever cheaper passes. The first pass goes by the nod
 folds up at once any group whose members all link to its smallest. Each pass is written to shared storage.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.scratch import Scratch, materialize
-from emberlake.session import ship_with_tasks
-
-ONE_TASK_EDGES = 500_000
-
-ship_with_tasks(__name__)
 
 
-def connected_components(edges: DataFrame, one_task_edges: int = ONE_TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for each node that an edge ``(a, b)`` links to another.
 
-    Nodes are 64-bit integers, and a component is named after one of its nodes. Contraction goes on until at
-    most ``one_task_edges`` edges, of 16 bytes each, are left; one task finishes those.
+    Nodes are 64-bit integers, and a component is named after one of its nodes.
     """
     with Scratch(edges.sparkSession, "components") as work:
-        edges, passes = work.keep(_simplified(edges)), []
-        while edges.count() > one_task_edges:
+        edges, passes = work.keep(_between_nodes(edges)), []
+        while not passes or not edges.isEmpty():
             leaders = work.keep(_leaders(edges, seed=len(passes)))
             passes.append(leaders)
-            edges = work.keep(_simplified(_relabelled(_relabelled(edges, "a", leaders), "b", leaders)))
+            edges = work.keep(_between_nodes(_relabelled(_relabelled(edges, "a", leaders), "b", leaders)).distinct())
 
-        labels = edges.coalesce(1).mapInPandas(_label_small_graph, "node long, component long")
-        for leaders in reversed(passes):
-            of_leader = work.keep(labels.withColumnRenamed("node", "leader"))
-            labels = leaders.join(of_leader, "leader", "left").select(
-                "node", F.coalesce("component", "leader").alias("component")
-            )
-        return materialize(labels)
+        labels = passes.pop()
+        while passes:
+            of_leader = labels.select(F.col("node").alias("leader"), F.col("leader").alias("top"))
+            followed = passes.pop().join(of_leader, "leader", "left")
+            labels = followed.select("node", F.coalesce("top", "leader").alias("leader"))
+            if passes:
+                labels = work.keep(labels)
+        return materialize(labels.withColumnRenamed("leader", "component"))
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
+def _between_nodes(edges: DataFrame) -> DataFrame:
     ends = (F.least("a", "b").cast("long").alias("a"), F.greatest("a", "b").cast("long").alias("b"))
-    return edges.where("a <> b").select(*ends).distinct()
+    return edges.where("a <> b").select(*ends)
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -62,17 +53,3 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _relabelled(edges: DataFrame, end: str, leaders: DataFrame) -> DataFrame:
     return edges.join(leaders.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("leader", end)
-
-
-def _label_small_graph(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Hook each tree onto its lowest neighbouring tree and flatten, until no edge joins two trees."""
-    pairs = np.concatenate([np.empty((0, 2), np.int64), *(batch.to_numpy() for batch in batches)])
-    nodes, ends = np.unique(pairs, return_inverse=True)
-    ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
-    while len(ends):
-        np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-        while not np.array_equal(higher := root[root], root):
-            root = higher
-        ends = root[ends]
-        ends = ends[ends[:, 0] != ends[:, 1]]
-    yield pd.DataFrame({"node": nodes, "component": nodes[root]})
