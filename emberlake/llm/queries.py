@@ -1,11 +1,17 @@
 """The text operators applied to the tables of a data folder, with the parameters used in production."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlake.llm import interpolation, jaccard, substrings
+from emberlake.llm import bm25, interpolation, jaccard, language, mixing, neighbours, packing, substrings, toxicity
 from emberlake.llm.words import single_spaced
 
+TOKENIZER, END_ID = "word_bpe_49k.json", 1
+REPEAT_WIDTH = 20
+TOXIC_FROM = 0.3
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -16,14 +22,58 @@ def held_out(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == 2
 
 
+def production_mix(docs: DataFrame) -> mixing.Mix:
+    """One and a half times the corpus, from sources weighted 5, 2, 1, 5, …, with no document more than twice."""
+    return mixing.mix_sources(docs, mixing.cyclic_weights(docs, (5, 2, 1)), budget=1.5, max_epochs=2)
+
+
+def production_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pieces of at most 2,048 tokens, each with a checksum of its ids. The folder defaults to ``TOKENIZER_DIR``."""
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    pieces = packing.tokenized_pieces(docs, tokenizer_file, END_ID)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, by a network trained on the labels of three quarters of them."""
+    docs = read_table(spark, data_dir).select("doc_id", "text")
+    model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out(4)))
+    score = F.col("toxicity")
+    verdict = score.alias("score"), (score >= TOXIC_FROM).cast("int").alias("predicted")
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out(4).alias("held_out"), *verdict, "toxic_word")
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is under a trigram model learned from six sevenths of them."""
     return interpolation.score_texts(read_table(spark, data_dir), train=~held_out(7))
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies among sequences of 2,048 tokens."""
+    return packing.pack_pieces(production_pieces(read_table(spark, data_dir)).drop("ids"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other vectors of each one whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.build_vector_index(vectors).search(vectors.where("vec_id % 100 = 0"), k=10, skip_own=True)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents by BM25 for the whole text of each one whose id is divisible by 50."""
+    docs = read_table(spark, data_dir)
+    queries = docs.where("doc_id % 50 = 0").select(F.col("doc_id").alias("query_id"), "text")
+    return bm25.build_text_index(docs).search(queries, k=10)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the :func:`production_mix` takes from each document, beside its source's target."""
+    return production_mix(read_table(spark, data_dir)).accounts
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated windows of 20 words, and a digest of the words that stay."""
-    cleaned = substrings.remove_repeats(read_table(spark, data_dir).select("doc_id", "text"), width=20)
+    cleaned = substrings.remove_repeats(read_table(spark, data_dir).select("doc_id", "text"), REPEAT_WIDTH)
     digest = F.sha2(single_spaced(F.col("text")), 256)
     return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
@@ -31,3 +81,12 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, linked by a Jaccard similarity of 0.9 on shingles of three words."""
     return jaccard.similarity_classes(read_table(spark, data_dir), width=3, threshold=0.9).drop("text_hash")
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document and of its stretches, by a model learned from three quarters of them."""
+    docs = read_table(spark, data_dir)
+    found = language.identify_languages(docs.select("doc_id", "text"), language.fit_languages(docs.where(~held_out(4))))
+    return found.select(
+        "doc_id", held_out(4).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), "lang_spans"
+    )

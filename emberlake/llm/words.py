@@ -1,6 +1,6 @@
 """Splitting texts into words, as column expressions and for the Arrow batches of a task."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,6 +46,17 @@ def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTE
         yield pa.concat_batches(held)
 
 
+def per_text(function: Callable[[pa.Array], pa.RecordBatch], schema: str, chunk_bytes: int = CHUNK_BYTES) -> Column:
+    """A struct column with the row that ``function`` gives for each ``text``. Other columns stay in the JVM."""
+
+    def apply(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for chunk in text_chunks((pa.record_batch({"text": batch}) for batch in texts), chunk_bytes):
+            yield function(chunk["text"]).to_struct_array()
+
+    # Spark would otherwise copy the call into a later filter, and so make it twice.
+    return F.arrow_udf(apply, schema).asNondeterministic()(F.col("text").cast("string"))
+
+
 @dataclass
 class Words:
     """The words of some texts, as ``codes`` into their distinct words, so that work on a word is done once."""
@@ -66,7 +77,11 @@ class Words:
     def bounds(self) -> np.ndarray:
         return bounds_of(self.lengths)
 
+    def spelled(self) -> str:
+        """The distinct words in one text, with a space before, between and after them."""
+        return " ".join(["", *self.distinct.to_numpy(zero_copy_only=False), ""])
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each distinct word."""
-        spelled = self.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))
+        encoded = self.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
