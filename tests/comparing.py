@@ -6,18 +6,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from emberlake.sources.inputs import SCHEMAS
-
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table that the folder has."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
