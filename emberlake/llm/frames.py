@@ -1,13 +1,10 @@
 """DataFrame steps that several operators share. None of them runs Python on the executors."""
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberlake.scratch import Scratch
-
 
 def texts(docs: DataFrame, **more: Column) -> DataFrame:
     """Only ``doc_id``, ``text`` and ``more``, so that no other column of the input can clash with a later one."""
@@ -40,29 +37,3 @@ def one_per_key(rows: DataFrame, *keys: str) -> DataFrame:
     """Of the :func:`boxed` rows that share ``keys``, always the same one."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.xxhash64(F.col("row").cast("string"))))
     return rows.withColumn("place", place).where("place = 1").drop("place")
-
-
-def with_sums_before(
-    rows: DataFrame, work: Scratch, order: Sequence[str], within: Sequence[str] = (), **values: Column
-) -> DataFrame:
-    """Add the sum of each of ``values`` over the earlier rows, in ``order``, of the row's group of ``within``.
-
-    A plain window would sort a whole group in one task. Here the rows are range-sorted, which cuts a hot group into
-    even pieces; each piece is summed on its own, and only the totals of a group's pieces meet in one place.
-    """
-    keys = [*within, *order]
-    pieces = work.keep(rows.repartitionByRange(*keys).withColumn("piece", F.spark_partition_id()))
-    pieces = pieces.withColumn("piece", F.struct(*within, "piece"))
-
-    def before(value: Column, window: Window) -> Column:
-        return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-
-    earlier_pieces = Window.partitionBy(*(f"piece.{name}" for name in within)).orderBy("piece.piece")
-    totals = pieces.groupBy("piece").agg(*(F.sum(value).alias(name) for name, value in values.items()))
-    carried = F.struct(*(before(F.col(name), earlier_pieces).alias(name) for name in values))
-    earlier_rows = Window.partitionBy("piece").orderBy(*order)
-    return (
-        pieces.join(totals.select("piece", carried.alias("carried")), "piece")
-        .withColumns({name: F.col("carried")[name] + before(value, earlier_rows) for name, value in values.items()})
-        .drop("piece", "carried")
-    )

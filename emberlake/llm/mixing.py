@@ -14,8 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberlake.llm.frames import boxed, one_per_key, text_hash, unboxed, with_sums_before
+from emberlake.llm.frames import boxed, one_per_key, text_hash, unboxed
 from emberlake.llm.words import word_count
+from emberlake.operators.running import with_sums_before
 from emberlake.scratch import Scratch, materialize
 
 
@@ -66,7 +67,8 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Weights that run through ``cycle`` again and again, over the sources by code point, with null last."""
     sources = docs.select("source", F.isnull("source").alias("unnamed")).distinct()
     ranked = with_sums_before(sources, Scratch(docs.sparkSession, "sources"), ["unnamed", "source"], rank=F.lit(1))
-    return ranked.select("source", F.lit([*map(float, cycle)])[(F.col("rank") % len(cycle)).cast("int")].alias("weight"))
+    weight = F.lit([float(share) for share in cycle])[(F.col("rank") % len(cycle)).cast("int")]
+    return ranked.select("source", weight.alias("weight"))
 
 
 def _targets(

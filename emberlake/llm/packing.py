@@ -11,13 +11,15 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from emberlake.llm import arrays
-from emberlake.llm.frames import boxed, identified_texts, unboxed, with_sums_before
+from emberlake.llm.frames import boxed, identified_texts, unboxed
 from emberlake.llm.words import Words, text_chunks
+from emberlake.operators.running import with_sums_before
 from emberlake.scratch import Scratch, materialize
 
 # Runs of (length, how many pieces of it), longest first.
@@ -46,13 +48,13 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_leng
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(shared.value)
         for chunk in text_chunks(batches):
-            ids, sizes = encoder.encode(chunk["text"])
-            ids, sizes = np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
+            ids, bounds = encoder.encode(chunk["text"])
+            ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             per_document = -(-sizes // max_length)
             rows, starts = arrays.owners(per_document), arrays.ranges(0, per_document) * max_length
             lengths = np.minimum(sizes[rows] - starts, max_length)
-            place = {"doc_id": chunk["doc_id"].take(rows), "start": starts, "length": lengths}
-            yield pa.record_batch(place | {"doc_tokens": sizes[rows], "ids": arrays.pack(ids, arrays.bounds_of(lengths))})
+            where = dict(doc_id=chunk["doc_id"].take(rows), start=starts, length=lengths, doc_tokens=sizes[rows])
+            yield pa.record_batch(where | {"ids": arrays.pack(ids, arrays.bounds_of(lengths))})
 
     return identified_texts(docs).mapInArrow(cut, _PIECES)
 
@@ -85,12 +87,17 @@ def pack_pieces(pieces: DataFrame, max_length: int = 2048, seed: int = 0) -> Dat
 
 
 def sequences(packed: DataFrame, pad_id: int, max_length: int = 2048) -> DataFrame:
-    """A row per ``sequence_id``: its ``ids``, padded to ``max_length``, and its pieces' ``doc_ids`` and ``lengths``."""
+    """A row per ``sequence_id``, with its ``ids`` and its pieces' ``doc_ids`` and ``lengths``.
+
+    A sequence is padded to ``max_length``, unless its length is a power of two, which accelerators take as it is.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, piece: F.concat(before, piece))
-    padded = F.rpad(ids, max_length * TOKEN.itemsize, F.lit(np.array(pad_id, TOKEN).tobytes()))
+    size = F.when(F.bit_count("used") == 1, F.col("used")).otherwise(max_length).cast("int")
+    padded = F.rpad(ids, size * TOKEN.itemsize, F.lit(np.array(pad_id, TOKEN).tobytes()))
     contents = F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.length").alias("lengths")
-    return packed.groupBy("sequence_id").agg(pieces).select("sequence_id", padded.alias("ids"), *contents)
+    joined = packed.groupBy("sequence_id").agg(pieces, F.sum("length").alias("used"))
+    return joined.select("sequence_id", padded.alias("ids"), *contents)
 
 
 def shortest_pack_first(histogram: Mapping[int, int], max_length: int) -> list[tuple[Pattern, int]]:
@@ -133,23 +140,33 @@ def _slots(plan: list[tuple[Pattern, int]]) -> Iterator[tuple[int, ...]]:
 
 
 class _Encoder:
-    """Tokenizes texts. Where the tokenizer treats each word alone, it does so once per distinct word."""
+    """Tokenizes texts, and spares the tokenizer all work that is known to repeat.
+
+    If it treats each word alone, it sees each distinct word once. If it also ignores capitals and sets punctuation
+    apart, it sees "Word," as "word" and ",". Whether it does either is found by trying.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
         self._cache: dict[str, bytes] = {}
         probe = " It's one of the  words,\tin 12 3\n\nlines .\r\n\x0b\x0c\N{COMBINING ACUTE ACCENT}e "
         self._by_word = self._ids(probe) == [token for word in probe.split() for token in self._ids(word)]
+        self._by_stem = self._ids("Word, Façade. Xyzzy") == self._ids("word , façade . xyzzy")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, end to end, and how many each has."""
+        """The ids of all texts, end to end, and their bounds."""
         if not self._by_word:
             encoded = [np.array(self._ids(text or ""), TOKEN) for text in texts.to_pylist()]
-            return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
+            return np.concatenate(encoded), arrays.bounds_of([len(ids) for ids in encoded])
         words = Words.of(texts)
-        ids, bounds = arrays.unpack(self._word_ids(words.distinct.to_numpy(zero_copy_only=False).tolist()), TOKEN)
-        sizes = np.diff(bounds)[words.codes]
-        return ids[arrays.ranges(bounds[words.codes], sizes)], arrays.sums(sizes, words.bounds)
+        plain = pc.and_(pc.match_substring_regex(words.distinct, r"^[A-Z]?\p{Ll}+[.,]?$"), self._by_stem)
+        apart = pc.replace_substring(pc.replace_substring(pc.ascii_lower(words.distinct), ".", " ."), ",", " ,")
+        stems = Words.of(pc.if_else(plain, apart, words.distinct))
+        ids, bounds = arrays.unpack(self._word_ids(stems.distinct.to_numpy(zero_copy_only=False).tolist()), TOKEN)
+        for level in (stems, words):
+            sizes = np.diff(bounds)[level.codes]
+            ids, bounds = ids[arrays.ranges(bounds[level.codes], sizes)], arrays.bounds_of(sizes)[level.bounds]
+        return ids, bounds
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids

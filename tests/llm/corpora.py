@@ -4,8 +4,11 @@ import random
 import re
 import string
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -17,7 +20,9 @@ def words_of(text: str | None, lower: bool = False) -> list[str]:
 
 
 def documents(spark: SparkSession, rows, schema: str = "doc_id long, text string", partitions: int = 3) -> DataFrame:
-    return spark.createDataFrame(list(rows), schema).coalesce(partitions)
+    schema = DataType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).coalesce(partitions)
 
 
 def with_clashing_columns(rows: DataFrame, *names: str) -> DataFrame:
