@@ -8,6 +8,7 @@
    prefix is extended. Two linked profiles always share a signature.
 4. The holders of a signature gather around the first of them, and each gathering is verified by exact intersection.
    A large one is cut into tiles of bounded size. A tile returns a spanning forest and counts, and never its pairs.
+   Profiles that turn out to be connected to the first need no comparing with each other, unless links are counted.
 5. The forests are joined into connected components.
 """
 
@@ -21,7 +22,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.llm import arrays
@@ -43,6 +44,7 @@ def similarity_classes(
     docs: DataFrame,
     width: int = 5,
     threshold: float = 0.8,
+    count_links: bool = True,
     class_limits: Sequence[int] = (8, 256),
     tile_rows: int = 1024,
     block_bytes: int = CHUNK_BYTES,
@@ -54,6 +56,9 @@ def similarity_classes(
     and one that is null or has no word links to nothing. A similarity of exactly ``threshold`` links. Rows that share
     a ``doc_id`` are documents like any others; rows without one are left out, and other columns are ignored.
 
+    Without ``count_links`` there is no ``n_links``. The components are the same, and a large group of close copies
+    then costs in proportion to its size, whereas counting has to look at every link.
+
     The other arguments change the cost and never the result. Shingles in more documents than the first of
     ``class_limits`` are signed in pairs, beyond the second in triples, and so on. A tile compares about ``tile_rows``
     profiles with as many others, or fewer if they are long.
@@ -74,8 +79,9 @@ def similarity_classes(
         profiles = work.keep(profiles.agg(*members, *content), **arrays.LARGE_ROWS)
 
         signed = work.keep(profiles.mapInArrow(partial(_sign, least=least, class_limits=class_limits), _SIGNED))
-        forests = work.keep(_verified(_gatherings(signed, work, tile_rows), profiles, least))
-        return materialize(_classes(sets, _linked_profiles(profiles, forests, least, work)))
+        forests = _forests(_gatherings(signed, work, tile_rows), profiles, least, count_links, work)
+        classes = _classes(sets, _linked_profiles(profiles, forests, least, work))
+        return materialize(classes if count_links else classes.drop("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -83,7 +89,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 
     Texts without words link to nothing, so they stay. Of rows that repeat both ``doc_id`` and text, one stays.
     """
-    firsts = similarity_classes(docs, width, threshold).where("doc_id = component_id")
+    firsts = similarity_classes(docs, width, threshold, count_links=False).where("doc_id = component_id")
     rows = boxed(docs, doc_id=F.col("doc_id"), text_hash=text_hash()).join(firsts, ["doc_id", "text_hash"], "semi")
     return unboxed(one_per_key(rows, "doc_id", "text_hash"))
 
@@ -175,7 +181,7 @@ def _sign(batches: Iterator[pa.RecordBatch], least: Fraction, class_limits: Sequ
 
 
 def _gatherings(signed: DataFrame, work: Scratch, tile_rows: int) -> DataFrame:
-    """Per profile, the gatherings that it joins: their ``host``, and into how many ``slices`` each is cut.
+    """A row per profile and gathering that it joins, with its ``host`` and its numbers of ``guests`` and ``slices``.
 
     Near copies share many signatures but few hosts, so a set travels about once, and not once per signature or pair.
     """
@@ -189,31 +195,64 @@ def _gatherings(signed: DataFrame, work: Scratch, tile_rows: int) -> DataFrame:
     guests = work.keep(guests.distinct())
     weight = F.greatest(F.count("*"), F.sum("n_shared") / _SHINGLES_PER_TILE_ROW)
     cuts = guests.groupBy("host").agg(F.count("*").alias("guests"), F.ceil(weight / tile_rows).alias("slices"))
-    cuts = work.keep(cuts.where("guests > 1").select("host", F.least("guests", "slices").alias("slices")))
-    return guests.join(cuts, "host").groupBy("node").agg(F.collect_list(F.struct("host", "slices")).alias("joins"))
+    cuts = work.keep(cuts.where("guests > 1").withColumn("slices", F.least("guests", "slices")))
+    return guests.join(cuts, "host")
+
+
+def _forests(guests: DataFrame, profiles: DataFrame, least: Fraction, count_links: bool, work: Scratch) -> DataFrame:
+    """Per tile and linked profile: its ``root`` there, and its ``links`` to the documents of other profiles.
+
+    In a gathering of several slices, each slice first meets the host, and settles the guests that it connects to it.
+    The others are dealt into ``open`` slices, and each open slice meets every slice.
+    """
+
+    def verified(rows: DataFrame, own: Column, others: Column) -> DataFrame:
+        meetings = F.transform(others, lambda other: F.struct(F.nvl(own, other).alias("own"), other.alias("other")))
+        return work.keep(_verified(rows.withColumn("meetings", meetings), profiles, least, count_links))
+
+    def dealt(slices: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.col(slices))
+
+    def up_to(count: Column) -> Column:
+        return F.sequence(F.lit(0), count - 1)
+
+    crowds = guests.where("slices > 1")
+    if count_links or crowds.isEmpty():
+        return verified(guests, dealt("slices"), up_to(F.col("slices")))
+
+    visited = F.when(F.col("node") == F.col("host"), up_to(F.col("slices"))).otherwise(F.array(dealt("slices")))
+    first = verified(crowds, F.lit(None), visited)
+    settled = work.keep(first.where("with_host").select("host", "node", "with_host").distinct())
+    counts = work.keep(settled.groupBy("host").agg(F.count("*").alias("settled")))
+    guests = guests.join(counts, "host", "left").join(settled, ["host", "node"], "left").fillna({"settled": 0})
+    shares = {"open": F.col("guests") - F.col("settled"), "closed": F.col("settled")}
+    guests = guests.withColumns({name: F.ceil(F.col("slices") * n / F.col("guests")) for name, n in shares.items()})
+    own = F.when(F.col("with_host"), F.col("open") + dealt("closed")).otherwise(dealt("open"))
+    others = up_to(F.col("open") + F.when(F.col("with_host"), 0).otherwise(F.col("closed")))
+    return first.union(verified(guests.where("open > 0"), own, others))
 
 
-def _verified(gatherings: DataFrame, profiles: DataFrame, least: Fraction) -> DataFrame:
-    """Per tile and linked profile: its ``root`` in the tile, and the documents of other profiles that it links to."""
+def _verified(guests: DataFrame, profiles: DataFrame, least: Fraction, count_once: bool) -> DataFrame:
+    """Send each guest's set to a tile for each of its ``meetings`` of its ``own`` slice with an ``other``."""
 
     def verify(key: tuple, tile: pa.Table) -> pa.Table:
-        return _tile_links(tile, key[1].as_py(), key[2].as_py(), least)
+        return _tile_links(tile, *(part.as_py() for part in key), least)
 
+    joins = guests.groupBy("node").agg(F.collect_list(F.struct("host", "meetings")).alias("joins"))
+    earlier_hosts = F.filter("joins.host", lambda other: (other < F.col("host")) & count_once).alias("earlier_hosts")
+    profile = ["node", "n_shingles", "members", "shingles"]
     return (
-        gatherings.join(profiles.select("node", "n_shingles", "members", "shingles"), "node")
+        joins.join(profiles.select(profile), "node")
         .select("*", F.inline("joins"))
-        .withColumn("earlier_hosts", F.filter("joins.host", lambda other: other < F.col("host")))
-        .withColumn("slice", F.pmod(F.xxhash64("node"), F.col("slices")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
-        .drop("joins", "slices", "other")
+        .select(*profile, "host", earlier_hosts, F.inline("meetings"))
+        .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
         .groupBy("host", "low", "high")
-        .applyInArrow(verify, "node long, root long, links long")
+        .applyInArrow(verify, "host long, node long, root long, links long, with_host boolean")
     )
 
 
-def _tile_links(tile: pa.Table, low: int, high: int, least: Fraction) -> pa.Table:
-    nodes, sizes, members, slices = (tile[name].to_numpy() for name in ("node", "n_shingles", "members", "slice"))
+def _tile_links(tile: pa.Table, host: int, low: int, high: int, least: Fraction) -> pa.Table:
+    nodes, sizes, members, slices = (tile[name].to_numpy() for name in ("node", "n_shingles", "members", "own"))
     left, right = np.flatnonzero(slices == low), np.flatnonzero(slices == high)
     common = _intersections(*arrays.unpack(tile["shingles"], np.uint64), left, right)
     linked = _similar(common, sizes[left, None] + sizes[right], least)
@@ -230,7 +269,8 @@ def _tile_links(tile: pa.Table, low: int, high: int, least: Fraction) -> pa.Tabl
         np.minimum.at(root, a[apart], root[b[apart]])
         np.minimum.at(root, b[apart], root[a[apart]])
         root = root[by_node[root]]
-    return pa.table({"node": nodes, "root": nodes[by_node[root]], "links": links}).filter(links > 0)
+    forest = {"host": np.full(len(nodes), host), "node": nodes, "root": nodes[by_node[root]], "links": links}
+    return pa.table(forest | {"with_host": np.isin(root, root[nodes == host])}).filter(links > 0)
 
 
 def _intersections(items: np.ndarray, bounds: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

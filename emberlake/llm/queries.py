@@ -80,7 +80,8 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, linked by a Jaccard similarity of 0.9 on shingles of three words."""
-    return jaccard.similarity_classes(read_table(spark, data_dir), width=3, threshold=0.9).drop("text_hash")
+    classes = jaccard.similarity_classes(read_table(spark, data_dir), width=3, threshold=0.9, count_links=False)
+    return classes.drop("text_hash")
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@ from fractions import Fraction
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from emberlake.llm import jaccard
 from emberlake.llm.jaccard import drop_near_duplicates, prefix_signatures, similarity_classes
 from tests.llm.corpora import documents, edited, families, random_words, with_clashing_columns, words_of
 
@@ -36,7 +38,7 @@ def classes(docs, *arguments, **options):
 )
 def test_agrees_with_brute_force_over_many_blocks_and_tiles(spark, width, threshold, class_limits):
     rows = families(seed=width, count=40, vocabulary=60)
-    found = classes(documents(spark, rows), width, threshold, class_limits, tile_rows=4, block_bytes=4000)
+    found = classes(documents(spark, rows), width, threshold, class_limits=class_limits, tile_rows=4, block_bytes=4000)
     assert found == classes_by_brute_force(rows, width, threshold)
 
 
@@ -45,7 +47,21 @@ def test_a_large_group_of_near_copies_loses_no_link(spark):
     base = random_words(rng, 100)
     copies = [edited(rng, base, rng.randrange(8)) for _ in range(300)] + [[*base, f"id{n}"] for n in range(100)]
     rows = [(doc_id, " ".join(words)) for doc_id, words in enumerate(copies)]
-    assert classes(documents(spark, rows), 3, 0.9, tile_rows=32) == classes_by_brute_force(rows, 3, 0.9)
+    expected = classes_by_brute_force(rows, 3, 0.9)
+    assert classes(documents(spark, rows), 3, 0.9, tile_rows=32) == expected
+    assert classes(documents(spark, rows), 3, 0.9, count_links=False, tile_rows=32) == [row[:3] for row in expected]
+
+
+def test_close_copies_cost_in_proportion_to_their_number(spark, monkeypatch):
+    def counting(guests, *arguments):
+        sent.append(guests.agg(F.sum(F.size("meetings"))).first()[0] or 0)
+        return verified(guests, *arguments)
+
+    rng, base, sent, verified = random.Random(1), [f"word{n}" for n in range(400)], [], jaccard._verified
+    monkeypatch.setattr(jaccard, "_verified", counting)
+    rows = [(doc_id, " ".join(edited(rng, base, 3))) for doc_id in range(1500)]
+    assert {row[2] for row in classes(documents(spark, rows), count_links=False, tile_rows=25)} == {0}
+    assert sum(sent) < 12 * len(rows)
 
 
 @settings(max_examples=400, deadline=None, database=None)
