@@ -30,12 +30,12 @@ from emberlake.scratch import Scratch
 
 # Each term's score is rounded up to a whole number of these units. Sums are then exact in any order, so equal
 # documents tie exactly, whatever was pruned.
-_UNIT = 2.0**-34
+_UNIT, _ANY_HIT = 2.0**-34, 1.0
 _BLOCK_DOCS = 32
 # Only a list with this share of a segment's documents is worth skipping, and is laid out for direct lookups.
 _LONG_LIST = 1 / 32
 # With a tail that could reach the threshold nearly alone, every proposal would have to be looked up.
-_TAIL_SHARE = 0.6
+_TAIL_SHARE = 0.75
 _CELLS_AT_ONCE, _POSTINGS_AT_ONCE = 2**15, 2**16
 
 
@@ -137,9 +137,9 @@ class Wand:
         self._block_max = self._lookup.reshape(-1, self.width // _BLOCK_DOCS, _BLOCK_DOCS).max(axis=2)
 
     def competitive(
-        self, query: np.ndarray, lists: np.ndarray, weights: np.ndarray, thresholds: np.ndarray
+        self, query: np.ndarray, lists: np.ndarray, weights: np.ndarray, thresholds: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The query, row and score of each document that reaches its query's threshold.
+        """The query, row and score of each document that reaches its query's threshold, and may be in its top k.
 
         The first three arguments have an element per query term, ordered by query and then by weight.
         """
@@ -149,13 +149,17 @@ class Wand:
         has_pivot = (np.diff(running[by_query]) >= thresholds)[query]
         tail = before_pivot & (self._slot[lists] >= 0)
         scores = self._walk(*(values[has_pivot & ~tail] for values in (query, lists, weights)), len(thresholds))
+        # A query without k hits so far takes its threshold from this segment.
+        thresholds, fresh = thresholds.copy(), thresholds == _ANY_HIT
+        if k <= self.width:
+            thresholds[fresh] = np.partition(scores.reshape(-1, self.width)[fresh], -k)[:, -k].clip(_ANY_HIT)
 
         query, slots, weights = query[tail], self._slot[lists[tail]], weights[tail]
         by_query = np.searchsorted(query, np.arange(len(thresholds) + 1))
         tail_weights = np.zeros((len(thresholds), len(self._block_max)))
         tail_weights[query, slots] = weights
         tail_bounds = tail_weights @ self._block_max + 2 * np.diff(by_query)[:, None]
-        needed = np.maximum(thresholds[:, None] - tail_bounds, 1)
+        needed = np.maximum(thresholds[:, None] - tail_bounds, _ANY_HIT)
         cells = np.flatnonzero(scores.reshape(-1, _BLOCK_DOCS) >= needed.reshape(-1, 1))
 
         (asker, row), scores = np.divmod(cells, self.width), scores[cells]
@@ -219,7 +223,8 @@ def _query_block(stored: pa.Table, known: pa.Table) -> pa.Table:
 def _search(segments: list[Segment], asked: pa.RecordBatch, k: int, **scoring: float) -> Iterator[pa.RecordBatch]:
     for block in QueryBlock.read(asked):
         terms, owner, bounds = pd.Index(block.terms), owners(block.sizes), bounds_of(block.sizes)
-        thresholds, best = np.ones(len(block.sizes)), (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+        thresholds = np.full(len(block.sizes), _ANY_HIT)
+        best = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
         for segment in segments:
             # The terms that no query has all land in a spare last place.
             list_of = np.full(len(terms) + 1, -1)
@@ -228,7 +233,7 @@ def _search(segments: list[Segment], asked: pa.RecordBatch, k: int, **scoring: f
             for part in portions(np.full(len(thresholds), wand.width), _CELLS_AT_ONCE):
                 at = bounds[part.start] + np.flatnonzero(lists[bounds[part.start] : bounds[part.stop]] >= 0)
                 weights = block.weights[block.codes[at]]
-                query, row, score = wand.competitive(owner[at] - part.start, lists[at], weights, thresholds[part])
+                query, row, score = wand.competitive(owner[at] - part.start, lists[at], weights, thresholds[part], k)
                 kept, _ = best_hits(query, -score, segment.doc_ids[row], k)
                 hits.append((query[kept] + part.start, segment.doc_ids[row[kept]], score[kept]))
             query, doc_id, score = map(np.concatenate, zip(*hits))

@@ -24,7 +24,8 @@ def initial_weights(rng: np.random.Generator, features: int, hidden: int) -> Wei
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * values)
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-values))
 
 
 class Reading:
@@ -33,7 +34,8 @@ class Reading:
     def __init__(self, weights: Weights, inputs: np.ndarray, real: np.ndarray, for_training: bool = False):
         self._weights, self._inputs, self._steps = weights, np.stack([inputs, inputs[::-1]], axis=1), []
         (length, _, count), size = inputs.shape, weights["recurrent"].shape[-1]
-        state, self._states = np.zeros((2, size, count), inputs.dtype), np.empty((length, 2 * size, count), inputs.dtype)
+        state = np.zeros((2, size, count), inputs.dtype)
+        self._states = np.empty((length, 2 * size, count), inputs.dtype)
         for step, both in enumerate(self._inputs):
             fed, recalled = weights["input"] @ both, weights["recurrent"] @ state
             gates = sigmoid(fed[:, size:] + recalled[:, size:])

@@ -25,7 +25,8 @@ _START, _END, _BASE = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E0370734
 _BUCKETS_PER_ORDER = 64
 # Held-out tokens are counted by their estimates, each rounded to a level of one byte, so that the counts are few.
 _LEVELS_PER_OCTAVE, _ZERO_LEVEL = 4, 255
-_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_SCORES = """doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,
+             base_score double, score double"""
 
 
 def score_texts(docs: DataFrame, train: Column, order: int = 3, block_bytes: int = CHUNK_BYTES) -> DataFrame:

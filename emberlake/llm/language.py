@@ -200,7 +200,8 @@ def _identify(chunk: pa.Array, model: LanguageModel, switch_penalty: float) -> p
     labels = viterbi(scores, words.lengths, switch_penalty)
 
     letters = sums(spelling.letters[words.codes], bounds)
-    claimed = np.bincount(rows * n_languages + labels, (spelling.letters * telling)[words.codes], len(chunk) * n_languages)
+    telling_letters = (spelling.letters * telling)[words.codes]
+    claimed = np.bincount(rows * n_languages + labels, telling_letters, len(chunk) * n_languages)
     claimed = claimed.reshape(len(chunk), n_languages)
     winner = claimed.argmax(axis=1)
     evidence = np.array([sums(np.where(labels == winner[rows], row, 0), bounds) for row in scores], np.float64)

@@ -28,7 +28,7 @@ _ROUNDS_PER_PASS, _EXPANDED_PER_STEP, _AT_ONCE = 3, 4, 128
 
 
 class Graph(ArrayRow):
-    """The distinct ``vectors`` of a shard as nodes, their ``edges``, and the sorted ``ids`` of each one's ``copies``."""
+    """A shard's distinct ``vectors`` as nodes, their ``edges``, and the sorted ``ids`` of each one's ``copies``."""
 
     FIELDS = {"ids": np.int64, "copies": np.int64, "vectors": np.float64, "edges": np.int32, "entries": np.int32}
 
@@ -120,7 +120,7 @@ def build_graph(
 def beam_search(
     points: np.ndarray, edges: np.ndarray, entries: np.ndarray, queries: np.ndarray, width: int
 ) -> np.ndarray:
-    """The ``width`` nearest nodes that each query meets by following the edges of its nearest so far, padded with -1."""
+    """The ``width`` nearest nodes that each query meets along the edges of its nearest so far, padded with -1."""
     seen = np.zeros((len(queries), len(points) + 1), bool)
     seen[:, _NO_NODE] = True
     beam, costs = np.full((len(queries), width), _NO_NODE), np.full((len(queries), width), np.inf)
@@ -145,7 +145,9 @@ def beam_search(
     return beam
 
 
-def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float) -> np.ndarray:
+def robust_prune(
+    points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float
+) -> np.ndarray:
     """Up to ``degree`` of each node's candidates, padded with -1.
 
     The nearest candidate that no edge covers becomes an edge, again and again. At first an edge covers all candidates

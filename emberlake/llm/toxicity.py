@@ -47,7 +47,7 @@ def fit_toxicity(
     labels: DataFrame,
     sample_per_class: int = 2500,
     sample_bytes: int = 16 * 2**20,
-    steps: int = 200,
+    steps: int = 150,
     seed: int = 0,
 ) -> ToxicityModel:
     """Train on a sample of the documents for which ``labels`` has a ``doc_id`` with ``toxic`` 0 or 1.
@@ -197,7 +197,7 @@ def _train(sample: pa.Array, labels: np.ndarray, prior: float, steps: int, seed:
 
 
 def _originals(texts: _Texts, labels: np.ndarray) -> np.ndarray:
-    """Which texts have words and mostly differ from earlier ones of their label. Copies would make any word a marker."""
+    """Which texts have words, and mostly differ from earlier ones of their label. Copies make any word a marker."""
     shingles = np.maximum(texts.words.lengths - 4, 0)
     starts, words = ranges(texts.bounds[:-1], shingles), mix(texts.hashes[0])[texts.words.codes]
     copied = seen_before(within_row(rabin_karp(words, starts, starts + 5, _BASE), np.repeat(labels, shingles)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from emberlake.llm.frames import boxed, unboxed
 from emberlake.operators.hints import with_computed
-from emberlake.scratch import materialize
+from emberlake.scratch import Scratch, materialize
 from emberlake.session import shuffle_width
 
 # The groups are the host and the path.
@@ -30,13 +30,14 @@ def filter_urls(captures: DataFrame, entries: DataFrame, id_column: str = "page_
     A capture without a time or a readable host matches nothing and is not blocked. Repeated rows, and rows with a null
     or repeated id, all stay and each get their own verdict. An empty list blocks nothing.
     """
-    intervals = materialize(validity_intervals(entries))
     identity = F.struct(F.col(id_column).alias("id"), F.col("url").cast("string").alias("url"), "fetched_at")
     captures = boxed(captures, capture=identity)
-    active = _as_of(_probes(captures.select("capture"), intervals), intervals)
-    verdicts = active.groupBy("capture").agg(F.max("entry").alias("entry"))
+    with Scratch(captures.sparkSession, "urls") as work:
+        intervals = work.keep(validity_intervals(entries))
+        active = _as_of(_probes(captures.select("capture"), intervals), intervals, work)
+        verdicts = materialize(active.groupBy("capture").agg(F.max("entry").alias("entry")))
     return unboxed(
-        captures.join(materialize(verdicts), "capture", "left"),
+        captures.join(verdicts, "capture", "left"),
         blocked=F.col("entry.action").eqNullSafe("block"),
         pattern=F.col("entry.pattern"),
         category=F.col("entry.category"),
@@ -96,7 +97,7 @@ def _probes(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     )
 
 
-def _as_of(probes: DataFrame, intervals: DataFrame) -> DataFrame:
+def _as_of(probes: DataFrame, intervals: DataFrame, work: Scratch) -> DataFrame:
     """Each ``capture`` with each ``entry`` that was active for one of its patterns when it was fetched.
 
     Probes and intervals are sorted together by time, and a probe takes the last interval before it, so a long history
@@ -104,13 +105,12 @@ def _as_of(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     intervals. Only a pattern with more than one lane's share is hot, so the lanes bound what is broadcast.
     """
     all_lanes = _LANES_PER_PARTITION * shuffle_width(probes.sparkSession)
-    probes = materialize(probes.join(intervals.select("pattern").distinct().transform(materialize), "pattern", "semi"))
+    probes = work.keep(probes.join(intervals, "pattern", "semi"))
     per_lane = probes.count() // all_lanes + 1
     hot = probes.groupBy("pattern").agg(F.ceil(F.count("*") / per_lane).alias("lanes")).where("lanes > 1")
     lanes = F.coalesce("lanes", F.lit(1))
-    asking = probes.join(F.broadcast(hot), "pattern", "left").select(
-        "pattern", F.pmod(F.xxhash64("capture"), lanes).alias("lane"), F.col("capture.fetched_at").alias("at"), "capture"
-    )
+    lane, at = F.pmod(F.xxhash64("capture"), lanes).alias("lane"), F.col("capture.fetched_at").alias("at")
+    asking = probes.join(F.broadcast(hot), "pattern", "left").select("pattern", lane, at, "capture")
     listed = intervals.join(F.broadcast(hot), "pattern", "left").select(
         "pattern",
         F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"),
