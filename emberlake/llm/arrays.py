@@ -119,7 +119,10 @@ def struct_lists(bounds: np.ndarray, **fields: np.ndarray | pa.Array) -> pa.Arra
 
 
 class ArrayRow:
-    """Flat arrays that travel together, as one row with a binary column each. ``FIELDS`` has their names and types."""
+    """Flat arrays that travel together, as one row with a binary column each. ``FIELDS`` has their names and types.
+
+    A column holds the first bytes of all its numbers, then the second bytes, and so on, which compresses better.
+    """
 
     FIELDS: ClassVar[dict[str, type]]
 
@@ -133,10 +136,15 @@ class ArrayRow:
 
     @classmethod
     def read(cls, rows: pa.RecordBatch | pa.Table) -> Iterator[Self]:
+        def numbers(planes: pa.Scalar, dtype: type) -> np.ndarray:
+            planes = np.frombuffer(planes.as_buffer(), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+            return np.stack(planes, axis=1).view(dtype)
+
         for row in range(rows.num_rows):
-            yield cls(**{name: np.frombuffer(rows[name][row].as_py(), dtype) for name, dtype in cls.FIELDS.items()})
+            yield cls(**{name: numbers(rows[name][row], dtype) for name, dtype in cls.FIELDS.items()})
 
     def as_row(self, **numbers: int) -> pa.RecordBatch:
         """The row, behind a ``long`` column for each of ``numbers``."""
         leading = {name: pa.array([value], pa.int64()) for name, value in numbers.items()}
-        return pa.record_batch(leading | {name: [getattr(self, name).tobytes()] for name in self.FIELDS})
+        planes = {name: [getattr(self, name)[:, None].view(np.uint8).T.copy().tobytes()] for name in self.FIELDS}
+        return pa.record_batch(leading | planes)
