@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberlake.llm.arrays import LARGE_ROWS, ArrayRow, bounds_of, owners, portions, ranges, run_bounds, sums, unpack
+from emberlake.llm.arrays import LARGE_ROWS, ArrayRow, bounds_of, owners, portions, ranges, run_bounds, sums
 from emberlake.llm.frames import boxed, identified_texts, one_per_key, unboxed
 from emberlake.llm.shards import best_hits, merged, search_shards
 from emberlake.llm.words import CHUNK_BYTES, Words, text_chunks
@@ -39,17 +39,16 @@ _TAIL_SHARE = 0.75
 _CELLS_AT_ONCE, _POSTINGS_AT_ONCE = 2**15, 2**16
 
 
-class Segment(ArrayRow):
-    """The inverted lists of some documents: per term its ``list_sizes``, per posting a row and a count."""
+class Lexicon(ArrayRow):
+    """The hashes of a segment's terms, and the length of each one's inverted list."""
 
-    FIELDS = {
-        "doc_ids": np.int64,
-        "lengths": np.int64,
-        "terms": np.uint64,
-        "list_sizes": np.int32,
-        "rows": np.int32,
-        "counts": np.int32,
-    }
+    FIELDS = {"terms": np.uint64, "list_sizes": np.int32}
+
+
+class Segment(Lexicon):
+    """The inverted lists of some documents. A posting is a document's row here, and the term's count in it."""
+
+    FIELDS = Lexicon.FIELDS | {"doc_ids": np.int64, "lengths": np.int64, "rows": np.int32, "counts": np.int32}
 
 
 class QueryBlock(ArrayRow):
@@ -196,12 +195,12 @@ def _lists(segments: DataFrame) -> DataFrame:
     """A row per inverted list: its ``segment``, its ``place`` there, its ``term`` and its ``size``."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for stored in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
-            (terms, _), (sizes, _) = unpack(stored["terms"], np.int64), unpack(stored["list_sizes"], np.int32)
-            where = {"segment": np.full(len(terms), stored["segment"][0].as_py()), "place": np.arange(len(terms))}
-            yield pa.record_batch(where | {"term": terms, "size": sizes})
+        for batch in batches:
+            for segment, lexicon in zip(batch["segment"].to_pylist(), Lexicon.read(batch)):
+                where = {"segment": np.full(len(lexicon.terms), segment), "place": np.arange(len(lexicon.terms))}
+                yield pa.record_batch(where | {"term": lexicon.terms.view(np.int64), "size": lexicon.list_sizes})
 
-    needed = segments.select("segment", "terms", "list_sizes")
+    needed = segments.select("segment", *Lexicon.FIELDS)
     return needed.mapInArrow(spread, "segment long, place long, term long, size int")
 
 
