@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMBER = r"^\s*[+-]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+_FRACTION = r"^[\p{Cntrl} ]*([+-]?)([0-9]*)\.[0-9]*[\p{Cntrl} ]*\z"
 
 
 def quoted(name: str) -> str:
@@ -21,6 +22,19 @@ def total_of(*names: str) -> Column:
     return F.expr(" + ".join(f"coalesce({quoted(name)}, 0L)" for name in names))
 
 
+def lenient_int(name: str) -> Column:
+    """The 32-bit integer in a text column, whatever the session's ANSI mode.
+
+    Padding and a sign are allowed and a fraction is cut off, so ``' 3 '``, ``'2.9'`` and ``'.5'`` give 3, 2 and 0,
+    while ``'NA'``, ``'1e3'`` and numbers beyond 32 bits give null.
+    """
+    text = quoted(name)
+    # The rare fractions are cut within a lambda, for which Spark generates no code. With a pattern per field, the
+    # method for a whole record would be too long for the JVM to compile.
+    whole_part = f"transform(array({text}), number -> regexp_replace(number, {sql_text(_FRACTION)}, '$10$2'))[0]"
+    return F.expr(f"try_cast(if(contains({text}, '.'), {whole_part}, {text}) AS int)")
+
+
 def finite_double(text: Column) -> Column:
     """The finite number in a text. ``'NaN'``, ``'Infinity'`` and overflows give null."""
     number = F.when(text.rlike(_NUMBER), text.cast("double"))

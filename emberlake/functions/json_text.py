@@ -1,43 +1,39 @@
-"""Strict JSON reading.
+"""Strict JSON reading, which keeps numbers as they were sent.
 
-``from_json`` ignores whatever follows the first value, and returns a row of nulls both for ``{}`` and for
-junk. To tell valid text from the rest in one pass, the text is placed in an envelope, ahead of a known
-last element: it is one whole JSON value exactly when the envelope parses to two elements.
+``from_json`` ignores whatever follows the first value, and returns a row of nulls both for ``{}`` and for junk. To
+tell valid text from the rest in one pass, the text is placed in an array, ahead of a seal. The array's name and the
+seal hold a secret that no text can know, so a text cannot close the array and forge its end: it is one whole JSON
+value exactly when the seal is read as the second element.
+
+``from_json`` also respells a decimal number that fills a text field, as in ``2.3012345E7`` for ``23012345.0``. The
+few texts that have such a number take a slower way, on which their numbers travel as marked strings.
 """
 
+import json
+import uuid
+from collections.abc import Callable, Collection
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
+from emberlake.functions.binding import let
 from emberlake.schema import struct_of
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 _ANY_OBJECT = struct_of(any=StringType())
+_MEMBERS = MapType(StringType(), StringType())
+_SECRET, _OPEN, _CLOSE, _BACKSLASH, _QUOTE = (f"x{uuid.uuid4().hex}" for _ in range(5))
 
-
-def _let(value: Column, body) -> Column:
-    """``body(value)`` with ``value`` evaluated once, however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
-def _whole_value(text: Column, kind: DataType) -> Column:
-    """The text's value if it is exactly one valid JSON value that fits ``kind``; else null."""
-    envelope = F.concat(F.lit('{"enclosed":['), text, F.lit(',null],"sealed":true}'))
-    schema = struct_of(enclosed=ArrayType(kind), sealed=StringType(), error=StringType())
-    return _let(
-        F.from_json(envelope, schema, _STRICT),
-        lambda parsed: F.when(
-            parsed.error.isNull() & parsed.sealed.isNotNull() & (F.size(parsed.enclosed) == 2), parsed.enclosed[0]
-        ),
-    )
-
-
-def _with_marked_strings(text: Column) -> Column:
-    """JSON in which each string starts with a space, so that ``"7"`` and ``7`` differ when read as text.
-
-    The space that this also puts after each closing quote means nothing in JSON.
-    """
-    return F.replace(text, F.lit('"'), F.lit('" '))
+_VALUE_END = r"\s*+[,\]}]"
+# Everything up to the next number that is outside a string, and that number.
+_NEXT_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)' rf"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?={_VALUE_END})"
+)
+# Whole numbers keep their spelling, and so do short decimals from 0.001 to 9999999 without idle zeros.
+_KEPT_NUMBER = r"0|-?[1-9]\d*+|-?(?![\d.]{16})(?:[1-9]\d{0,6}|0(?!\.000))\.(?:0|\d*[1-9])"
+_RESPELLED_NUMBER = rf"[:,\[]\s*+(?=[-\d][-+.\deE]*+{_VALUE_END})(?!(?:{_KEPT_NUMBER}){_VALUE_END})"
 
 
 def is_json_object(text: Column) -> Column:
@@ -50,26 +46,55 @@ def json_object(text: Column, schema: StructType) -> Column:
     Keys match exactly and unknown ones are ignored. A non-string fills a text field as JSON text, and a
     value that does not fit a nested field leaves that field null.
     """
-    misfit = F.when(is_json_object(text), F.from_json(text, schema))
-    return F.coalesce(_whole_value(text, schema), misfit)
+
+    def parse(text: Column) -> Column:
+        misfit = F.when(is_json_object(text), F.from_json(text, schema))
+        return F.coalesce(_whole_value(text, schema), misfit)
+
+    return _with_numbers_as_sent(text, parse, schema)
 
 
 def json_array_size(text: Column) -> Column:
     """The number of elements in a text that is one valid JSON array; else null."""
-    return F.coalesce(
-        F.array_size(_whole_value(text, ArrayType(_ANY_OBJECT))),
-        F.array_size(_whole_value(text, ArrayType(StringType()))),
-    )
+    return F.array_size(_whole_value(text, ArrayType(StringType())))
 
 
-def json_array_objects(valid_array: Column, schema: StructType) -> Column:
-    """The elements of a valid JSON array as structs, with null in the place of each that is no object."""
-    one_by_one = F.zip_with(
-        F.from_json(valid_array, "array<string>"),
-        F.from_json(_with_marked_strings(valid_array), "array<string>"),
-        lambda element, marked: F.when(marked.startswith("{"), F.from_json(element, schema)),
-    )
-    return F.coalesce(F.from_json(valid_array, ArrayType(schema)), one_by_one)
+def json_array_objects(text: Column, schema: StructType) -> Column:
+    """The elements of a text that is one valid JSON array, as structs; else null. One that is no object is null."""
+
+    def parse(text: Column) -> Column:
+        one_by_one = F.zip_with(
+            F.from_json(text, "array<string>"),
+            F.from_json(_with_marked_strings(text), "array<string>"),
+            lambda element, marked: F.when(marked.startswith("{"), F.from_json(element, schema)),
+        )
+        return F.coalesce(_whole_value(text, ArrayType(schema)), F.when(json_array_size(text) > 0, one_by_one))
+
+    return _with_numbers_as_sent(text, parse, ArrayType(schema))
+
+
+def other_members(valid_object: Column, known: Collection[str]) -> Column:
+    """A map of the top-level members whose keys are not ``known``; null if there is none.
+
+    Of a repeated key the last counts. A string gives its content, and any other value but null its JSON text as it
+    was sent, escapes and numbers included, without the white space outside strings.
+    """
+    hidden = _replaced(valid_object, {"\\\\": _BACKSLASH * 2, '\\"': _BACKSLASH + _QUOTE, "\\": _BACKSLASH})
+    literals = F.map_values(F.from_json(_with_marked_numbers(_with_marked_strings(hidden)), _MEMBERS))
+
+    def as_sent(member: Column, literal: Column) -> Column:
+        bare = _replaced(literal, dict.fromkeys([f'"{_OPEN}', f'{_CLOSE}"', _OPEN, _CLOSE], ""))
+        shown = _replaced(bare, {'" ': '"', _QUOTE: '"', _BACKSLASH: "\\"})
+        value = F.when(kind_of(literal) == "string", member.value).otherwise(shown)
+        return F.struct(member.key.alias("key"), value.alias("value"))
+
+    def is_other(member: Column) -> Column:
+        return ~member.key.isin(*known)
+
+    def others(members: Column) -> Column:
+        return F.when(F.exists(members, is_other), F.filter(F.zip_with(members, literals, as_sent), is_other))
+
+    return F.map_from_entries(let(let(F.map_entries(F.from_json(valid_object, _MEMBERS)), others), _last_per_key))
 
 
 def marked_members(text: Column) -> Column:
@@ -77,14 +102,7 @@ def marked_members(text: Column) -> Column:
 
     Of a repeated key only the last is kept. Read them with :func:`unmarked` and :func:`kind_of`.
     """
-
-    def last_per_key(members: Column) -> Column:
-        backwards = F.reverse(members)
-        survivors = F.filter(backwards, lambda member, index: F.array_position(backwards.key, member.key) == index + 1)
-        return F.when(F.size(F.array_distinct(members.key)) == F.size(members), members).otherwise(survivors)
-
-    members = _whole_value(_with_marked_strings(text), MapType(StringType(), StringType()))
-    return _let(F.map_entries(members), last_per_key)
+    return let(F.map_entries(_whole_value(_with_marked_strings(text), _MEMBERS)), _last_per_key)
 
 
 def unmarked(key: Column | str) -> Column:
@@ -101,3 +119,56 @@ def kind_of(value: Column | str) -> Column:
         .when(first.isin("{", "[", "t", "f"), "other")
         .otherwise("number")
     )
+
+
+def _whole_value(text: Column, kind: DataType) -> Column:
+    """The text's value if it is exactly one valid JSON value that fits ``kind``; else null."""
+    seal, secret_of = _seal(kind)
+    envelope = F.concat(F.lit(f'{{"{_SECRET}":['), text, F.lit(f",{json.dumps(seal)}]}}"))
+
+    def unsealed(parsed: Column) -> Column:
+        is_sealed = secret_of(F.get(parsed[_SECRET], 1)) == _SECRET
+        return F.when(parsed.error.isNull() & is_sealed, parsed[_SECRET][0])
+
+    return let(F.from_json(envelope, struct_of(**{_SECRET: ArrayType(kind)}, error=StringType()), _STRICT), unsealed)
+
+
+def _seal(kind: DataType) -> tuple[object, Callable[[Column], Column]]:
+    """A value of ``kind`` that has the secret in its first text, and the way to that text in a parsed value."""
+    if isinstance(kind, StringType):
+        return _SECRET, lambda value: value
+    if isinstance(kind, ArrayType):
+        seal, secret_of = _seal(kind.elementType)
+        return [seal], lambda value: secret_of(F.get(value, 0))
+    name, inner = ("seal", kind.valueType) if isinstance(kind, MapType) else (kind[0].name, kind[0].dataType)
+    seal, secret_of = _seal(inner)
+    return {name: seal}, lambda value: secret_of(value[name])
+
+
+def _with_numbers_as_sent(text: Column, parse: Callable[[Column], Column], kind: DataType) -> Column:
+    """``parse(text)``. A marked number stays a string where it fills a field, and is bare again within JSON text."""
+    marked = F.to_json(F.struct(parse(_with_marked_numbers(text)).alias("value")))
+    plain = _replaced(marked, dict.fromkeys([f'\\"{_OPEN}', f'{_CLOSE}\\"', _OPEN, _CLOSE], ""))
+    return F.when(text.rlike(_RESPELLED_NUMBER), F.from_json(plain, struct_of(value=kind)).value).otherwise(parse(text))
+
+
+def _with_marked_numbers(text: Column) -> Column:
+    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_OPEN}$2{_CLOSE}"')
+
+
+def _with_marked_strings(text: Column) -> Column:
+    """JSON in which each string starts with a space, so that ``"7"`` and ``7`` differ when read as text.
+
+    The space that this also puts after each closing quote means nothing in JSON.
+    """
+    return _replaced(text, {'"': '" '})
+
+
+def _replaced(text: Column, replacements: dict[str, str]) -> Column:
+    return reduce(lambda so_far, pair: F.replace(so_far, *map(F.lit, pair)), replacements.items(), text)
+
+
+def _last_per_key(members: Column) -> Column:
+    backwards = F.reverse(members)
+    survivors = F.filter(backwards, lambda member, index: F.array_position(backwards.key, member.key) == index + 1)
+    return F.when(F.size(F.array_distinct(members.key)) == F.size(members), members).otherwise(survivors)

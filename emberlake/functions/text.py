@@ -2,6 +2,7 @@
 
 import re
 from string import ascii_lowercase, ascii_uppercase
+from urllib.parse import unquote
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,6 +51,11 @@ def path_segment(path: Column, key: str) -> Column:
     return F.when(path.contains(marker), in_last_folder.otherwise(in_earlier_folder))
 
 
+def unescaped(name: str) -> str:
+    """A folder's key or value as :func:`partition_value` decodes it, for a name that the driver holds."""
+    return unquote(name, encoding="latin-1")
+
+
 def partition_value(escaped: Column) -> Column:
     """The text that a partition folder stands for: each ``%XX`` is that character, and all else is itself."""
 

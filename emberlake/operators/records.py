@@ -1,6 +1,5 @@
 """From raw feed records to typed ones, and the common views of them."""
 
-import threading
 from collections.abc import Iterable, Sequence
 from datetime import date
 
@@ -8,15 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from emberlake.functions.casts import blank_to_null, finite_double, quoted
+from emberlake.functions.casts import blank_to_null, finite_double, lenient_int
 from emberlake.functions.geo import coordinate
 from emberlake.functions.json_text import json_object
 from emberlake.functions.times import day_of, parse_day
 from emberlake.operators.hints import with_computed
 from emberlake.schema import AREA_KEYS, DAY, INTEGER_FIELDS, RAW_SCHEMA, RECORD_FIELDS, TEXT_FIELDS
-from emberlake.session import overriding
-
-_CAST_MODE_LOCK = threading.Lock()
 
 
 def parse_records(lines: DataFrame, json_column: str, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
@@ -26,16 +22,8 @@ def parse_records(lines: DataFrame, json_column: str, fields: Sequence[str] = RE
 
 
 def cast_integers(records: DataFrame, fields: Iterable[str] = INTEGER_FIELDS) -> DataFrame:
-    """Convert text fields to 32-bit integers, keeping their names and positions.
-
-    Padding and a sign are allowed and a fraction is cut off, so ``' 3 '``, ``'2.9'`` and ``'.5'`` give 3, 2 and 0,
-    while ``'NA'``, ``'1e3'`` and numbers beyond 32 bits give null. That is Spark's own cast outside ANSI mode,
-    and it is far cheaper than ``try_cast`` with patterns. A cast keeps the mode in which it was declared, so the
-    mode is off only for that instant, and all else in a query runs as the session says.
-    """
-    casts = {name: F.expr(f"int({quoted(name)})") for name in fields}
-    with _CAST_MODE_LOCK, overriding(records.sparkSession, {"spark.sql.ansi.enabled": "false"}):
-        return records.withColumns(casts)
+    """Convert text fields by :func:`lenient_int`, keeping their names and positions."""
+    return records.withColumns({name: lenient_int(name) for name in fields})
 
 
 def with_day(records: DataFrame) -> DataFrame:

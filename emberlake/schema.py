@@ -53,7 +53,7 @@ BATTALION = "battalion"
 AREA_KEYS = (DISTRICT, BATTALION)
 
 
-def struct_of(base: StructType | None = None, **fields: DataType) -> StructType:
+def struct_of(base: StructType | None = None, /, **fields: DataType) -> StructType:
     """The fields of ``base`` followed by the given ones, which are nullable."""
     return StructType([*(base or ()), *(StructField(name, kind) for name, kind in fields.items())])
 

@@ -1,5 +1,6 @@
 """The feed as a table of raw records."""
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -11,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.files import NO_CHECKSUM_FILES
-from emberlake.operators.hints import with_computed
-from emberlake.operators.records import filter_days, with_day
+from emberlake.operators.records import filter_days, parse_records, with_day
 from emberlake.schema import DAY, RAW_SCHEMA
 from emberlake.scratch import Scratch
 from emberlake.session import ship_with_tasks
 from emberlake.sources.endpoint import Endpoint, PageRequest, Retries, fetch_page
 from emberlake.sources.parquet import empty_frame
 
+log = logging.getLogger(__name__)
 ship_with_tasks(__name__)
 
 PAGE_SIZE = 50_000
@@ -77,22 +78,27 @@ class PagedFeed:
         scans = [None] if days is None else sorted(set(days))
         if not scans:
             return empty_frame(spark, RAW_SCHEMA)
-        tasks = self.parallelism or spark.sparkContext.defaultParallelism
         waves = Scratch(spark, "waves", within=staging.uri)
         ends: dict[int, int] = {}
-        full_wave = tasks * max(1, RECORDS_PER_TASK // self.page_size)
-        pages = range(0)
+        pages, fetched = range(0), 0
         while open_scans := {scan: day for scan, day in enumerate(scans) if scan not in ends}:
+            # Executors may have joined since the last wave.
+            tasks = self.parallelism or spark.sparkContext.defaultParallelism
+            full_wave = tasks * max(1, RECORDS_PER_TASK // self.page_size)
             length = min(_WAVE_GROWTH * len(pages), full_wave // len(open_scans))
             pages = range(pages.stop, pages.stop + max(_WAVE_GROWTH, length))
             wave, folder = self._wave(spark, open_scans, pages, tasks), waves / f"wave={pages.start}"
             wave.write.options(**_STAGING_OPTIONS).parquet(folder)
             reader = spark.read.schema(wave.schema)
-            ends.update(reader.parquet(folder).where("is_end").groupBy("scan").agg(F.min("page")).collect())
+            first_empty = F.min(F.when(F.col("is_end"), F.col("page")))
+            progress = reader.parquet(folder).groupBy("scan").agg(first_empty, F.count_if(~F.col("is_end"))).collect()
+            ends.update((scan, page) for scan, page, _ in progress if page is not None)
+            fetched += sum(records for _, _, records in progress)
+            log.info("fetched %d records; %d of %d scans have ended", fetched, len(ends), len(scans))
 
         end_pages = ", ".join(str(ends[scan]) for scan in range(len(scans)))
         objects = reader.parquet(waves.uri).where(f"page < array({end_pages})[scan] AND startswith(element, '{{')")
-        return with_computed(objects, record=F.from_json("element", RAW_SCHEMA)).select("record.*")
+        return parse_records(objects, "element").select("record.*")
 
     def _wave(self, spark: SparkSession, scans: dict[int, date | None], pages: range, tasks: int) -> DataFrame:
         """The JSON text of each ``element`` on some pages of some scans, and an ``is_end`` row per empty page met."""

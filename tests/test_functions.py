@@ -51,7 +51,12 @@ def test_integers_are_lenient_in_any_mode(spark, ansi):
     with overriding(spark, {"spark.sql.ansi.enabled": ansi}):
         texts = columns_frame(spark, text=list(INTEGERS), value=list(INTEGERS)).repartition(2)
         assert dict(cast_integers(texts, ["value"]).collect()) == INTEGERS
-        assert spark.conf.get("spark.sql.ansi.enabled") == ansi
+
+
+def test_converting_integers_changes_no_setting(spark, monkeypatch):
+    records = raw_frame(spark, record("a", ems_units="2.9"))
+    monkeypatch.setattr(type(spark.conf), "set", pytest.fail)
+    assert cast_integers(records).first().ems_units == 2
 
 
 def test_integers_follow_their_rule_on_all_short_texts(spark):
@@ -148,6 +153,30 @@ def test_a_json_object_must_be_whole_and_alone(spark):
     assert applied(spark, is_json_object, valid + invalid) == {text: text in valid for text in valid + invalid}
 
 
+def test_a_text_cannot_close_the_envelope_in_which_it_is_read(spark):
+    endings = [',null],"x":[0', ',null],"sealed":true} junk', ',null],"enclosed":[{}', ',{"any":"x"}]}', "]}", ",[[0]"]
+    texts = [value + ending for value in ('{"id":"a"}', '[{"id":"a"}]', "[]") for ending in endings]
+
+    def readings(text):
+        return F.struct(is_json_object(text), json_array_size(text), json_array_objects(text, RAW_SCHEMA[:1]))
+
+    assert set(applied(spark, readings, texts).values()) == {(False, None, None)}
+
+
+def test_numbers_fill_text_fields_as_they_were_sent(spark):
+    parts = ["", "-"], ["0", "7", "10", "9999999", "23012345", "1" * 25], ["", ".0", ".5", ".50", ".001", ".0001"]
+    numbers = ["".join(number) for number in product(*parts, ["", "e3", "E-2"])]
+    numbers += ["0." + "3" * digits for digits in range(9, 22)]
+    template = r'{"address": "1.50, \"x\": 2.50, \\", "id" : @ , "city":{"a": [@, "@"]}, "point":{"coordinates":[@]}}'
+    payloads = {
+        template.replace("@", n): ('1.50, "x": 2.50, \\', n, f'{{"a":[{n},"{n}"]}}', (None, [n])) for n in numbers
+    }
+    payloads |= dict.fromkeys(['{"id": 01.50}', '{"id": 1.50, 2.50: 1}', '{"id": 1.50, "city": 1.}', '{"id": 1.50}}'])
+    payloads[json.dumps({"address": '\\"' * 100_000, "id": 1e30})] = ('\\"' * 100_000, "1e+30", None, None)
+    parsed = parse_records(columns_frame(spark, text=list(payloads)), "text", ["address", "id", "city", "point"])
+    assert dict(parsed.collect()) == payloads
+
+
 def test_damaged_json_is_judged_as_the_standard_library_judges_it(spark):
     def shape(text: str) -> tuple[bool, int | None]:
         try:
