@@ -5,20 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberlake.scratch import materialize
+from emberlake.functions.comparing import row_hash
+from emberlake.operators.running import with_sums_before
+from emberlake.scratch import Scratch, materialize
 
 POSITION = "row_position"
-ONE_TASK_ROWS = 500_000
-_MAX_LIMIT = 2**31 - 1
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``row_position``, from 0, in ascending order of ``keys`` with nulls last.
 
-    Each task sorts and numbers one range of keys, and the sizes of the ranges before it are added.
+    Each task sorts and numbers one range of keys, and the sizes of the ranges before it are added. Rows that tie go by
+    a hash of their other columns, and even identical ones are spread over ranges, by the task that read them.
     """
-    order = [F.asc_nulls_last(key) for key in keys]
-    return number_pieces(rows.repartitionByRange(*order).sortWithinPartitions(*order), F.spark_partition_id())
+    others = [field for field in rows.schema if field.name not in keys]
+    order = [*(F.asc_nulls_last(key) for key in keys), "tie"]
+    marked = rows.withColumns({"tie": row_hash(others), "origin": F.spark_partition_id()})
+    ranges = marked.repartitionByRange(*order, "origin").sortWithinPartitions(*order).drop("tie", "origin")
+    return number_pieces(ranges, F.spark_partition_id())
 
 
 def number_pieces(rows: DataFrame, piece: Column, within: Sequence[str] = ()) -> DataFrame:
@@ -34,37 +38,18 @@ def number_pieces(rows: DataFrame, piece: Column, within: Sequence[str] = ()) ->
     return pieces.join(shifts, keys).select((F.col("serial") + F.col("shift")).alias(POSITION), *rows.columns)
 
 
-def page(
-    rows: DataFrame, keys: Sequence[str], offset: int, limit: int, one_task_rows: int = ONE_TASK_ROWS
-) -> DataFrame:
+def page(rows: DataFrame, keys: Sequence[str], offset: int, limit: int) -> DataFrame:
     """The rows at positions ``offset`` to ``offset + limit - 1`` of :func:`number_rows`, with those positions.
 
-    Counting rows per value of the first key shows which values the page touches, so only their rows are
-    sorted: by one task up to ``one_task_rows`` of them, and by key ranges beyond that.
+    Counting rows per value of the first key shows which values the page touches, so only their rows are sorted.
     """
     if offset < 0 or limit < 0:
         raise ValueError("offset and limit must not be negative")
     lead, end = F.col(keys[0]), offset + limit
-    span = (
-        rows.groupBy(lead)
-        .agg(F.count("*").alias("size"))
-        .orderBy(lead.asc_nulls_last())
-        .limit(min(end, _MAX_LIMIT))
-        .withColumn("start", F.sum("size").over(Window.orderBy(lead.asc_nulls_last())) - F.col("size"))
-        .where((F.col("start") < end) & (F.col("start") + F.col("size") > offset))
-        .agg(
-            F.min(lead).alias("low"),
-            F.max(lead).alias("high"),
-            F.bool_or(lead.isNull()).alias("has_null"),
-            F.coalesce(F.min("start"), F.lit(0)).alias("start"),
-            F.coalesce(F.sum("size"), F.lit(0)).alias("size"),
-        )
-        .first()
-    )
-    touched = rows.where(lead.between(span.low, span.high) | (lead.isNull() & bool(span.has_null)))
-    if span.size <= one_task_rows:
-        rank = F.row_number().over(Window.orderBy(*(F.asc_nulls_last(key) for key in keys)))
-        numbered = touched.select((rank - 1).cast("long").alias(POSITION), "*")
-    else:
-        numbered = number_rows(touched, keys)
-    return numbered.withColumn(POSITION, F.col(POSITION) + span.start).where(F.col(POSITION).between(offset, end - 1))
+    sizes = rows.groupBy(lead.alias("lead"), lead.isNull().alias("is_null")).agg(F.count("*").alias("size"))
+    with Scratch(rows.sparkSession, "page") as work:
+        starts = with_sums_before(sizes, work, ["is_null", "lead"], start=F.col("size"))
+        touched = starts.where((F.col("start") < end) & (F.col("start") + F.col("size") > offset))
+        low, high, has_null, start = touched.agg(F.min("lead"), F.max("lead"), F.max("is_null"), F.min("start")).first()
+    numbered = number_rows(rows.where(lead.between(low, high) | (lead.isNull() & bool(has_null))), keys)
+    return numbered.withColumn(POSITION, F.col(POSITION) + (start or 0)).where(F.col(POSITION).between(offset, end - 1))

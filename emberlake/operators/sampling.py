@@ -8,40 +8,31 @@ from pyspark.sql import functions as F
 from emberlake.functions.comparing import row_hash
 
 
-def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int = 0) -> DataFrame:
+def stratified_sample(
+    rows: DataFrame, strata: Sequence[str], size: int, identity: Column | None = None, seed: int = 0
+) -> DataFrame:
     """Draw ``size`` rows, or all if there are fewer, from each stratum without replacement.
 
-    Adds ``draw_number``, ``stratum_rows`` and ``sample_weight``. Every row is given a random waiting time and
-    the earliest are drawn. The times come from the rows' content, so a rerun draws the same rows however the
-    input is split. Identical rows wait independently: of ``c`` copies the first arrives after an exponential
-    gap of rate ``c``, the next after one of rate ``c - 1``, and so on. Each task passes on only its own best
-    ``size`` rows per stratum, so a huge stratum is never sorted in one place.
+    Adds ``draw_number``, ``stratum_rows`` and ``sample_weight``. Every row gets a ticket from its content and its
+    ``identity``, which tells identical rows apart, and the lowest tickets are drawn. By default the identity is the
+    row's place in its Parquet file, so a rerun draws the same rows however the files are split. Each task passes on
+    only its own best ``size`` rows per stratum, and its counts, so nothing else is ever shuffled.
     """
-
-    def gap(copy: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64("_content", copy), 11) + 0.5) / 2.0**53
-        return -F.log(uniform) / (F.col("_copies") - copy + 1)
-
-    kinds = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    drawable = F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size)).cast("int"))).alias("_copy")
-    wait = F.aggregate(F.sequence(F.lit(1), "_copy"), F.lit(0.0), lambda waited, copy: waited + gap(copy))
+    if identity is None:
+        identity = F.struct("_metadata.file_name", "_metadata.row_index")
+    by_ticket = Window.partitionBy("_stratum").orderBy("_ticket")
+    # As fields of a struct, null keys match too.
+    key = F.struct(*strata)
     drawn = (
-        kinds.select("*", row_hash(rows.schema, seed).alias("_content"), drawable)
-        .withColumn("_wait", wait)
-        .withColumn("draw_number", F.row_number().over(Window.partitionBy(*strata).orderBy("_wait", "_content")))
+        rows.withColumns({"_stratum": key, "_ticket": F.xxhash64(row_hash(rows.schema, seed), identity)})
+        .withColumn("draw_number", F.row_number().over(by_ticket))
         .where(F.col("draw_number") <= size)
     )
-    sizes = rows.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
-    # As fields of a struct, null keys match too.
-    key = F.struct(*strata).alias("_stratum")
-    return (
-        drawn.select("*", key)
-        .join(sizes.select(key, "stratum_rows"), "_stratum")
-        .select(
-            *strata,
-            "draw_number",
-            "stratum_rows",
-            (F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))).alias("sample_weight"),
-            *(name for name in rows.columns if name not in strata),
-        )
+    sizes = rows.groupBy(key.alias("_stratum")).agg(F.count("*").alias("stratum_rows"))
+    return drawn.join(sizes, "_stratum").select(
+        *strata,
+        "draw_number",
+        "stratum_rows",
+        (F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))).alias("sample_weight"),
+        *(name for name in rows.columns if name not in strata),
     )

@@ -3,22 +3,28 @@
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from emberlake.operators.components import connected_components
 from emberlake.operators.dedup import fullest_per_id
 from emberlake.operators.diff import diff_days, record_changes
-from emberlake.operators.paging import page
+from emberlake.operators.paging import number_rows, page
 from emberlake.operators.records import filter_days
+from emberlake.operators.running import with_sums_before
 from emberlake.operators.sampling import stratified_sample
 from emberlake.operators.stacking import append
 from emberlake.reports.dimensions import summarize
 from emberlake.reports.links import linked_groups
 from emberlake.schema import DAY
+from emberlake.scratch import Scratch, materialize
+from emberlake.session import overriding
 from tests.building import MON, THU, TUE, WED, columns_frame, point, raw_frame, record, typed_frame
 from tests.comparing import assert_same_rows
 
+UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def groups_by_search(edges: list[tuple[int, int]]) -> set[frozenset]:
     groups = set()
@@ -28,15 +34,14 @@ def groups_by_search(edges: list[tuple[int, int]]) -> set[frozenset]:
     return groups
 
 
-@pytest.mark.parametrize("one_task_edges", [10_000, 40])
-def test_components_of_chains_stars_and_random_edges(spark, one_task_edges):
+def test_components_of_chains_stars_and_random_edges(spark):
     chance = random.Random(0)
     chain = chance.sample(range(1000, 2000), 300)
     edges = [*zip(chain, chain[1:]), *((-1, -leaf) for leaf in range(2, 200)), (5000, 5000), (2**62, -(2**62))]
     edges += [(chance.randrange(200), chance.randrange(200)) for _ in range(100)] * 2
     a, b = map(list, zip(*edges))
     members = {}
-    for node, component in connected_components(columns_frame(spark, a=a, b=b), one_task_edges).collect():
+    for node, component in connected_components(columns_frame(spark, a=a, b=b)).collect():
         members.setdefault(component, []).append(node)
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, groups_by_search(edges)))
 
@@ -47,39 +52,64 @@ def test_a_call_shared_by_a_third_of_all_incidents_makes_no_pairs(spark):
     assert dict(sizes) == {30_000: 30_000, 1: 60_000}
 
 
-@pytest.mark.parametrize("one_task_rows", [1000, 5])
-def test_pages_neither_overlap_nor_skip(spark, one_task_rows):
+def test_pages_neither_overlap_nor_skip(spark):
     chance = random.Random(0)
     rows = [(chance.choice(["hot", "hot", "", "ﬀ", "😀", None]), chance.choice([*"abcdefgh", None])) for _ in range(70)]
     lead, rest = map(list, zip(*rows))
     table = columns_frame(spark, lead=lead, rest=rest)
-    pages = [sorted(page(table, table.columns, offset, 30, one_task_rows).collect()) for offset in (0, 30, 60, 90)]
+    pages = [sorted(page(table, table.columns, offset, 30).collect()) for offset in (0, 30, 60, 90)]
     ordered = sorted(rows, key=lambda row: [(value is None, value) for value in row])
     assert [len(found) for found in pages] == [30, 30, 10, 0]
     assert sum(pages, []) == [(position, *row) for position, row in enumerate(ordered)]
 
 
+def test_a_deep_page_of_unique_keys_is_found_by_key_ranges(spark):
+    rows = spark.range(100_000).selectExpr("id * 7919 % 100000 AS key")
+    with overriding(spark, UNMERGED_PARTITIONS):
+        assert sorted(page(rows, ["key"], 99_995, 10).collect()) == [(key, key) for key in range(99_995, 100_000)]
+        assert page(rows, ["key"], 2**40, 10).collect() == []
+
+
+def test_identical_rows_are_numbered_by_many_tasks(spark):
+    with overriding(spark, UNMERGED_PARTITIONS):
+        numbered = number_rows(spark.range(8000, numPartitions=8).selectExpr("'hot' AS key"), ["key"])
+    assert sorted(row.row_position for row in numbered.collect()) == list(range(8000))
+    assert max(pq.read_metadata(path).num_rows for path in numbered.inputFiles()) <= 3000
+
+
+def test_running_sums_carry_over_the_pieces_of_a_hot_group(spark):
+    rows = spark.range(3000).selectExpr("id", "if(id % 10 = 0, 'small', NULL) AS name")
+    with overriding(spark, UNMERGED_PARTITIONS), Scratch(spark, "sums") as work:
+        found, totals = with_sums_before(rows, work, ["id"], ["name"], before=F.col("id")).collect(), Counter()
+    assert len(found) == 3000
+    for number, name, before in sorted(found):
+        assert before == totals[name]
+        totals[name] += number
+
+
 def test_a_page_cannot_start_before_the_first_row(spark):
     with pytest.raises(ValueError):
         page(spark.range(3), ["id"], -1, 2)
 
 
-def test_a_sample_has_exact_sizes_and_does_not_depend_on_partitioning(spark):
+def test_a_sample_has_exact_sizes_and_does_not_depend_on_partitioning(spark, tmp_path):
     rows = [("big", str(number % 40)) for number in range(90)] + [("same", "x")] * 30 + [(None, None), (None, "y")]
     stratum, value = map(list, zip(*rows))
-    table = columns_frame(spark, stratum=stratum, value=value)
+    pq.write_table(columns_frame(spark, stratum=stratum, value=value).toArrow(), tmp_path / "rows", row_group_size=10)
+    table = spark.read.parquet(str(tmp_path / "rows"))
     drawn = stratified_sample(table, ["stratum"], 20).collect()
     for name, size in Counter(stratum).items():
         draws = [row for row in drawn if row.stratum == name]
         assert sorted(row.draw_number for row in draws) == list(range(1, min(size, 20) + 1))
         assert {(row.stratum_rows, row.sample_weight) for row in draws} == {(size, size / len(draws))}
     assert Counter((row.stratum, row.value) for row in drawn) <= Counter(rows)
-    assert_same_rows(stratified_sample(table.repartition(5), ["stratum"], 20).collect(), drawn)
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        assert_same_rows(stratified_sample(table, ["stratum"], 20).collect(), drawn)
 
 
 def test_repeated_rows_are_as_likely_to_be_drawn_as_any(spark):
     rows = spark.range(20_000).selectExpr("id DIV 10 AS stratum", "greatest(id % 10, 3) AS value")
-    draws = dict(stratified_sample(rows, ["stratum"], 3).groupBy("value").count().collect())
+    draws = dict(stratified_sample(materialize(rows), ["stratum"], 3).groupBy("value").count().collect())
     assert draws == pytest.approx({3: 2400, **dict.fromkeys(range(4, 10), 600)}, abs=100)
 
 
