@@ -10,26 +10,29 @@ from emberlake.operators.series import daily_counts, fill_calendar, first_day
 from emberlake.schema import BATTALION, DAY
 
 
-def forecast_demand(records: DataFrame, cutoff: date, horizon_days: int = 28, history_weeks: int = 12) -> DataFrame:
+def forecast_demand(records: DataFrame, cutoff: date, horizon_days: int = 28, half_life_days: int = 42) -> DataFrame:
     """Forecast the days from ``cutoff`` on, beside the actual count and that of the last such weekday before it.
 
-    A forecast is the battalion's share of recent records times the city's median for the weekday. The weekly
-    rhythm is common to all battalions, so pooling it removes noise, and a median is not moved by a storm or
-    a withdrawn day.
+    A forecast is the battalion's share of all earlier records times the city's median for the weekday. In both, a day
+    counts half for every ``half_life_days`` of its age. The weekly rhythm is common to all battalions, so pooling it
+    removes noise, and a median is not moved by a storm or a withdrawn day.
     """
     counts = daily_counts(records, BATTALION)
     is_past = F.col(DAY) < cutoff
     known = counts.withColumn("is_known", F.bool_or(is_past).over(Window.partitionBy(BATTALION))).where("is_known")
-    first, last = cutoff - timedelta(weeks=history_weeks), cutoff + timedelta(days=horizon_days - 1)
-    series = fill_calendar(known.drop("is_known"), BATTALION, F.lit(first), F.lit(last))
-    series = series.withColumn("weekday", F.weekday(DAY))
-
-    city_days = series.where(is_past & (F.col(DAY) >= first_day(counts))).groupBy(DAY, "weekday")
-    city_days = city_days.agg(F.sum("n_rows").alias("city_rows"))
-    rhythm = city_days.groupBy("weekday").agg(F.median("city_rows").alias("median"), F.sum("city_rows").alias("rows"))
+    first = F.least(first_day(counts), F.lit(cutoff - timedelta(weeks=1)))
+    series = fill_calendar(known.drop("is_known"), BATTALION, first, F.lit(cutoff + timedelta(days=horizon_days - 1)))
+    # Whole weights add up to the same in any order.
+    weight = F.floor(1e6 * F.pow(0.5, F.datediff(F.lit(cutoff), DAY) / half_life_days)) + 1
+    series = series.withColumns({"weekday": F.weekday(DAY), "weight": F.when(is_past, weight)})
+    weighted_rows = F.sum(F.col("n_rows") * F.col("weight"))
+
+    city_days = series.where(is_past & (F.col(DAY) >= first_day(counts))).groupBy(DAY, "weekday", "weight")
+    weekdays = city_days.agg(F.sum("n_rows").alias("n_rows")).groupBy("weekday")
+    rhythm = weekdays.agg(F.percentile("n_rows", 0.5, F.col("weight")).alias("median"), weighted_rows.alias("rows"))
     rhythm = rhythm.select("weekday", F.try_divide("median", F.sum("rows").over(Window.partitionBy())).alias("per_row"))
 
-    recent_rows = F.sum(F.when(is_past, F.col("n_rows"))).over(Window.partitionBy(BATTALION))
+    recent_rows = weighted_rows.over(Window.partitionBy(BATTALION))
     naive = F.max_by("n_rows", F.when(is_past, F.col(DAY))).over(Window.partitionBy(BATTALION, "weekday"))
     expected = F.col("recent_rows") * F.col("per_row")
     # Below a rate of ln 2, a day is more likely than not to have no record at all.

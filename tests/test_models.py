@@ -144,6 +144,17 @@ def test_the_forecast_beats_repeating_last_week_and_never_looks_ahead(spark, lar
     assert {row[:2]: row.forecast_rows for row in blind} == {row[:2]: row.forecast_rows for row in rows}
 
 
+def test_the_forecast_learns_from_every_earlier_day(spark):
+    days = days_from_to("2023-09-01", EARLIER)
+    steady = [record("a", day, battalion=battalion) for day in days for battalion in ("B01", "B02")]
+    storm = [record("a", days[0], battalion="B01")] * 50
+    calm, stormy = (
+        forecast_demand(typed_frame(spark, *rows), CUTOFF).where("battalion = 'B01'").groupBy().avg("forecast_rows")
+        for rows in (steady, steady + storm)
+    )
+    assert calm.first()[0] == pytest.approx(1) and 1.01 < stormy.first()[0] < 1.2
+
+
 def test_districts_are_predicted_from_coordinates_alone(spark, larger_sample_dir):
     rows = impute_districts(read_typed(spark, larger_sample_dir), CUTOFF).toPandas()
     calls = table_of(LOCATED, larger_sample_dir)
