@@ -2,6 +2,7 @@
 
 import logging
 from collections import Counter
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
@@ -11,23 +12,24 @@ from emberlake.operators.stacking import append, stack_pulls
 from emberlake.plans.checks import require_same_days
 from emberlake.schema import DAY
 from emberlake.scratch import Scratch, materialize
-from emberlake.sources.day_table import DayTable
+from emberlake.sources.day_table import Day, DayTable
 from emberlake.sources.endpoint import FeedError
 from emberlake.sources.feed import Feed
 
 log = logging.getLogger(__name__)
 
 
-def sync(source: DataFrame, table: DayTable) -> DataFrame:
+def sync(source: DataFrame, table: DayTable, leaving: Collection[Day] = ()) -> DataFrame:
     """Make ``table`` hold exactly the typed records of ``source``, and return how each day differed before.
 
-    Only days that differ are written, and those are read back and checked.
+    Only days that differ are written, and those are read back and checked. The days of ``leaving`` are not written.
     """
     table.recover()
     digests = materialize(stack_pulls({"source": day_digests(source), "stored": day_digests(table.read())}))
     wanted, found = (digests.where(digests.pull_name == side) for side in ("source", "stored"))
     differences = compare_digests(wanted, found)
-    outdated = dict(differences.where("day_status <> 'same'").select(DAY, "day_status").collect())
+    differing = differences.where("day_status <> 'same'").select(DAY, "day_status").collect()
+    outdated = {day: status for day, status in differing if day not in leaving}
     if outdated:
         table.replace_days(filter_days(source, outdated), covering=outdated)
         require_same_days(filter_days(wanted, outdated), day_digests(table.read(outdated)))
@@ -36,13 +38,23 @@ def sync(source: DataFrame, table: DayTable) -> DataFrame:
 
 
 def sync_live(feed: Feed, table: DayTable, max_fetches: int = 6) -> DataFrame:
-    """:func:`sync` with a feed that may change while it is being read."""
+    """:func:`sync` with a feed that may change while it is being read.
+
+    If some days are still changing after ``max_fetches``, all others are synced, and ``FeedError`` then names them.
+    """
+    if max_fetches < 2:
+        raise ValueError("it takes two fetches to see that a day has settled")
     with Scratch(table.spark, "fetch") as staging:
-        return sync(_settled_records(feed, table, staging, max_fetches), table)
+        records, doubtful = _settled_records(feed, table, staging, max_fetches)
+        differences = sync(records, table, leaving=doubtful)
+    if doubtful:
+        days = ", ".join(sorted(map(str, doubtful)))
+        raise FeedError(f"these days were still changing after {max_fetches} fetches, and keep their rows: {days}")
+    return differences
 
 
-def _settled_records(feed: Feed, table: DayTable, staging: Scratch, max_fetches: int) -> DataFrame:
-    """The feed's typed records, taking each day only once two fetches in a row agree on it.
+def _settled_records(feed: Feed, table: DayTable, staging: Scratch, max_fetches: int) -> tuple[DataFrame, set[Day]]:
+    """The feed's typed records of each day on which two fetches in a row agree, and the days on which none do.
 
     A record that is added or deleted during a scan shifts every later offset, so pages silently repeat or skip
     others. After the first two scans only the days still in doubt are fetched, unless the records without a
@@ -59,7 +71,7 @@ def _settled_records(feed: Feed, table: DayTable, staging: Scratch, max_fetches:
         doubtful = {day for day, status in statuses.items() if status != "same"}
         settled.append(filter_days(records, statuses.keys() - doubtful))
         if not doubtful:
-            return append(settled)
+            break
         log.info("%d days changed between two fetches", len(doubtful))
         earlier = filter_days(digests, doubtful)
-    raise FeedError(f"some days were still changing after {max_fetches} fetches")
+    return append(settled), doubtful

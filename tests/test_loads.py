@@ -106,8 +106,7 @@ def test_a_live_sync_asks_again_for_days_that_changed_between_fetches(table):
     assert ids_by_day(table) == {MON: "bb", WED: "d", THU: "f", None: "g"}
 
 
-def test_a_live_sync_gives_up_on_a_feed_that_never_settles(table):
-    before = data_files(table.folder.uri)
-    with pytest.raises(FeedError, match="still changing"):
+def test_a_live_sync_stores_the_settled_days_and_names_the_others(table):
+    with pytest.raises(FeedError, match=f"still changing .*: {MON}$"):
         sync_live(ScriptedFeed([SOURCE, SOURCE[1:]]), table, max_fetches=2)
-    assert data_files(table.folder.uri) == before
+    assert ids_by_day(table) == {MON: "ab", WED: "d", THU: "f", None: "g"}
