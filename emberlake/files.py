@@ -1,6 +1,7 @@
 """Folder listings and small files on any file system that Spark can reach."""
 
 import json
+import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
@@ -40,6 +41,14 @@ class Folder:
         """The folder's URI with its scheme and whole path, which is the same however it was spelled."""
         return self._fs.makeQualified(self._path(self.uri)).toString()
 
+    def depth(self) -> int:
+        """The number of names in the folder's whole path."""
+        return self._fs.makeQualified(self._path(self.uri)).depth()
+
+    def as_pattern(self, name: str = "") -> str:
+        """The folder, or an entry of it, for Spark's readers, which take some characters of a path as wildcards."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self / name)
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._path(self / name))
 
@@ -77,14 +86,14 @@ class Folder:
         if self._fs.exists(destination) or not self._fs.rename(self._path(self / name), destination):
             raise OSError(f"cannot move {self / name} to {target}")
 
-    def merge_into(self, target: "Folder") -> None:
-        """Move the files at any depth to the same places under ``target``. A file that it already has stays here."""
-        taken = set(target.names())
-        for name in self.names():
-            if name not in taken:
-                self.move(name, target / name)
-            elif self._fs.getFileStatus(self._path(self / name)).isDirectory():
-                self.subfolder(name).merge_into(target.subfolder(name))
+    def merge(self, name: str, target: str) -> None:
+        """Move an entry to a URI, joining any folder that is there. A file that is already there stays here."""
+        if not self._fs.exists(self._path(target)):
+            self._fs.mkdirs(self._path(target).getParent())
+            self.move(name, target)
+        elif self._fs.getFileStatus(self._path(self / name)).isDirectory():
+            for inner in self.subfolder(name).names():
+                self.merge(f"{name}/{inner}", f"{target}/{inner}")
 
 
 def in_parallel(action: Callable[[str], None], names: Iterable[str]) -> None:

@@ -2,15 +2,17 @@
 
 import json
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from emberlake.functions.casts import quoted, sql_text
+from emberlake.functions.text import NULL_PARTITION, unescaped
 from emberlake.functions.times import parse_day_range
 from emberlake.schema import MEASURE_FIELDS
 from emberlake.session import preferring
 from emberlake.sources.day_folders import DayFolders
-from emberlake.sources.day_table import DayTable
+from emberlake.sources.day_table import DayTable, Written
 
 WEEKLY_BATTALION_REQUEST = f"""
     SELECT trunc(incident_day, 'week') AS week_start,
@@ -27,8 +29,8 @@ WEEKLY_BATTALION_REQUEST = f"""
 def publish(table: DayTable, name: str) -> None:
     """Enter ``table`` in the session's catalog as an external table, or bring its entry up to date.
 
-    The catalog knows the partitions, so a request lists only the days that it asks for. They are renewed after
-    each write through ``table``; an application that loads through another object should publish too.
+    The catalog knows the partitions, so a request lists only the days that it asks for. Each write through
+    ``table`` renews those of its own days; an application that loads through another object should publish too.
     """
     if isinstance(table, DayFolders):
         raise TypeError("a catalog cannot find partitions in bare day folders; compact the store first")
@@ -41,16 +43,34 @@ def publish(table: DayTable, name: str) -> None:
     entry = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {identifier} AS JSON").first()[0])
     if entry.get("location") != table.folder.qualified():
         raise ValueError(f"the name {name} is taken by another table")
-
-    def renew() -> None:
-        with preferring(spark, {"spark.sql.hive.gatherFastStats": "false"}):
-            spark.sql(f"REPAIR TABLE {identifier} SYNC PARTITIONS")
-
-    table.after_write[name] = renew
-    renew()
+    with preferring(spark, {"spark.sql.hive.gatherFastStats": "false"}):
+        spark.sql(f"REPAIR TABLE {identifier} SYNC PARTITIONS")
+    table.after_write[name] = partial(_renew_partitions, table, identifier)
 
 
 def weekly_battalion_totals(spark: SparkSession, name: str, first: date | str, last: date | str) -> DataFrame:
     """An analyst's request to a published table. The range prunes partitions, and is bound, not spliced in."""
     first, last = parse_day_range(first, last)
     return spark.sql(WEEKLY_BATTALION_REQUEST, args={"table": name, "first": first, "last": last})
+
+
+def _renew_partitions(table: DayTable, identifier: str, written: Written) -> None:
+    """List the written days only. The table is external, so dropping a partition from it removes no file."""
+    spark, days = table.spark, {table.folder_name(day) for day in written.days | written.emptied}
+    stored, entered = days, set()
+    for key in table.partition_keys()[1:]:
+        inner = ((path, name) for path in stored for name in table.folder.subfolder(path).names())
+        stored = {f"{path}/{name}" for path, name in inner if name.startswith(f"{key}=")}
+    if stored != days:
+        entered = {path for path, in spark.sql(f"SHOW PARTITIONS {identifier}").collect() if path.split("/")[0] in days}
+    if vanished := entered - stored:
+        spark.sql(f"ALTER TABLE {identifier} DROP IF EXISTS {', '.join(map(_partition_clause, vanished))}")
+    if new := stored - entered:
+        spark.sql(f"ALTER TABLE {identifier} ADD IF NOT EXISTS {' '.join(map(_partition_clause, new))}")
+    spark.catalog.refreshTable(identifier)
+
+
+def _partition_clause(path: str) -> str:
+    levels = (name.split("=", 1) for name in path.split("/"))
+    values = (f"{key} = {'NULL' if value == NULL_PARTITION else sql_text(unescaped(value))}" for key, value in levels)
+    return f"PARTITION ({', '.join(values)})"

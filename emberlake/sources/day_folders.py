@@ -1,32 +1,29 @@
 """The deep layout: ``<root>/<day>/incident_date=…/neighborhood_district=…/battalion=…/``."""
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from emberlake.functions.text import partition_value, path_segment, percent_decode
-from emberlake.operators.hints import with_computed
 from emberlake.operators.records import with_day
+from emberlake.operators.stacking import append
 from emberlake.schema import AREA_KEYS
 from emberlake.sources.day_table import Day, DayTable, day_of_folder
-from emberlake.sources.parquet import read_folders
+from emberlake.sources.open_store import listed_files, with_folder_columns
+from emberlake.sources.parquet import empty_frame, read_folders
 from emberlake.sources.staging import Stager
 
 PATH_KEYS = ("incident_date", *AREA_KEYS)
-_REGULAR_PATH = "/[^/=]+" + "".join(f"/{key}=[^/]+" for key in PATH_KEYS) + "/[^/]+$"
+_REGULAR_PATH = re.compile("[^/=]+" + "".join(f"/{key}=[^/]+" for key in PATH_KEYS) + "/[^/]+")
 
 
 class DayFolders(DayTable):
-    """A day table for the dashboards and tools that expect bare day folders.
-
-    Such tools read every Parquet file under the root, so the journal lies beside it, in ``<root>_writes``.
-    """
+    """A day table for the dashboards and tools that expect bare day folders."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, sub_keys=PATH_KEYS)
-        self.stager = Stager(self.folder, f"{self.folder.uri}_writes", lambda name: str(day_of_folder(name)))
+        self.stager = Stager(self.folder, lambda name: str(day_of_folder(name)))
 
     @staticmethod
     def folder_name(day: Day) -> str:
@@ -41,16 +38,28 @@ class DayFolders(DayTable):
         return self._scan([self.folder.uri])
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return with_day(self._discovered(folders) or self._decoded(folders)).select(self.schema.names)
-
-    def _discovered(self, folders: Sequence[str]) -> DataFrame | None:
-        """The records by partition discovery, which prunes folders and costs nothing per row.
+        """Read by partition discovery, which lists a regular store once, prunes folders and costs nothing per row.
 
-        It would skip or refuse a file at another depth, so a store that has one gives ``None``.
+        It would skip or refuse a file at another depth, so a day that has one gets its keys from each row's path.
         """
-        listing = read_folders(self.spark, folders, format="binaryFile", recursiveFileLookup=True)
-        if listing.where(~F.col("path").rlike(_REGULAR_PATH)).count():
-            return None
+        discovered = self._discovered(folders)
+        paths = listed_files(discovered, self.folder) if discovered else []
+        data = [path for path in paths if path.endswith(".parquet")]
+        if data and all(map(_REGULAR_PATH.fullmatch, data)):
+            return with_day(discovered).select(self.schema.names)
+
+        if not any(map(_REGULAR_PATH.fullmatch, paths)):
+            paths = listed_files(self._files(folders), self.folder)
+        entries = {path: self.folder.as_pattern(path.partition("/")[0]) for path in paths}
+        irregular = {entry for path, entry in entries.items() if not _REGULAR_PATH.fullmatch(path)}
+        parts = [empty_frame(self.spark, self.schema)]
+        if irregular:
+            parts.append(self._with_path_keys(irregular))
+        if regular := set(entries.values()) - irregular:
+            parts.append(self._discovered(sorted(regular)) or self._with_path_keys(regular))
+        return with_day(append(parts, by_name=True))
+
+    def _discovered(self, folders: Sequence[str]) -> DataFrame | None:
         try:
             return read_folders(self.spark, folders, self.schema, ignoreInvalidPartitionPaths=True)
         except SparkRuntimeException as error:
@@ -58,14 +67,8 @@ class DayFolders(DayTable):
                 raise
             return None
 
-    def _decoded(self, folders: Sequence[str]) -> DataFrame:
-        """The records with each key taken from their file's path if it is there, and else from the file."""
-        files = read_folders(self.spark, folders, self.schema, recursiveFileLookup=True)
-        segments = {f"{key}_folder": path_segment(F.col("_metadata.file_path"), key) for key in PATH_KEYS}
-        # The file path is a URI, so the escapes in a folder's name are themselves escaped.
-        names = {segment: percent_decode(F.col(segment)) for segment in segments}
-        values = {
-            key: F.when(F.isnull(name), F.col(key)).otherwise(partition_value(F.col(name)))
-            for key, name in zip(PATH_KEYS, names)
-        }
-        return with_computed(files.withColumns(segments).withColumns(names), **values)
+    def _files(self, folders: Iterable[str]) -> DataFrame:
+        return read_folders(self.spark, sorted(folders), self.schema, recursiveFileLookup=True)
+
+    def _with_path_keys(self, folders: Iterable[str]) -> DataFrame:
+        return with_folder_columns(self._files(folders), self.folder, PATH_KEYS)

@@ -3,12 +3,14 @@
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emberlake.files import Folder, in_parallel
+from emberlake.functions.casts import sql_text
 from emberlake.functions.text import NULL_PARTITION
 from emberlake.functions.times import parse_day, parse_day_range
 from emberlake.schema import DAY, STORED_SCHEMA
@@ -52,7 +54,7 @@ class DayTable:
         self.folder = Folder(spark, root)
         self.schema = schema
         self.stager = Stager(self.folder)
-        self.after_write: dict[str, Callable[[], None]] = {}
+        self.after_write: dict[str, Callable[[Written], None]] = {}
         self._sub_keys = list(sub_keys)
 
     @staticmethod
@@ -89,11 +91,9 @@ class DayTable:
 
     def partition_keys(self) -> list[str]:
         """The columns that a write turns into folder levels."""
-        sub_keys = self.recover().get("sub_keys")
-        if sub_keys is None:
-            # Before the first write, listing the days makes sure that the folder holds no other layout.
-            self.days()
-            sub_keys = self._sub_keys
+        sub_keys = self.recover().get("sub_keys", self._sub_keys)
+        # Listing the days makes sure that the folder holds no other layout.
+        self.days()
         if self._sub_keys and self._sub_keys != sub_keys:
             raise ValueError(f"the days of {self.folder.uri} are divided by {sub_keys}, not by {self._sub_keys}")
         return [DAY, *sub_keys]
@@ -115,6 +115,28 @@ class DayTable:
         emptying = _parsed(emptying)
         return self._write(rows, emptying, map(self.folder_name, emptying), note)
 
+    def rewrite_files(
+        self,
+        holding: Callable[[DataFrame], DataFrame],
+        change: Callable[[DataFrame], DataFrame],
+        days: Iterable[Day] | None = None,
+        note: Mapping | None = None,
+    ) -> Written:
+        """Replace the rows of some files by what ``change`` makes of them, on any days, and touch no other file.
+
+        The files are those with a row that ``holding`` lets through. Only ``days`` are searched, if they are given.
+        """
+        stored, files = self.days() if days is None else self.days() & set(days), {}
+        if stored:
+            located = self.read(stored).withColumn("file_uri", F.col("_metadata.file_path"))
+            files = dict(holding(located).select("file_uri", DAY).distinct().collect())
+        rows = self.read(files.values())
+        if files:
+            rows = rows.where(f"_metadata.file_path IN ({', '.join(map(sql_text, files))})")
+        levels = len(self.partition_keys()) + 1
+        paths = [unquote("/".join(uri.split("/")[-levels:])) for uri in files]
+        return self._write(change(rows), frozenset(), paths, note)
+
     def _write(
         self, rows: DataFrame, covering: frozenset[Day], replacing: Iterable[str] | None, note: Mapping | None
     ) -> Written:
@@ -123,9 +145,10 @@ class DayTable:
             count = write_partitioned(rows.select(self.schema.names), staging.uri, keys)
             days = frozenset(day_of_folder(name) for name in staging.names() if name.startswith(DAY))
             in_parallel(staging.write_text, [f"{DayTable.folder_name(day)}/{MARKER}" for day in days | covering])
+        written = Written(count, days, covering - days)
         for listener in self.after_write.values():
-            listener()
-        return Written(count, days, covering - days)
+            listener(written)
+        return written
 
     def _read(self, is_wanted: Callable[[Day], bool]) -> DataFrame:
         self.stager.require_finished()

@@ -5,22 +5,30 @@ one replaces only the innermost folders that it has rows for, so a district that
 its old rows. And if either is stopped, the rows that a merge was reading are gone.
 
 Here a write counts from the moment that its plan is noted in ``begun.json``. A stop before that leaves the table
-untouched, and after that the next job finishes the moves. That also holds on an object store, where a folder
-moves file by file. No stored row is ever deleted: the folders that a write replaces stay under ``replaced/``,
-where they can be read like a table to audit or take back a load.
+untouched, and after that the next job finishes the moves. The driver only renames whole folders, where that is a
+single call. Whatever goes file by file, as all does on an object store, is moved by the executors.
+
+No stored row is ever deleted: what a write replaces goes to ``replaced/`` in the journal, where it can be read like a
+table to audit or take back a load. The journal lies beside the root, so every file under the root is the table's.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from emberlake.files import Folder, in_parallel
 from emberlake.scratch import Scratch
+from emberlake.sources.objects import list_objects, move_files
 
 # Each of these files holds the plan of the last write that got so far.
 _BEGUN = "begun.json"
 _CLEARED = "cleared.json"
 _FINISHED = "finished.json"
+# The stores on which a move is a copy. On others than these and mounted ones, it is a call to one name server.
+OBJECT_STORES = {"s3", "s3a", "s3n", "gs"}
 
 
 class UnfinishedWriteError(RuntimeError):
@@ -28,21 +36,21 @@ class UnfinishedWriteError(RuntimeError):
 
 
 class Stager:
-    """Carries out the writes to ``root``, one at a time. ``journal`` must be on the same file system.
+    """Carries out the writes to ``root``, one at a time, with its journal in ``<root>_writes``.
 
     ``name_in_root`` gives the name that a staged folder takes as it is moved in.
     """
 
-    def __init__(self, root: Folder, journal: str | None = None, name_in_root: Callable[[str], str] = str):
+    def __init__(self, root: Folder, name_in_root: Callable[[str], str] = str):
         self.root = root
-        self.journal = Folder(root.spark, journal or root / "_writes")
+        self.journal = Folder(root.spark, f"{root.qualified()}_writes")
         self.name_in_root = name_in_root
 
     @contextmanager
     def writing(self, replacing: Iterable[str] | None = None, note: Mapping | None = None) -> Iterator[Folder]:
         """A place to write folders to. If the block succeeds, their files join the table.
 
-        The table's folders named in ``replacing`` make way first; by default, the namesakes of those written.
+        The table's folders and files in ``replacing`` make way first; by default, the namesakes of those written.
         The entries of ``note`` take effect together with the rows, and :meth:`recover` returns them.
         """
         notes = {**self.recover(), **(note or {})}
@@ -53,23 +61,44 @@ class Stager:
             staging.discard()
             raise
         names = self._staged_names(staging).values() if replacing is None else replacing
-        plan = {"write": staging.name, "replacing": sorted(set(names) & set(self.root.names())), "notes": notes}
+        plan = {"write": staging.name, "replacing": sorted(self._in_root(names)), "notes": notes}
         self.journal.write_json(_BEGUN, plan)
         self._finish(plan)
         staging.discard()
 
     def recover(self) -> dict:
         """Finish a write that was stopped, if there is one, and return the notes of all writes so far."""
+        if self.root.exists("_writes"):
+            # Tables used to keep their journal inside the root.
+            inside = self.root.subfolder("_writes")
+            _move(inside, self.journal, {name: name for name in inside.names()})
         plan, is_finished = self._last_plan()
         if not is_finished:
             self._finish(plan)
         return plan.get("notes", {})
 
-    def require_finished(self) -> None:
-        """Raise if a reader would see only a part of the last write."""
+    def notes(self) -> dict:
+        """The notes of all writes so far, for a reader. Raises if it would see only a part of the last write."""
         plan, is_finished = self._last_plan()
         if not is_finished:
             raise UnfinishedWriteError(f"{self.root.uri} is amid write {plan['write']}; wait for it or run it again")
+        return plan.get("notes", {})
+
+    def require_finished(self) -> None:
+        self.notes()
+
+    def expired(self, keep_for: timedelta) -> DataFrame:
+        """Each ``folder`` of rows that were replaced over ``keep_for`` ago, with its ``n_files`` and ``total_bytes``.
+
+        No job reads these folders, so the store's owner may remove them at any time.
+        """
+        replaced, write = self.journal / "replaced", F.substring_index("object_name", "/", 1)
+        return (
+            list_objects(self.root.spark, replaced)
+            .where(write.rlike(r"^\d{8}T\d{12}$") & (write < _timestamp(keep_for)))
+            .groupBy(F.concat(F.lit(f"{replaced}/"), write).alias("folder"))
+            .agg(F.count("*").alias("n_files"), F.sum("size_bytes").alias("total_bytes"))
+        )
 
     def _last_plan(self) -> tuple[dict, bool]:
         begun, finished = self.journal.read_json(_BEGUN), self.journal.read_json(_FINISHED)
@@ -78,31 +107,38 @@ class Stager:
     def _finish(self, plan: dict) -> None:
         """No new file moves in until all old ones are noted to be out, so a second try never confuses the two."""
         if plan["replacing"] and self.journal.read_json(_CLEARED) != plan:
-            self._move_out(set(plan["replacing"]) & set(self.root.names()))
+            replaced = self.journal.subfolder(f"replaced/{_timestamp()}")
+            _move(self.root, replaced, {name: name for name in self._in_root(plan["replacing"])})
             self.journal.write_json(_CLEARED, plan)
-        self._move_in(self.journal.subfolder(f"staged/{plan['write']}"))
+        staging = self.journal.subfolder(f"staged/{plan['write']}")
+        _move(staging, self.root, self._staged_names(staging))
         self.journal.write_json(_FINISHED, plan)
 
-    def _move_out(self, names: Iterable[str]) -> None:
-        replaced = self.journal.subfolder(f"replaced/{_timestamp()}")
-        replaced.create()
-        in_parallel(lambda name: self.root.move(name, replaced / name), names)
+    def _in_root(self, paths: Iterable[str]) -> set[str]:
+        stored = set(self.root.names())
+        return {path for path in paths if path.partition("/")[0] in stored}
 
-    def _move_in(self, staging: Folder) -> None:
-        names, taken = self._staged_names(staging), set(self.root.names())
+    def _staged_names(self, staging: Folder) -> dict[str, str]:
+        return {name: self.name_in_root(name) for name in staging.names() if not name.startswith(("_", "."))}
 
-        def move(staged_name: str) -> None:
-            if names[staged_name] in taken:
-                staging.subfolder(staged_name).merge_into(self.root.subfolder(names[staged_name]))
-            else:
-                staging.move(staged_name, self.root / names[staged_name])
 
-        self.root.create()
-        in_parallel(move, names)
+def _move(source: Folder, target: Folder, names: Mapping[str, str]) -> None:
+    """Move each ``source / old`` that is still there to ``target / new``, joining any folder of that name."""
+    target.create()
+    scheme, taken = target.qualified().partition(":")[0], set(target.names())
+    one_by_one = {old: new for old, new in names.items() if "/" in old or new in taken}
+    in_tasks = names if scheme in OBJECT_STORES else one_by_one if scheme == "file" else {}
+    if in_tasks:
+        move_files(source, target, in_tasks)
 
-    def _staged_names(self, staging: Folder) -> dict[str, str]:
-        return {name: self.name_in_root(name) for name in staging.names() if not name.startswith(("_", "."))}
+    def rename(old: str) -> None:
+        if old not in one_by_one:
+            source.move(old, target / names[old])
+        elif source.exists(old):
+            source.merge(old, target / names[old])
+
+    in_parallel(rename, names.keys() - in_tasks.keys())
 
 
-def _timestamp() -> str:
-    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+def _timestamp(ago: timedelta = timedelta()) -> str:
+    return f"{datetime.now(UTC) - ago:%Y%m%dT%H%M%S%f}"

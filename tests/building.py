@@ -87,6 +87,5 @@ def ids_by_day(table: DayTable) -> dict[date | None, str]:
 
 
 def data_files(root: Path | str) -> set[str]:
-    """The paths below ``root`` of the data files that a reader sees."""
-    paths = (path.relative_to(root) for path in Path(root).rglob("*.parquet"))
-    return {str(path) for path in paths if path.parts[0] != "_writes"}
+    """The paths below ``root`` of all its Parquet files."""
+    return {str(path.relative_to(root)) for path in Path(root).rglob("*.parquet")}
