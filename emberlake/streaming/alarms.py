@@ -5,6 +5,10 @@ watermark, and keep one small key per distinct alarm in the state store. Each ba
 receipt is looked at, because the state of a repeated batch would otherwise not be saved.
 """
 
+import math
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +25,8 @@ from emberlake.sources.day_table import DayTable
 from emberlake.sources.landed import readable_records
 from emberlake.streaming.runner import BatchReceipt, StreamRun
 
+Span = tuple[int, int]
+
 HOURLY_SCHEMA = struct_of(
     hour_start=TimestampNTZType(), battalion=StringType(), n_records=LongType(), incident_day=DateType()
 )
@@ -60,7 +66,8 @@ def follow_episodes(lines: DataFrame, table: DayTable, run: StreamRun, gap_secon
     """Keep each address's episodes: runs of calls that follow one another by at most ``gap_seconds``.
 
     An episode is filed under the day on which it starts and is never closed, so a late call can still extend
-    it or unite it with the next. Only the days with such an episode are rewritten.
+    it or unite it with the next. The table notes the time that each day's episodes span, so a batch reads only the
+    days that reach its calls, and rewrites only those with an episode that changes.
     """
     fields = readable_records(lines, ["address", "alarm_dttm"])
     calls = with_computed(fields, address=normal_address(), second=seconds_of("alarm_dttm"))
@@ -72,15 +79,32 @@ def follow_episodes(lines: DataFrame, table: DayTable, run: StreamRun, gap_secon
             receipt = BatchReceipt(table, batch_id)
             if receipt.is_applied:
                 return
-            neighbours = table.read().join(pieces, "address", "left_semi").withColumn("is_new", F.lit(False))
+            spans = {day: receipt.state.get(str(day), (-math.inf, math.inf)) for day in table.days()}
+            near = _days_within(gap_seconds, spans, _spans(pieces).values())
+            neighbours = table.read(near).join(pieces, "address", "left_semi").withColumn("is_new", F.lit(False))
             parts = _numbered(neighbours.unionByName(pieces.withColumn("is_new", F.lit(True))), gap_seconds)
             is_touched = F.bool_or("is_new").over(Window.partitionBy("address", "episode"))
             days = days_in(parts.withColumn("is_touched", is_touched).where("is_touched"))
-            table.replace_days(_united(table.read(days).unionByName(pieces), gap_seconds), days, receipt.note())
+            episodes = work.keep(_united(table.read(days).unionByName(pieces), gap_seconds))
+            spans |= dict.fromkeys(days) | _spans(episodes)
+            table.replace_days(episodes, days, receipt.note({str(day): span for day, span in spans.items()}))
 
     return run.for_each_batch(new_calls, extend)
 
 
+def _spans(episodes: DataFrame) -> dict[date, Span]:
+    """Per day, the seconds of the first and the last alarm of the episodes that start on it."""
+    ends = episodes.groupBy(DAY).agg(to_seconds(F.min("first_alarm")), to_seconds(F.max("last_alarm")))
+    return {day: (first, last) for day, first, last in ends.collect()}
+
+
+def _days_within(gap_seconds: int, stored: dict[date, Span | None], new: Collection[Span]) -> list[date]:
+    def is_near(span: Span) -> bool:
+        return any(span[0] - gap_seconds <= last and first <= span[1] + gap_seconds for first, last in new)
+
+    return [day for day, span in stored.items() if span and is_near(span)]
+
+
 def _pieces(calls: DataFrame, gap_seconds: int) -> DataFrame:
     """Calls in one slot of ``gap_seconds`` are surely in one episode, so they are merged before anything is sorted.
 

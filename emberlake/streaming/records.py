@@ -6,11 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType
 
 from emberlake.functions.comparing import FINGERPRINT, fingerprint
-from emberlake.operators.records import with_day
+from emberlake.operators.records import days_in, with_day
 from emberlake.plans.landing import LANDED_SCHEMA, merge_by_id, set_aside
 from emberlake.schema import DAY, RAW_SCHEMA, TEXT_FIELDS, struct_of
 from emberlake.scratch import Scratch, materialize
-from emberlake.sources.day_table import DayTable
+from emberlake.sources.day_table import DayTable, day_of_folder
 from emberlake.sources.landed import readable_records, sort_out
 from emberlake.streaming.runner import BatchReceipt, StreamRun
 
@@ -21,19 +21,27 @@ VERDICT_SCHEMA = f"line_id long, id string, {DAY} date, verdict string"
 def follow_newest_records(lines: DataFrame, table: DayTable, quarantine: DayTable, run: StreamRun) -> StreamingQuery:
     """Keep each id's newest line in ``table`` as a typed record, with the number of lines that the id has had.
 
-    Unreadable lines and those without an id go to ``quarantine``.
+    Unreadable lines and those without an id go to ``quarantine``. The stream's state holds the days on which each id
+    has been, so a batch reads only the days of its own ids, and any that the table held before the stream began.
     """
+    dated = with_day(readable_records(lines, ["id", "incident_date"]).where("id <> ''"))
+    whereabouts = dated.groupBy("id").agg(F.collect_set(F.struct(DAY)).alias("days")).select("days")
+    lines_and_whereabouts = sort_out(lines, need_id=True).unionByName(whereabouts, allowMissingColumns=True)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        receipt = BatchReceipt(table, batch_id)
-        if receipt.is_applied:
-            return
         with Scratch(table.spark, "lines") as work:
-            parsed = work.keep(sort_out(batch, need_id=True))
-            set_aside(parsed, quarantine)
-            merge_by_id(parsed.where("reason IS NULL").withColumn("n_lines", F.lit(1)), table, receipt.note())
+            # Even a repeated batch is read in full, or its state would not be saved.
+            batch = work.keep(batch)
+            receipt = BatchReceipt(table, batch_id)
+            if receipt.is_applied:
+                return
+            state = receipt.state or {"inherited": [table.folder_name(day) for day in table.days()]}
+            days = days_in(batch.select(F.inline("days"))).union(map(day_of_folder, state["inherited"]))
+            set_aside(batch, quarantine)
+            changes = batch.where("days IS NULL AND reason IS NULL").withColumn("n_lines", F.lit(1))
+            merge_by_id(changes, table, receipt.note(state), days)
 
-    return run.for_each_batch(lines, merge)
+    return run.start(lines_and_whereabouts, lambda writer: writer.outputMode("update").foreachBatch(merge))
 
 
 def follow_verdicts(lines: DataFrame, prior: DataFrame, target: str, run: StreamRun) -> StreamingQuery:

@@ -74,6 +74,15 @@ def test_an_upsert_of_new_records_rewrites_nothing(spark, landed, quarantine):
     assert before < data_files(landed.folder.uri)
 
 
+def test_an_upsert_rewrites_only_the_files_that_hold_its_ids(spark, landed, quarantine):
+    stored = [record(name, neighborhood_district=place) for name, place in zip("abc", ["50% +ñ/'"] * 2 + ["Bay"])]
+    DayTable(spark, landed.folder.uri, sub_keys=AREA_KEYS).replace_days(typed_frame(spark, *stored))
+    before = data_files(landed.folder.uri)
+    written = landing.upsert_lines(frame(spark, "landed_records", [line(1, record("a", TUE))]), landed, quarantine)
+    assert written.rows == 2 and ids_by_day(landed) == {MON: "bc", TUE: "a"}
+    assert ["=Bay/" in path for path in before & data_files(landed.folder.uri)] == [True]
+
+
 def test_an_older_line_that_is_merged_later_does_not_win(spark, landed, quarantine):
     for late in (line(1, record("a", TUE), hour=5), line(2, record("a", MON), hour=1)):
         landing.upsert_lines(frame(spark, "landed_records", [late]), landed, quarantine)
@@ -173,7 +182,10 @@ def test_a_published_table_shows_later_loads_and_prunes_days(spark, tmp_path, su
     warehouse.publish(table, name)
     assert spark.table(name).count() == 3
     loaded = [record("d", day, battalion="01", neighborhood_district="A/B=C") for day in (TUE, THU)]
+    # A write renews its own days only, so it does not come across one that another application has stored.
+    DayTable(spark, table.folder.uri).replace_day(typed_frame(spark, record("unseen")), "2023-01-01")
     table.replace_days(typed_frame(spark, *loaded, record("e", THU), record("f", None)), covering=[WED])
+    assert sorted(row.id for row in spark.table(name).collect()) == list("addef")
     answer = warehouse.weekly_battalion_totals(spark, name, TUE, THU)
     assert_same_rows(answer.select("week_start", "battalion", "n_rows").collect(), [(MON, "01", 2), (MON, None, 1)])
     with pytest.raises(ValueError, match="taken"):

@@ -2,7 +2,7 @@
 
 import random
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
 
@@ -19,7 +19,20 @@ from emberlake.sources.inputs import read_input, stream_files
 from emberlake.streaming import alarms, records, snapshots
 from emberlake.streaming.runner import StreamRun
 from tests.awkward import awkward_tables
-from tests.building import MON, TUE, arrow_table, data_files, ids_by_day, line, record, snapshot, stop
+from tests.building import (
+    MON,
+    THU,
+    TUE,
+    WED,
+    arrow_table,
+    data_files,
+    ids_by_day,
+    line,
+    record,
+    snapshot,
+    stop,
+    typed_frame,
+)
 from tests.comparing import assert_matches_sql
 
 
@@ -55,6 +68,12 @@ def shuffled_halves(name: str) -> tuple[list[dict], list[dict]]:
     return rows[::2], rows[1::2]
 
 
+def damage(table: DayTable, day) -> None:
+    """Spoil a day's files on purpose, so that any job that reads them fails."""
+    (path,) = Path(table.folder / table.folder_name(day)).glob("*.parquet")
+    path.write_text("damaged")
+
+
 def assert_matches(result, query: str, data_dir: str) -> None:
     assert_matches_sql(result, plain_sql("emberlake.streaming", query), data_dir)
 
@@ -96,6 +115,18 @@ def test_newest_records_count_each_line_once(spark, tmp_path, awkward_dir):
     assert counted + quarantine.read().count() == len(awkward_tables()["landed_records"])
 
 
+def test_a_batch_of_records_reads_only_the_days_that_its_ids_have_been_on(spark, tmp_path):
+    table = DayTable(spark, tmp_path / "table", records.NEWEST_SCHEMA)
+    DayTable(spark, table.folder.uri).replace_day(typed_frame(spark, record("z"), record("y")), None)
+    quarantine = DayTable(spark, tmp_path / "quarantine", QUARANTINE_SCHEMA)
+    landing = Landing(spark, tmp_path, "landed_records", records.follow_newest_records, table, quarantine)
+    landing.land([line(1, record("a", MON)), line(2, record("b", TUE)), line(3, record("c", TUE))])
+    damage(table, MON)
+    landing.land([line(4, record("b", WED)), line(5, record("z", THU))])
+    rows = table.read([TUE, WED, THU, None]).select("id", DAY, "n_lines").collect()
+    assert sorted(rows) == [("b", WED, 2), ("c", TUE, 1), ("y", None, None), ("z", THU, 1)]
+
+
 def test_hourly_counts_count_resent_records_once(spark, tmp_path, awkward_dir):
     table = DayTable(spark, tmp_path / "table", alarms.HOURLY_SCHEMA)
     Landing(spark, tmp_path, "landed_records", alarms.follow_hourly_counts, table).land_awkward_rows(table)
@@ -129,6 +160,19 @@ def test_a_late_call_unites_two_episodes_across_midnight(spark, tmp_path):
     assert table.read().collect() == [("1 MAIN ST", times[0], times[1], 3, MON)]
 
 
+def test_a_batch_of_calls_reads_only_the_days_whose_episodes_reach_it(spark, tmp_path):
+    def calls(address: str, *times: datetime) -> list[dict]:
+        return [line(number, {"address": address, "alarm_dttm": at.isoformat()}) for number, at in enumerate(times)]
+
+    table = DayTable(spark, tmp_path / "table", alarms.EPISODE_SCHEMA)
+    landing = Landing(spark, tmp_path, "landed_records", alarms.follow_episodes, table)
+    *days_long, last = [datetime(2024, 1, 1) + timedelta(minutes=30 * step) for step in range(160)]
+    landing.land(calls("A", *days_long) + calls("B", datetime(2024, 1, 2, 12)))
+    damage(table, TUE)
+    landing.land(calls("A", last))
+    assert table.read([MON, WED, THU]).collect() == [("A", days_long[0], last, 160, MON)]
+
+
 def test_each_verdict_is_written_once_across_restarts(spark, tmp_path, awkward_dir):
     prior, target = read_input(spark, awkward_dir, "prior_incidents"), str(tmp_path / "verdicts")
     landing = Landing(spark, tmp_path, "landed_records", records.follow_verdicts, prior, target)
