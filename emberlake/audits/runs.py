@@ -10,7 +10,7 @@ from emberlake.sources.recorded import is_walked, page_index, page_records, run_
 
 def completeness(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """Each run's responses, failures, pages and records, and the offset to resume at if it did not finish."""
-    index = materialize(page_index(responses))
+    index = materialize(page_index(responses).drop("days"))
     progress = materialize(run_progress(runs, index))
     walked = F.when(is_walked(), F.col("n_elements"))
     counts = (
@@ -34,7 +34,7 @@ def completeness(runs: DataFrame, responses: DataFrame) -> DataFrame:
 def overlaps(responses: DataFrame) -> DataFrame:
     """The ids that a run received at two or more offsets: the sign that unordered paging also skipped others."""
     return (
-        page_records(responses, materialize(page_index(responses)), ["id"])
+        page_records(responses, ["id"])
         .where("id <> ''")
         .groupBy("run_id", "id")
         .agg(

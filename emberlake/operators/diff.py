@@ -11,14 +11,14 @@ from emberlake.schema import DAY, RAW_SCHEMA, RECORD_FIELDS, TEXT_FIELDS
 from emberlake.scratch import materialize
 
 
-def day_digests(records: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
-    """Each day's ``n_rows`` and a ``digest`` of its rows that ignores their order but not their repeats.
+def day_digests(records: DataFrame, fields: Sequence[str] = RECORD_FIELDS, by: str = DAY) -> DataFrame:
+    """Per day, or other group, ``n_rows`` and a ``digest`` of the rows that ignores their order but not their repeats.
 
     The digest adds up row hashes, so each task sends one row per day and no record moves. However many rows a
     day has, the chance that a change leaves its digest as it was is 1 in 2**64.
     """
     hashes = row_hash(records.schema[name] for name in fields).cast("decimal(20,0)")
-    return records.groupBy(DAY).agg(F.count("*").alias("n_rows"), F.sum(hashes).alias("digest"))
+    return records.groupBy(by).agg(F.count("*").alias("n_rows"), F.sum(hashes).alias("digest"))
 
 
 def compare_digests(source: DataFrame, stored: DataFrame) -> DataFrame:

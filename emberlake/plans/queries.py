@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from emberlake.functions.times import parse_day_range
 from emberlake.operators.records import flat_records, rows_per_day
 from emberlake.operators.stacking import append
-from emberlake.plans import landing, loads, replay, star, summaries, sync, warehouse
+from emberlake.plans import landing, loads, replay, star, summaries, sync, warehouse, widening
 from emberlake.schema import DAY
 from emberlake.scratch import Scratch, materialize
 from emberlake.sources.day_table import DayTable
@@ -35,6 +35,13 @@ def recorded_run_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(DAY, "run_id", "id", "incident_number", "suppression_personnel")
 
 
+def recorded_sync_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the days on which a recorded sync's fetches agree, and show per day which fetch gave how many rows."""
+    table = scratch_table(spark)
+    days = replay.replay_fetches(read_input(spark, data_dir, "sync_responses"), table)
+    return days.join(rows_per_day(table.read()), DAY, "left").fillna({"n_rows": 0})
+
+
 def day_range_backfill(
     spark: SparkSession, data_dir: str, first: str = "2023-11-01", last: str = "2023-12-31"
 ) -> DataFrame:
@@ -69,9 +76,17 @@ def landed_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed line after a load: as the stored record, or as a quarantined line that was not ``accepted``."""
     table, quarantine = scratch_table(spark, landing.LANDED_SCHEMA), scratch_table(spark, landing.QUARANTINE_SCHEMA)
     landing.load_lines(read_input(spark, data_dir, "landed_records"), table, quarantine)
-    accepted = table.read().withColumn("accepted", F.lit(True))
-    rejected = quarantine.read().select("line_id", F.lit(False).alias("accepted"))
-    return flat_records(append([accepted, rejected], by_name=True), "line_id", "accepted", DAY, numeric_point=True)
+    stored = table.read().withColumn("accepted", F.lit(True))
+    accepted = flat_records(stored, "line_id", "accepted", DAY, numeric_point=True)
+    return append([accepted, quarantine.read().select("line_id", F.lit(False).alias("accepted"))], by_name=True)
+
+
+def schema_evolution_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored copy after the landed lines have widened it, as one row per record and filled new field."""
+    table = stored_copy(spark, data_dir, "prior_incidents")
+    quarantine = scratch_table(spark, landing.QUARANTINE_SCHEMA)
+    widening.load_widening(read_input(spark, data_dir, "landed_records"), table, quarantine)
+    return widening.added_values(table, "line_id", DAY, "id")
 
 
 def incident_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,14 @@
-"""Rebuilding the table from recorded runs, without asking the feed again."""
+"""Rebuilding the table from recorded requests, without asking the feed again."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from emberlake.functions.times import exact_day
-from emberlake.operators.records import days_in, typed, with_day
+from emberlake.operators.diff import day_digests
+from emberlake.operators.records import days_in, typed
 from emberlake.schema import DAY, STORED_SCHEMA, struct_of
-from emberlake.scratch import Scratch
+from emberlake.scratch import Scratch, materialize
 from emberlake.sources.day_table import DayTable, Written
 from emberlake.sources.recorded import is_walked, page_index, page_records, run_progress
 
@@ -19,23 +20,55 @@ def replay_runs(runs: DataFrame, responses: DataFrame, table: DayTable) -> Writt
 
     A run with a ``day_arg`` replaces that day, even with nothing; one without replaces each day that it has
     records for. A run with a malformed argument or a missing page changes nothing. Since only a day's last
-    writer matters, all runs are settled together and each day is written once.
+    writer matters, all runs are settled together, and only the last writers' pages are parsed in full.
     """
     with Scratch(table.spark, "replay") as work:
         index = work.keep(page_index(responses))
         accepted = runs.withColumn("run_day", exact_day("day_arg")).where("day_arg IS NULL OR run_day IS NOT NULL")
         applied = work.keep(run_progress(accepted, index).where("is_complete"))
-        pages = work.keep(index.join(applied, "run_id").where(is_walked()))
-
-        history_records = page_records(responses, pages.where("run_day IS NULL"), ["incident_date"])
+        history_pages = index.join(applied.where("run_day IS NULL"), "run_id").where(is_walked())
         claims = (
             applied.where("run_day IS NOT NULL")
             .select(F.col("run_day").alias(DAY), "started_at", "run_id")
-            .union(with_day(history_records).select(DAY, "started_at", "run_id"))
+            .union(history_pages.select(F.explode("days"), "started_at", "run_id"))
         )
         writers = work.keep(claims.groupBy(DAY).agg(F.expr("max_by(run_id, struct(started_at, run_id)) AS run_id")))
 
-        records = typed(page_records(responses, pages.join(writers, "run_id", "left_semi")))
+        records = _walked_records(responses, applied.join(writers, "run_id", "left_semi"))
         is_last_word = F.expr(f"record.run_id = writer.run_id AND record.{DAY} <=> writer.{DAY}")
         filed = records.withColumn(DAY, F.coalesce("run_day", DAY)).alias("record")
         return table.replace_days(filed.join(writers.alias("writer"), is_last_word, "left_semi"), days_in(writers))
+
+
+def replay_fetches(responses: DataFrame, table: DayTable) -> DataFrame:
+    """Store what a recorded sync can vouch for, when it fetched each day several times from a changing feed.
+
+    A fetch is complete if it has every page up to an empty one. Even then it may have skipped or repeated records, so
+    it is trusted only if it holds the same typed records as the day's complete fetch before it. The last trusted
+    fetch replaces its day, and a day without one keeps its rows.
+
+    Returns per day ``n_fetches``, ``n_complete`` and the number of the ``stored_fetch``, which is null if none was.
+    """
+    fetch = F.shiftleft(F.unix_date("feed_day").cast("long"), 32) + F.col("fetch_number")
+    responses = responses.withColumns({"run_id": fetch, "page_offset": F.col("page_number")})
+    fetches = responses.select("run_id", "feed_day", "fetch_number", F.lit(1).alias("page_limit")).distinct()
+    responses = responses.drop("feed_day", "fetch_number")
+    with Scratch(table.spark, "replay") as work:
+        fetches = work.keep(run_progress(fetches, page_index(responses)))
+        complete = fetches.where("is_complete")
+        digests = complete.join(day_digests(_walked_records(responses, complete), by="run_id"), "run_id", "left")
+        content = F.struct("n_rows", "digest")
+        is_confirmed = F.lag(content).over(Window.partitionBy("feed_day").orderBy("fetch_number")) == content
+        confirmed = digests.withColumn("is_confirmed", is_confirmed).where("is_confirmed")
+        trusted = work.keep(confirmed.groupBy("feed_day").agg(F.max("fetch_number").alias("fetch_number")))
+
+        records = _walked_records(responses, complete.join(trusted, trusted.columns, "left_semi"))
+        table.replace_days(records.withColumn(DAY, F.col("feed_day")), days_in(trusted.toDF(DAY, "fetch_number")))
+        counts = fetches.groupBy("feed_day").agg(F.count("*"), F.count_if("is_complete"))
+        days = counts.join(trusted, "feed_day", "left")
+        return materialize(days.toDF(DAY, "n_fetches", "n_complete", "stored_fetch"))
+
+
+def _walked_records(responses: DataFrame, runs: DataFrame) -> DataFrame:
+    """The typed records that some runs, with their progress, passed before they stopped."""
+    return typed(page_records(responses.join(runs, "run_id").where(is_walked())))

@@ -1,6 +1,6 @@
-WITH lines AS (
-  SELECT line_id, readable.* EXCLUDE (line_id), object IS NOT NULL AS accepted
-  FROM landed_records LEFT JOIN {readable_lines} AS readable USING (line_id)
-)
-SELECT line_id, accepted, incident_day, {flat_numeric}
-FROM {typed:lines}
+WITH readable AS {readable_lines}
+SELECT line_id, true AS accepted, incident_day, {flat_numeric}
+FROM {typed:readable}
+UNION ALL BY NAME
+SELECT line_id, false AS accepted
+FROM landed_records ANTI JOIN readable USING (line_id)

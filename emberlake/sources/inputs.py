@@ -5,7 +5,6 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StringType, Times
 
 from emberlake.operators.records import typed
 from emberlake.schema import RAW_SCHEMA, struct_of
-from emberlake.sources.parquet import estimated_bytes_per_core
 
 SCHEMAS = {
     # The feed's current records, and those of the pull from which the stored table was last filled.
@@ -23,6 +22,15 @@ SCHEMAS = {
         fetched_at=TimestampNTZType(),
         body=StringType(),
     ),
+    # Every response of a recorded sync, which fetched each day several times.
+    "sync_responses": struct_of(
+        response_id=LongType(),
+        feed_day=DateType(),
+        fetch_number=IntegerType(),
+        page_number=LongType(),
+        http_status=IntegerType(),
+        body=StringType(),
+    ),
     # Complete snapshots of single days, one row per record.
     "day_snapshots": struct_of(
         snapshot_day=DateType(), snapshot_seq=LongType(), landed_at=TimestampNTZType(), record=RAW_SCHEMA
@@ -34,20 +42,11 @@ SCHEMAS = {
     # A listing of the object store.
     "lake_objects": struct_of(object_name=StringType(), size_bytes=LongType(), modified_at=TimestampNTZType()),
 }
-# The tables that hold JSON text, and their unique keys.
-_JSON_TABLES = {"feed_pages": "response_id", "landed_records": "line_id"}
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the data folder, with its declared schema.
-
-    JSON is small on disk and slow to parse, so a table of it that is too small to split is spread over the cores.
-    """
-    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    if name in _JSON_TABLES and estimated_bytes_per_core(rows) < _SMALLEST_SPLIT_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism, _JSON_TABLES[name])
-    return rows
+    """A table of the data folder, with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_typed(spark: SparkSession, data_dir: str, name: str = "source_incidents") -> DataFrame:

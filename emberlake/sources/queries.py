@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from emberlake.functions.times import parse_day
 from emberlake.operators.records import cast_integers, flat_records
 from emberlake.schema import DAY
-from emberlake.scratch import materialize
 from emberlake.sources.inputs import read_input
-from emberlake.sources.recorded import page_index, page_records
+from emberlake.sources.recorded import page_records
 from emberlake.sources.scratch_tables import stored_copy
 
 
@@ -18,6 +17,5 @@ def day_slice(spark: SparkSession, data_dir: str, day: str = "2023-12-31") -> Da
 
 def recorded_page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records in the recorded responses, taking each page once despite retries."""
-    responses = read_input(spark, data_dir, "feed_pages")
-    records = cast_integers(page_records(responses, materialize(page_index(responses))))
+    records = cast_integers(page_records(read_input(spark, data_dir, "feed_pages")))
     return flat_records(records, "run_id", "page_offset", "element_index", numeric_point=True)

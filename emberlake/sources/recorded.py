@@ -6,40 +6,51 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from emberlake.functions.json_text import json_array_objects, json_array_size
+from emberlake.functions.json_text import json_array_objects
+from emberlake.functions.times import day_of
 from emberlake.operators.hints import with_computed
 from emberlake.schema import RAW_SCHEMA, RECORD_FIELDS
+from emberlake.scratch import materialize
+
+PAGE_KEYS = ["run_id", "page_offset"]
 
 
 def page_index(responses: DataFrame) -> DataFrame:
     """One narrow row for each run and offset that was requested.
 
     A response is good if it has status 200 and a valid JSON array as its body, and the last good one is the
-    page. ``response_id`` and ``n_elements`` describe it, and are null if there is none. No body is shuffled.
+    page. ``response_id``, ``n_elements`` and the ``days`` of its records describe it, and are null if there is none.
+    No body is shuffled.
     """
-    sized = with_computed(responses, size=F.when(F.col("http_status") == 200, json_array_size(F.col("body"))))
+    parsed = with_computed(responses, elements=F.when(F.col("http_status") == 200, _objects(["incident_date"])))
+    days = F.array_distinct(F.transform(F.array_compact("elements"), lambda record: day_of(record.incident_date)))
+    described = parsed.select(*PAGE_KEYS, "response_id", F.array_size("elements").alias("size"), days.alias("days"))
     good_id = F.when(F.col("size").isNotNull(), F.col("response_id"))
-    return sized.groupBy("run_id", "page_offset").agg(
+    return described.groupBy(PAGE_KEYS).agg(
         F.max(good_id).alias("response_id"),
         F.max_by("size", good_id).alias("n_elements"),
+        F.max_by("days", good_id).alias("days"),
         F.count("*").alias("n_responses"),
         F.count_if(F.isnull("size")).alias("n_failed"),
     )
 
 
-def page_records(responses: DataFrame, pages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
-    """The raw ``fields`` and ``element_index`` of each object on ``pages``, after the columns of ``pages``.
+def page_records(responses: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
+    """The ``element_index`` and raw ``fields`` of each object on each page, after its response's other columns.
 
-    ``pages`` is a part of the :func:`page_index`.
+    Most pages were answered once, and need no choosing: a bad body just gives no record. So only the pages with
+    several answers are indexed, and the few superseded responses are left out of a scan that parses each body once.
     """
-    schema = StructType([RAW_SCHEMA[name] for name in fields])
-    elements = F.posexplode(json_array_objects(F.col("body"), schema)).alias("element_index", "record")
+    answered = responses.where("http_status = 200")
+    contested = materialize(answered.groupBy(PAGE_KEYS).count().where("count > 1"))
+    winners = page_index(answered.join(contested, PAGE_KEYS, "left_semi")).withColumnRenamed("response_id", "winner")
+    superseded = materialize(answered.join(winners, PAGE_KEYS).where("response_id < winner").select("response_id"))
+    carried = responses.drop("body").columns
     return (
-        responses.select("response_id", "body")
-        .join(pages.where("n_elements > 0"), "response_id")
-        .select(*pages.columns, elements)
+        answered.join(superseded, "response_id", "left_anti")
+        .select(*carried, F.posexplode(_objects(fields)).alias("element_index", "record"))
         .where("record IS NOT NULL")
-        .select(*pages.columns, "element_index", "record.*")
+        .select(*carried, "element_index", "record.*")
     )
 
 
@@ -74,3 +85,7 @@ def run_progress(runs: DataFrame, index: DataFrame) -> DataFrame:
 def is_walked() -> Column:
     """Whether a page, joined with its :func:`run_progress`, is one that the run passed before it stopped."""
     return F.expr("page_offset >= 0 AND page_offset < stop_offset AND try_mod(page_offset, page_limit) = 0")
+
+
+def _objects(fields: Sequence[str]) -> Column:
+    return json_array_objects(F.col("body"), StructType([RAW_SCHEMA[name] for name in fields]))
