@@ -8,17 +8,19 @@ import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from emberlake.audits import store
 from emberlake.functions.times import GRAINS, parse_day
 from emberlake.operators.records import typed
-from emberlake.plans import compaction, landing, loads, replay, star, summaries, sync, warehouse
+from emberlake.plans import compaction, landing, loads, replay, star, summaries, sync, warehouse, widening
 from emberlake.reports import dimensions
 from emberlake.schema import AREA_KEYS, RAW_SCHEMA, STORED_SCHEMA
+from emberlake.scratch import Scratch
 from emberlake.session import build_session
 from emberlake.sources.day_folders import DayFolders
 from emberlake.sources.day_table import DayTable, Written
@@ -27,6 +29,8 @@ from emberlake.sources.exports import FORMATS, write_export
 from emberlake.sources.feed import PAGE_SIZE, Feed, PagedFeed, TableFeed
 from emberlake.sources.inputs import read_input, stream_files
 from emberlake.sources.landed import read_export, read_lines
+from emberlake.sources.objects import list_objects
+from emberlake.sources.open_store import read_store
 from emberlake.streaming import alarms, records, snapshots
 from emberlake.streaming.runner import StreamRun
 
@@ -62,6 +66,7 @@ _ARGUMENTS = {
     "--source-format": dict(choices=("parquet", "json"), default="parquet", help="(default: %(default)s)"),
     "--target": dict(required=True, help="the folder to write"),
     "--quarantine": dict(required=True, help="the folder for lines that cannot be used"),
+    "--keep-days": dict(type=float, default=30, help="how long replaced rows are wanted (default: %(default)s)"),
     "--prior": dict(required=True, help="a Parquet export of the raw records to check against"),
     "--data": dict(required=True, help="a folder of tables named <table>.parquet"),
     "--by": dict(nargs="*", default=dimensions.DIMENSIONS, help="any of period, district, battalion, or other fields"),
@@ -112,6 +117,7 @@ def build_parser() -> ArgumentParser:
     add("sync", _sync, *_FEED, *_TABLE)
     add("replay", _replay, "--data", "--target")
     add("land", _land, "--source", "--target", "--quarantine")
+    add("widen", _widen, "--source", "--target", "--quarantine")
     add("upsert", _upsert, "--source", "--target", "--quarantine")
     add("compact", _compact, "--source", "--target")
     add("summarize", _summarize, "first", "last", *_TABLE, "--target")
@@ -119,6 +125,11 @@ def build_parser() -> ArgumentParser:
     add("report", _report, "first", "last", *_TABLE, "--by", "--grain", "--totals", *_OUTPUT)
     add("extract", _extract, *_TABLE, *_OUTPUT)
     add("sql", _sql, "statement", "--table", *_OUTPUT)
+    add("open", _open, "--source", *_OUTPUT)
+    add("list", _list, "--source", *_OUTPUT)
+    add("inventory", _inventory, "--source", *_OUTPUT)
+    add("plan-backfill", _plan_backfill, "--source", *_FEED, *_OUTPUT)
+    add("expired", _expired, "--table", "--keep-days", *_OUTPUT)
     add("follow-snapshots", _follow_snapshots, *_STREAM)
     add("follow-figures", _follow_figures, *_STREAM)
     add("follow-records", _follow_records, *_STREAM, "--quarantine")
@@ -206,6 +217,12 @@ def _land(spark: SparkSession, args: Namespace) -> landing.LineCounts:
     return landing.load_lines(read_lines(spark, args.source), table, _quarantine(spark, args))
 
 
+def _widen(spark: SparkSession, args: Namespace) -> str:
+    """Add the records of JSON Lines files to a table, with a new column for each field that it lacks."""
+    added = widening.load_widening(read_lines(spark, args.source), _target(spark, args), _quarantine(spark, args))
+    return "\n".join(f"added {name!r} as {widening.column_of(name)}" for name in added) or "no field added"
+
+
 def _upsert(spark: SparkSession, args: Namespace) -> Written:
     """Merge the records of JSON Lines files into a table by id."""
     table = _target(spark, args, landing.LANDED_SCHEMA)
@@ -245,6 +262,32 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.sql(args.statement)
 
 
+def _open(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read a Parquet store of any layout as one table, with every file column and key=value folder."""
+    return read_store(spark, args.source)
+
+
+def _list(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List every file of a store, with its size and time."""
+    return list_objects(spark, args.source)
+
+
+def _inventory(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count the files and bytes per partition of a store of bare day folders."""
+    return store.inventory(_list(spark, args), prefix="")
+
+
+def _plan_backfill(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the days of a store of bare day folders that need reloading from the feed, and why."""
+    source = typed(_feed(spark, args).fetch(spark, Scratch(spark, "fetch")))
+    return store.days_to_reload(_list(spark, args), source, prefix="")
+
+
+def _expired(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the folders of replaced rows that have been kept long enough, and may be removed."""
+    return _existing(DayTable(spark, args.table)).stager.expired(timedelta(days=args.keep_days))
+
+
 def _follow_snapshots(spark: SparkSession, args: Namespace) -> None:
     """Let each landing day snapshot replace its day."""
     table = _target(spark, args, snapshots.SNAPSHOT_TABLE_SCHEMA)

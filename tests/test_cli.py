@@ -106,6 +106,22 @@ def test_landing_lines_are_checked_and_merged(spark, run, tmp_path):
     assert ids_by_day(DayTable(spark, tmp_path / "table")) == {TUE: "a"}
 
 
+def test_a_store_is_listed_audited_and_opened(run, export, tmp_path):
+    store = tmp_path / "store"
+    for _ in range(2):
+        run("load", MON, feed=export, table=store, layout="folders")
+    assert f"{MON}/_SUCCESS" in run("list", source=store)
+    assert "B01" in run("inventory", source=store) and "B01" in run("open", source=store)
+    assert run("plan-backfill", source=store, feed=export).count("missing") == 2
+    assert "store_writes/replaced/" in run("expired", table=store, keep_days=0)
+
+
+def test_widening_reports_the_new_fields(run, tmp_path):
+    (tmp_path / "lines.jsonl").write_text(json.dumps(record("a", shift="night")))
+    folders = {"source": tmp_path / "lines.jsonl", "target": tmp_path / "table", "quarantine": tmp_path / "bad"}
+    assert run("widen", **folders) == "added 'shift' as shift\n"
+
+
 def test_recorded_runs_are_replayed(spark, run, awkward_dir, tmp_path):
     report = run("replay", data=awkward_dir, target=tmp_path)
     assert int(report.split()[0]) == DayTable(spark, tmp_path).read().count() > 0
