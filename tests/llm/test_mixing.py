@@ -33,8 +33,8 @@ def test_every_stretch_of_the_mix_has_the_target_proportions(spark):
     sizes = Counter()
     for _, text, source in rows:
         sizes[source] += len(words_of(text))
-    targets = targets_by_resharing(sizes, weights, 1.5, 2)
-    mix = mix_sources(documents(spark, rows, SCHEMA), weights_frame(spark, weights.items()), 1.5, 2)
+    targets = targets_by_resharing(sizes, weights, 1.25, 2)
+    mix = mix_sources(documents(spark, rows, SCHEMA), weights_frame(spark, weights.items()), 1.25, 2)
 
     drawn, taken, by_document = mix.documents.orderBy("mix_position").collect(), Counter(), Counter()
     assert [row.mix_position for row in drawn] == list(range(len(drawn)))
@@ -44,7 +44,7 @@ def test_every_stretch_of_the_mix_has_the_target_proportions(spark):
         by_document[row.doc_id] += len(words_of(row.text))
         progress = taken.total() / sum(targets.values())
         assert all(abs(taken[source] - progress * target) < 40 for source, target in targets.items())
-    assert 0 <= 1.5 * sizes.total() - taken.total() < 20
+    assert 0 <= 1.25 * sizes.total() - taken.total() < 20
 
     accounts = sorted(mix.accounts.collect())
     assert accounts == [
@@ -52,7 +52,7 @@ def test_every_stretch_of_the_mix_has_the_target_proportions(spark):
         for doc_id, text, source in rows
     ]
     assert {row.taken / row.size for row in accounts} == {0, 1, 2}
-    again = mix_sources(documents(spark, rows[::-1], SCHEMA, 1), weights_frame(spark, weights.items()), 1.5, 2)
+    again = mix_sources(documents(spark, rows[::-1], SCHEMA, 1), weights_frame(spark, weights.items()), 1.25, 2)
     assert sorted(again.accounts.collect()) == accounts
 
 
