@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
+from emberlake.llm import __main__ as command
 from emberlake.llm import queries
 from emberlake.plain_sql import plain_sql
 from tests.comparing import assert_matches_sql
@@ -82,3 +83,9 @@ def test_each_source_comes_within_a_document_of_its_target(spark, larger_sample_
     targets = targets_by_resharing(sizes, dict(zip(sorted(sizes), [5, 2, 1] * len(sizes))), 1.5, 2)
     assert by_source.target.first().to_dict() == pytest.approx(targets)
     assert ((by_source.taken.sum() - by_source.target.first()).abs() <= by_source["size"].max()).all()
+
+
+def test_the_command_writes_a_named_query(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command, "build_session", lambda: spark)
+    command.main(["nearest_neighbours", "--data", sample_dir, "--out", str(tmp_path / "hits.parquet")])
+    assert set(table(tmp_path, "hits")["rank"]) == set(range(1, 11))
