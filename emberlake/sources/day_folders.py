@@ -44,8 +44,7 @@ class DayFolders(DayTable):
         """
         discovered = self._discovered(folders)
         paths = listed_files(discovered, self.folder) if discovered else []
-        data = [path for path in paths if path.endswith(".parquet")]
-        if data and all(map(_REGULAR_PATH.fullmatch, data)):
+        if paths and all(map(_REGULAR_PATH.fullmatch, paths)):
             return with_day(discovered).select(self.schema.names)
 
         if not any(map(_REGULAR_PATH.fullmatch, paths)):

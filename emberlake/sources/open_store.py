@@ -28,17 +28,17 @@ def read_store(spark: SparkSession, root: str) -> DataFrame:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         return spark.range(0).select()
-    data = [path for path in listed_files(files, folder) if path.endswith(".parquet")]
-    keys = {name.partition("=")[0] for path in data for name in path.split("/")[:-1] if name.find("=") > 0}
+    folders = {name for path in listed_files(files, folder) for name in path.split("/")[:-1]}
+    keys = {name.partition("=")[0] for name in folders if name.find("=") > 0}
     return with_folder_columns(files, folder, sorted(keys))
 
 
 def listed_files(files: DataFrame, root: Folder) -> list[str]:
-    """The paths below ``root`` that Spark has listed for a scan. The store is not asked again."""
+    """The paths below ``root`` of the data files that Spark has listed for a scan. The store is not asked again."""
     # The list crosses from the JVM as one text, since it would otherwise take a call per file.
     uris = getattr(root.spark._jvm, "org.apache.hadoop.util.StringUtils").join("\n", files._jdf.inputFiles())
-    depth = root.depth()
-    return [unquote(urlsplit(uri).path.split("/", depth + 1)[-1]) for uri in uris.split("\n") if uri]
+    depth, paths = root.depth(), (urlsplit(uri).path for uri in uris.split("\n") if uri.endswith(".parquet"))
+    return [unquote(path.split("/", depth + 1)[-1]) for path in paths]
 
 
 def with_folder_columns(files: DataFrame, root: Folder, keys: Iterable[str]) -> DataFrame:
