@@ -84,12 +84,12 @@ def similarity_classes(
         return materialize(classes if count_links else classes.drop("n_links"))
 
 
-def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8, **tuning) -> DataFrame:
     """Of each component of :func:`similarity_classes`, the document with the smallest ``doc_id``, with all columns.
 
     Texts without words link to nothing, so they stay. Of rows that repeat both ``doc_id`` and text, one stays.
     """
-    firsts = similarity_classes(docs, width, threshold, count_links=False).where("doc_id = component_id")
+    firsts = similarity_classes(docs, width, threshold, count_links=False, **tuning).where("doc_id = component_id")
     rows = boxed(docs, doc_id=F.col("doc_id"), text_hash=text_hash()).join(firsts, ["doc_id", "text_hash"], "semi")
     return unboxed(one_per_key(rows, "doc_id", "text_hash"))
 

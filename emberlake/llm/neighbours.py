@@ -24,7 +24,7 @@ from emberlake.scratch import Scratch
 _NO_NODE = -1
 # Random cycles through all nodes are never pruned, so that every node can be reached, even in far-apart clusters.
 _CYCLES, _ENTRY_POINTS = 3, 64
-_ROUNDS_PER_PASS, _EXPANDED_PER_STEP, _AT_ONCE = 3, 4, 128
+_TURNS_PER_PASS, _EXPANDED_PER_STEP, _AT_ONCE = 3, 4, 128
 
 
 class Graph(ArrayRow):
@@ -88,7 +88,7 @@ def build_graph(
     """The edges of each point, padded with -1, and the points at which a search starts.
 
     The graph starts out random, and two passes refine it, the first with strict pruning. A pass takes its points in
-    a few rounds, and after each offers every new edge to its target, the other way round.
+    a few turns, and after each offers every new edge to its target, the other way round.
     """
     count = len(points)
     edges = rng.integers(0, count, (count, degree + _CYCLES), np.int32)
@@ -103,7 +103,7 @@ def build_graph(
         edges[nodes, :degree] = robust_prune(points, nodes, candidates, degree, relaxation)
 
     for relaxation in (1.0, alpha):
-        for turn in np.array_split(rng.permutation(count), min(count, _ROUNDS_PER_PASS)):
+        for turn in np.array_split(rng.permutation(count), min(count, _TURNS_PER_PASS)):
             for nodes in _batches(turn):
                 adopt(nodes, beam_search(points, edges, entries, points[nodes], width), relaxation)
             sources, columns = np.nonzero(edges[turn, :degree] != _NO_NODE)
