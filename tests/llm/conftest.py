@@ -3,8 +3,23 @@ from pathlib import Path
 
 import pytest
 
+from emberlake.session import overriding
+
 
 @pytest.fixture(scope="session")
 def tokenizer_dir() -> Path:
     """The folder that holds the tokenizers' vocabulary files."""
     return Path(os.environ["TOKENIZER_DIR"])
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Nothing is broadcast by size, partitions are not merged, and a task or group reaches Python in many batches."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+        "spark.sql.shuffle.partitions": "4",
+    }
+    with overriding(spark, settings):
+        yield

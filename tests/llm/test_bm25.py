@@ -40,6 +40,7 @@ def corpus(spark):
 
 
 @pytest.mark.parametrize("k, k1, b", [(10, 1.2, 0.75), (1, 2.0, 0.3), (150, 0.5, 1.0)])
+@pytest.mark.usefixtures("as_if_large")
 def test_agrees_with_brute_force_over_many_shards_and_segments(spark, corpus, k, k1, b):
     (rows, index), rng = corpus, random.Random(k)
     texts = [text for _, text in rows[:8] + rows[::50]] + ["LAST", "unknown", "w2 w2 unknown", rows[-1][1]]

@@ -44,6 +44,7 @@ class PlainModel:
 
 
 @pytest.mark.parametrize("order", [1, 3])
+@pytest.mark.usefixtures("as_if_large")
 def test_agrees_with_a_plain_model_over_many_blocks(spark, order):
     rows = families(seed=order)
     model = PlainModel([text for doc_id, text in rows if doc_id % 3], order)

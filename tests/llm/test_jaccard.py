@@ -42,6 +42,7 @@ def test_agrees_with_brute_force_over_many_blocks_and_tiles(spark, width, thresh
     assert found == classes_by_brute_force(rows, width, threshold)
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_a_large_group_of_near_copies_loses_no_link(spark):
     rng = random.Random(1)
     base = random_words(rng, 100)

@@ -69,6 +69,7 @@ def test_mixed_texts_are_cut_into_spans_and_a_loan_word_is_not(spark, model):
     ]
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_texts_without_letters_or_in_an_unknown_script(spark, model):
     letterless = [None, "", " \n", "12 + 3", "😀 ² \x00", None]
     assert identified(spark, model, [*letterless, "αβγ δε"]) == [("und", 0, [])] * 6 + [("north", 0, [(0, 2, "north")])]

@@ -26,6 +26,7 @@ def weights_frame(spark, weights):
     return documents(spark, weights, "source string, weight double")
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_every_stretch_of_the_mix_has_the_target_proportions(spark):
     rng, weights = random.Random(0), {"hot": 1.0, "small": 5.0, "b": 2.0, "c": 2.5, None: 0.5}
     sources = rng.choices(list(weights), [50, 2, 20, 15, 13], k=3000)

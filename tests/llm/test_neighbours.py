@@ -12,6 +12,7 @@ def nearest_by_brute_force(vectors: np.ndarray, query: int, k: int = 10) -> list
     return [other for other in order[: k + 1] if other != query][:k]
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_recall_over_several_shards_with_a_hot_vector(spark):
     vectors = np.random.default_rng(0).normal(size=(3000, 24))
     vectors[::3] = vectors[0]

@@ -76,6 +76,7 @@ def test_sequences_give_back_every_piece_without_gaps(spark, tokenizer_dir):
         assert ids_of(by_sequence[number].ids)[length:] == [0] * (64 - length if length.bit_count() > 1 else 0)
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_a_hot_length_is_placed_alike_however_the_input_is_split(spark):
     length = F.when(F.col("id") % 3 == 0, 16).otherwise(F.col("id") % 15 + 1).alias("length")
     pieces = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit(0).alias("start"), length)

@@ -58,6 +58,7 @@ def test_windows_overlap_and_cover_every_word():
         assert own[0] == 0 and own[-1] == max(length - WINDOW, 0) and all(0 < step < WINDOW for step in np.diff(own))
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_unseen_texts_are_told_apart(spark, model):
     rng, labels = random.Random(1), [number % 2 == 0 for number in range(200)]
     found = scored(spark, model, [labelled_text(rng, toxic) for toxic in labels])

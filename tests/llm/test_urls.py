@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from emberlake.llm.urls import filter_urls, validity_intervals
@@ -24,6 +25,7 @@ def verdict_by_brute_force(url, at, entries):
     return False, None, None, None
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_agrees_with_brute_force_when_one_host_is_hot(spark):
     rng = random.Random(0)
     hosts = ["hot.example"] * 4 + ["a.hot.example", "b.a.hot.example", "not-hot.example", "example", "x.test"]
