@@ -47,6 +47,7 @@ def score_texts(docs: DataFrame, train: Column, order: int = 3, block_bytes: int
         counts = [corpus.total(partial(_ngrams, n=n), count=np.add) for n in range(order, 0, -1)][::-1]
         n_train, n_distinct = counts[0].overall()
         held_out = corpus.map(partial(_held_out_counts, n_train=n_train), "cell long, tokens long", *counts)
+        held_out = work.keep(held_out.groupBy("cell").agg(F.sum("tokens").alias("tokens")))
         weights = _learn_weights(held_out, order, uniform=1 / (n_distinct + 1))
         scores = partial(_scores, n_train=n_train, n_distinct=n_distinct, weights=weights)
         scored = materialize(corpus.map(scores, _SCORES, *counts))
@@ -122,8 +123,7 @@ def _learn_weights(held_out: DataFrame, order: int, uniform: float) -> np.ndarra
         estimates = np.insert(estimates, 0, uniform, axis=1)[:, : components(bucket)]
         return pa.table({"bucket": [bucket], "weights": [mixture_weights(estimates, counts["tokens"].to_numpy())]})
 
-    counts = held_out.groupBy("cell").agg(F.sum("tokens").alias("tokens"))
-    by_bucket = counts.withColumn("bucket", F.shiftright("cell", 8 * order)).groupBy("bucket")
+    by_bucket = held_out.withColumn("bucket", F.shiftright("cell", 8 * order)).groupBy("bucket")
     learned = dict(by_bucket.applyInArrow(learn, "bucket long, weights array<double>").collect())
     weights = np.zeros((order * _BUCKETS_PER_ORDER, order + 1))
     for bucket, row in enumerate(weights):
