@@ -6,9 +6,9 @@
    folds up exact copies, and filled-in templates, however many there are.
 3. Each profile signs a prefix of its order: rare shingles singly, frequent ones in pairs or triples, for which the
    prefix is extended. Two linked profiles always share a signature.
-4. The holders of a signature gather around the first of them, and each gathering is verified by exact intersection.
-   A large one is cut into tiles of bounded size. A tile returns a spanning forest and counts, and never its pairs.
-   Profiles that turn out to be connected to the first need no comparing with each other, unless links are counted.
+4. The holders of a signature gather around the most typical of them, their *host*, and each gathering is verified by
+   exact intersection. A large one is cut into tiles of bounded size, which return a spanning forest and counts, and
+   never their pairs. Guests that are found to be connected to the host need no comparing with each other.
 5. The forests are joined into connected components.
 """
 
@@ -35,7 +35,7 @@ from emberlake.scratch import Scratch, materialize
 _BASE = 0xD1342543DE82EF95
 _PROFILE = ["n_shingles", "n_shared", "digest", "second_digest"]
 _SETS = f"doc_id long, text_hash long, {', '.join(f'{name} long' for name in _PROFILE)}, shingles binary, counts binary"
-_SIGNED = "node long, n_shingles long, n_shared long, signature long, reach long, indexed boolean"
+_SIGNED = "node long, n_shingles long, n_shared long, typicality double, signature long, reach long, indexed boolean"
 _SHINGLES_PER_TILE_ROW = 512
 _MATRIX_COLUMNS = 2048
 
@@ -174,9 +174,12 @@ def _sign(batches: Iterator[pa.RecordBatch], least: Fraction, class_limits: Sequ
                 arities = (np.searchsorted(class_limits, counts[elsewhere]) + 1).tolist()
                 found = prefix_signatures(shingles, arities, profile["n_shingles"], least, len(class_limits) + 1)
                 signed.append(np.array(list(found), np.int64).reshape(-1, 3))
-            holders = profiles.select(["node", "n_shingles", "n_shared"]).take(arrays.owners([*map(len, signed)]))
+            counts, bounds = arrays.unpack(profiles["counts"], np.int64)
+            holders = {name: profiles[name].to_numpy() for name in ("node", "n_shingles", "n_shared")}
+            # Among near copies, the one with the commonest shingles is the one that most others link to.
+            holders["typicality"] = arrays.sums(counts, bounds) / holders["n_shingles"]
+            columns = {name: np.repeat(values, [*map(len, signed)]) for name, values in holders.items()}
             signature, reach, indexed = np.concatenate(signed).T
-            columns = dict(zip(holders.column_names, holders.columns))
             yield pa.record_batch(columns | {"signature": signature, "reach": reach, "indexed": indexed > 0})
 
 
@@ -186,7 +189,7 @@ def _gatherings(signed: DataFrame, work: Scratch, tile_rows: int) -> DataFrame:
     Near copies share many signatures but few hosts, so a set travels about once, and not once per signature or pair.
     """
     hosts = signed.groupBy("signature").agg(
-        F.min(F.when(F.col("indexed"), F.col("node"))).alias("host"),
+        F.max(F.when(F.col("indexed"), F.struct("typicality", "node"))).node.alias("host"),
         F.min(F.when(F.col("indexed"), F.col("n_shingles"))).alias("smallest"),
         F.count("*").alias("holders"),
     )
@@ -202,8 +205,8 @@ def _gatherings(signed: DataFrame, work: Scratch, tile_rows: int) -> DataFrame:
 def _forests(guests: DataFrame, profiles: DataFrame, least: Fraction, count_links: bool, work: Scratch) -> DataFrame:
     """Per tile and linked profile: its ``root`` there, and its ``links`` to the documents of other profiles.
 
-    In a gathering of several slices, each slice first meets the host, and settles the guests that it connects to it.
-    The others are dealt into ``open`` slices, and each open slice meets every slice.
+    To count links, every slice of a gathering meets every other. Otherwise each slice first meets only itself and the
+    host. The guests that this leaves apart from the host are dealt into ``open`` slices, which meet all others.
     """
 
     def verified(rows: DataFrame, own: Column, others: Column) -> DataFrame:
@@ -216,27 +219,34 @@ def _forests(guests: DataFrame, profiles: DataFrame, least: Fraction, count_link
     def up_to(count: Column) -> Column:
         return F.sequence(F.lit(0), count - 1)
 
-    crowds = guests.where("slices > 1")
-    if count_links or crowds.isEmpty():
+    if count_links:
         return verified(guests, dealt("slices"), up_to(F.col("slices")))
-
     visited = F.when(F.col("node") == F.col("host"), up_to(F.col("slices"))).otherwise(F.array(dealt("slices")))
-    first = verified(crowds, F.lit(None), visited)
-    settled = work.keep(first.where("with_host").select("host", "node", "with_host").distinct())
+    first, crowds = verified(guests, F.lit(None), visited), guests.where("slices > 1")
+    if crowds.isEmpty():
+        return first
+
+    known = _components(first)
+    settled = crowds.join(known, "node").join(known.toDF("host", "component"), ["host", "component"], "semi")
+    settled = work.keep(settled.select("host", "node", F.lit(True).alias("with_host")))
     counts = work.keep(settled.groupBy("host").agg(F.count("*").alias("settled")))
-    guests = guests.join(counts, "host", "left").join(settled, ["host", "node"], "left").fillna({"settled": 0})
+    crowds = crowds.join(counts, "host", "left").join(settled, ["host", "node"], "left").fillna({"settled": 0})
     shares = {"open": F.col("guests") - F.col("settled"), "closed": F.col("settled")}
-    guests = guests.withColumns({name: F.ceil(F.col("slices") * n / F.col("guests")) for name, n in shares.items()})
+    crowds = crowds.withColumns({name: F.ceil(F.col("slices") * n / F.col("guests")) for name, n in shares.items()})
     own = F.when(F.col("with_host"), F.col("open") + dealt("closed")).otherwise(dealt("open"))
     others = up_to(F.col("open") + F.when(F.col("with_host"), 0).otherwise(F.col("closed")))
-    return first.union(verified(guests.where("open > 0"), own, others))
+    return first.union(verified(crowds.where("open > 0"), own, others))
+
+
+def _components(forests: DataFrame) -> DataFrame:
+    return connected_components(forests.select(F.col("node").alias("a"), F.col("root").alias("b")))
 
 
 def _verified(guests: DataFrame, profiles: DataFrame, least: Fraction, count_once: bool) -> DataFrame:
     """Send each guest's set to a tile for each of its ``meetings`` of its ``own`` slice with an ``other``."""
 
     def verify(key: tuple, tile: pa.Table) -> pa.Table:
-        return _tile_links(tile, *(part.as_py() for part in key), least)
+        return _tile_links(tile, key[1].as_py(), key[2].as_py(), least)
 
     joins = guests.groupBy("node").agg(F.collect_list(F.struct("host", "meetings")).alias("joins"))
     earlier_hosts = F.filter("joins.host", lambda other: (other < F.col("host")) & count_once).alias("earlier_hosts")
@@ -247,11 +257,11 @@ def _verified(guests: DataFrame, profiles: DataFrame, least: Fraction, count_onc
         .select(*profile, "host", earlier_hosts, F.inline("meetings"))
         .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
         .groupBy("host", "low", "high")
-        .applyInArrow(verify, "host long, node long, root long, links long, with_host boolean")
+        .applyInArrow(verify, "node long, root long, links long")
     )
 
 
-def _tile_links(tile: pa.Table, host: int, low: int, high: int, least: Fraction) -> pa.Table:
+def _tile_links(tile: pa.Table, low: int, high: int, least: Fraction) -> pa.Table:
     nodes, sizes, members, slices = (tile[name].to_numpy() for name in ("node", "n_shingles", "members", "own"))
     left, right = np.flatnonzero(slices == low), np.flatnonzero(slices == high)
     common = _intersections(*arrays.unpack(tile["shingles"], np.uint64), left, right)
@@ -269,8 +279,7 @@ def _tile_links(tile: pa.Table, host: int, low: int, high: int, least: Fraction)
         np.minimum.at(root, a[apart], root[b[apart]])
         np.minimum.at(root, b[apart], root[a[apart]])
         root = root[by_node[root]]
-    forest = {"host": np.full(len(nodes), host), "node": nodes, "root": nodes[by_node[root]], "links": links}
-    return pa.table(forest | {"with_host": np.isin(root, root[nodes == host])}).filter(links > 0)
+    return pa.table({"node": nodes, "root": nodes[by_node[root]], "links": links}).filter(links > 0)
 
 
 def _intersections(items: np.ndarray, bounds: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -289,11 +298,10 @@ def _intersections(items: np.ndarray, bounds: np.ndarray, left: np.ndarray, righ
 
 def _linked_profiles(profiles: DataFrame, forests: DataFrame, least: Fraction, work: Scratch) -> DataFrame:
     """``component_id`` and ``n_links`` of the profiles whose documents have links, to each other or to others."""
-    components = connected_components(forests.select(F.col("node").alias("a"), F.col("root").alias("b")))
     among_members = F.when(_similar(F.col("n_shared"), 2 * F.col("n_shingles"), least), F.col("members") - 1)
     linked = work.keep(
         profiles.join(forests.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .join(components, "node", "left")
+        .join(_components(forests), "node", "left")
         .withColumn("n_links", F.zeroifnull("links") + among_members.otherwise(0))
         .where("n_links > 0")
         .select(*_PROFILE, "first_doc", "n_links", F.coalesce("component", "node").alias("component"))

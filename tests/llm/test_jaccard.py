@@ -60,7 +60,8 @@ def test_close_copies_cost_in_proportion_to_their_number(spark, monkeypatch):
 
     rng, base, sent, verified = random.Random(1), [f"word{n}" for n in range(400)], [], jaccard._verified
     monkeypatch.setattr(jaccard, "_verified", counting)
-    rows = [(doc_id, " ".join(edited(rng, base, 3))) for doc_id in range(1500)]
+    # Each copy links to the original, and to hardly any other.
+    rows = [(doc_id, " ".join(edited(rng, base, 7 * (doc_id != 700)))) for doc_id in range(1500)]
     assert {row[2] for row in classes(documents(spark, rows), count_links=False, tile_rows=25)} == {0}
     assert sum(sent) < 12 * len(rows)
 
