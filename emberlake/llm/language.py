@@ -154,15 +154,20 @@ class _Spelling:
         self.script = np.append(scripts[is_letter], 0)[bounds_of(self.letters)[:-1]]
 
     def grams(self) -> Iterator[np.ndarray]:
-        """For each length, the hash of the n-gram that starts at each place; 0 where it would leave its word."""
-        symbols = np.append(self._symbols, [_SPACE] * _LONGEST_GRAM).astype(np.uint32)
-        places, in_word = len(self._symbols) - 1, symbols != _SPACE
-        hashes, whole = np.zeros(places, np.uint32), in_word[:places]
-        for last in range(_LONGEST_GRAM):
-            hashes = ((hashes ^ hashes >> 15) + symbols[last : last + places]) * np.uint32(0x9E3779B1)
-            if last:
-                whole = whole | in_word[1 : 1 + places] if last == 1 else whole & in_word[last - 1 : last - 1 + places]
-            yield (hashes >> 32 - _GRAM_BITS) * whole
+        """For each length, the hash of the n-gram that starts at each place, or 0 where none does.
+
+        An n-gram has a letter, and may start or end with a space, but has none inside, so it never leaves its word.
+        """
+        padded = np.append(self._symbols, [_SPACE] * _LONGEST_GRAM).astype(np.uint32)
+        ahead = [padded[step : step + len(self._symbols) - 1] for step in range(_LONGEST_GRAM)]
+        hashes, is_gram = np.zeros_like(ahead[0]), ahead[0] != _SPACE
+        for last, symbols in enumerate(ahead):
+            hashes = ((hashes ^ (hashes >> 15)) + symbols) * np.uint32(0x9E3779B1)
+            if last == 1:
+                is_gram = is_gram | (symbols != _SPACE)
+            elif last > 1:
+                is_gram = is_gram & (ahead[last - 1] != _SPACE)
+            yield (hashes >> (32 - _GRAM_BITS)) * is_gram
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
