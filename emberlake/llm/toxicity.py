@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlake.llm import gru
-from emberlake.llm.arrays import bounds_of, mix, owners, rabin_karp, ranges, seen_before, sums, within_row
+from emberlake.llm.arrays import bounds_of, mix, owners, portions, rabin_karp, ranges, seen_before, sums, within_row
 from emberlake.llm.frames import boxed, identified_texts, unboxed
 from emberlake.llm.words import Words, per_text
 
@@ -28,7 +28,7 @@ _HIDDEN, _EMBEDDING = 16, 6
 _BASE = 0xD1342543DE82EF95
 # In UTF-8 bytes: the lengths of a word's prefixes and suffixes, and the places that are embedded, from either end.
 _PREFIXES, _SUFFIXES, _PLACES = range(3, 12), range(4, 7), (0, 1, 2, 3, 4, 5, -2, -1)
-_MIN_DOCUMENTS, _WINDOWS_AT_ONCE = 5, 256
+_MIN_DOCUMENTS, _WINDOWS_AT_ONCE, _AT_ONCE = 5, 256, 2**16
 _BATCH, _RATE, _EMBEDDING_RATE = 32, 0.02, 0.002
 
 
@@ -104,14 +104,21 @@ class _Texts:
         self.words = Words.of(plain)
         self.bounds = self.words.bounds
         spelled = np.frombuffer(self.words.spelled().encode(), np.uint8)
+        spaces = np.flatnonzero(spelled == ord(" "))
+        self.hashes = np.empty((1 + len(_PREFIXES) + len(_SUFFIXES), len(spaces) - 1), np.uint64)
+        self.characters = np.empty((len(_PLACES), len(spaces) - 1), np.int16)
+        for part in portions(np.diff(spaces), _AT_ONCE):
+            self._spell(part, spelled[spaces[part.start] : spaces[part.stop] + 1])
+
+    def _spell(self, part: slice, spelled: np.ndarray) -> None:
         spaces = np.flatnonzero(spelled == ord(" "))
         before, after = spaces[:-1], spaces[1:]
         # The first row is the whole word. Spans take in the spaces, which tells a prefix from a suffix or a word.
         starts = [before] * (1 + len(_PREFIXES)) + [np.maximum(after - size, before) for size in _SUFFIXES]
         ends = [after] + [np.minimum(before + size, after) for size in _PREFIXES] + [after] * len(_SUFFIXES)
-        self.hashes = rabin_karp(mix(np.arange(256))[spelled], np.array(starts), np.array(ends) + 1, _BASE)
+        self.hashes[:, part] = rabin_karp(mix(np.arange(256))[spelled], np.array(starts), np.array(ends) + 1, _BASE)
         places = np.array([before + 1 + place if place >= 0 else after + place for place in _PLACES])
-        self.characters = spelled[places.clip(before, after)] + 256 * np.arange(len(_PLACES))[:, None]
+        self.characters[:, part] = spelled[places.clip(before, after)] + 256 * np.arange(len(_PLACES))[:, None]
 
     def windows(self, rows: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The word codes of some windows, as steps × windows, and which of them are no padding."""
@@ -157,6 +164,7 @@ def _score(chunk: pa.Array, model: ToxicityModel) -> pa.RecordBatch:
 
 def _train(sample: pa.Array, labels: np.ndarray, prior: float, steps: int, seed: int) -> ToxicityModel:
     rng, texts = np.random.default_rng(seed), _Texts(sample)
+    pa.default_memory_pool().release_unused()
     originals = _originals(texts, labels)
     classes = [np.flatnonzero(originals & (labels == label)) for label in (0, 1)]
     vocabulary, markers, strengths = _markers(texts, originals, labels)
@@ -199,8 +207,13 @@ def _train(sample: pa.Array, labels: np.ndarray, prior: float, steps: int, seed:
 def _originals(texts: _Texts, labels: np.ndarray) -> np.ndarray:
     """Which texts have words, and mostly differ from earlier ones of their label. Copies make any word a marker."""
     shingles = np.maximum(texts.words.lengths - 4, 0)
-    starts, words = ranges(texts.bounds[:-1], shingles), mix(texts.hashes[0])[texts.words.codes]
-    copied = seen_before(within_row(rabin_karp(words, starts, starts + 5, _BASE), np.repeat(labels, shingles)))
+    keys = [np.zeros(0, np.uint64)]
+    for part in portions(texts.words.lengths, _AT_ONCE):
+        first, end = texts.bounds[[part.start, part.stop]]
+        starts = ranges(texts.bounds[part] - first, shingles[part])
+        hashes = rabin_karp(mix(texts.words.codes[first:end]), starts, starts + 5, _BASE)
+        keys.append(within_row(hashes, np.repeat(labels[part], shingles[part])))
+    copied = seen_before(np.concatenate(keys))
     return (texts.words.lengths > 0) & (2 * sums(copied, bounds_of(shingles)) <= shingles)
 
 
