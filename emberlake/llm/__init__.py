@@ -1,7 +1,7 @@
 """Preparing text for language-model training: filters, de-duplication, search, mixing and packing.
 
 Documents are rows with an integer ``doc_id`` and a ``text``. Unless an operator says otherwise, a word is a run of
-characters other than ASCII white space, and a null text counts as an empty one.
+characters other than ASCII white space, and a null text counts as an empty one. A text of any length is read whole.
 """
 
 from emberlake.session import ship_with_tasks

@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
-return the columns that they were given.
+return the columns that they were given, whatever their names. Texts of any length are read whole, and no documents
+give no rows. Rows without a ``doc_id`` pass only the first stage.
 """
 
 from collections.abc import Callable, Sequence
@@ -23,6 +24,7 @@ MIN_LANGUAGE_SCORE = 0.4
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the texts without letters, and those that no language of the documents' own ``lang`` values accounts for.
 
+    Null and empty texts go. A row's own ``lang``, null or not, does not decide, so repeated rows stay or go together.
     If no document has a ``lang``, there is nothing to judge by, and every text with a letter stays.
     """
     model = language.fit_languages(docs)
@@ -33,24 +35,36 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group linked by a similarity of 0.8 on shingles of five words."""
+    """Keep the first document of each group linked by a similarity of 0.8 on shingles of five words.
+
+    First means the smallest ``doc_id``. Null and empty texts stay, and of repeated rows one does.
+    """
     return jaccard.drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut out what an earlier window of 20 words has said, drop what has no word left, and correct any ``n_chars``."""
+    """Cut out what an earlier window of 20 words has said, and correct any ``n_chars``.
+
+    Texts that have no word left go, null and empty ones too. Rows that share a ``doc_id`` do not cut each other.
+    """
     cleaned = substrings.remove_repeats(_inputs(docs, "doc_id", "text"), REPEAT_WIDTH).where("n_removed < n_words")
     counted = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
     return unboxed(cleaned, text=F.col("text"), **counted)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document as often as the production mix uses it, which may be twice or not at all."""
+    """Each document as often as the production mix uses it, which may be twice or not at all.
+
+    Null and empty texts are never used. A null source is a source, and repeated rows are separate documents.
+    """
     return unboxed(production_mix(_inputs(docs, "doc_id", "text", "source")).documents, text=F.col("text"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """A row per piece of each document, with its token ids and its place in a sequence of 2,048 tokens."""
+    """A row per piece of each document, with its token ids and its place in a sequence of 2,048 tokens.
+
+    A null or empty text is the end token alone, and a repeated row is packed once for each time that it comes.
+    """
     return packing.pack_pieces(production_pieces(docs))
 
 
