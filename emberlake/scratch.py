@@ -12,8 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from emberlake.files import NO_CHECKSUM_FILES, Folder
 from emberlake.session import WIDE_ROW_SETTINGS, is_local, preferring
 
-# Once a result is written, its shuffle files are of no more use. Spark would hold them until a garbage collection.
-_KEEP_SETTINGS = {**WIDE_ROW_SETTINGS, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_KEEP_SETTINGS = {
+    **WIDE_ROW_SETTINGS,
+    # Once a result is written, its shuffle files are of no more use. Spark would hold them until a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times over, outside the memory that Spark accounts for.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def shared_root(spark: SparkSession) -> str:
