@@ -219,24 +219,37 @@ def _query_block(stored: pa.Table, known: pa.Table) -> pa.Table:
     return pa.table(block.as_row())
 
 
+class _Leaders:
+    """The best ``k`` hits so far for each query of a block, and the score that a further hit has to reach."""
+
+    def __init__(self, block: QueryBlock, k: int):
+        self._block, self._k = block, k
+        self._thresholds = np.full(len(block.sizes), _ANY_HIT)
+        self._best = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+
+    def search(self, wand: Wand, terms: pd.Index, doc_ids: np.ndarray) -> None:
+        block, k, thresholds, hits = self._block, self._k, self._thresholds, [self._best]
+        lists, owner, bounds = terms.get_indexer(block.terms)[block.codes], owners(block.sizes), bounds_of(block.sizes)
+        for part in portions(np.full(len(thresholds), wand.width), _CELLS_AT_ONCE):
+            at = bounds[part.start] + np.flatnonzero(lists[bounds[part.start] : bounds[part.stop]] >= 0)
+            weights = block.weights[block.codes[at]]
+            query, row, score = wand.competitive(owner[at] - part.start, lists[at], weights, thresholds[part], k)
+            kept, _ = best_hits(query, -score, doc_ids[row], k)
+            hits.append((query[kept] + part.start, doc_ids[row[kept]], score[kept]))
+        query, doc_id, score = map(np.concatenate, zip(*hits))
+        kept, ranks = best_hits(query, -score, doc_id, k)
+        self._best, last = (query[kept], doc_id[kept], score[kept]), kept[ranks == k - 1]
+        thresholds[query[last]] = score[last]
+
+    def hits(self) -> pa.RecordBatch:
+        query, doc_id, score = self._best
+        return pa.record_batch({"query_id": self._block.query_ids[query], "doc_id": doc_id, "score": score * _UNIT})
+
+
 def _search(segments: list[Segment], asked: pa.RecordBatch, k: int, **scoring: float) -> Iterator[pa.RecordBatch]:
-    for block in QueryBlock.read(asked):
-        terms, owner, bounds = pd.Index(block.terms), owners(block.sizes), bounds_of(block.sizes)
-        thresholds = np.full(len(block.sizes), _ANY_HIT)
-        best = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-        for segment in segments:
-            # The terms that no query has all land in a spare last place.
-            list_of = np.full(len(terms) + 1, -1)
-            list_of[terms.get_indexer(segment.terms)] = np.arange(len(segment.terms))
-            wand, lists, hits = Wand(segment, **scoring), list_of[block.codes], [best]
-            for part in portions(np.full(len(thresholds), wand.width), _CELLS_AT_ONCE):
-                at = bounds[part.start] + np.flatnonzero(lists[bounds[part.start] : bounds[part.stop]] >= 0)
-                weights = block.weights[block.codes[at]]
-                query, row, score = wand.competitive(owner[at] - part.start, lists[at], weights, thresholds[part], k)
-                kept, _ = best_hits(query, -score, segment.doc_ids[row], k)
-                hits.append((query[kept] + part.start, segment.doc_ids[row[kept]], score[kept]))
-            query, doc_id, score = map(np.concatenate, zip(*hits))
-            kept, ranks = best_hits(query, -score, doc_id, k)
-            best, last = (query[kept], doc_id[kept], score[kept]), kept[ranks == k - 1]
-            thresholds[query[last]] = score[last]
-        yield pa.record_batch({"query_id": block.query_ids[best[0]], "doc_id": best[1], "score": best[2] * _UNIT})
+    blocks = [_Leaders(block, k) for block in QueryBlock.read(asked)]
+    for segment in segments:
+        wand, terms = Wand(segment, **scoring), pd.Index(segment.terms)
+        for leaders in blocks:
+            leaders.search(wand, terms, segment.doc_ids)
+    return (leaders.hits() for leaders in blocks)
