@@ -44,6 +44,9 @@ def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTE
             held_bytes += sizes[part].sum()
     if held:
         yield pa.concat_batches(held)
+    # The worker lives on, and its allocators would keep what this and earlier tasks have freed.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def per_text(function: Callable[[pa.Array], pa.RecordBatch], schema: str, chunk_bytes: int = CHUNK_BYTES) -> Column:
