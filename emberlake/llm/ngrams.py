@@ -7,13 +7,19 @@ task. So documents are stored in blocks of a few megabytes, and the totals take
 2. Spark groups the rows by bucket. A bucket totals its n-grams and answers each row, in the order asked.
 3. Spark groups the answers with their blocks, where they are spread over the occurrences.
 
-A hot n-gram thus costs one entry per block. Buckets grow in number with the corpus, and hold about as much as a
-block. Blocks and answers lie in shared storage, so a lost executor costs only the tasks of the current step.
+Buckets grow in number with the corpus, and hold about as much as a block. If millions of blocks each wrote to millions
+of buckets, rows would shrink to single n-grams, and the bucket of "the" would get a row from every block. So the way
+to a bucket has as many hops as keep each sender to ``MAX_FAN_OUT`` receivers. A relay between two hops adds up what it
+is asked and asks on as a block does, so no group outgrows a block, however large the corpus or hot the n-gram.
+
+Blocks and answers lie in shared storage, so a lost executor costs only the tasks of the current step.
 """
 
+import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -28,6 +34,10 @@ from emberlake.llm.words import CHUNK_BYTES, Words, text_chunks
 from emberlake.scratch import Scratch
 from emberlake.session import shuffle_width
 
+# With blocks of 4 MB, one hop serves 128 GB of text and two serve 4 PB.
+MAX_FAN_OUT = 2**15
+_ANSWERS = "sender long, receiver long, bucket_sum long, bucket_keys long, others binary"
+
 
 class Block(ArrayRow):
     """Some whole documents. Per document: ``doc_ids``, the caller's ``tags`` and ``lengths`` in words."""
@@ -47,6 +57,8 @@ class Block(ArrayRow):
 # Equally long arrays with an element per n-gram occurrence: its 64-bit ``key``, the values to total, and whatever
 # else the caller needs. An optional second hash, ``route``, picks the bucket, and so lengthens the key for free.
 Occurrences = dict[str, np.ndarray]
+# The values to total, each with ``np.add`` or ``np.minimum``.
+Measures = dict[str, np.ufunc]
 
 
 @dataclass
@@ -54,7 +66,7 @@ class Totals:
     """What :meth:`Corpus.total` was asked, and the stored answers."""
 
     occurrences: Callable[[Block], Occurrences]
-    measures: dict[str, np.ufunc]
+    measures: Measures
     answers: DataFrame
 
     def overall(self) -> tuple[int, int]:
@@ -75,90 +87,162 @@ class Corpus:
         blocks = identified_texts(docs, tag=tag.cast("long")).mapInArrow(encode, Block.schema())
         self._work = work
         self._blocks = work.keep(blocks.withColumn("block", F.monotonically_increasing_id()), **LARGE_ROWS)
-        self._buckets = max(self._blocks.count(), shuffle_width(docs.sparkSession))
+        self._hop = _Hop.first(buckets=max(self._blocks.count(), shuffle_width(docs.sparkSession)))
 
     def total(self, occurrences: Callable[[Block], Occurrences], **measures: np.ufunc) -> Totals:
         """Combine each named value, by ``np.add`` or ``np.minimum``, over all occurrences with the same key."""
-        buckets, columns = self._buckets, ", ".join(f"{name} binary" for name in measures)
+        hop = self._hop
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for number, block in zip(batch["block"].to_pylist(), Block.read(batch)):
-                    yield _BlockTally(occurrences(block), measures, buckets).questions(number)
+                    yield _Tally(occurrences(block), measures, hop).questions(number)
 
-        def answer(questions: pa.Table) -> pa.Table:
-            return _answers(questions, measures)
-
-        answers = (
-            self._blocks.mapInArrow(ask, f"block long, bucket long, key binary, {columns}")
-            .groupBy("bucket")
-            .applyInArrow(answer, "block long, bucket long, bucket_sum long, bucket_keys long, others binary")
-        )
-        return Totals(occurrences, measures, self._work.keep(answers, **LARGE_ROWS))
+        questions = self._blocks.mapInArrow(ask, _Tally.schema(measures, hop))
+        return Totals(occurrences, measures, _answered(questions, measures, hop, self._work))
 
     def map(self, function: Callable[..., pa.Table], schema: str, *totals: Totals) -> DataFrame:
         """The rows of ``function(block, *occurrences)`` for each block, with the measures totalled over the corpus."""
-        buckets, asked = self._buckets, [(each.occurrences, each.measures) for each in totals]
+        hop, asked = self._hop, [(each.occurrences, each.measures) for each in totals]
 
         def apply(stored: pa.Table, answers: pa.Table) -> pa.Table:
             block, found = next(Block.read(stored)), []
             for number, (occurrences, measures) in enumerate(asked):
                 own = answers.filter(pc.equal(answers["asked"], number))
-                found.append(_BlockTally(occurrences(block), measures, buckets).completed(own))
+                found.append(_Tally(occurrences(block), measures, hop).completed(own))
             return function(block, *found)
 
         answers = [
-            each.answers.select("block", "bucket", "others", F.lit(number).alias("asked"))
+            each.answers.select("sender", "receiver", "others", F.lit(number).alias("asked"))
             for number, each in enumerate(totals)
         ]
-        by_block = reduce(DataFrame.union, answers).groupBy("block")
+        by_block = reduce(DataFrame.union, answers).groupBy("sender")
         return self._blocks.groupBy("block").cogroup(by_block).applyInArrow(apply, schema)
 
 
-class _BlockTally:
-    """The distinct n-grams of one block with its own totals, in the order in which it asks about them."""
+@dataclass(frozen=True)
+class _Hop:
+    """A step towards the buckets. Addresses are written to the base ``fan_out``, and each hop puts one digit right."""
+
+    buckets: int
+    fan_out: int
+    place_value: int = 1
+
+    @classmethod
+    def first(cls, buckets: int) -> "_Hop":
+        """The first of the fewest, equally wide hops that reach at least so many buckets."""
+        hops = next(hops for hops in count(1) if MAX_FAN_OUT**hops >= buckets)
+        fan_out = min(math.ceil(buckets ** (1 / hops)), MAX_FAN_OUT)
+        return cls(fan_out**hops, fan_out)
+
+    @property
+    def following(self) -> "_Hop | None":
+        place_value = self.place_value * self.fan_out
+        return replace(self, place_value=place_value) if place_value < self.buckets else None
 
-    def __init__(self, occurrences: Occurrences, measures: dict[str, np.ufunc], buckets: int):
-        self.occurrences = occurrences
+    def addresses(self, hashes: np.ndarray) -> np.ndarray:
+        return (mix(hashes) % np.uint64(self.buckets)).astype(np.uint32)
+
+    def digits(self, addresses: np.ndarray) -> np.ndarray:
+        return (addresses // self.place_value % self.fan_out).astype(np.min_scalar_type(self.fan_out))
+
+    def receivers(self, sender: int, digits: np.ndarray) -> np.ndarray:
+        """The sender's address with each of these digits. A block has one by hash, and a relay is named by its own."""
+        own = int(self.addresses(np.array([sender]))[0]) if self.place_value == 1 else sender
+        return own + (digits.astype(np.int64) - own // self.place_value % self.fan_out) * self.place_value
+
+
+class _Tally:
+    """The distinct n-grams of a block or relay with its own totals, in the order in which it asks about them."""
+
+    def __init__(self, occurrences: Occurrences, measures: Measures, hop: _Hop):
+        self.occurrences, self.hop = occurrences, hop
         self.codes, self.keys = pd.factorize(occurrences["key"])
         self.own = {name: _combine(how, self.codes, occurrences[name]) for name, how in measures.items()}
-        routes = self.keys.copy()
-        if "route" in occurrences:
-            routes[self.codes] = occurrences["route"]
-        self.bucket = (mix(routes) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-        self.order = np.argsort(self.bucket, kind="stable")
-
-    def questions(self, block: int) -> pa.RecordBatch:
-        bucket = self.bucket[self.order]
-        bounds = run_bounds(bucket)
-        address = {"block": np.full(len(bounds) - 1, block), "bucket": bucket[bounds[:-1]].astype(np.int64)}
-        lists = {name: pack(values[self.order], bounds) for name, values in {"key": self.keys, **self.own}.items()}
-        return pa.record_batch(address | lists)
+        if "bucket" in occurrences:
+            self.buckets = self._per_key("bucket")
+        else:
+            self.buckets = hop.addresses(self._per_key("route") if "route" in occurrences else self.keys)
+        self.digits = hop.digits(self.buckets)
+        self.order = np.argsort(self.digits, kind="stable")
+
+    @staticmethod
+    def schema(measures: Measures, hop: _Hop) -> str:
+        lists = ["key", *measures, *(["bucket"] if hop.following else [])]
+        return f"sender long, receiver long, {', '.join(f'{name} binary' for name in lists)}"
+
+    def questions(self, sender: int) -> pa.RecordBatch:
+        digits = self.digits[self.order]
+        bounds = run_bounds(digits)
+        receivers = self.hop.receivers(sender, digits[bounds[:-1]])
+        lists = {"key": self.keys, **self.own, **({"bucket": self.buckets} if self.hop.following else {})}
+        lists = {name: pack(values[self.order], bounds) for name, values in lists.items()}
+        return pa.record_batch({"sender": np.full(len(receivers), sender), "receiver": receivers} | lists)
 
     def completed(self, answers: pa.Table) -> Occurrences:
         others = np.empty((len(self.keys), len(self.own)), np.int64)
-        others[self.order] = unpack(answers.sort_by("bucket")["others"], np.int64)[0].reshape(others.shape)
+        others[self.order] = unpack(answers.sort_by("receiver")["others"], np.int64)[0].reshape(others.shape)
         totals = {name: (own + rest)[self.codes] for (name, own), rest in zip(self.own.items(), others.T)}
         return self.occurrences | totals
 
+    def _per_key(self, name: str) -> np.ndarray:
+        values = np.empty(len(self.keys), self.occurrences[name].dtype)
+        values[self.codes] = self.occurrences[name]
+        return values
+
+
+class _Inbox:
+    """The questions that have reached a bucket or relay. Their n-grams, end to end, are its ``occurrences``."""
+
+    def __init__(self, questions: pa.Table, measures: Measures):
+        self._questions, self._measures = questions, measures
+        keys, self._bounds = unpack(questions["key"], np.uint64)
+        self.occurrences = {"key": keys} | {name: unpack(questions[name], np.int64)[0] for name in measures}
+        if "bucket" in questions.column_names:
+            self.occurrences["bucket"] = unpack(questions["bucket"], np.uint32)[0]
+
+    def answers(self, totals: Occurrences, bucket_sum: int, bucket_keys: int) -> pa.Table:
+        """Tell each sender by how much the others change its totals. That is mostly 0, and compresses well."""
+        others = np.stack([totals[name] - self.occurrences[name] for name in self._measures], axis=1)
+        first_row = (np.arange(self._questions.num_rows) == 0).astype(np.int64)
+        return pa.table(
+            {
+                "sender": self._questions["sender"],
+                "receiver": self._questions["receiver"],
+                "bucket_sum": first_row * bucket_sum,
+                "bucket_keys": first_row * bucket_keys,
+                "others": pack(others.ravel(), self._bounds * len(self._measures)),
+            }
+        )
+
 
-def _answers(questions: pa.Table, measures: dict[str, np.ufunc]) -> pa.Table:
-    """Tell each block by how much the other blocks change its totals. That is mostly 0, and compresses well."""
-    keys, bounds = unpack(questions["key"], np.uint64)
-    codes, _ = pd.factorize(keys)
-    own = [unpack(questions[name], np.int64)[0] for name in measures]
-    totals = [_combine(how, codes, values) for how, values in zip(measures.values(), own)]
-    others = np.stack([total[codes] - values for total, values in zip(totals, own)], axis=1)
-    first_row = (np.arange(questions.num_rows) == 0).astype(np.int64)
-    return pa.table(
-        {
-            "block": questions["block"],
-            "bucket": questions["bucket"],
-            "bucket_sum": first_row * totals[0].sum(),
-            "bucket_keys": first_row * np.count_nonzero(totals[0]),
-            "others": pack(others.ravel(), bounds * len(measures)),
-        }
-    )
+def _answered(questions: DataFrame, measures: Measures, hop: _Hop, work: Scratch) -> DataFrame:
+    """The answers to the questions of one hop, kept in ``work``."""
+    onward = hop.following
+
+    def answer(asked: pa.Table) -> pa.Table:
+        inbox = _Inbox(asked, measures)
+        codes, _ = pd.factorize(inbox.occurrences["key"])
+        totals = [_combine(how, codes, inbox.occurrences[name]) for name, how in measures.items()]
+        spread = {name: total[codes] for name, total in zip(measures, totals)}
+        return inbox.answers(spread, totals[0].sum(), np.count_nonzero(totals[0]))
+
+    # A relay reads its questions twice, and has to find its n-grams in the same order both times.
+    def pass_on(key: tuple, asked: pa.Table) -> pa.Table:
+        inbox = _Inbox(asked.sort_by("sender"), measures)
+        return pa.table(_Tally(inbox.occurrences, measures, onward).questions(key[0].as_py()))
+
+    def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        inbox = _Inbox(asked.sort_by("sender"), measures)
+        totals = _Tally(inbox.occurrences, measures, onward).completed(answers)
+        return inbox.answers(totals, *(pc.sum(answers[name]).as_py() for name in ("bucket_sum", "bucket_keys")))
+
+    if not onward:
+        return work.keep(questions.groupBy("receiver").applyInArrow(answer, _ANSWERS), **LARGE_ROWS)
+    with Scratch(questions.sparkSession, "relays") as relaying:
+        relays = relaying.keep(questions, **LARGE_ROWS).groupBy("receiver")
+        answers = _answered(relays.applyInArrow(pass_on, _Tally.schema(measures, onward)), measures, onward, relaying)
+        return work.keep(relays.cogroup(answers.groupBy("sender")).applyInArrow(pass_back, _ANSWERS), **LARGE_ROWS)
 
 
 def _combine(how: np.ufunc, codes: np.ndarray, values: np.ndarray) -> np.ndarray:
