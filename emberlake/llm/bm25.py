@@ -67,25 +67,29 @@ class TextIndex:
     n_documents: int
     n_words: int
 
-    def search(self, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75, lane_words: int = 20_000_000
+    ) -> DataFrame:
         """The ``k`` best documents for each ``query_id`` and its whole ``text``, in which a repeated word counts once.
 
         Returns ``query_id``, ``rank`` from 1, ``doc_id`` and ``score``; ties go to the smaller id. A term in ``n`` of
         ``N`` documents weighs ``ln(1 + (N - n + 0.5) / (n + 0.5))``. Only documents that share a word with the query
-        are hits, so a null or empty query has none. Of queries that share an id, one is answered.
+        are hits, so a null or empty query has none. Of queries that share an id, one is answered. A task searches one
+        shard for about ``lane_words`` of queries, which changes the cost and never the result.
         """
-        if k < 1 or k1 < 0 or not 0 <= b <= 1:
-            raise ValueError("k must be at least 1, k1 at least 0, and b from 0 to 1")
+        if min(k, lane_words) < 1 or k1 < 0 or not 0 <= b <= 1:
+            raise ValueError("k and lane_words must be at least 1, k1 at least 0, and b from 0 to 1")
+        work = Scratch(queries.sparkSession, "queries")
+        queries = identified_texts(queries.select(F.col("query_id").alias("doc_id"), "text"))
+        asked = _segments(unboxed(one_per_key(boxed(queries, doc_id=F.col("doc_id")), "doc_id")), work, CHUNK_BYTES)
+        n_lanes = max(1, -(-_totals(asked)[1] // lane_words))
         search = partial(_search, k=k, k1=k1, b=b, mean_length=max(self.n_words, 1) / max(self.n_documents, 1))
-        blocks, schema = self._weighted(queries), "query_id long, doc_id long, score double"
-        hits = search_shards(self.segments, Segment, self.n_shards, blocks, search, schema)
+        blocks, schema = self._weighted(asked, work), "query_id long, doc_id long, score double"
+        hits = search_shards(self.segments, Segment, self.n_shards, blocks, n_lanes, search, schema)
         return merged(hits, k, F.desc("score"), "doc_id")
 
-    def _weighted(self, queries: DataFrame) -> DataFrame:
+    def _weighted(self, segments: DataFrame, work: Scratch) -> DataFrame:
         """The queries in blocks. A block asks for each of its terms once, so that no common word makes a hot key."""
-        work = Scratch(queries.sparkSession, "queries")
-        queries = identified_texts(queries.select(F.col("query_id").alias("doc_id"), "text"))
-        segments = _segments(unboxed(one_per_key(boxed(queries, doc_id=F.col("doc_id")), "doc_id")), work, CHUNK_BYTES)
         weight = F.log1p((self.n_documents - F.col("documents") + 0.5) / (F.col("documents") + 0.5)) / _UNIT
         known = _lists(segments).join(self.terms, "term").select("segment", "place", weight.alias("weight"))
         both = segments.groupBy("segment").cogroup(work.keep(known).groupBy("segment"))
@@ -100,7 +104,7 @@ def build_text_index(docs: DataFrame, shard_words: int = 10_000_000, segment_byt
     """
     work = Scratch(docs.sparkSession, "postings")
     segments = _segments(identified_texts(docs), work, segment_bytes)
-    n_documents, n_words = (total or 0 for total in segments.agg(F.sum("n_documents"), F.sum("n_words")).first())
+    n_documents, n_words = _totals(segments)
     terms = work.keep(_lists(segments).groupBy("term").agg(F.sum("size").alias("documents")))
     n_shards = max(1, -(-n_words // shard_words))
     dealt = segments.withColumn("shard", F.pmod(F.xxhash64("segment"), F.lit(n_shards)))
@@ -191,6 +195,11 @@ def _segments(docs: DataFrame, work: Scratch, segment_bytes: int) -> DataFrame:
     return work.keep(segments.withColumn("segment", F.monotonically_increasing_id()), **LARGE_ROWS)
 
 
+def _totals(segments: DataFrame) -> tuple[int, int]:
+    """How many documents and words some segments hold."""
+    return tuple(total or 0 for total in segments.agg(F.sum("n_documents"), F.sum("n_words")).first())
+
+
 def _lists(segments: DataFrame) -> DataFrame:
     """A row per inverted list: its ``segment``, its ``place`` there, its ``term`` and its ``size``."""
 

@@ -40,19 +40,24 @@ class VectorIndex:
     graphs: DataFrame
     n_shards: int
 
-    def search(self, queries: DataFrame, k: int = 10, beam: int = 128, skip_own: bool = False) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int = 10, beam: int = 128, skip_own: bool = False, lane_rows: int = 32_768
+    ) -> DataFrame:
         """The ``k`` nearest found for each of ``queries``, which are rows like those indexed.
 
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the distance as ``score``; ties go to the smaller id.
         A wider ``beam`` misses fewer. With ``skip_own``, a query does not find its own ``vec_id``. Unusable queries
-        get no rows, and of queries that share an id, one is answered.
+        get no rows, and of queries that share an id, one is answered. A task searches one shard for about
+        ``lane_rows`` queries, which changes the cost and never the result.
         """
-        if k < 1:
-            raise ValueError("k must be at least 1")
+        if min(k, lane_rows) < 1:
+            raise ValueError("k and lane_rows must be at least 1")
+        n_lanes = max(1, -(-queries.count() // lane_rows))
         queries = unboxed(one_per_key(boxed(_usable(queries), vec_id=F.col("vec_id")), "vec_id"))
         search = partial(_search, k=k, width=max(beam, k + 1), skip_own=skip_own)
         schema = "query_id long, vec_id long, score double"
-        return merged(search_shards(self.graphs, Graph, self.n_shards, queries, search, schema), k, "score", "vec_id")
+        hits = search_shards(self.graphs, Graph, self.n_shards, queries, n_lanes, search, schema)
+        return merged(hits, k, "score", "vec_id")
 
 
 def build_vector_index(

@@ -15,13 +15,14 @@ def search_shards(
     kind: type[ArrayRow],
     n_shards: int,
     queries: DataFrame,
+    n_lanes: int,
     search: Callable[[list, pa.RecordBatch], Iterator[pa.RecordBatch]],
     schema: str,
 ) -> DataFrame:
     """The rows of ``search(a shard's parts, some queries)`` for all shards and queries. ``parts`` have a ``shard``.
 
-    A task loads one shard and lets the queries stream past it. So the index is shuffled once, and neither a task nor
-    the driver ever holds all queries.
+    Queries are dealt by hash into lanes. A task loads one shard and lets one lane stream past it, so neither its memory
+    nor its time grows with the index or the queries, and a lost executor costs only its own few pairs.
     """
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -32,11 +33,15 @@ def search_shards(
             if shard and asked.num_rows:
                 yield from search(shard, asked)
 
-    everywhere = F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))).alias("shard")
+    def each_of(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    lane = F.pmod(F.xxhash64(*queries.columns), F.lit(n_lanes)).alias("lane")
+    asking = queries.select(F.struct("*").alias("query"), lane, each_of(n_shards).alias("shard"))
     return (
-        parts.select(F.col("shard").cast("int"), F.struct(*kind.FIELDS).alias("part"))
-        .unionByName(queries.select(F.struct("*").alias("query"), everywhere), allowMissingColumns=True)
-        .repartitionById(n_shards, "shard")
+        parts.select("shard", F.struct(*kind.FIELDS).alias("part"), each_of(n_lanes).alias("lane"))
+        .unionByName(asking, allowMissingColumns=True)
+        .repartitionById(n_shards * n_lanes, (F.col("shard") * n_lanes + F.col("lane")).cast("int"))
         .sortWithinPartitions(F.isnull("part"))
         .mapInArrow(visit, schema)
     )

@@ -49,6 +49,14 @@ def test_agrees_with_brute_force_over_many_shards_and_segments(spark, corpus, k,
     assert index.n_shards == 3 and sorted(found.collect()) == hits_by_brute_force(rows, queries, k, k1, b)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_lanes_of_queries_change_no_hit(spark, corpus):
+    rows, index = corpus
+    queries = [(query_id, f"w{query_id} w{2 * query_id}") for query_id in range(1, 31)]
+    found = index.search(documents(spark, queries, QUERIES), lane_words=20)
+    assert sorted(found.collect()) == hits_by_brute_force(rows, queries)
+
+
 def test_a_threshold_spares_most_postings_and_loses_no_hit():
     rng = random.Random(1)
     texts = [" ".join(random_words(rng, rng.randrange(20, 200), 3000)) for _ in range(3000)]

@@ -30,6 +30,13 @@ def test_recall_over_several_shards_with_a_hot_vector(spark):
     assert index.n_shards == 3 and recalled >= 0.95 * 600
 
 
+def test_lanes_of_queries_change_no_hit(spark):
+    rows = documents(spark, enumerate(np.random.default_rng(2).normal(size=(90, 4)).tolist()), SCHEMA)
+    index = build_vector_index(rows, shard_rows=45)
+    hits = sorted(index.search(rows).collect())
+    assert len(hits) == 900 and sorted(index.search(rows, lane_rows=30).collect()) == hits
+
+
 def test_far_apart_clusters_are_all_reached():
     rng = np.random.default_rng(1)
     points = np.repeat(rng.normal(size=(30, 32)), 50, axis=0) + 0.01 * rng.normal(size=(1500, 32))
