@@ -19,12 +19,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.llm.arrays import LARGE_ROWS, ArrayRow, bounds_of, owners, portions, ranges, run_bounds, sums
 from emberlake.llm.frames import boxed, identified_texts, one_per_key, unboxed
-from emberlake.llm.shards import best_hits, merged, search_shards
+from emberlake.llm.shards import best_hits, merged, search_shards, shard_count
 from emberlake.llm.words import CHUNK_BYTES, Words, text_chunks
 from emberlake.scratch import Scratch
 
@@ -88,6 +88,16 @@ class TextIndex:
         hits = search_shards(self.segments, Segment, self.n_shards, blocks, n_lanes, search, schema)
         return merged(hits, k, F.desc("score"), "doc_id")
 
+    def save(self, folder: str) -> None:
+        """Write the index to a new folder, from which :meth:`load` reads it in any later application."""
+        self.segments.write.options(**LARGE_ROWS).parquet(f"{folder}/segments")
+        self.terms.write.parquet(f"{folder}/terms")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "TextIndex":
+        segments, terms = (spark.read.parquet(f"{folder}/{name}") for name in ("segments", "terms"))
+        return cls(segments, terms, shard_count(segments), *_totals(segments))
+
     def _weighted(self, segments: DataFrame, work: Scratch) -> DataFrame:
         """The queries in blocks. A block asks for each of its terms once, so that no common word makes a hot key."""
         weight = F.log1p((self.n_documents - F.col("documents") + 0.5) / (F.col("documents") + 0.5)) / _UNIT

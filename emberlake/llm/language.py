@@ -10,11 +10,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.llm.arrays import bounds_of, owners, ranges, run_bounds, struct_lists, sums
 from emberlake.llm.frames import boxed, texts, unboxed
+from emberlake.llm.saving import read_arrays, write_arrays
 from emberlake.llm.words import CHUNK_BYTES, Words, per_text, text_chunks
 
 UNDETERMINED = "und"
@@ -65,6 +66,15 @@ class LanguageModel:
     gram_scores: np.ndarray
     uses_script: np.ndarray
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, from which :meth:`load` reads it in any later application."""
+        write_arrays(spark, folder, **vars(self) | {"languages": np.array(self.languages, str)})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        arrays = read_arrays(spark, folder)
+        return cls(**arrays | {"languages": tuple(arrays["languages"].tolist())})
+
 
 def fit_languages(docs: DataFrame, sample_per_language: int = 5000) -> LanguageModel:
     """Learn from ``text`` and ``lang``, on about ``sample_per_language`` documents of each language, chosen by hash.

@@ -13,12 +13,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.llm.arrays import LARGE_ROWS, ArrayRow, bounds_of, ranges
 from emberlake.llm.frames import boxed, one_per_key, unboxed
-from emberlake.llm.shards import best_hits, merged, search_shards
+from emberlake.llm.shards import best_hits, merged, search_shards, shard_count
 from emberlake.scratch import Scratch
 
 _NO_NODE = -1
@@ -59,6 +59,15 @@ class VectorIndex:
         hits = search_shards(self.graphs, Graph, self.n_shards, queries, n_lanes, search, schema)
         return merged(hits, k, "score", "vec_id")
 
+    def save(self, folder: str) -> None:
+        """Write the index to a new folder, from which :meth:`load` reads it in any later application."""
+        self.graphs.write.options(**LARGE_ROWS).parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "VectorIndex":
+        graphs = spark.read.parquet(folder)
+        return cls(graphs, shard_count(graphs))
+
 
 def build_vector_index(
     vectors: DataFrame, degree: int = 32, beam: int = 48, alpha: float = 1.2, shard_rows: int = 8192, seed: int = 0

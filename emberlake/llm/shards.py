@@ -47,6 +47,11 @@ def search_shards(
     )
 
 
+def shard_count(parts: DataFrame) -> int:
+    """How many shards a stored index has. An empty one has one."""
+    return (parts.agg(F.max("shard")).first()[0] or 0) + 1
+
+
 def best_hits(queries: np.ndarray, costs: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Within a task: the places of each query's ``k`` cheapest hits, ties to the smaller id, and their ranks from 0."""
     order = np.lexsort((ids, costs, queries))

@@ -15,12 +15,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberlake.llm import gru
 from emberlake.llm.arrays import bounds_of, mix, owners, portions, rabin_karp, ranges, seen_before, sums, within_row
 from emberlake.llm.frames import boxed, identified_texts, unboxed
+from emberlake.llm.saving import read_arrays, write_arrays
 from emberlake.llm.words import Words, per_text
 
 WINDOW, STRIDE = 64, 48
@@ -41,6 +42,17 @@ class ToxicityModel:
     markers: pd.Index
     strengths: np.ndarray
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, from which :meth:`load` reads it in any later application."""
+        hashes = {"vocabulary": self.vocabulary.to_numpy(), "markers": self.markers.to_numpy()}
+        write_arrays(spark, folder, **self.weights, **hashes, strengths=self.strengths)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        weights = read_arrays(spark, folder)
+        vocabulary, markers, strengths = (weights.pop(name) for name in ("vocabulary", "markers", "strengths"))
+        return cls(weights, pd.Index(vocabulary), pd.Index(markers), strengths)
+
 
 def fit_toxicity(
     docs: DataFrame,

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from emberlake.llm.bm25 import Wand, build_text_index, invert
+from emberlake.llm.bm25 import TextIndex, Wand, build_text_index, invert
 from tests.llm.corpora import documents, families, random_words, with_clashing_columns, words_of
 
 QUERIES = "query_id long, text string"
@@ -74,3 +74,12 @@ def test_a_threshold_spares_most_postings_and_loses_no_hit():
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_an_index_without_words_finds_nothing(spark, rows):
     assert build_text_index(documents(spark, rows)).search(documents(spark, [(1, "a")], QUERIES)).collect() == []
+
+
+def test_a_saved_index_gives_the_same_hits_even_if_empty(spark, corpus, tmp_path):
+    (rows, index), queries = corpus, [(1, "w7 w30"), (2, "last")]
+    index.save(f"{tmp_path}/full")
+    build_text_index(documents(spark, [])).save(f"{tmp_path}/empty")
+    asked = documents(spark, queries, QUERIES)
+    full, empty = (TextIndex.load(spark, f"{tmp_path}/{name}").search(asked).collect() for name in ("full", "empty"))
+    assert sorted(full) == hits_by_brute_force(rows, queries) and empty == []

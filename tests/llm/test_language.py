@@ -5,8 +5,9 @@ from itertools import pairwise, product
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
-from emberlake.llm.language import fit_languages, identify_languages, viterbi
+from emberlake.llm.language import LanguageModel, fit_languages, identify_languages, viterbi
 from tests.llm.corpora import documents, with_clashing_columns
 
 SYLLABLES = {
@@ -83,3 +84,11 @@ def test_a_model_that_has_learned_nothing_determines_nothing(spark):
 def test_a_column_that_cannot_be_a_language_is_refused(spark):
     with pytest.raises(ValueError, match="more than"):
         fit_languages(spark.range(1000).selectExpr("id AS doc_id", "'a' AS text", "string(id) AS lang"))
+
+
+def test_a_saved_model_gives_the_same_spans_and_is_never_overwritten(spark, model, tmp_path):
+    texts, folder = [None, f"{prose('south', 30)} {prose('east', 20)}", prose("isles", 5)], f"{tmp_path}/model"
+    model.save(spark, folder)
+    with pytest.raises(AnalysisException, match="already exists"):
+        model.save(spark, folder)
+    assert identified(spark, LanguageModel.load(spark, folder), texts) == identified(spark, model, texts)

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from emberlake.llm.neighbours import beam_search, build_graph, build_vector_index, robust_prune
+from emberlake.llm.neighbours import VectorIndex, beam_search, build_graph, build_vector_index, robust_prune
 from tests.llm.corpora import documents, with_clashing_columns
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -70,3 +70,12 @@ def test_unusable_vectors_ties_and_repeated_rows(spark):
 def test_an_empty_index_finds_nothing(spark):
     queries = documents(spark, [(1, [1.0])], SCHEMA)
     assert build_vector_index(queries.limit(0)).search(queries).collect() == []
+
+
+@pytest.mark.parametrize("count", [0, 60])
+def test_a_saved_index_gives_the_same_hits(spark, tmp_path, count):
+    rows = documents(spark, enumerate(np.random.default_rng(3).normal(size=(count, 4)).tolist()), SCHEMA)
+    index = build_vector_index(rows, shard_rows=20)
+    index.save(f"{tmp_path}/index")
+    hits = sorted(VectorIndex.load(spark, f"{tmp_path}/index").search(rows).collect())
+    assert len(hits) == 10 * count and hits == sorted(index.search(rows).collect())

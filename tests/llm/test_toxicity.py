@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from emberlake.llm import gru, toxicity
-from emberlake.llm.toxicity import WINDOW, fit_toxicity, score_toxicity, windows_of
+from emberlake.llm.toxicity import WINDOW, ToxicityModel, fit_toxicity, score_toxicity, windows_of
 from tests.llm.corpora import ODD_TEXTS, documents, random_words, with_clashing_columns
 
 LABELS = "doc_id long, toxic int"
@@ -95,3 +95,9 @@ def test_without_both_labels_every_text_gets_the_prior(spark, labels, score):
     docs = documents(spark, [(doc_id, f"text {doc_id}") for doc_id, _ in labels])
     found = scored(spark, fit_toxicity(docs, documents(spark, labels, LABELS)), ["some words", "others"])
     assert [row.toxicity for row in found] == pytest.approx([score] * 2, rel=1e-5)
+
+
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    texts = [*ODD_TEXTS, "w1 w2 grimbly w3", labelled_text(random.Random(1), toxic=True)]
+    model.save(spark, f"{tmp_path}/model")
+    assert scored(spark, ToxicityModel.load(spark, f"{tmp_path}/model"), texts) == scored(spark, model, texts)
