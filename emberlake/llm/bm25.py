@@ -186,7 +186,9 @@ class Wand:
         return asker[reached], row[reached], scores[reached]
 
     def _walk(self, query: np.ndarray, lists: np.ndarray, weights: np.ndarray, n_queries: int) -> np.ndarray:
-        """What these lists add to the score of each query and document."""
+        """What these lists add to the score of each query and document. In stored order they stay in the CPU cache."""
+        order = np.argsort(lists)
+        query, lists, weights = query[order], lists[order], weights[order]
         scores, sizes = np.zeros(n_queries * self.width), self._sizes[lists]
         for part in portions(sizes, _POSTINGS_AT_ONCE):
             at = ranges(self._starts[lists[part]], sizes[part])
