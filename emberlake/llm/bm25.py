@@ -3,12 +3,12 @@
 The index is built without a shuffle, as segments of a few megabytes. Term and length statistics are those of the
 whole corpus, so a score does not depend on the shard, and merging the shards' top k gives the true top k.
 
-A query goes through a shard's segments with a threshold, the score of its k-th best hit so far. In each segment its
-lists are lined up, commonest term first, and the *pivot* is the list at which their upper bounds add up to the
-threshold. A document that is only in lists before the pivot, the *tail*, cannot compete, so these are not walked.
-The other lists propose documents. The tail's maxima for a document's block then give a tighter bound, and only a
-document that still reaches the threshold is looked up in the tail. The steps run on arrays of queries and documents
-instead of on cursors.
+A task joins the segments of its shard into one inverted index. There a query first walks its short lists, and scores
+their best documents in full, which gives a *threshold* that each of its top k must reach. Its long lists are lined
+up, commonest term first, and the *pivot* is the list at which their upper bounds add up to the threshold. A document
+that is only in lists before the pivot, the *tail*, cannot compete, so these are not walked. The other lists propose
+documents. The tail's maxima for a document's block then give a tighter bound, and only a document that still reaches
+the threshold is looked up in the tail. The steps run on arrays of documents instead of on cursors.
 """
 
 from collections.abc import Iterator
@@ -22,21 +22,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlake.llm.arrays import LARGE_ROWS, ArrayRow, bounds_of, owners, portions, ranges, run_bounds, sums
+from emberlake.llm.arrays import LARGE_ROWS, ArrayRow, bounds_of, owners, portions, ranges, run_bounds
 from emberlake.llm.frames import boxed, identified_texts, one_per_key, unboxed
-from emberlake.llm.shards import best_hits, merged, search_shards, shard_count
+from emberlake.llm.shards import merged, search_shards, shard_count
 from emberlake.llm.words import CHUNK_BYTES, Words, text_chunks
 from emberlake.scratch import Scratch
 
 # Each term's score is rounded up to a whole number of these units. Sums are then exact in any order, so equal
 # documents tie exactly, whatever was pruned.
 _UNIT, _ANY_HIT = 2.0**-34, 1.0
-_BLOCK_DOCS = 32
-# Only a list with this share of a segment's documents is worth skipping, and is laid out for direct lookups.
-_LONG_LIST = 1 / 32
-# With a tail that could reach the threshold nearly alone, every proposal would have to be looked up.
-_TAIL_SHARE = 0.75
-_CELLS_AT_ONCE, _POSTINGS_AT_ONCE = 2**15, 2**16
+_BLOCK_DOCS = 8
+# Only a list with this share of a shard's documents is worth skipping, and is laid out for direct lookups.
+_LONG_LIST = 1 / 16
+# Upper bounds are in single precision, and are raised by this share for each rounding that went into them.
+_SLACK = 2.0**-22
+_SEEDS_PER_HIT = 8
+_POSTINGS_AT_ONCE = 2**18
 
 
 class Lexicon(ArrayRow):
@@ -83,10 +84,11 @@ class TextIndex:
         queries = identified_texts(queries.select(F.col("query_id").alias("doc_id"), "text"))
         asked = _segments(unboxed(one_per_key(boxed(queries, doc_id=F.col("doc_id")), "doc_id")), work, CHUNK_BYTES)
         n_lanes = max(1, -(-_totals(asked)[1] // lane_words))
-        search = partial(_search, k=k, k1=k1, b=b, mean_length=max(self.n_words, 1) / max(self.n_documents, 1))
+        load = partial(Wand, k1=k1, b=b, mean_length=max(self.n_words, 1) / max(self.n_documents, 1))
         blocks, schema = self._weighted(asked, work), "query_id long, doc_id long, score double"
-        hits = search_shards(self.segments, Segment, self.n_shards, blocks, n_lanes, search, schema)
-        return merged(hits, k, F.desc("score"), "doc_id")
+        search = partial(_search, k=k)
+        hits = search_shards(self.segments, Segment, self.n_shards, blocks, n_lanes, search, schema, load)
+        return work.keep(merged(hits, k, F.desc("score"), "doc_id"))
 
     def save(self, folder: str) -> None:
         """Write the index to a new folder, from which :meth:`load` reads it in any later application."""
@@ -116,14 +118,15 @@ def build_text_index(docs: DataFrame, shard_words: int = 10_000_000, segment_byt
     segments = _segments(identified_texts(docs), work, segment_bytes)
     n_documents, n_words = _totals(segments)
     terms = work.keep(_lists(segments).groupBy("term").agg(F.sum("size").alias("documents")))
-    n_shards = max(1, -(-n_words // shard_words))
-    dealt = segments.withColumn("shard", F.pmod(F.xxhash64("segment"), F.lit(n_shards)))
+    n_shards = max(1, -(-(n_words + n_documents) // shard_words))
+    # Each task deals its segments round from a shard of its own, which gives more even shards than a hash of each.
+    first_shard = F.hash(F.shiftright("segment", 33))
+    dealt = segments.withColumn("shard", F.pmod(first_shard + F.col("segment"), F.lit(n_shards)))
     return TextIndex(dealt, terms, n_shards, n_documents, n_words)
 
 
 def invert(chunk: pa.RecordBatch) -> Segment:
-    """The segment of some documents. They are put in order of length, which makes the maxima of a block tight."""
-    chunk = chunk.take(pc.array_sort_indices(pc.binary_length(chunk["text"])))
+    """The segment of some documents."""
     words = Words.of(pc.ascii_lower(chunk["text"]))
     postings = np.sort(words.codes.astype(np.int64) << 32 | owners(words.lengths))
     runs = run_bounds(postings)
@@ -133,69 +136,101 @@ def invert(chunk: pa.RecordBatch) -> Segment:
 
 
 class Wand:
-    """A segment with the impact of each posting, which is its score per unit of term weight, and their maxima."""
+    """The segments of a shard as one index. Its rows are in order of length, which makes a block's maxima tight.
 
-    def __init__(self, segment: Segment, k1: float, b: float, mean_length: float):
-        self.width = -(-len(segment.doc_ids) // _BLOCK_DOCS) * _BLOCK_DOCS
-        self.postings_read = 0
-        self._rows, self._sizes, self._starts = segment.rows, segment.list_sizes, bounds_of(segment.list_sizes)[:-1]
-        damping = k1 * (1 - b + b * segment.lengths / mean_length)
-        self._impacts = segment.counts * (k1 + 1) / (segment.counts + damping[segment.rows])
-        self._list_max = np.maximum.reduceat(self._impacts, self._starts)
+    A posting has a row and an impact, which is its score per unit of term weight. Each long list also has a *slot* in
+    a table of counts by row, where the tail is looked up, and in one of maxima by block.
+    """
 
-        long = self._sizes >= _LONG_LIST * self.width
-        self._slot = np.where(long, np.cumsum(long) - 1, -1)
-        self._lookup, at = np.zeros((long.sum(), self.width)), ranges(self._starts[long], self._sizes[long])
-        self._lookup[owners(self._sizes[long]), self._rows[at]] = self._impacts[at]
-        self._block_max = self._lookup.reshape(-1, self.width // _BLOCK_DOCS, _BLOCK_DOCS).max(axis=2)
+    def __init__(self, segments: list[Segment], k1: float, b: float, mean_length: float):
+        def joined(name: str) -> np.ndarray:
+            return np.concatenate([getattr(segment, name) for segment in segments])
 
-    def competitive(
-        self, query: np.ndarray, lists: np.ndarray, weights: np.ndarray, thresholds: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The query, row and score of each document that reaches its query's threshold, and may be in its top k.
+        def by_segment(values: np.ndarray, name: str) -> list[np.ndarray]:
+            return np.split(values, bounds_of([len(getattr(segment, name)) for segment in segments])[1:-1])
 
-        The first three arguments have an element per query term, ordered by query and then by weight.
-        """
-        by_query = np.searchsorted(query, np.arange(len(thresholds) + 1))
-        running = bounds_of(np.ceil(weights * self._list_max[lists]).astype(np.int64))
-        before_pivot = running[1:] - running[by_query[query]] < _TAIL_SHARE * thresholds[query]
-        has_pivot = (np.diff(running[by_query]) >= thresholds)[query]
-        tail = before_pivot & (self._slot[lists] >= 0)
-        scores = self._walk(*(values[has_pivot & ~tail] for values in (query, lists, weights)), len(thresholds))
-        # A query without k hits so far takes its threshold from this segment.
-        thresholds, fresh = thresholds.copy(), thresholds == _ANY_HIT
-        if k <= self.width:
-            thresholds[fresh] = np.partition(scores.reshape(-1, self.width)[fresh], -k)[:, -k].clip(_ANY_HIT)
-
-        query, slots, weights = query[tail], self._slot[lists[tail]], weights[tail]
-        by_query = np.searchsorted(query, np.arange(len(thresholds) + 1))
-        tail_weights = np.zeros((len(thresholds), len(self._block_max)))
-        tail_weights[query, slots] = weights
-        tail_bounds = tail_weights @ self._block_max + 2 * np.diff(by_query)[:, None]
-        needed = np.maximum(thresholds[:, None] - tail_bounds, _ANY_HIT)
-        cells = np.flatnonzero(scores.reshape(-1, _BLOCK_DOCS) >= needed.reshape(-1, 1))
-
-        (asker, row), scores = np.divmod(cells, self.width), scores[cells]
-        sizes = np.diff(by_query)[asker]
-        for part in portions(sizes, _POSTINGS_AT_ONCE):
-            at = ranges(by_query[asker[part]], sizes[part])
-            impacts = self._lookup.take(slots[at] * self.width + np.repeat(row[part], sizes[part]))
-            scores[part] += sums(np.ceil(weights[at] * impacts), bounds_of(sizes[part]))
-            self.postings_read += len(at)
-        reached = scores >= thresholds[asker]
-        return asker[reached], row[reached], scores[reached]
-
-    def _walk(self, query: np.ndarray, lists: np.ndarray, weights: np.ndarray, n_queries: int) -> np.ndarray:
-        """What these lists add to the score of each query and document. In stored order they stay in the CPU cache."""
-        order = np.argsort(lists)
-        query, lists, weights = query[order], lists[order], weights[order]
-        scores, sizes = np.zeros(n_queries * self.width), self._sizes[lists]
+        (lists, terms), order = pd.factorize(joined("terms"), size_hint=1), np.argsort(joined("lengths"))
+        self.terms, self.postings_read = pd.Index(terms), 0
+        self._doc_ids, self._width = joined("doc_ids")[order], -(-len(order) // _BLOCK_DOCS) * _BLOCK_DOCS
+        self._k1, self._damping = k1, k1 * (1 - b + b * joined("lengths")[order] / mean_length)
+        self._sizes = np.bincount(lists, joined("list_sizes")).astype(np.int64)
+        self._starts, n_postings = bounds_of(self._sizes)[:-1], self._sizes.sum()
+        self._rows, self._impacts = np.empty(n_postings, np.min_scalar_type(self._width)), np.empty(n_postings)
+
+        long = self._sizes >= _LONG_LIST * self._width
+        count_type = np.min_scalar_type(max(segment.counts.max(initial=0) for segment in segments))
+        self._slot = np.where(long, np.cumsum(long) - 1, -1)
+        self._counts = np.zeros((self._width, long.sum()), count_type)
+        self._block_max = np.zeros((long.sum(), self._width // _BLOCK_DOCS), np.float32)
+
+        ends = self._starts.copy()
+        for segment, own, rows in zip(segments, by_segment(lists, "terms"), by_segment(np.argsort(order), "doc_ids")):
+            self._add(segment, ends[own], self._slot[own], rows)
+            ends[own] += segment.list_sizes
+        self._list_max = self._block_max.max(axis=1)
+
+    def top(self, lists: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of the ``k`` best documents for a query's lists and weights, given commonest first."""
+        # The rarest list is walked even if it is long, so that a query of common words gets a threshold too.
+        later = self._slot[lists] >= 0
+        later[-1:] = False
+        scores = np.zeros(self._width)
+        self._walk(lists[~later], weights[~later], scores)
+        lists, slots, weights = lists[later], self._slot[lists[later]], weights[later]
+        threshold = self._threshold(scores, slots, weights, k)
+
+        pivot = np.searchsorted(np.ceil(weights * self._list_max[slots]).cumsum(), threshold)
+        self._walk(lists[pivot:], weights[pivot:], scores)
+        slots, weights = slots[:pivot], weights[:pivot]
+        tail_bounds = (weights.astype(np.float32) @ self._block_max[slots]).astype(np.float64)
+        needed = np.maximum(threshold - tail_bounds * (1 + _SLACK * pivot) - pivot, _ANY_HIT)
+        rows = np.flatnonzero(scores >= needed.repeat(_BLOCK_DOCS))
+
+        scores = scores[rows] + self._look_up(rows, slots, weights)
+        doc_ids, scores = self._doc_ids[rows[scores >= threshold]], scores[scores >= threshold]
+        best = np.lexsort((doc_ids, -scores))[:k]
+        return doc_ids[best], scores[best]
+
+    def _add(self, segment: Segment, starts: np.ndarray, slots: np.ndarray, rows: np.ndarray) -> None:
+        """Take in a segment, given where each of its lists goes, each list's slot, and each document's row."""
+        at, rows = ranges(starts, segment.list_sizes), rows[segment.rows]
+        impacts, slots = self._impacts_of(segment.counts, rows), slots.repeat(segment.list_sizes)
+        self._rows[at], self._impacts[at] = rows, impacts
+        long = np.flatnonzero(slots >= 0)
+        rows, slots, raised = rows[long], slots[long], (impacts[long] * (1 + _SLACK)).astype(np.float32)
+        self._counts[rows, slots] = segment.counts[long]
+        np.maximum.at(self._block_max.ravel(), (slots * self._width + rows) // _BLOCK_DOCS, raised)
+
+    def _impacts_of(self, counts: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        return counts * (self._k1 + 1.0) / (np.maximum(counts, 1) + self._damping[rows])
+
+    def _threshold(self, scores: np.ndarray, slots: np.ndarray, weights: np.ndarray, k: int) -> float:
+        """The k-th best full score among some rows that lead on ``scores``, which still lack the lists in ``slots``."""
+        # Sorting only the best of each few rows finds a cut that enough of them reach, for a fraction of the work.
+        cut = np.sort(scores.reshape(_BLOCK_DOCS, -1).max(axis=0))[-_SEEDS_PER_HIT * k :][0]
+        seeds = np.flatnonzero(scores >= max(cut, _ANY_HIT))
+        return np.sort(scores[seeds] + self._look_up(seeds, slots, weights))[-k] if len(seeds) >= k else _ANY_HIT
+
+    def _walk(self, lists: np.ndarray, weights: np.ndarray, scores: np.ndarray) -> None:
+        """Add what these lists give each row to ``scores``."""
+        starts, sizes = self._starts[lists], self._sizes[lists]
+        spans = list(map(slice, starts.tolist(), (starts + sizes).tolist()))
         for part in portions(sizes, _POSTINGS_AT_ONCE):
-            at = ranges(self._starts[lists[part]], sizes[part])
-            cells = np.repeat(query[part] * self.width, sizes[part]) + self._rows.take(at)
-            np.add.at(scores, cells, np.ceil(np.repeat(weights[part], sizes[part]) * self._impacts.take(at)))
-            self.postings_read += len(at)
-        return scores
+            rows = np.concatenate([self._rows[span] for span in spans[part]])
+            gains = np.concatenate([self._impacts[span] for span in spans[part]])
+            gains *= weights[part].repeat(sizes[part])
+            np.add.at(scores, rows, np.ceil(gains, out=gains))
+            self.postings_read += len(rows)
+
+    def _look_up(self, rows: np.ndarray, slots: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What the lists in these slots give each of ``rows``."""
+        gains, step = np.zeros(len(rows)), 1 + _POSTINGS_AT_ONCE // (1 + len(slots))
+        for first in range(0, len(rows), step):
+            some = rows[first : first + step, None]
+            counts = self._counts.take(some * self._counts.shape[1] + slots)
+            gains[first : first + step] = np.ceil(weights * self._impacts_of(counts, some)).sum(axis=1)
+            self.postings_read += counts.size
+        return gains
 
 
 def _segments(docs: DataFrame, work: Scratch, segment_bytes: int) -> DataFrame:
@@ -240,37 +275,10 @@ def _query_block(stored: pa.Table, known: pa.Table) -> pa.Table:
     return pa.table(block.as_row())
 
 
-class _Leaders:
-    """The best ``k`` hits so far for each query of a block, and the score that a further hit has to reach."""
-
-    def __init__(self, block: QueryBlock, k: int):
-        self._block, self._k = block, k
-        self._thresholds = np.full(len(block.sizes), _ANY_HIT)
-        self._best = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-
-    def search(self, wand: Wand, terms: pd.Index, doc_ids: np.ndarray) -> None:
-        block, k, thresholds, hits = self._block, self._k, self._thresholds, [self._best]
-        lists, owner, bounds = terms.get_indexer(block.terms)[block.codes], owners(block.sizes), bounds_of(block.sizes)
-        for part in portions(np.full(len(thresholds), wand.width), _CELLS_AT_ONCE):
-            at = bounds[part.start] + np.flatnonzero(lists[bounds[part.start] : bounds[part.stop]] >= 0)
-            weights = block.weights[block.codes[at]]
-            query, row, score = wand.competitive(owner[at] - part.start, lists[at], weights, thresholds[part], k)
-            kept, _ = best_hits(query, -score, doc_ids[row], k)
-            hits.append((query[kept] + part.start, doc_ids[row[kept]], score[kept]))
-        query, doc_id, score = map(np.concatenate, zip(*hits))
-        kept, ranks = best_hits(query, -score, doc_id, k)
-        self._best, last = (query[kept], doc_id[kept], score[kept]), kept[ranks == k - 1]
-        thresholds[query[last]] = score[last]
-
-    def hits(self) -> pa.RecordBatch:
-        query, doc_id, score = self._best
-        return pa.record_batch({"query_id": self._block.query_ids[query], "doc_id": doc_id, "score": score * _UNIT})
-
-
-def _search(segments: list[Segment], asked: pa.RecordBatch, k: int, **scoring: float) -> Iterator[pa.RecordBatch]:
-    blocks = [_Leaders(block, k) for block in QueryBlock.read(asked)]
-    for segment in segments:
-        wand, terms = Wand(segment, **scoring), pd.Index(segment.terms)
-        for leaders in blocks:
-            leaders.search(wand, terms, segment.doc_ids)
-    return (leaders.hits() for leaders in blocks)
+def _search(shard: Wand, asked: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
+    for block in QueryBlock.read(asked):
+        lists = shard.terms.get_indexer(block.terms)
+        present = (codes[lists[codes] >= 0] for codes in np.split(block.codes, bounds_of(block.sizes)[1:-1]))
+        doc_ids, scores = zip(*(shard.top(lists[codes], block.weights[codes], k) for codes in present))
+        hits = {"query_id": block.query_ids.repeat([*map(len, doc_ids)]), "doc_id": np.concatenate(doc_ids)}
+        yield pa.record_batch(hits | {"score": np.concatenate(scores) * _UNIT})

@@ -1,6 +1,7 @@
 """Searching an index that is cut into shards: every query visits every shard, and the shards' best hits are merged."""
 
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -16,20 +17,23 @@ def search_shards(
     n_shards: int,
     queries: DataFrame,
     n_lanes: int,
-    search: Callable[[list, pa.RecordBatch], Iterator[pa.RecordBatch]],
+    search: Callable[[Any, pa.RecordBatch], Iterator[pa.RecordBatch]],
     schema: str,
+    load: Callable[[list], Any] = list,
 ) -> DataFrame:
-    """The rows of ``search(a shard's parts, some queries)`` for all shards and queries. ``parts`` have a ``shard``.
+    """The rows of ``search(load(a shard's parts), some queries)`` for all queries and each ``shard`` of ``parts``.
 
     Queries are dealt by hash into lanes. A task loads one shard and lets one lane stream past it, so neither its memory
     nor its time grows with the index or the queries, and a lost executor costs only its own few pairs.
     """
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = []
+        held, shard = [], None
         for batch in batches:
             stored, asked = (pa.RecordBatch.from_struct_array(batch[name].drop_null()) for name in ("part", "query"))
-            shard += kind.read(stored)
+            held += kind.read(stored)
+            if held and asked.num_rows:
+                held, shard = [], load(held)
             if shard and asked.num_rows:
                 yield from search(shard, asked)
 

@@ -62,15 +62,28 @@ def test_a_threshold_spares_most_postings_and_loses_no_hit():
     texts = [" ".join(random_words(rng, rng.randrange(20, 200), 3000)) for _ in range(3000)]
     segment = invert(pa.record_batch({"doc_id": list(range(3000)), "text": texts}))
     lists = np.argsort(-segment.list_sizes)[[0, 1, 2, 5, 900, 1000]]
-    terms = np.zeros(len(lists), int), lists, 2.0**34 * np.log(3001 / segment.list_sizes[lists])
-    full, pruned = (Wand(segment, 1.2, 0.75, 110) for _ in range(2))
-    _, rows, scores = full.competitive(*terms, np.ones(1), k=3000)
-    threshold = np.sort(scores)[-10:-9]
-    _, found, found_scores = pruned.competitive(*terms, threshold, k=10)
-    assert found.tolist() == rows[scores >= threshold].tolist() and set(found_scores) == set(np.sort(scores)[-10:])
+    weights = 2.0**34 * np.log(3001 / segment.list_sizes[lists])
+    full, pruned = (Wand([segment], 1.2, 0.75, 110) for _ in range(2))
+    everything, found = full.top(lists, weights, k=3000), pruned.top(lists, weights, k=10)
+    assert [values.tolist() for values in found] == [values[:10].tolist() for values in everything]
     assert pruned.postings_read < full.postings_read / 20
 
 
+@pytest.mark.parametrize("k1, b", [(1.2, 0.75), (0.0, 0.5), (3.0, 1.0), (1.0, 0.0)])
+@pytest.mark.parametrize("seed", range(5))
+def test_pruning_never_changes_the_head_of_the_full_ranking(seed, k1, b):
+    rng = random.Random(seed)
+    texts = [" ".join(random_words(rng, rng.choice([0, 1, 5, 40, 300]), 400)) for _ in range(300)]
+    texts += [*texts[:5] * 30, "w1 " * 70_000]
+    docs = pa.record_batch({"doc_id": rng.sample(range(10**6), len(texts)), "text": texts})
+    shard = Wand([invert(docs[first : first + 70]) for first in range(0, len(texts), 70)], k1, b, 100)
+    for _ in range(30):
+        lists = np.array(rng.sample(range(len(shard.terms)), rng.choice([1, 3, 30, 200])))
+        weights = np.sort([rng.choice([1, 2**20, 2**34, 2**34]) * rng.uniform(0.1, 9) for _ in lists])
+        k, everything = rng.choice([1, 3, 40]), shard.top(lists, weights, k=len(texts) + 1)
+        assert np.array_equal(shard.top(lists, weights, k), np.array(everything)[:, :k])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_an_index_without_words_finds_nothing(spark, rows):
     assert build_text_index(documents(spark, rows)).search(documents(spark, [(1, "a")], QUERIES)).collect() == []
