@@ -1,13 +1,14 @@
 """Positions in a global order, and pages by offset and limit."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlake.functions.comparing import row_hash
-from emberlake.operators.running import with_sums_before
-from emberlake.scratch import Scratch, materialize
+from emberlake.scratch import materialize
+from emberlake.session import shuffle_width
 
 POSITION = "row_position"
 
@@ -22,10 +23,20 @@ def number_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     order = [*(F.asc_nulls_last(key) for key in keys), "tie"]
     marked = rows.withColumns({"tie": row_hash(others), "origin": F.spark_partition_id()})
     ranges = marked.repartitionByRange(*order, "origin").sortWithinPartitions(*order).drop("tie", "origin")
-    return number_pieces(ranges, F.spark_partition_id())
+    return number_partitions(ranges)
 
 
-def number_pieces(rows: DataFrame, piece: Column, within: Sequence[str] = ()) -> DataFrame:
+def number_partitions(rows: DataFrame) -> DataFrame:
+    """Add ``row_position``, from 0, in the order of the rows' partitions. Only one size per partition is collected."""
+    pieces = materialize(rows.withColumns({"piece": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}))
+    sizes = sorted(pieces.groupBy("piece").agg(F.count("*").alias("size"), F.min("serial").alias("first")).collect())
+    starts = accumulate((found.size for found in sizes), initial=0)
+    shifts = {found.piece: start - found.first for found, start in zip(sizes, starts)}
+    by_piece = ", ".join(f"{shifts.get(piece, 0)}L" for piece in range(max(shifts, default=0) + 1))
+    return pieces.select(F.expr(f"serial + array({by_piece})[piece]").alias(POSITION), *rows.columns)
+
+
+def number_pieces(rows: DataFrame, piece: Column, within: Sequence[str]) -> DataFrame:
     """Add ``row_position`` to rows that come in ordered pieces, each of which one task sees whole and in order.
 
     Positions start at 0 in each group of ``within``. Only the sizes of the pieces meet in one place.
@@ -41,15 +52,25 @@ def number_pieces(rows: DataFrame, piece: Column, within: Sequence[str] = ()) ->
 def page(rows: DataFrame, keys: Sequence[str], offset: int, limit: int) -> DataFrame:
     """The rows at positions ``offset`` to ``offset + limit - 1`` of :func:`number_rows`, with those positions.
 
-    Counting rows per value of the first key shows which values the page touches, so only their rows are sorted.
+    Counting rows per range of the first key, with one range per shuffle partition, shows which ranges the page touches,
+    so only their rows are sorted.
     """
     if offset < 0 or limit < 0:
         raise ValueError("offset and limit must not be negative")
     lead, end = F.col(keys[0]), offset + limit
-    sizes = rows.groupBy(lead.alias("lead"), lead.isNull().alias("is_null")).agg(F.count("*").alias("size"))
-    with Scratch(rows.sparkSession, "page") as work:
-        starts = with_sums_before(sizes, work, ["is_null", "lead"], start=F.col("size"))
-        touched = starts.where((F.col("start") < end) & (F.col("start") + F.col("size") > offset))
-        low, high, has_null, start = touched.agg(F.min("lead"), F.max("lead"), F.max("is_null"), F.min("start")).first()
-    numbered = number_rows(rows.where(lead.between(low, high) | (lead.isNull() & bool(has_null))), keys)
-    return numbered.withColumn(POSITION, F.col(POSITION) + (start or 0)).where(F.col(POSITION).between(offset, end - 1))
+    ranges = sorted(
+        rows.groupBy(lead.alias("lead"))
+        .agg(F.count("*").alias("size"))
+        .repartitionByRange(shuffle_width(rows.sparkSession), "lead")
+        .select("*", F.isnull("lead").alias("is_null"), F.spark_partition_id().alias("piece"))
+        .groupBy("is_null", "piece")
+        .agg(F.sum("size").alias("size"), F.min("lead").alias("low"), F.max("lead").alias("high"))
+        .collect()
+    )
+    starts = accumulate((found.size for found in ranges), initial=0)
+    touched = {start: found for start, found in zip(starts, ranges) if offset - found.size < start < end}
+    bounded = [found for found in touched.values() if not found.is_null]
+    near = lead.between(bounded[0].low, bounded[-1].high) if bounded else F.lit(False)
+    numbered = number_rows(rows.where(near | (lead.isNull() & (len(touched) > len(bounded)))), keys)
+    numbered = numbered.withColumn(POSITION, F.col(POSITION) + min(touched, default=0))
+    return numbered.where(F.col(POSITION).between(offset, end - 1))
