@@ -3,7 +3,7 @@
 Vectors are dealt by the hash of their id into shards of bounded size, so that neither a dense region nor a repeated
 vector makes a large one. Each shard gets a directed graph: a greedy search for each vector proposes its neighbours,
 and pruning drops a proposal that an edge already chosen leads close to. Queries run a beam search in every shard.
-All distances are Euclidean, in double precision, on the original vectors.
+Distances are Euclidean. Edges are chosen in single precision; queries use double precision on the original vectors.
 """
 
 from collections.abc import Iterator
@@ -21,7 +21,7 @@ from emberlake.llm.frames import boxed, one_per_key, unboxed
 from emberlake.llm.shards import best_hits, merged, search_shards, shard_count
 from emberlake.scratch import Scratch
 
-_NO_NODE = -1
+_NO_NODE, _VACANT = -1, np.iinfo(np.int64).max
 # Random cycles through all nodes are never pruned, so that every node can be reached, even in far-apart clusters.
 _CYCLES, _ENTRY_POINTS = 3, 64
 _TURNS_PER_PASS, _EXPANDED_PER_STEP, _AT_ONCE = 3, 4, 128
@@ -104,7 +104,7 @@ def build_graph(
     The graph starts out random, and two passes refine it, the first with strict pruning. A pass takes its points in
     a few turns, and after each offers every new edge to its target, the other way round.
     """
-    count = len(points)
+    count, points = len(points), _in_single_precision(points)
     edges = rng.integers(0, count, (count, degree + _CYCLES), np.int32)
     for column in range(degree, degree + _CYCLES):
         cycle = rng.permutation(count)
@@ -134,29 +134,38 @@ def build_graph(
 def beam_search(
     points: np.ndarray, edges: np.ndarray, entries: np.ndarray, queries: np.ndarray, width: int
 ) -> np.ndarray:
-    """The ``width`` nearest nodes that each query meets along the edges of its nearest so far, padded with -1."""
+    """The ``width`` nearest nodes that each query meets along the edges of its nearest so far, padded with -1.
+
+    A place in a beam is one integer, so that a plain sort keeps the beam in order. It has the bits of the squared
+    distance, of which the last give way to the node and to whether its edges have been followed.
+    """
+
+    def nodes_of(places: np.ndarray) -> np.ndarray:
+        return np.where(places == _VACANT, _NO_NODE, (places & last_bits) >> 1)
+
+    last_bits = 2 ** (len(points).bit_length() + 1) - 1
     seen = np.zeros((len(queries), len(points) + 1), bool)
     seen[:, _NO_NODE] = True
-    beam, costs = np.full((len(queries), width), _NO_NODE), np.full((len(queries), width), np.inf)
-    unexpanded = np.zeros(beam.shape, bool)
+    beam = np.full((len(queries), width), _VACANT)
     active, met = np.arange(len(queries)), np.tile(entries, (len(queries), 1))
     while len(active):
         met = _without_repeats(met)
-        met[seen[active[:, None], met]] = _NO_NODE
-        seen[active[:, None], met] = True
-        new_costs = np.full(met.shape, np.inf)
-        for places in _batches(np.flatnonzero(met != _NO_NODE), 512):
-            offsets = points.take(met.flat[places], axis=0) - queries.take(active[places // met.shape[1]], axis=0)
-            new_costs.flat[places] = _squares(offsets)
-        best = np.hstack([costs[active], new_costs]).argsort(axis=1, kind="stable")[:, :width]
-        for held, new in ((beam, met), (costs, new_costs), (unexpanded, met != _NO_NODE)):
-            held[active] = np.take_along_axis(np.hstack([held[active], new]), best, axis=1)
-
-        active = active[unexpanded[active].any(axis=1)]
-        nearest = active[:, None], np.argsort(~unexpanded[active], axis=1, kind="stable")[:, :_EXPANDED_PER_STEP]
-        met = edges[beam[nearest]].reshape(len(active), nearest[1].shape[1] * edges.shape[1])
-        unexpanded[nearest] = False
-    return beam
+        new = np.flatnonzero(~seen.take(active[:, None] * seen.shape[1] + met))
+        askers, nodes, costs = active[new // met.shape[1]], met.take(new), np.empty(len(new))
+        seen[askers, nodes] = True
+        for cost, asker, node in zip(*(_batches(values, 1024) for values in (costs, askers, nodes))):
+            cost[:] = _squares(points.take(node, axis=0) - queries.take(asker, axis=0))
+        found = np.full(met.shape, _VACANT)
+        found.put(new, costs.view(np.int64) & ~last_bits | nodes << 1)
+        beam[active] = best = np.sort(np.hstack([beam[active], found]), axis=1)[:, :width]
+
+        followed = (best & 1).astype(bool)
+        going_on = ~followed.all(axis=1)
+        active = active[going_on]
+        nearest = active[:, None], np.argsort(followed[going_on], axis=1, kind="stable")[:, :_EXPANDED_PER_STEP]
+        met = edges[nodes_of(beam[nearest])].reshape(len(active), nearest[1].shape[1] * edges.shape[1])
+        beam[nearest] |= 1
+    return nodes_of(beam)
 
 
 def robust_prune(
@@ -168,22 +177,36 @@ def robust_prune(
     that its end is nearer to than the node is. If there is room left, it covers only those ``alpha`` times nearer.
     """
     candidates = _without_repeats(np.where(candidates == nodes[:, None], _NO_NODE, candidates))
-    offsets = points[candidates] - points[nodes, None]
-    products = offsets @ offsets.swapaxes(1, 2)
-    from_node, rows = np.einsum("ijj->ij", products).copy(), np.arange(len(nodes))
-    from_edges = np.where(candidates == _NO_NODE, -1.0, np.inf)
+    offsets = points.take(candidates, axis=0)
+    offsets -= points[nodes, None]
+    from_node, rows = np.einsum("ijk,ijk->ij", offsets, offsets), np.arange(len(nodes))
+    from_edges = np.where(candidates == _NO_NODE, -1, np.inf).astype(points.dtype)
+    products = offsets @ np.ascontiguousarray(offsets.swapaxes(1, 2))
     edges, used = np.full((len(nodes), degree), _NO_NODE, np.int32), np.zeros(len(nodes), np.int64)
     for relaxation in sorted({1.0, alpha}):
-        while (uncovered := (relaxation**2 * from_edges > from_node) & (used < degree)[:, None]).any():
-            row = rows[uncovered.any(axis=1)]
-            pick = np.where(uncovered[row], from_node[row], np.inf).argmin(axis=1)
+        row = rows[used < degree]
+        while len(row):
+            uncovered = np.where(relaxation**2 * from_edges[row] > from_node[row], from_node[row], np.inf)
+            pick = uncovered.argmin(axis=1)
+            going_on = uncovered[rows[: len(row)], pick] < np.inf
+            row, pick = row[going_on], pick[going_on]
             edges[row, used[row]] = candidates[row, pick]
             used[row] += 1
             from_pick = from_node[row] + from_node[row, pick, None] - 2 * products[row, pick]
             from_edges[row] = np.minimum(from_edges[row], from_pick)
+            from_edges[row, pick] = -1
+            row = row[used[row] < degree]
     return edges
 
 
+def _in_single_precision(points: np.ndarray) -> np.ndarray:
+    """The points around their median, in units of their typical distance from it, so that any magnitude fits."""
+    offsets = points / 4 - np.median(points / 4, axis=0)
+    reach = np.abs(offsets).max(axis=1)
+    with np.errstate(over="ignore"):
+        return (offsets / (np.median(reach) or reach.max() or 1)).clip(-1e15, 1e15).astype(np.float32)
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS vector")
     finite = F.forall("vector", lambda number: F.abs(number) < float("inf"))

@@ -46,6 +46,17 @@ def test_far_apart_clusters_are_all_reached():
     assert np.mean([len(set(beam) & set(nearest)) for beam, nearest in zip(found, expected)]) >= 9.5
 
 
+@pytest.mark.parametrize("scale, centre, outlier", [(1e-100, 0, 1), (1e100, 0, 1), (1, 1e10, 1), (1, 0, 1e60)])
+def test_recall_does_not_depend_on_magnitudes(scale, centre, outlier):
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(1000, 16)) * scale + centre
+    points[1] *= outlier
+    edges, entries = build_graph(points, degree=16, width=32, alpha=1.2, rng=rng)
+    found = beam_search(points, edges, entries, points[::10], width=32)[:, :11]
+    expected = [nearest_by_brute_force(points, query) for query in range(0, 1000, 10)]
+    assert np.mean([len(set(beam) & set(nearest)) for beam, nearest in zip(found, expected)]) >= 9.7
+
+
 @pytest.mark.parametrize("alpha, edges", [(1.0, [1, 3, -1, -1]), (1.2, [1, 3, 4, -1])])
 def test_pruning_keeps_edges_in_different_directions_and_relaxing_adds_long_ones(alpha, edges):
     points = np.array([[0, 0], [1, 0], [2, 0], [0, 3], [10, 0]], float)
