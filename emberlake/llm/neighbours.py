@@ -90,8 +90,10 @@ def build_vector_index(
         return pa.table(graph.as_row(shard=key[0].as_py()))
 
     n_shards = max(1, -(-vectors.count() // shard_rows))
-    shard = F.pmod(F.xxhash64("vec_id"), F.lit(n_shards))
+    shard = F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)).cast("int")
     dealt = _usable(vectors).withColumns({"shard": shard, "dimensions": F.size("vector")})
+    # A shard is few bytes but much work, so Spark would put many of them into one task.
+    dealt = dealt.repartitionById(n_shards, "shard")
     graphs = dealt.groupBy("shard", "dimensions").applyInArrow(build, f"shard long, {Graph.schema()}")
     return VectorIndex(Scratch(vectors.sparkSession, "graphs").keep(graphs, **LARGE_ROWS), n_shards)
 
