@@ -69,7 +69,7 @@ class TextIndex:
     n_words: int
 
     def search(
-        self, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75, lane_words: int = 20_000_000
+        self, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75, lane_words: int = 10_000_000
     ) -> DataFrame:
         """The ``k`` best documents for each ``query_id`` and its whole ``text``, in which a repeated word counts once.
 
@@ -86,9 +86,8 @@ class TextIndex:
         n_lanes = max(1, -(-_totals(asked)[1] // lane_words))
         load = partial(Wand, k1=k1, b=b, mean_length=max(self.n_words, 1) / max(self.n_documents, 1))
         blocks, schema = self._weighted(asked, work), "query_id long, doc_id long, score double"
-        search = partial(_search, k=k)
-        hits = search_shards(self.segments, Segment, self.n_shards, blocks, n_lanes, search, schema, load)
-        return work.keep(merged(hits, k, F.desc("score"), "doc_id"))
+        search, merge = partial(_search, k=k), partial(merged, k=k, order=[F.desc("score"), "doc_id"])
+        return search_shards(self.segments, Segment, self.n_shards, blocks, n_lanes, search, schema, merge, load)
 
     def save(self, folder: str) -> None:
         """Write the index to a new folder, from which :meth:`load` reads it in any later application."""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from emberlake.llm.arrays import LARGE_ROWS, ArrayRow, bounds_of, ranges
 from emberlake.llm.frames import boxed, one_per_key, unboxed
 from emberlake.llm.shards import best_hits, merged, search_shards, shard_count
-from emberlake.scratch import Scratch
+from emberlake.scratch import Scratch, materialize
 
 _NO_NODE, _VACANT = -1, np.iinfo(np.int64).max
 # Random cycles through all nodes are never pruned, so that every node can be reached, even in far-apart clusters.
@@ -41,7 +41,7 @@ class VectorIndex:
     n_shards: int
 
     def search(
-        self, queries: DataFrame, k: int = 10, beam: int = 128, skip_own: bool = False, lane_rows: int = 32_768
+        self, queries: DataFrame, k: int = 10, beam: int = 128, skip_own: bool = False, lane_rows: int = 8192
     ) -> DataFrame:
         """The ``k`` nearest found for each of ``queries``, which are rows like those indexed.
 
@@ -52,12 +52,11 @@ class VectorIndex:
         """
         if min(k, lane_rows) < 1:
             raise ValueError("k and lane_rows must be at least 1")
+        queries = materialize(unboxed(one_per_key(boxed(_usable(queries), vec_id=F.col("vec_id")), "vec_id")))
         n_lanes = max(1, -(-queries.count() // lane_rows))
-        queries = unboxed(one_per_key(boxed(_usable(queries), vec_id=F.col("vec_id")), "vec_id"))
         search = partial(_search, k=k, width=max(beam, k + 1), skip_own=skip_own)
-        schema = "query_id long, vec_id long, score double"
-        hits = search_shards(self.graphs, Graph, self.n_shards, queries, n_lanes, search, schema)
-        return merged(hits, k, "score", "vec_id")
+        schema, merge = "query_id long, vec_id long, score double", partial(merged, k=k, order=["score", "vec_id"])
+        return search_shards(self.graphs, Graph, self.n_shards, queries, n_lanes, search, schema, merge)
 
     def save(self, folder: str) -> None:
         """Write the index to a new folder, from which :meth:`load` reads it in any later application."""

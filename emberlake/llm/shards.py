@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlake.llm.arrays import ArrayRow, ranges, run_bounds
+from emberlake.scratch import Scratch
+from emberlake.session import full_width
 
 
 def search_shards(
@@ -19,12 +21,15 @@ def search_shards(
     n_lanes: int,
     search: Callable[[Any, pa.RecordBatch], Iterator[pa.RecordBatch]],
     schema: str,
+    merge: Callable[[DataFrame], DataFrame],
     load: Callable[[list], Any] = list,
 ) -> DataFrame:
-    """The rows of ``search(load(a shard's parts), some queries)`` for all queries and each ``shard`` of ``parts``.
+    """What ``merge`` keeps of ``search(load(a shard's parts), some queries)``, for each ``shard`` of ``parts``.
 
     Queries are dealt by hash into lanes. A task loads one shard and lets one lane stream past it, so neither its memory
-    nor its time grows with the index or the queries, and a lost executor costs only its own few pairs.
+    nor its time grows with the index or the queries, and a lost executor costs only its own few pairs. Lanes go in
+    waves just wide enough to keep all cores busy. Each wave's hits are merged and stored, and its shuffle is freed, so
+    the disk holds only one wave's copies of shards and lanes, however many queries there are.
     """
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,18 +42,26 @@ def search_shards(
             if shard and asked.num_rows:
                 yield from search(shard, asked)
 
-    def each_of(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    def each_of(numbers: range) -> Column:
+        return F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))
 
-    lane = F.pmod(F.xxhash64(*queries.columns), F.lit(n_lanes)).alias("lane")
-    asking = queries.select(F.struct("*").alias("query"), lane, each_of(n_shards).alias("shard"))
-    return (
-        parts.select("shard", F.struct(*kind.FIELDS).alias("part"), each_of(n_lanes).alias("lane"))
-        .unionByName(asking, allowMissingColumns=True)
-        .repartitionById(n_shards * n_lanes, (F.col("shard") * n_lanes + F.col("lane")).cast("int"))
-        .sortWithinPartitions(F.isnull("part"))
-        .mapInArrow(visit, schema)
-    )
+    def wave(lanes: range) -> DataFrame:
+        asking = dealt.where(F.col("lane").between(lanes[0], lanes[-1])).withColumn("shard", each_of(range(n_shards)))
+        task = F.col("shard") * len(lanes) + F.col("lane") - lanes[0]
+        return (
+            parts.select("shard", F.struct(*kind.FIELDS).alias("part"), each_of(lanes).alias("lane"))
+            .unionByName(asking, allowMissingColumns=True)
+            .repartitionById(n_shards * len(lanes), task.cast("int"))
+            .sortWithinPartitions(F.isnull("part"))
+            .mapInArrow(visit, schema)
+        )
+
+    spark, lane = queries.sparkSession, F.pmod(F.xxhash64(*queries.columns), F.lit(n_lanes))
+    dealt = queries.select(F.struct("*").alias("query"), lane.alias("lane"))
+    found, at_once = Scratch(spark, "hits"), -(-full_width(spark) // n_shards)
+    for first in range(0, n_lanes, at_once):
+        hits = found.keep(merge(wave(range(n_lanes)[first : first + at_once])))
+    return spark.read.schema(hits.schema).parquet(found.uri, recursiveFileLookup=True)
 
 
 def shard_count(parts: DataFrame) -> int:
@@ -63,7 +76,7 @@ def best_hits(queries: np.ndarray, costs: np.ndarray, ids: np.ndarray, k: int) -
     return order[ranks < k], ranks[ranks < k]
 
 
-def merged(hits: DataFrame, k: int, *order: Column | str) -> DataFrame:
+def merged(hits: DataFrame, k: int, order: list[Column | str]) -> DataFrame:
     """The first ``k`` hits of each ``query_id`` in ``order``, with their ``rank`` from 1."""
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(*order)).alias("rank")
     return hits.select("query_id", rank, *hits.columns[1:]).where(F.col("rank") <= k)

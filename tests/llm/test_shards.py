@@ -1,22 +1,29 @@
-from itertools import product
+from itertools import count, product
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from emberlake.llm.arrays import ArrayRow
 from emberlake.llm.shards import search_shards
 
 
-def test_each_query_meets_each_shard_once_and_no_task_gets_them_all(spark, as_if_large):
+@pytest.mark.parametrize("cores, n_waves", [(1, 4), (9, 2), (100, 1)])
+@pytest.mark.usefixtures("as_if_large")
+def test_each_query_meets_each_shard_once_and_no_task_gets_them_all(spark, monkeypatch, cores, n_waves):
     class Part(ArrayRow):
         FIELDS = {"number": np.int64}
 
     def meet(parts, asked):
         yield pa.record_batch({"shard": np.repeat(parts[0].number, asked.num_rows), "id": asked["id"]})
 
+    def with_task(met):
+        return met.withColumn("task", 100 * next(waves) + F.spark_partition_id())
+
+    monkeypatch.setattr("emberlake.llm.shards.full_width", lambda _: cores)
+    waves = count()
     parts = spark.createDataFrame(pa.Table.from_batches([Part(number=[n]).as_row(shard=n) for n in range(3)]))
-    met = search_shards(parts, Part, 3, spark.range(200), 4, meet, "shard long, id long")
-    met = met.withColumn("task", F.spark_partition_id()).collect()
+    met = search_shards(parts, Part, 3, spark.range(200), 4, meet, "shard long, id long", with_task).collect()
     assert sorted((shard, query) for shard, query, _ in met) == list(product(range(3), range(200)))
-    assert np.bincount([row.task for row in met]).max() < 75
+    assert np.bincount([row.task for row in met]).max() < 75 and next(waves) == n_waves
