@@ -32,11 +32,16 @@ from emberlake.llm.arrays import LARGE_ROWS, ArrayRow, bounds_of, mix, pack, run
 from emberlake.llm.frames import identified_texts
 from emberlake.llm.words import CHUNK_BYTES, Words, text_chunks
 from emberlake.scratch import Scratch
-from emberlake.session import shuffle_width
+from emberlake.session import preferring, shuffle_width
 
 # With blocks of 4 MB, one hop serves 128 GB of text and two serve 4 PB.
 MAX_FAN_OUT = 2**15
 _ANSWERS = "sender long, receiver long, bucket_sum long, bucket_keys long, others binary"
+# A block or bucket takes about a second, so a worker that is silent for a minute has stalled. Its task is then retried.
+_RETRY_STALLED = {
+    "spark.sql.execution.pyspark.udf.idleTimeoutSeconds": "60",
+    "spark.sql.execution.pyspark.udf.killOnIdleTimeout": "true",
+}
 
 
 class Block(ArrayRow):
@@ -99,7 +104,8 @@ class Corpus:
                     yield _Tally(occurrences(block), measures, hop).questions(number)
 
         questions = self._blocks.mapInArrow(ask, _Tally.schema(measures, hop))
-        return Totals(occurrences, measures, _answered(questions, measures, hop, self._work))
+        with preferring(questions.sparkSession, _RETRY_STALLED):
+            return Totals(occurrences, measures, _answered(questions, measures, hop, self._work))
 
     def map(self, function: Callable[..., pa.Table], schema: str, *totals: Totals) -> DataFrame:
         """The rows of ``function(block, *occurrences)`` for each block, with the measures totalled over the corpus."""
