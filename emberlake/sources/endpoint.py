@@ -15,6 +15,10 @@ from urllib.error import HTTPError
 from urllib.parse import quote, urlencode
 from urllib.request import Request, urlopen
 
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from emberlake.functions.json_text import SHALLOW_OBJECT
 from emberlake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -22,6 +26,8 @@ ship_with_tasks(__name__)
 _OPENING = re.compile(r"[ \t\r\n]*\[[ \t\r\n]*")
 _COMMA = re.compile(r"[ \t\r\n]*,[ \t\r\n]*")
 _CLOSING = re.compile(r"[ \t\r\n]*\][ \t\r\n]*\Z")
+_FIRST_OBJECT = re.compile(rb"[ \t\r\n]*\[[ \t\r\n]*(?=\{)")
+_OBJECT_END = re.compile(rb"\}[ \t\r\n]*(?:,[ \t\r\n]*(?=\{)|\][ \t\r\n]*\Z)")
 
 
 class FeedError(RuntimeError):
@@ -119,7 +125,22 @@ def fetch_page(endpoint: Endpoint, request: PageRequest, retries: Retries) -> li
 
 def array_elements(body: bytes) -> list[bytes]:
     """Cut a UTF-8 JSON array into the texts of its elements, raising ``ValueError`` for anything else."""
+    return _shallow_objects(body) or _decoded_elements(body)
+
+
+def _shallow_objects(body: bytes) -> list[bytes] | None:
+    """Cut wherever an object seems to end. If each piece is a valid object, the cuts were right; else ``None``."""
+    if not (opening := _FIRST_OBJECT.match(body)):
+        return None
+    pieces, start = [], opening.end()
+    for end in _OBJECT_END.finditer(body):
+        pieces.append(body[start : end.start() + 1])
+        start = end.end()
+    is_valid = pc.match_substring_regex(pa.array(pieces, pa.binary()), SHALLOW_OBJECT)
+    return pieces if start == len(body) and pc.all(is_valid).as_py() else None
+
 
+def _decoded_elements(body: bytes) -> list[bytes]:
     def refuse(constant: str):
         raise ValueError(f"{constant} is not JSON")
 

@@ -5,13 +5,16 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from math import ceil
 from typing import Protocol
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.files import NO_CHECKSUM_FILES
+from emberlake.functions.json_text import PLAIN_OBJECT
 from emberlake.operators.records import filter_days, parse_records, with_day
 from emberlake.schema import DAY, RAW_SCHEMA
 from emberlake.scratch import Scratch
@@ -98,16 +101,20 @@ class PagedFeed:
 
         end_pages = ", ".join(str(ends[scan]) for scan in range(len(scans)))
         objects = reader.parquet(waves.uri).where(f"page < array({end_pages})[scan] AND startswith(element, '{{')")
-        return parse_records(objects, "element").select("record.*")
+        return parse_records(objects, "element", is_plain=F.col("is_plain")).select("record.*")
 
     def _wave(self, spark: SparkSession, scans: dict[int, date | None], pages: range, tasks: int) -> DataFrame:
-        """The JSON text of each ``element`` on some pages of some scans, and an ``is_end`` row per empty page met."""
-        requests = len(scans) * len(pages)
+        """The JSON text of each ``element`` on some pages of some scans, and an ``is_end`` row per empty page met.
+
+        The tasks that share a scan take its pages in turn, so they have equal work wherever in the wave it ends.
+        """
+        requests, tasks_per_scan = len(scans) * len(pages), ceil(tasks / len(scans))
+        dealt = [page for turn in range(tasks_per_scan) for page in pages[turn::tasks_per_scan]]
         get_page = partial(fetch_page, self.endpoint, retries=self.retries)
-        request_pages = partial(_request_pages, get_page, self.page_size, list(scans.items()), pages)
+        request_pages = partial(_request_pages, get_page, self.page_size, list(scans.items()), dealt)
         return (
             spark.range(requests, numPartitions=min(tasks, requests))
-            .mapInArrow(request_pages, "scan int, page long, element string")
+            .mapInArrow(request_pages, "scan int, page long, element string, is_plain boolean")
             .withColumn("is_end", F.isnull("element"))
         )
 
@@ -116,19 +123,22 @@ def _request_pages(
     get_page: Callable[[PageRequest], list[bytes]],
     page_size: int,
     scans: list[tuple[int, date | None]],
-    pages: range,
+    pages: Sequence[int],
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Make a task's share of a wave's requests, which are numbered scan by scan and page by page."""
+    """Make a task's share of a wave's requests, which are numbered scan by scan in the order of ``pages``."""
     ended = set()
-    for request in (number for batch in batches for number in batch["id"].to_pylist()):
-        (scan, day), page = scans[request // len(pages)], pages[request % len(pages)]
+    numbers = (number for batch in batches for number in batch["id"].to_pylist())
+    # Only in ascending order does an empty page make a scan's remaining requests needless.
+    for place, page in sorted((number // len(pages), pages[number % len(pages)]) for number in numbers):
+        scan, day = scans[place]
         if scan in ended:
             continue
         elements = get_page(PageRequest(day, page * page_size, page_size))
         if not elements:
             ended.add(scan)
             elements = [None]
-        for start in range(0, len(elements), _RECORDS_PER_BATCH):
-            part = elements[start : start + _RECORDS_PER_BATCH]
-            yield pa.record_batch([[scan] * len(part), [page] * len(part), part], schema=_ELEMENTS)
+        rows = pa.table([[scan] * len(elements), [page] * len(elements), elements], schema=_ELEMENTS)
+        is_plain = pc.match_substring_regex(rows["element"], PLAIN_OBJECT)
+        yield from rows.append_column("is_plain", is_plain).to_batches(_RECORDS_PER_BATCH)
+        del elements, rows

@@ -2,6 +2,8 @@
 
 import gzip
 import io
+import json
+import random
 from datetime import date
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
@@ -104,6 +106,34 @@ def test_elements_keep_their_text():
     assert array_elements(b"[ ]") == []
 
 
+def test_a_page_of_ordinary_records_is_cut_without_decoding_them(monkeypatch):
+    records = ['{"id": "ñ\\"", "point": {"coordinates": [-1.50, 2e3]}}'.encode(), b"{ }", b'{"a":[true,null]}']
+    monkeypatch.setattr(json, "JSONDecoder", pytest.fail)
+    assert array_elements(b"[%s]\n" % b"\n,".join(records)) == records
+
+
+@pytest.mark.parametrize("unusual", [b'{"a": "},{"}', b'{"a": [{},{}]}', b'{"a": [[[[]]]]}', b'"},{"', b"[{}]"])
+def test_elements_are_not_cut_where_they_only_seem_to_end(unusual):
+    assert array_elements(b"[{},%s,{}]" % unusual) == [b"{}", unusual, b"{}"]
+
+
+def test_damaged_pages_are_judged_as_the_standard_library_judges_them():
+    chance = random.Random(0)
+    whole = r'[{"id": "a\"b\u00f1", "n": -1.5e3}, {}, {"point": {"coordinates": [10, null, true]}}]'
+    for _ in range(1000):
+        start, inserted = chance.randrange(len(whole) + 1), chance.choice([*'{}[]",:\\ 0.\n\f', "", "},{", "}]"])
+        body = (whole[:start] + inserted + whole[start + chance.choice([0, 1, 1, 9, 99]) :]).encode()
+        try:
+            expected = json.loads(body)
+        except ValueError:
+            expected = None
+        if isinstance(expected, list):
+            assert [json.loads(element) for element in array_elements(body)] == expected
+        else:
+            with pytest.raises(ValueError):
+                array_elements(body)
+
+
 @pytest.mark.parametrize("body", ["", "<html>", "[", "[{},]", "[{} {}]", "[{}] x", "[NaN]"])
 def test_anything_but_a_whole_array_is_refused(body):
     with pytest.raises(ValueError):

@@ -6,15 +6,18 @@ import re
 from datetime import date, datetime
 from itertools import product
 
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from emberlake.functions.casts import finite_double, quoted, sql_text
 from emberlake.functions.comparing import row_hash
 from emberlake.functions.json_text import (
+    PLAIN_OBJECT,
     is_json_object,
     json_array_objects,
     json_array_size,
+    json_object,
     kind_of,
     marked_members,
     unmarked,
@@ -177,6 +180,22 @@ def test_numbers_fill_text_fields_as_they_were_sent(spark):
     assert dict(parsed.collect()) == payloads
 
 
+def test_plain_objects_read_the_same_without_a_second_check(spark):
+    chance, values = random.Random(0), ["0", "-0", "1e3", "01", "1.", "true", "null", '"ñ\\ud83d\\udd25"', '"a:1.50,"']
+    for whole, fraction, _ in product(range(20), range(18), range(3)):
+        digits = "".join(chance.choices("0123456789", k=fraction))
+        values.append(f"{chance.choice(['', '-'])}{chance.randrange(10**whole)}{digits and '.'}{digits}")
+    templates = ['{"id": @}', '{"id": 1, "id": {"a": [@]}}', '{"point": @, "id": "7"}', '{"point":{"coordinates":[@]}}']
+    templates += ['{"point": {"coordinates": @, "type": "x"}, "city": "y"}', '{"id": @} x', '{"id": @},{}', "{'id': @}"]
+    texts = [template.replace("@", value) for template, value in product(templates, values)]
+    plain = pc.filter(texts, pc.match_substring_regex(texts, PLAIN_OBJECT)).to_pylist()
+
+    def agree(text):
+        return json_object(text, RAW_SCHEMA, is_plain=F.lit(True)) == json_object(text, RAW_SCHEMA)
+
+    assert len(plain) > 1000 and applied(spark, agree, plain) == dict.fromkeys(plain, True)
+
+
 def test_damaged_json_is_judged_as_the_standard_library_judges_it(spark):
     def shape(text: str) -> tuple[bool, int | None]:
         try:
